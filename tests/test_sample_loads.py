@@ -1,0 +1,251 @@
+"""The jobs that read landed files, against the same files read by hand in Python."""
+
+from collections import Counter, defaultdict
+from operator import itemgetter
+
+import pytest
+
+from tests.support import by_hand
+from tests.support.compare import assert_rows, rows, run_sql
+from tests.support.tables import write_tables
+from transitlake.plans import queries, rehearsals
+from transitlake.quality import queries as quality
+from transitlake.schemas import DELAY_COLUMNS, DELAY_HEADERS, DELAY_LINEAGE, FEED_COLUMNS
+from transitlake.specs import sql_specs
+
+SPECS = sql_specs()
+
+with_lineage = itemgetter(*DELAY_COLUMNS, *DELAY_LINEAGE)
+
+
+def stated(name: str, data_dir: str) -> list[tuple]:
+    return rows(run_sql(SPECS[name], data_dir))
+
+
+def rows_by_year(delays: list[dict]) -> Counter:
+    return Counter(row["_year"] for row in delays)
+
+
+@pytest.fixture(scope="module")
+def feed(sample):
+    return by_hand.feed_tables(sample)
+
+
+@pytest.fixture(scope="module")
+def logs(sample):
+    return by_hand.logs_by_year(sample)
+
+
+@pytest.fixture(scope="module")
+def loaded(sample, feed, logs, tmp_path_factory):
+    """A data folder whose raw tables are the bronze layer that a full run should leave."""
+    tables = {f"raw_{name}": records for name, records in feed.items()}
+    delays = by_hand.bronze_delays(sample, logs)
+    return write_tables(tmp_path_factory.mktemp("loaded"), raw_delay=delays, **tables)
+
+
+def test_feed_load(spark, sample, feed):
+    expected = [(name, list(row.values())) for name, records in feed.items() for row in records]
+    assert_rows(queries.bronze_feed_load(spark, sample), expected)
+
+
+def test_delay_load(spark, sample, logs):
+    expected = map(with_lineage, by_hand.bronze_delays(sample, logs))
+    assert_rows(queries.bronze_delay_load(spark, sample), expected)
+
+
+def test_year_reload(spark, sample, logs):
+    expected = map(with_lineage, by_hand.reloaded_delays(sample, logs))
+    assert_rows(queries.delay_year_reload(spark, sample), expected)
+
+
+def test_workbook_rows(spark, sample):
+    expected = [
+        (file["path"], number, cells)
+        for resource in by_hand.listing(sample, "delay")
+        if str(resource["format"]).upper() == "XLSX"
+        for file in by_hand.files_of(sample, "delay_files", resource)
+        for number, cells in enumerate(by_hand.sheet(file["content"]), start=1)
+    ]
+    assert_rows(queries.workbook_rows(spark, sample), expected)
+
+
+def test_full_run(spark, sample, loaded):
+    _, route_id, short_name, _, trips = min(stated("top_routes_by_trips", loaded))
+    (stops,), (delay,) = stated("avg_stops_per_route", loaded), stated("avg_delay", loaded)
+    assert_rows(queries.full_run(spark, sample), [(*stops, route_id, short_name, trips, *delay)])
+
+
+def test_restart_ends_like_an_unbroken_run(spark, sample, loaded):
+    bronze = ("routes", "trips", "stops", "stop_times", "delay")
+    silver = ("routes", "trips", "stop_times", "delay", "route_xref")
+    gold = ("avg_stops_per_route", "route_trip_counts", "avg_delay", "avg_delay_by_route")
+    expected = [
+        *(("bronze", name, len(by_hand.table(loaded, f"raw_{name}"))) for name in bronze),
+        *(("silver", name, len(stated(f"silver_{name}", loaded))) for name in silver),
+        *(("gold", name, len(stated(name, loaded))) for name in gold),
+    ]
+    assert_rows(rehearsals.staged_run_restart(spark, sample), expected)
+
+
+def test_refresh_run(spark, sample, feed, logs, tmp_path):
+    delays = by_hand.reloaded_delays(sample, {2024: logs[2024]})
+    refreshed = write_tables(tmp_path, raw_delay=delays, raw_routes=feed["routes"])
+    matched = {row[0] for row in stated("silver_route_xref", refreshed) if row[-1]}
+    expected = [(*row, row[0] in matched) for row in stated("avg_delay_by_route", refreshed)]
+    assert_rows(queries.refresh_run(spark, sample), expected)
+
+
+def test_reset_and_rescope(spark, sample, feed, logs):
+    old = by_hand.table(sample, "raw_delay")
+    old_calls = len(by_hand.table(sample, "raw_stop_times"))
+    new = by_hand.bronze_delays(sample, {2024: logs[2024]})
+    expected = [
+        ("before", len(old), old_calls, sorted(rows_by_year(old)), True),
+        ("reset", 0, 0, [], False),
+        ("after", len(new), len(feed["stop_times"]), [2024], True),
+    ]
+    assert_rows(rehearsals.reset_and_rescope(spark, sample), expected)
+
+
+def test_silver_feed_editions(spark, sample, feed):
+    ids = {"routes": "route_id", "trips": "trip_id", "stop_times": "stop_id"}
+    editions = {"old": {name: by_hand.table(sample, f"raw_{name}") for name in ids}, "new": feed}
+    expected = [
+        (edition, name, len(tables[name]), len({row[column] for row in tables[name]} - {None}))
+        for edition, tables in editions.items()
+        for name, column in ids.items()
+    ]
+    assert_rows(rehearsals.silver_feed_publish(spark, sample), expected)
+
+
+def test_only_the_sound_archive_is_committed(spark, sample, feed):
+    sound, *broken = (archive["resource_id"] for archive in by_hand.archives(sample))
+    expected = [
+        (archive, name, archive == sound, len(records))
+        for archive in (sound, *broken)
+        for name, records in feed.items()
+    ]
+    assert broken
+    assert_rows(rehearsals.feed_reload_rollback(spark, sample), expected)
+
+
+def test_silver_survives_the_superseded_logs(spark, sample):
+    silver = rows_by_year(by_hand.table(sample, "raw_delay"))
+    bronze = rows_by_year(by_hand.reloaded_delays(sample, by_hand.logs_by_year(sample, which=0)))
+    expected = [(year, bronze[year], silver[year], False) for year in bronze | silver]
+    assert_rows(rehearsals.silver_rebuild_rollback(spark, sample), expected)
+
+
+def test_incremental_load(spark, sample, logs):
+    actions = {row[2]: (row[5], row[3]) for row in stated("resources_to_reload", sample) if row[2]}
+    changed = {year: log for year, log in logs.items() if actions[year][0] == "load"}
+    before = rows_by_year(by_hand.table(sample, "raw_delay"))
+    after = rows_by_year(by_hand.reloaded_delays(sample, changed))
+    expected = []
+    for year in {*logs, *before}:
+        action, files = actions.get(year, (None, 0))
+        status = {"load": "loaded", "skip": "skipped"}.get(action, "kept")
+        expected.append((year, status, before[year], after[year], files))
+    assert_rows(queries.incremental_delay_load(spark, sample), expected)
+
+
+def test_stop_register(spark, sample, feed):
+    def least_rows(stops: list[dict]) -> dict[str, tuple]:
+        versions = defaultdict(list)
+        for stop in stops:
+            details = itemgetter("stop_name", "stop_lat", "stop_lon")(stop)
+            versions[stop["stop_id"]].append(tuple((text or "").strip(" ") or None for text in details))
+        versions.pop(None, None)
+        return {
+            stop_id: min(found, key=lambda row: [(text is None, text or "") for text in row])
+            for stop_id, found in versions.items()
+        }
+
+    old, new = least_rows(by_hand.table(sample, "raw_stops")), least_rows(feed["stops"])
+    expected = [(stop, *old[stop], "retired", None) for stop in old.keys() - new.keys()]
+    expected += [(stop, *new[stop], "inserted", None) for stop in new.keys() - old.keys()]
+    for stop in old.keys() & new.keys():
+        status = "unchanged" if old[stop] == new[stop] else "updated"
+        previous_name = old[stop][0] if old[stop][0] != new[stop][0] else None
+        expected.append((stop, *new[stop], status, previous_name))
+    assert_rows(queries.stops_upsert(spark, sample), expected)
+
+
+def test_schedule_changes(spark, sample, feed):
+    def contents(trips: list[dict], stop_times: list[dict]) -> dict[tuple, tuple]:
+        calls, services = defaultdict(set), defaultdict(set)
+        for row in stop_times:
+            call = itemgetter("stop_sequence", "stop_id", "arrival_time", "departure_time")(row)
+            calls[row["trip_id"]].add(call)
+        for row in trips:
+            services[row["route_id"], row["trip_id"]].add(row["service_id"])
+        return {key: (found, calls[key[1]]) for key, found in services.items() if None not in key}
+
+    old = contents(by_hand.table(sample, "raw_trips"), by_hand.table(sample, "raw_stop_times"))
+    new = contents(feed["trips"], feed["stop_times"])
+    tallies = defaultdict(lambda: [0, 0, 0, 0])
+    for key in old.keys() | new.keys():
+        outcomes = [key not in old, key not in new, old.get(key) != new.get(key), True]
+        tallies[key[0]][outcomes.index(True)] += 1
+    expected = [
+        (route, *tally, 1 + sum(sum(other[:3]) > sum(tally[:3]) for other in tallies.values()))
+        for route, tally in tallies.items()
+    ]
+    assert_rows(quality.route_schedule_changes(spark, sample), expected)
+
+
+def test_restatements(spark, sample, logs):
+    def bag(delays: list[dict], year: int) -> Counter:
+        return Counter(itemgetter(*DELAY_COLUMNS)(row) for row in delays if row["_year"] == year)
+
+    stored, landed = by_hand.table(sample, "raw_delay"), by_hand.bronze_delays(sample, logs)
+    editions = {year: (bag(stored, year), bag(landed, year)) for year in logs}
+    expected = [
+        (year, (old & new).total(), (new - old).total(), (old - new).total())
+        for year, (old, new) in editions.items()
+    ]
+    assert_rows(quality.delay_restatement_diff(spark, sample), expected)
+
+
+def test_feed_file_verdicts(spark, sample):
+    expected = [
+        (file["path"], *by_hand.feed_verdict(file))
+        for file in by_hand.table(sample, "feed_files")
+        if file["file_name"].removesuffix(".txt") in FEED_COLUMNS
+    ]
+    assert {row[1] for row in expected} == {"ok", "ragged", "open_quote", "bad_encoding"}
+    assert_rows(quality.feed_file_validation(spark, sample), expected)
+
+
+def test_header_drift(spark, sample):
+    layouts = Counter(
+        (file["resource_id"], tuple(by_hand.log_header(file["content"])))
+        for file in by_hand.table(sample, "delay_files")
+    )
+    expected = []
+    for (resource_id, header), files in layouts.items():
+        uses = {column: sum(map(header.count, names)) for column, names in DELAY_HEADERS.items()}
+        unknown = sorted(set(header).difference(*DELAY_HEADERS.values()))
+        missing = sorted(column for column in uses if uses[column] == 0)
+        doubled = sorted(column for column in uses if uses[column] > 1)
+        expected.append((resource_id, "|".join(header), files, unknown, missing, doubled))
+    assert_rows(quality.delay_header_drift(spark, sample), expected)
+
+
+def test_quarantine(spark, sample, tmp_path):
+    """The SQL readers say which cells are unreadable; `_year` serves as the record's index."""
+    landed = [
+        (file["path"], number, record)
+        for file in by_hand.table(sample, "delay_files")
+        for number, record in enumerate(by_hand.log_records(file["content"]), start=1)
+    ]
+    indexed = [record | {"_year": index} for index, (_, _, record) in enumerate(landed)]
+    expected = []
+    for typed in run_sql(SPECS["silver_delay"], write_tables(tmp_path, raw_delay=indexed)).to_pylist():
+        path, number, record = landed[typed["year"]]
+        for column in ("report_date", "min_delay", "min_gap", "vehicle"):
+            if record[column] is not None and typed[column] is None:
+                expected.append((path, number, column, record[column]))
+    assert expected
+    assert_rows(quality.delay_quarantine(spark, sample), expected)
