@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from transitlake.delays.records import delay_records
 from transitlake.functions.parsing import DAY, HOUR, WEEK
 from transitlake.functions.text import trimmed
+from transitlake.operators.fields import distinct_complete
 from transitlake.operators.joins import look_up
 from transitlake.plans.gold import delay_measures
-from transitlake.schedule.timetable import SERVICE_DAYS, distinct_complete, trip_spans
+from transitlake.schedule.timetable import SERVICE_DAYS, trip_spans
 
 # 1 January 1970 was a Thursday, three days into a week that starts on Monday.
 _EPOCH_IN_WEEK_S = 3 * DAY

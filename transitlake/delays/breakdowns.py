@@ -16,7 +16,7 @@ def causes(raw_delay: DataFrame) -> DataFrame:
     in_year = Window.partitionBy("year")
     by_cost = in_year.orderBy(F.desc("total_minutes"), "cause")
     year_total = F.sum("total_minutes").over(in_year)
-    records = delay_records(raw_delay, "year", "min_delay", optional=("cause",))
+    records = delay_records(raw_delay, "year", "min_delay", optional=["cause"])
     return _lost_minutes(records.fillna("unknown", ["cause"]), "year", "cause").withColumns(
         {
             "rank": F.row_number().over(by_cost),

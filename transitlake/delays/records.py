@@ -1,17 +1,19 @@
 """Delay records with lenient types, the common input of the delay analyses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.parsing import HOUR, read_clock_time, read_date, read_int, read_moment
 from transitlake.functions.text import folded, route_number
+from transitlake.operators.fields import read_fields
 
 SEVERE_MINUTES = 30
 
-_FIELDS = {
-    "year": lambda: F.col("_year"),
+_READERS = {
     "report_date": lambda: read_date("report_date"),
-    "hour": lambda: F.floor(read_clock_time("time") / HOUR).cast("int"),
+    "hour": lambda: (read_clock_time("time") / HOUR).cast("int"),
     "moment_s": read_moment,
     "route": route_number,
     "location": lambda: folded("location"),
@@ -21,12 +23,11 @@ _FIELDS = {
 }
 
 
-def delay_records(raw_delay: DataFrame, *required: str, optional: tuple[str, ...] = ()) -> DataFrame:
+def delay_records(raw_delay: DataFrame, *required: str, optional: Sequence[str] = ()) -> DataFrame:
     """The named fields of every record in which all `required` ones are present and readable.
 
     The fields are `year` (of the source log), `report_date`, `hour`, `moment_s` (date and time as
     UTC seconds), `route` (its number), `location` and `cause` (trimmed, in lower case),
     `min_delay` and `vehicle` (null where the log says 0 for unknown). Streams work too.
     """
-    records = raw_delay.select(*(_FIELDS[name]().alias(name) for name in (*required, *optional)))
-    return records.where(" AND ".join(f"{name} IS NOT NULL" for name in required) or "true")
+    return read_fields(raw_delay.withColumnRenamed("_year", "year"), _READERS, required, optional)

@@ -18,7 +18,7 @@ def episodes(raw_delay: DataFrame, max_gap_s: int = HOUR) -> DataFrame:
     episodes are found on one row per slot, and a route's records never meet in one task.
     """
     records = delay_records(
-        raw_delay, "route", "moment_s", optional=("min_delay", "vehicle")
+        raw_delay, "route", "moment_s", optional=["min_delay", "vehicle"]
     ).withColumn("slot", F.floor(F.col("moment_s") / max_gap_s))
     in_order = Window.partitionBy("route").orderBy("slot")
     gap = F.col("first_s") - F.lag("last_s").over(in_order)

@@ -58,7 +58,7 @@ def abnormal_days(raw_delay: DataFrame, baseline_days: int = 28, sigmas: int = 3
     """
     commonest_first = F.when(F.col("cause").isNotNull(), F.struct(-F.col("count"), "cause"))
     days = (
-        delay_records(raw_delay, "report_date", optional=("cause",))
+        delay_records(raw_delay, "report_date", optional=["cause"])
         .groupBy("report_date", "cause")
         .count()
         .groupBy("report_date")

@@ -49,7 +49,7 @@ def code_labels(raw_delay: DataFrame, first_coded_year: int = 2025) -> DataFrame
 def _profiles(raw_delay: DataFrame, first_coded_year: int) -> DataFrame:
     """Each `cause` with its `records`, whether it `is_label`, and how often it has each trait."""
     records = delay_records(
-        raw_delay, "cause", "year", optional=("route", "report_date", "min_delay")
+        raw_delay, "cause", "year", optional=["route", "report_date", "min_delay"]
     ).withColumn("log_delay", F.log("min_delay"))
     usual = records.groupBy("route").agg(F.avg("log_delay").alias("usual"))
     steps = F.floor((F.col("log_delay") - F.col("usual")) / _BAND_WIDTH) + _BANDS // 2

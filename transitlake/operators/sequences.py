@@ -6,24 +6,24 @@ handled by a window of its own, and one summary row per piece carries the positi
 neighbours across the cuts.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlake.operators.skew import split_hot_keys
 from transitlake.storage.scratch import materialize
 
-MAX_GROUP_ROWS = 250_000
+Order = Sequence[Column | str]
 
 
 def sequenced(
-    rows: DataFrame,
+    source: DataFrame,
     key: str,
-    order: Sequence[Column | str],
+    prepare: Callable[[DataFrame], DataFrame],
+    order: Order,
     value: str,
-    *,
-    census: DataFrame | None = None,
-    max_group_rows: int | None = None,
+    merge: Sequence[Column] = (),
 ) -> DataFrame:
     """Add each row's `position` in its group, from 1, and its neighbours `before` and `after`.
 
@@ -31,27 +31,32 @@ def sequenced(
     `position` and `value`. Spark prunes whichever of the three columns isn't used.
 
     Args:
-        rows: rows with a non-null `key`.
+        source: the table on which the sizes of the groups are measured.
         key: the column that forms the groups.
-        order: sort keys that leave no ties within a group.
+        prepare: turns whole groups of `source` into the rows to order, without adding to them.
+        order: the sort keys within a group.
         value: the column to pass to neighbours.
-        census: a cheaper table with at least as many rows per key, to find large groups by.
-        max_group_rows: the size above which a group is cut; `MAX_GROUP_ROWS` by default.
+        merge: aggregates that make one row of those which tie in `order`. Without any, only exact
+            repeats may tie, and they may or may not be kept.
     """
-    sizes = (rows if census is None else census).select(key).dropna().groupBy(key).count()
-    large = sizes.where(F.col("count") > (max_group_rows or MAX_GROUP_ROWS)).select(key)
-    if large.isEmpty():
-        return _within(rows, [key], order, value)
-    large = materialize(large)
-    whole = _within(rows.join(large, key, "left_anti"), [key], order, value)
-    return whole.unionByName(_across_pieces(rows.join(large, key, "left_semi"), key, order, value))
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(key, *order).agg(*merge) if merge else rows.distinct()
+
+    ordinary, hot = split_hot_keys(source, key)
+    # Ordinary groups are small enough to shuffle unmerged; one sort then both merges and orders.
+    rows = merged(prepare(ordinary).repartition(key)) if merge else prepare(ordinary)
+    whole = _within(rows, [key], order, value)
+    if hot is None:
+        return whole
+    return whole.unionByName(_across_pieces(merged(prepare(hot)), key, order, value))
 
 
 def _known(value: str) -> Column:
     return F.when(F.col(value).isNotNull(), F.struct("position", F.col(value).alias("value")))
 
 
-def _within(rows: DataFrame, keys: list[str], order: Sequence[Column | str], value: str) -> DataFrame:
+def _within(rows: DataFrame, keys: list[str], order: Order, value: str) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(*order)
     neighbours = {
         "before": F.expr("lag(_known) IGNORE NULLS").over(in_order),
@@ -65,7 +70,7 @@ def _within(rows: DataFrame, keys: list[str], order: Sequence[Column | str], val
     )
 
 
-def _across_pieces(rows: DataFrame, key: str, order: Sequence[Column | str], value: str) -> DataFrame:
+def _across_pieces(rows: DataFrame, key: str, order: Order, value: str) -> DataFrame:
     # Range bounds are estimated anew on every evaluation, so the pieces are stored once cut.
     pieces = materialize(
         rows.repartitionByRange(key, *order).withColumn("_piece", F.spark_partition_id())

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from transitlake.plans.manifest import listed_files
 from transitlake.schemas import DELAY_COLUMNS
-from transitlake.sources.catalog import DELAY, FEED
 from transitlake.sources.delay_logs import read_delay_logs
 from transitlake.sources.delivery import Delivery
 from transitlake.sources.feed import read_feed
@@ -25,7 +24,7 @@ def feed_group(archive: Delivery) -> list[Change]:
     now = load_time()
     return [
         Change(f"bronze.{table}", rows.withColumn("_ingested_at", now))
-        for table, rows in read_feed(archive.files).items()
+        for table, rows in read_feed(archive).items()
     ]
 
 
@@ -49,6 +48,5 @@ def delay_group(logs: Delivery) -> list[Change]:
 
 def load(warehouse: Warehouse, landing: Landing) -> dict[str, Written]:
     """Load what the manifest lists: the feed as one group, then all delay years as another."""
-    archive = listed_files(warehouse, FEED, landing.feed_files)
-    logs = listed_files(warehouse, DELAY, landing.delay_files)
+    archive, logs = listed_files(warehouse, landing.files_by_dataset())
     return warehouse.publish(feed_group(archive), delay_group(logs))

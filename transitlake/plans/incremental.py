@@ -84,7 +84,7 @@ def load_changed_years(warehouse: Warehouse, logs: Delivery) -> DataFrame:
     logged = _append_to_log(warehouse, outcomes)
     changes.discard()
 
-    tallies = _tally_years(logs.resources, before, warehouse.table(DELAYS), logged)
+    tallies = _tally_years(logs.resource_table(), before, warehouse.table(DELAYS), logged)
     return tallies.select("year", status.otherwise("kept").alias("status"), *tallies.columns[1:])
 
 

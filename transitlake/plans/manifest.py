@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.errors import MissingStage, RejectedInput
-from transitlake.sources import feed
-from transitlake.sources.catalog import RESOURCE_COLUMNS, pinned
+from transitlake.sources.catalog import RESOURCE_COLUMNS, Resource
 from transitlake.sources.delivery import Delivery
 from transitlake.storage.warehouse import Change, Warehouse
 
@@ -16,18 +15,17 @@ MANIFEST = "landing.manifest"
 
 def write_manifest(warehouse: Warehouse, *deliveries: Delivery) -> None:
     """Replace the manifest by one JSON line per delivered file, with the file's SHA-256."""
-    entries = reduce(DataFrame.unionByName, (_entries(each.require_files()) for each in deliveries))
+    entries = reduce(DataFrame.unionByName, map(_entries, deliveries))
     warehouse.publish([Change(MANIFEST, entries, file_format="json")])
 
 
 def _entries(delivery: Delivery) -> DataFrame:
-    files = delivery.files
-    members = feed.member_names(files) if "file_name" in files.columns else None
-    return files.select(
+    members = [name for names in delivery.require_files().members.values() for name in names]
+    return delivery.files.select(
         *RESOURCE_COLUMNS,
         F.sha2("content", 256).alias("checksum"),
         "path",
-        F.lit(members).cast("array<string>").alias("gtfs_files"),
+        F.lit(members or None).cast("array<string>").alias("gtfs_files"),
     )
 
 
@@ -37,21 +35,28 @@ def read_manifest(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(MANIFEST)
 
 
-def listed_files(warehouse: Warehouse, dataset: str, landed: DataFrame) -> Delivery:
-    """The landed files that the manifest lists for a dataset.
+def listed_files(warehouse: Warehouse, landed: dict[str, DataFrame]) -> list[Delivery]:
+    """What the manifest lists of each dataset, given the dataset's landed files by its name.
 
     Files that landed after the manifest was written wait for the next one. A listed file that has
     gone fails the load, which would otherwise lose its rows unnoticed.
     """
-    entries = read_manifest(warehouse).where(F.col("dataset") == dataset)
-    present = landed.select("path", F.lit(True).alias("present"))
-    resources = pinned(
-        entries.join(present, "path", "left")
+    entries = read_manifest(warehouse).where(F.col("dataset").isin(*landed))
+    present = (
+        files.selectExpr(f"'{dataset}' AS dataset", "path", "true AS present")
+        for dataset, files in landed.items()
+    )
+    by_resource = (
+        entries.join(reduce(DataFrame.union, present), ["dataset", "path"], "left")
         .groupBy(*RESOURCE_COLUMNS)
-        .agg(F.min(F.when(F.col("present").isNull(), F.col("path"))).alias("lost"))
+        .agg(F.expr("min(path) FILTER (WHERE present IS NULL)"))
     )
-    lost = [row.lost for row in resources.collect() if row.lost is not None]
-    if lost:
-        raise RejectedInput(f"the manifest lists files that are gone, such as {min(lost)}")
-    listed = landed.join(entries.select("path"), "path", "left_semi")
-    return Delivery.of(resources.drop("lost"), listed)
+    resources = []
+    for *resource, lost in by_resource.collect():
+        if lost is not None:
+            raise RejectedInput(f"the manifest lists files that are gone, such as {lost}")
+        resources.append(Resource(*resource))
+    return [
+        Delivery.of(dataset, resources, files.join(entries, ["path", "resource_id"], "left_semi"))
+        for dataset, files in landed.items()
+    ]

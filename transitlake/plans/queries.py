@@ -76,7 +76,7 @@ def bronze_delay_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the logs of all years, by way of a stored manifest, into an empty bronze table."""
     warehouse = empty_warehouse(spark)
     write_manifest(warehouse, planned_logs(spark, data_dir))
-    logs = listed_files(warehouse, catalog.DELAY, read_table(spark, data_dir, "delay_files"))
+    (logs,) = listed_files(warehouse, {catalog.DELAY: read_table(spark, data_dir, "delay_files")})
     warehouse.publish(bronze.delay_group(logs))
     return warehouse.table("bronze.delay").select(*DELAY_COLUMNS, *DELAY_LINEAGE)
 
@@ -90,16 +90,17 @@ def delay_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active sheet of every landed workbook as rows of text."""
-    files = catalogued_logs(spark, data_dir).where(F.col("format") == "XLSX")
-    return workbooks.sheet_rows(files.select("path", "content"))
+    files = catalogued_logs(spark, data_dir, only_format="XLSX").files.select("path", "content")
+    return workbooks.rows(workbooks.blocks(files)).select("path", "row_no", "cells")
 
 
 def resources_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which planned resources changed since their last logged load, and which can be skipped."""
-    archive, logs = planned_archive(spark, data_dir), planned_logs(spark, data_dir)
+    archive, logs = Landing.from_tables(spark, data_dir).planned(catalog.ALL_YEARS)
     files = logs.files.unionByName(archive.files.drop("file_name"))
     changes = incremental.file_changes(files, read_table(spark, data_dir, "ingestion_log"))
-    return incremental.resource_actions(archive.resources.unionByName(logs.resources), changes)
+    planned = archive.resource_table().union(logs.resource_table())
+    return incremental.resource_actions(planned, changes)
 
 
 def incremental_delay_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +113,7 @@ def stops_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed feed's stops into a register that starts from the loaded ones."""
     warehouse = empty_warehouse(spark)
     stop_register.start_register(warehouse, read_table(spark, data_dir, "raw_stops"))
-    incoming = read_feed(planned_archive(spark, data_dir).files, ["stops"])
+    incoming = read_feed(planned_archive(spark, data_dir), ["stops"])
     stop_register.merge_edition(warehouse, incoming["stops"])
     return warehouse.table(stop_register.REGISTER).drop("former_names")
 

@@ -92,13 +92,12 @@ def feed_reload_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try every listed archive in turn: was it `committed`, and what did bronze hold afterwards?"""
     warehouse = seeded_warehouse(spark, data_dir, *FEED_TABLES)
     listing, landed = read_tables(spark, data_dir, "catalog_resources", "feed_files")
-    archives = catalog.pinned(catalog.archives(listing))
     attempts = spark.createDataFrame(
         [], "resource_id string, table_name string, committed boolean, row_count bigint"
     ).limit(0)
-    for listed in archives.collect():
-        archive = Delivery.of(archives.where(F.col("resource_id") == listed.resource_id), landed)
-        committed = _try_to_publish(warehouse, partial(bronze.feed_group, archive))
+    for listed in catalog.pinned(catalog.archives(listing)):
+        reload = partial(bronze.feed_group, Delivery([listed], landed))
+        committed = _try_to_publish(warehouse, reload)
         outcome = {"resource_id": F.lit(listed.resource_id), "committed": F.lit(committed)}
         sizes = reports.row_counts(warehouse, "bronze", FEED_TABLES).drop("layer")
         attempts = attempts.unionByName(sizes.withColumns(outcome))

@@ -7,7 +7,6 @@ from transitlake.plans import bronze, gold, silver
 from transitlake.plans.layers import create_layers, reset_layers
 from transitlake.plans.manifest import write_manifest
 from transitlake.sources import catalog
-from transitlake.sources.delivery import Delivery
 from transitlake.sources.landing import Landing
 from transitlake.storage.warehouse import Warehouse
 
@@ -45,7 +44,7 @@ def run(
     for name in stages:
         logger.info("stage %s", name)
         if name == "ingest" and not local:
-            ingest(warehouse, landing, years)
+            write_manifest(warehouse, *landing.planned(years))
         elif name == "bronze":
             bronze.load(warehouse, landing)
         elif name == "silver":
@@ -60,10 +59,3 @@ def _stages_to_run(stage: str | None, reset: bool) -> Sequence[str]:
     if stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; choose from {', '.join(STAGES)}")
     return (stage,)
-
-
-def ingest(warehouse: Warehouse, landing: Landing, years: Sequence[int]) -> None:
-    """Choose the archive and the logs of `years`, and write the manifest of their files."""
-    archive = Delivery.of(catalog.first_archive(landing.catalog), landing.feed_files)
-    logs = Delivery.of(catalog.yearly_logs(landing.catalog, years), landing.delay_files)
-    write_manifest(warehouse, archive, logs)

@@ -5,8 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.operators.sequences import sequenced
-from transitlake.schedule.timetable import typed_stop_times
+from transitlake.schedule.timetable import merged_calls
 
 
 def integrity_problems(
@@ -58,20 +57,15 @@ def _problems(counts: DataFrame, **affected_rows: Column) -> DataFrame:
 
 def inconsistent_trips(stop_times: DataFrame) -> DataFrame:
     """Trips with fewer than two calls, two stops under one sequence number, or time running back."""
-    calls = (
-        typed_stop_times(stop_times)
-        .where("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
-        .groupBy("trip_id", "stop_sequence")
-        .agg(
-            (F.min("stop_id") != F.max("stop_id")).alias("clash"),
-            F.min("arrival_s").alias("arrival_s"),
-            F.when(F.min("arrival_s").isNotNull(), F.max("departure_s")).alias("timed_departure_s"),
-        )
-    )
-    in_order = sequenced(calls, "trip_id", ["stop_sequence"], "timed_departure_s", census=stop_times)
-    backward = F.col("timed_departure_s").isNotNull() & (F.col("arrival_s") < F.col("before.value"))
+    merge = [
+        (F.min("stop_id") != F.max("stop_id")).alias("clash"),
+        F.min("arrival_s").alias("arrival_s"),
+        F.when(F.min("arrival_s").isNotNull(), F.max("departure_s")).alias("timed_departure_s"),
+    ]
+    backward = F.expr("timed_departure_s IS NOT NULL AND arrival_s < before.value")
     return (
-        in_order.groupBy("trip_id")
+        merged_calls(stop_times, merge, "timed_departure_s")
+        .groupBy("trip_id")
         .agg(
             F.count("*").alias("calls"),
             F.count_if("clash").alias("clashes"),

@@ -7,8 +7,8 @@ from transitlake.functions.parsing import read_date, read_int
 from transitlake.plans import silver
 from transitlake.schemas import DELAY_COLUMNS, FEED_COLUMNS
 from transitlake.sources import csv_text
-from transitlake.sources.delay_logs import column_of_header, read_delay_logs, read_headers
-from transitlake.sources.feed import member_name
+from transitlake.sources.delay_logs import COLUMN_OF_HEADER, read_delay_logs, read_headers
+from transitlake.sources.feed import MEMBER_WIDTH, member_name
 from transitlake.storage.scratch import save
 from transitlake.storage.warehouse import Change, Warehouse
 
@@ -29,29 +29,19 @@ def feed_verdicts(feed_files: DataFrame) -> DataFrame:
     `records` and `ragged_records` are null for `bad_encoding` and `open_quote`, since the records
     of such a file can't be told apart.
     """
-    widths = F.create_map(
-        *(
-            F.lit(part)
-            for table, columns in FEED_COLUMNS.items()
-            for part in (member_name(table), len(columns))
-        )
-    )
-    content = F.col("content")
-    texts = feed_files.where(F.col("file_name").isin(list(map(member_name, FEED_COLUMNS)))).select(
+    texts = feed_files.where(F.col("file_name").isin(*map(member_name, FEED_COLUMNS))).selectExpr(
         "path",
-        widths[F.col("file_name")].alias("width"),
-        csv_text.is_utf8(content).alias("is_utf8"),
-        F.when(csv_text.is_utf8(content), csv_text.decoded(content)).alias("text"),
+        f"{MEMBER_WIDTH} AS width",
+        f"{csv_text.IS_UTF8} AS is_utf8",
+        f"if({csv_text.IS_UTF8}, {csv_text.TEXT}, NULL) AS text",
     )
-    after_header = F.col("record_no") > 0
     tallies = (
         csv_text.records(csv_text.blocks(texts))
-        .withColumn("cells", csv_text.raw_cells("record"))
         .groupBy("path", "is_utf8")
         .agg(
-            F.count_if(after_header).alias("records"),
-            F.count_if(after_header & (F.size("cells") != F.col("width"))).alias("ragged"),
-            F.count_if(csv_text.has_open_quote("cells")).alias("open_quotes"),
+            F.expr("count_if(record_no > 0) AS records"),
+            F.expr("count_if(record_no > 0 AND size(cells) <> width) AS ragged"),
+            F.expr(f"count_if({csv_text.has_open_quote('cells')}) AS open_quotes"),
         )
     )
     verdict = (
@@ -77,14 +67,14 @@ def header_layouts(delay_files: DataFrame) -> DataFrame:
         .withColumnRenamed("header", "cells")
         .groupBy("resource_id", F.array_join("cells", "|").alias("header"))
         .agg(F.count("*").alias("files"), F.min("cells").alias("cells"))
-        .withColumn("mapped", F.transform("cells", column_of_header))
+        .withColumn("mapped", F.expr(f"transform(cells, cell -> {COLUMN_OF_HEADER}[cell])"))
     )
 
     def times_mapped(column: Column) -> Column:
         return F.size(F.filter("mapped", lambda mapped: mapped == column))
 
     columns = F.lit(sorted(DELAY_COLUMNS))
-    unknown = F.filter("cells", lambda cell: column_of_header(cell).isNull())
+    unknown = F.filter("cells", lambda _, place: F.get("mapped", place).isNull())
     return layouts.select(
         "resource_id",
         "header",

@@ -18,13 +18,13 @@ def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts of all landed delay files, and what a load would make of them."""
-    return landed_files.header_layouts(catalogued_logs(spark, data_dir))
+    return landed_files.header_layouts(catalogued_logs(spark, data_dir).files)
 
 
 def delay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all landed delay records into sound and quarantined; list every unreadable cell."""
     warehouse = empty_warehouse(spark)
-    landed_files.quarantine_delays(warehouse, catalogued_logs(spark, data_dir))
+    landed_files.quarantine_delays(warehouse, catalogued_logs(spark, data_dir).files)
     quarantined = warehouse.table(landed_files.QUARANTINE)
     return quarantined.select("path", "record_no", F.inline("reasons"))
 
@@ -58,7 +58,7 @@ def delay_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank routes by how many trips differ between the loaded feed and the newly landed one."""
     old = read_tables(spark, data_dir, "raw_trips", "raw_stop_times")
-    new = read_feed(planned_archive(spark, data_dir).files, ["trips", "stop_times"])
+    new = read_feed(planned_archive(spark, data_dir), ["trips", "stop_times"])
     return editions.schedule_changes(*old, new["trips"], new["stop_times"])
 
 
@@ -66,4 +66,4 @@ def delay_restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, before a reload, how many records each republished year keeps, adds and withdraws."""
     logs = planned_logs(spark, data_dir)
     loaded = read_table(spark, data_dir, "raw_delay").where(F.col("_year").isin(logs.years))
-    return editions.restatements(logs.resources, loaded, bronze.delay_rows(logs.files))
+    return editions.restatements(logs.resource_table(), loaded, bronze.delay_rows(logs.files))

@@ -1,23 +1,21 @@
 """The schedule as a network: what is connected, what is central and how soon it can be reached."""
 
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.parsing import HOUR
+from transitlake.operators.fields import complete
 from transitlake.operators.graphs import connected_components, page_rank
 from transitlake.operators.joins import look_up
-from transitlake.schedule.timetable import WEEKDAY_SERVICE, trip_calls, trip_links, typed_stop_times
-from transitlake.storage.scratch import materialize, save
-
-_IS_CALL = "trip_id IS NOT NULL AND stop_id IS NOT NULL AND stop_sequence IS NOT NULL"
+from transitlake.schedule.timetable import TIMES, WEEKDAY_SERVICE, trip_calls, trip_links
+from transitlake.storage.scratch import materialize, read_together, save
 
 
 def islands(stop_times: DataFrame) -> DataFrame:
     """Each stop with the least stop that trips connect it to, and the size of that island."""
-    calls = stop_times.select("trip_id", "stop_id").dropna()
+    calls = complete(stop_times, "trip_id", "stop_id")
     # Tying each call to its trip's least stop connects the same stops as tying every two would.
     anchors = calls.groupBy("trip_id").agg(F.min("stop_id").alias("anchor"))
     ties = look_up(calls, anchors, "trip_id").select("stop_id", "anchor")
@@ -36,28 +34,19 @@ def importance(stop_times: DataFrame) -> DataFrame:
 
 def fewest_rides(stop_times: DataFrame) -> DataFrame:
     """The least number of `rides` from the busiest stop to each stop; null if there is no way."""
-    visits = materialize(
-        typed_stop_times(stop_times)
-        .where(_IS_CALL)
-        .groupBy("trip_id", "stop_id")
-        .agg(
-            F.min("stop_sequence").alias("first_call"),
-            F.max("stop_sequence").alias("last_call"),
-            F.count("*").alias("count"),
-        )
-    )
-    stops = visits.groupBy("stop_id").agg(F.sum("count").alias("count"))
-    reached = _search(_busiest(stops, 0), partial(_one_more_ride, visits))
-    return stops.join(reached, "stop_id", "left").select("stop_id", F.col("cost").alias("rides"))
+    calls = trip_calls(stop_times)
+    reached = _search(calls, _busiest(calls, 0), _one_more_ride, still_open="cost IS NULL")
+    return reached.withColumnRenamed("cost", "rides")
 
 
-def _one_more_ride(visits: DataFrame, frontier: DataFrame) -> DataFrame:
+def _one_more_ride(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    open_calls = marked.where("cost IS NULL").drop("cost")
     boarded = (
-        visits.join(frontier, "stop_id")
+        marked.where("cost IS NOT NULL")
         .groupBy("trip_id")
-        .agg(F.expr("min(first_call) AS boarded_at"), F.expr("min(cost) + 1 AS cost"))
+        .agg(F.expr("min(stop_sequence) AS boarded_at"), F.expr("min(cost) + 1 AS cost"))
     )
-    return look_up(visits, boarded, "trip_id").where("last_call > boarded_at")
+    return open_calls, look_up(open_calls, boarded, "trip_id").where("stop_sequence > boarded_at")
 
 
 def earliest_arrivals(
@@ -67,22 +56,16 @@ def earliest_arrivals(
     service_id: str = WEEKDAY_SERVICE,
 ) -> DataFrame:
     """The earliest `arrival_s` at every stop that a rider leaving the busiest stop can reach."""
-    running = trips.where(F.col("service_id") == service_id)
-    calls = save(
-        typed_stop_times(stop_times)
-        .drop("km")
-        .where(_IS_CALL)
-        .where(F.greatest("arrival_s", "departure_s") >= leave_s)
-        .join(running, "trip_id", "left_semi")
-    )
-    stops = stop_times.where(F.col("stop_id").isNotNull()).groupBy("stop_id").count()
-    reached = _search(_busiest(stops, leave_s), partial(_one_more_timed_ride, calls.rows))
-    calls.discard()
-    return reached.withColumnRenamed("cost", "arrival_s")
+    running = stop_times.join(trips.where(F.col("service_id") == service_id), "trip_id", "left_semi")
+    calls = trip_calls(running, optional=TIMES).where(F.greatest(*TIMES) >= leave_s)
+    origin = materialize(_busiest(complete(stop_times, "stop_id"), leave_s))
+    still_open = "cost IS NULL OR arrival_s < cost"
+    reached = _search(calls, origin, _one_more_timed_ride, still_open).where("cost IS NOT NULL")
+    return reached.union(origin).distinct().withColumnRenamed("cost", "arrival_s")
 
 
-def _one_more_timed_ride(calls: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Arrivals from the best boardings of each trip, instead of from every pair of its calls.
+def _one_more_timed_ride(marked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Ride from the best boardings of each trip, instead of pairing all of its calls.
 
     A boarding is of use only if no other is both as early and as near the trip's start. That
     leaves one per trip, unless the trip's times run backwards.
@@ -91,36 +74,56 @@ def _one_more_timed_ride(calls: DataFrame, frontier: DataFrame) -> DataFrame:
         Window.partitionBy("trip_id").orderBy("left_s").rowsBetween(Window.unboundedPreceding, -1)
     )
     boardings = (
-        calls.join(frontier, "stop_id")
-        .where("departure_s >= cost")
+        marked.where("departure_s >= cost")
         .groupBy("trip_id", F.col("departure_s").alias("left_s"))
         .agg(F.min("stop_sequence").alias("boarded_at"))
         .withColumn("rival", F.min("boarded_at").over(earlier))
         .where("rival IS NULL OR boarded_at < rival")
     )
-    return (
-        look_up(calls, boardings, "trip_id")
-        .where("stop_sequence > boarded_at AND arrival_s >= left_s")
-        .withColumnRenamed("arrival_s", "cost")
+    # Once the rider is at a stop, later departures have been tried and later arrivals can't help.
+    open_calls = marked.where("cost IS NULL OR least(arrival_s, departure_s) < cost").selectExpr(
+        "trip_id",
+        "stop_sequence",
+        "stop_id",
+        *(f"if({time} >= cost, NULL, {time}) AS {time}" for time in TIMES),
+    )
+    rides = look_up(open_calls, boardings, "trip_id").where(
+        "stop_sequence > boarded_at AND arrival_s >= left_s"
     )
+    return open_calls, rides.withColumnRenamed("arrival_s", "cost")
 
 
-def _busiest(stop_counts: DataFrame, cost: int) -> DataFrame:
-    origin = stop_counts.orderBy(F.desc("count"), "stop_id").limit(1)
+def _busiest(calls: DataFrame, cost: int) -> DataFrame:
+    origin = calls.groupBy("stop_id").count().orderBy(F.desc("count"), "stop_id").limit(1)
     return origin.select("stop_id", F.lit(cost).alias("cost"))
 
 
-def _search(origin: DataFrame, ride: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The least `cost` of each `stop_id`: ride on from the stops that improved, until none does."""
-    state = save(origin.withColumn("improved", F.lit(True)), improved=F.count("*"))
-    while state.metrics["improved"]:
-        frontier = state.rows.where("improved").select("stop_id", "cost")
-        offers = ride(frontier).selectExpr("stop_id", "cost", "NULL AS known")
-        best = (
-            offers.union(state.rows.select("stop_id", "cost", "cost"))
-            .groupBy("stop_id")
-            .agg(F.expr("min(cost) AS cost"), F.expr("NOT min(cost) <=> min(known) AS improved"))
+def _search(
+    calls: DataFrame,
+    origin: DataFrame,
+    ride: Callable[[DataFrame], tuple[DataFrame, DataFrame]],
+    still_open: str,
+) -> DataFrame:
+    """The least `cost` of reaching each `stop_id` of `calls`, one ride at a time; null if none.
+
+    Each step marks the calls at the stops that just improved with their new `cost`. From these,
+    `ride` gives the calls that can still matter and the offers of one more ride. Used calls drop
+    out, so the table shrinks from step to step. The search ends when no stop improves or no call
+    is `still_open` to a better offer.
+    """
+    steps, improved = [], origin
+    while True:
+        marked = save(
+            look_up(calls, improved, "stop_id", "left"),
+            improved=F.count("cost"),
+            open=F.count_if(F.expr(still_open)),
         )
-        previous, state = state, save(best, improved=F.count_if("improved"))
-        previous.discard()
-    return state.rows.select("stop_id", "cost")
+        steps.append(marked)
+        if not (marked.metrics["improved"] and marked.metrics["open"]):
+            return _least_costs(read_together(steps))
+        calls, offers = ride(marked.rows)
+        improved = _least_costs(offers)
+
+
+def _least_costs(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("stop_id").agg(F.min("cost").alias("cost"))

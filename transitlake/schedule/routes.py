@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.operators.fields import distinct_complete
 from transitlake.operators.joins import look_up, tiled_join
 from transitlake.operators.sequences import sequenced
 from transitlake.plans.gold import route_calls
-from transitlake.schedule.timetable import distinct_complete, trip_calls, trip_links
+from transitlake.schedule.timetable import trip_calls, trip_links
 from transitlake.storage.scratch import materialize
 
 # 2^14 registers give a standard error of 0.8%; a sketch of few stops is far smaller, and exact.
@@ -42,17 +43,20 @@ def estimated_stop_counts(routes: DataFrame, trips: DataFrame, stop_times: DataF
 def patterns(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Each route's distinct stop sequences, ranked by trips and then by their least trip id.
 
-    Calls are made distinct before they are gathered, so no list is longer than the `stops` value
-    that the result has to hold.
+    Only a trip's distinct calls are gathered, so no list is longer than the `stops` value that the
+    result has to hold.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("stop_sequence", "stop_id")))
+    in_order = F.sort_array(F.collect_set(F.struct("stop_sequence", "stop_id")))
     stops = trip_calls(stop_times).groupBy("trip_id").agg(in_order["stop_id"].alias("stops"))
-    used = (
-        look_up(distinct_complete(trips, "route_id", "trip_id"), stops, "trip_id")
-        .groupBy("route_id", "stops")
-        .agg(F.count("*").alias("trips"), F.min("trip_id").alias("first_trip"))
-    )
-    ranked = sequenced(used, "route_id", [F.desc("trips"), "first_trip"], "trips", census=trips)
+
+    def used_by(route_trips: DataFrame) -> DataFrame:
+        return (
+            look_up(distinct_complete(route_trips, "route_id", "trip_id"), stops, "trip_id")
+            .groupBy("route_id", "stops")
+            .agg(F.count("*").alias("trips"), F.min("trip_id").alias("first_trip"))
+        )
+
+    ranked = sequenced(trips, "route_id", used_by, [F.desc("trips"), "first_trip"], "trips")
     rank = F.col("position").cast("int")
     return ranked.select("route_id", rank.alias("pattern_rank"), "stops", "trips")
 

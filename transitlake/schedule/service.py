@@ -1,22 +1,25 @@
 """How much service is scheduled, how often it runs and how many vehicles it takes.
 
-Wherever events must be put in time order, they are first counted per second. A window then holds
-at most one row for each of the 360,000 feed times, however busy its route, stop or block is.
+Where many events must be put in time order, they are first counted per second. A window then
+holds at most one row for each of the 360,000 feed times, however busy its key is.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlake.functions.numeric import sum_or_zero
 from transitlake.functions.parsing import HOUR, read_int
+from transitlake.operators.fields import distinct_complete
 from transitlake.operators.joins import look_up
-from transitlake.schedule.timetable import distinct_complete, trip_spans, typed_stop_times
+from transitlake.operators.skew import split_hot_keys
+from transitlake.schedule.timetable import stop_time_fields, trip_spans
 
 
 def service_summary(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Per route and service: trips, first and last times, vehicle hours and distance."""
     runs = distinct_complete(trips, "route_id", "service_id", "trip_id")
     return (
-        look_up(runs, trip_spans(stop_times), "trip_id")
+        look_up(runs, trip_spans(stop_times, "km"), "trip_id")
         .groupBy("route_id", "service_id")
         .agg(
             F.count("*").alias("trips"),
@@ -36,24 +39,32 @@ def headways(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     line = ["route_id", "service_id", "direction_id"]
     key = [*line, "stop_id"]
     directed = trips.withColumn("direction_id", read_int("direction_id"))
-    calls = typed_stop_times(stop_times).join(distinct_complete(directed, *line, "trip_id"), "trip_id")
-    previous = F.lag("departure_s").over(Window.partitionBy(*key).orderBy("departure_s"))
-    seconds = (
-        distinct_complete(calls, *key, "departure_s", "trip_id")
-        .groupBy(*key, "departure_s")
-        .count()
-        .withColumn("gap", F.col("departure_s") - previous)
-    )
+    runs = distinct_complete(directed, *line, "trip_id")
+
+    def departures_at(calls: DataFrame) -> DataFrame:
+        return stop_time_fields(calls, "trip_id", "stop_id", "departure_s").join(runs, "trip_id")
+
+    quiet_stops, busy_stops = split_hot_keys(stop_times, "stop_id")
+    departures = departures_at(quiet_stops).withColumn("count", F.lit(1))
+    if busy_stops is not None:
+        per_second = departures_at(busy_stops).distinct().groupBy(*key, "departure_s").count()
+        departures = departures.unionByName(per_second, allowMissingColumns=True)
+
+    in_order = Window.partitionBy(*key).orderBy("departure_s", "trip_id")
+    previous = {
+        "gap": F.col("departure_s") - F.lag("departure_s").over(in_order),
+        "previous_trip": F.lag("trip_id").over(in_order),
+    }
     gap, together = F.col("gap"), F.when(F.col("count") > 1, 0)
     return (
-        seconds.groupBy(*key)
+        departures.withColumns(previous)
+        .where("(gap = 0 AND trip_id = previous_trip) IS NOT TRUE")
+        .groupBy(*key)
         .agg(
             F.sum("count").alias("departures"),
             F.min(F.least(gap, together)).alias("min_gap_s"),
             F.max(F.greatest(gap, together)).alias("max_gap_s"),
-            F.try_divide(F.max("departure_s") - F.min("departure_s"), F.sum("count") - 1).alias(
-                "mean_gap_s"
-            ),
+            F.try_divide(sum_or_zero(gap), F.sum("count") - 1).alias("mean_gap_s"),
             F.try_divide(F.sum(gap.cast("long") * gap), 2 * F.sum(gap)).alias("expected_wait_s"),
         )
         .where("departures >= 2")

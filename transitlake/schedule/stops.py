@@ -1,18 +1,21 @@
 """What happens at stops: how busy they are, what lies near them and how long a change takes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.parsing import HOUR, read_decimal
 from transitlake.functions.text import trimmed
-from transitlake.operators.joins import look_up
+from transitlake.operators.fields import distinct_complete
+from transitlake.operators.skew import split_hot_keys
 from transitlake.operators.spatial import pairs_within
-from transitlake.schedule.timetable import distinct_complete, typed_stop_times
+from transitlake.schedule.timetable import TIMES, stop_time_fields
+
+_PLACE = ("stop_id", "service_id")
 
 
 def activity(stops: DataFrame, stop_times: DataFrame, trips: DataFrame) -> DataFrame:
     """Every stop, served or not, with its numbers of trips and routes and its busiest hour."""
-    calls = typed_stop_times(stop_times).where("trip_id IS NOT NULL AND stop_id IS NOT NULL")
+    calls = stop_time_fields(stop_times, "trip_id", "stop_id", optional=["departure_s"])
     # One bit per hour lets a single pass over the visits count distinct trips for all 24 hours.
     hour_bit = F.expr(f"shiftleft(1, int(departure_s div {HOUR} % 24))")
     trips_by_hour = F.array(*(F.expr(f"sum(getbit(hours, {hour}))") for hour in range(24)))
@@ -26,7 +29,7 @@ def activity(stops: DataFrame, stop_times: DataFrame, trips: DataFrame) -> DataF
         .select("stop_id", "trips", busiest_hour.alias("busiest_hour"))
     )
     routes = (
-        calls.join(distinct_complete(trips, "trip_id", "route_id"), "trip_id")
+        stop_times.join(distinct_complete(trips, "trip_id", "route_id"), "trip_id")
         .groupBy("stop_id")
         .agg(F.count_distinct("route_id").alias("routes"))
     )
@@ -64,25 +67,31 @@ def transfer_waits(
 ) -> DataFrame:
     """Per stop and service: the arrivals, those that connect to another route, and their mean wait.
 
-    Arrivals aren't paired with departures. Each looks up one row of its stop's departure board,
-    which has at most a row per second, so the central interchange costs no more than its rows.
+    Arrivals aren't paired with departures. The events of a stop are walked once, from the last to
+    the first, remembering the next departure and the next one after it of a different route.
     """
-    place = ["stop_id", "service_id"]
     runs = distinct_complete(trips, "trip_id", "route_id", "service_id")
-    calls = (
-        typed_stop_times(stop_times)
-        .where(F.col("stop_id").isNotNull())
-        .join(runs, "trip_id")
-        .withColumn("ready_s", F.col("arrival_s") + min_change_s)
-    )
-    arrivals = distinct_complete(calls, *place, "ready_s", "route_id", "trip_id")
-    own_route_is_next = F.col("route_id") == F.col("sole_route")
-    leaves_s = F.when(own_route_is_next, F.col("other_route_s")).otherwise(F.col("next_s"))
-    wait = leaves_s - F.col("ready_s") + min_change_s
+
+    def events_at(calls: DataFrame, *carried: str) -> DataFrame:
+        """An arrival is placed at the `second` at which its riders are ready to leave again."""
+        both = f"stack(2, arrival_s + {min_change_s}, trip_id, departure_s, NULL)"
+        return (
+            stop_time_fields(calls, "trip_id", "stop_id", optional=[*TIMES, *carried])
+            .join(runs, "trip_id")
+            .selectExpr(*_PLACE, "route_id", *carried, f"{both} AS (second, arriving_trip)")
+            .where("second IS NOT NULL")
+        )
+
+    quiet_stops, busy_stops = split_hot_keys(stop_times, "stop_id")
+    events = events_at(quiet_stops).withColumn("slice", F.lit(0))
+    if busy_stops is not None:
+        events = events.unionByName(_sliced(events_at(busy_stops, "slices")))
+
+    wait = F.col("connection_s") - F.col("second") + min_change_s
     connection = F.when(wait <= max_wait_s, wait)
     return (
-        look_up(arrivals, _departure_board(calls, place), [*place, "ready_s"])
-        .groupBy(*place)
+        _connections(events)
+        .groupBy(*_PLACE)
         .agg(
             F.count("*").alias("arrivals"),
             F.count(connection).alias("connected"),
@@ -91,41 +100,44 @@ def transfer_waits(
     )
 
 
-def _departure_board(calls: DataFrame, place: list[str]) -> DataFrame:
-    """What a rider sees at each second `ready_s` at which someone is ready to change.
+def _sliced(events: DataFrame) -> DataFrame:
+    """Deal a busy stop's arrivals into slices, and give every slice a copy of the departures.
 
-    `next_s` is the next departure from then on. If only one route leaves in that second, it is
-    `sole_route`, and `other_route_s` is the first later departure of any other route.
+    Two routes per second are enough to offer every arrival another route, so a copy has at most
+    two rows for each of the 360,000 feed times, however many trips call at the stop.
     """
-    events = F.expr("stack(2, ready_s, NULL, departure_s, route_id) AS (second, route_id)")
-    second, leaves = F.col("second"), F.col("leaves")
-    seconds = (
-        calls.select(*place, events)
-        .where(second.isNotNull())
-        .groupBy(*place, "second")
-        .agg(
-            F.bool_or(F.col("route_id").isNull()).alias("is_asked"),
-            F.bool_or(F.col("route_id").isNotNull()).alias("leaves"),
-            F.when(F.min("route_id") == F.max("route_id"), F.min("route_id")).alias("sole_route"),
-        )
+    own_slice = "pmod(xxhash64(route_id, arriving_trip, second), slices)"
+    arrivals = events.where("arriving_trip IS NOT NULL").distinct()
+    departures = (
+        events.where("arriving_trip IS NULL")
+        .groupBy(*_PLACE, "slices", "second", "arriving_trip")
+        .agg(F.array_distinct(F.array(F.min("route_id"), F.max("route_id"))).alias("route_id"))
+        .withColumn("route_id", F.explode("route_id"))
+        .withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+    )
+    return arrivals.withColumn("slice", F.expr(own_slice)).unionByName(departures).drop("slices")
+
+
+def _connections(events: DataFrame) -> DataFrame:
+    """Each distinct arrival with `connection_s`, the first departure of another route it can make."""
+    backwards = Window.partitionBy(*_PLACE, "slice").orderBy(
+        F.desc("second"), F.asc_nulls_first("arriving_trip"), "route_id"
     )
-    backwards = Window.partitionBy(*place).orderBy(second.desc())
-    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
-    from_now_on = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    departure = F.when(leaves, F.struct("second", "sole_route"))
-    # A run of departures of one route alone ends where the following departure is any other.
-    run_ends = leaves & ~F.col("sole_route").eqNullSafe(F.col("following.sole_route"))
-    other_route_s = F.min(F.when(run_ends, F.col("following.second"))).over(from_now_on)
-    upcoming = F.coalesce(departure, "following")
+    so_far = backwards.rowsBetween(Window.unboundedPreceding, -1)
+
+    def of_last_departure(value: str, condition: str = "true") -> Column:
+        seen = F.expr(f"CASE WHEN arriving_trip IS NULL AND {condition} THEN {value} END")
+        return F.last(seen, ignorenulls=True).over(so_far)
+
+    event = F.struct("second", "arriving_trip", "route_id")
+    upcoming = {
+        "next_s": of_last_departure("second"),
+        "next_route": of_last_departure("route_id"),
+        "is_repeat": event.eqNullSafe(F.lag(event).over(backwards)),
+    }
     return (
-        seconds.withColumn("following", F.last(departure, ignorenulls=True).over(later))
-        .withColumn("other_route_s", other_route_s)
-        .where("is_asked")
-        .select(
-            *place,
-            second.alias("ready_s"),
-            upcoming["second"].alias("next_s"),
-            upcoming["sole_route"].alias("sole_route"),
-            "other_route_s",
-        )
+        events.withColumns(upcoming)
+        .withColumn("other_route_s", of_last_departure("next_s", "route_id <> next_route"))
+        .where("arriving_trip IS NOT NULL AND NOT is_repeat")
+        .withColumn("connection_s", F.expr("if(route_id = next_route, other_route_s, next_s)"))
     )

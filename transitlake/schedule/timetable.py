@@ -1,79 +1,84 @@
 """Trips as ordered calls: the ground that all other schedule analyses stand on."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.numeric import floor_div
 from transitlake.functions.parsing import read_decimal, read_feed_time, read_int
+from transitlake.operators.fields import read_fields
 from transitlake.operators.sequences import sequenced
 
 # The services that run every week, with their days from Monday = 0. All others are special.
 WEEKDAY_SERVICE = "1"
 SERVICE_DAYS = {WEEKDAY_SERVICE: (0, 1, 2, 3, 4), "2": (5,), "3": (6,)}
 
+TIMES = ("arrival_s", "departure_s")
+
+_READERS = {
+    "stop_sequence": partial(read_int, "stop_sequence"),
+    "arrival_s": partial(read_feed_time, "arrival_time"),
+    "departure_s": partial(read_feed_time, "departure_time"),
+    "km": partial(read_decimal, "shape_dist_traveled"),
+}
 
-def typed_stop_times(stop_times: DataFrame) -> DataFrame:
-    """Stop times with times in seconds and distance in `km`; what is unreadable is null."""
-    return stop_times.select(
-        "trip_id",
-        "stop_id",
-        read_int("stop_sequence").alias("stop_sequence"),
-        read_feed_time("arrival_time").alias("arrival_s"),
-        read_feed_time("departure_time").alias("departure_s"),
-        read_decimal("shape_dist_traveled").alias("km"),
-    )
 
+def stop_time_fields(stop_times: DataFrame, *required: str, optional: Sequence[str] = ()) -> DataFrame:
+    """The named fields of every stop time in which all `required` ones are present and readable.
 
-def distinct_complete(rows: DataFrame, *columns: str) -> DataFrame:
-    """The distinct combinations of `columns` in which none is null."""
-    complete = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-    return rows.select(*columns).where(complete).distinct()
+    The fields are `trip_id`, `stop_id`, `stop_sequence`, `arrival_s`, `departure_s` and `km`.
+    """
+    return read_fields(stop_times, _READERS, required, optional)
 
 
-def trip_calls(stop_times: DataFrame) -> DataFrame:
-    """The distinct `trip_id`, `stop_sequence` and `stop_id`; the last two order a trip's calls."""
-    return distinct_complete(typed_stop_times(stop_times), "trip_id", "stop_sequence", "stop_id")
+def trip_calls(stop_times: DataFrame, optional: Sequence[str] = ()) -> DataFrame:
+    """The stop times with a `trip_id`, `stop_sequence` and `stop_id`; the last two order a trip."""
+    return stop_time_fields(stop_times, "trip_id", "stop_sequence", "stop_id", optional=optional)
 
 
 def trip_links(stop_times: DataFrame) -> DataFrame:
     """A row of `trip_id`, `from_stop` and `to_stop` for every move between two different stops."""
-    order = ["stop_sequence", "stop_id"]
-    calls = sequenced(trip_calls(stop_times), "trip_id", order, "stop_id", census=stop_times)
+    calls = sequenced(stop_times, "trip_id", trip_calls, ["stop_sequence", "stop_id"], "stop_id")
     moves = calls.selectExpr("trip_id", "before.value AS from_stop", "stop_id AS to_stop")
     return moves.where("from_stop <> to_stop")
 
 
-def trip_spans(stop_times: DataFrame) -> DataFrame:
-    """Each trip that ends after it starts: first departure, last arrival and greatest `km`."""
+def merged_calls(stop_times: DataFrame, merge: Sequence[Column], value: str) -> DataFrame:
+    """One row of `merge` aggregates per trip and sequence number, with what `sequenced` adds."""
+
+    def numbered(rows: DataFrame) -> DataFrame:
+        return stop_time_fields(rows, "trip_id", "stop_sequence", optional=["stop_id", *TIMES])
+
+    return sequenced(stop_times, "trip_id", numbered, ["stop_sequence"], value, merge)
+
+
+def trip_spans(stop_times: DataFrame, *greatest: str) -> DataFrame:
+    """Each trip that ends after it starts: its first departure, last arrival and other maxima."""
     return (
-        typed_stop_times(stop_times)
-        .where(F.col("trip_id").isNotNull())
+        stop_time_fields(stop_times, "trip_id", optional=[*TIMES, *greatest])
         .groupBy("trip_id")
         .agg(
             F.min("departure_s").alias("start_s"),
             F.max("arrival_s").alias("end_s"),
-            F.max("km").alias("km"),
+            *(F.max(field).alias(field) for field in greatest),
         )
         .where("end_s > start_s")
     )
 
 
 def filled_times(stop_times: DataFrame) -> DataFrame:
-    """Every call with its time in seconds, spaced evenly between timing points where it has none."""
-    calls = (
-        typed_stop_times(stop_times)
-        .where("trip_id IS NOT NULL AND stop_sequence IS NOT NULL")
-        .groupBy("trip_id", "stop_sequence")
-        .agg(
-            F.min("stop_id").alias("stop_id"),
-            F.coalesce(F.min("departure_s"), F.min("arrival_s")).alias("known_s"),
-        )
-    )
+    """Every call with its time in seconds, spaced evenly between timing points if it has none."""
+    merge = [
+        F.min("stop_id").alias("stop_id"),
+        F.coalesce(F.min("departure_s"), F.min("arrival_s")).alias("known_s"),
+    ]
     estimate = F.col("before.value") + floor_div(
         F.expr("(after.value - before.value) * (position - before.position)"),
         F.expr("after.position - before.position"),
     )
-    return sequenced(calls, "trip_id", ["stop_sequence"], "known_s", census=stop_times).select(
+    return merged_calls(stop_times, merge, "known_s").select(
         "trip_id",
         "stop_sequence",
         "stop_id",

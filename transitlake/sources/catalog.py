@@ -1,13 +1,12 @@
 """Choosing, from the publisher's listings, the resources that a run loads."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from transitlake.errors import RejectedInput
+from transitlake.errors import rejecting_bad_input
 
 FEED = "gtfs"
 DELAY = "delay"
@@ -20,7 +19,26 @@ _YEARLY_LOG_NAME = r"(?i)^bus-delay-data-(\d{4})\z"
 _ROLLING_LOG_NAME = "Bus Delay Data since 2025.csv"
 _ROLLING_LOG_YEAR = 2025
 
-RESOURCE_COLUMNS = ("dataset", "year", "resource_id", "name", "format", "url", "last_modified")
+RESOURCE_SCHEMA = (
+    "dataset string, year int, resource_id string, name string, format string, url string, "
+    "last_modified string"
+)
+NO_ARCHIVE = "the catalog lists no schedule archive"
+
+
+class Resource(NamedTuple):
+    """One entry of the catalog. Only delay logs have a `year`."""
+
+    dataset: str
+    year: int | None
+    resource_id: str
+    name: str | None
+    format: str
+    url: str | None
+    last_modified: str | None
+
+
+RESOURCE_COLUMNS = Resource._fields
 
 
 def resources(catalog: DataFrame) -> DataFrame:
@@ -44,14 +62,6 @@ def archives(catalog: DataFrame) -> DataFrame:
     return listed.orderBy("pos", "resource_id").drop("pos")
 
 
-def first_archive(catalog: DataFrame) -> DataFrame:
-    """The one archive that a run loads. There must be one."""
-    archive = pinned(archives(catalog).limit(1))
-    if archive.isEmpty():
-        raise RejectedInput("the catalog lists no schedule archive")
-    return archive
-
-
 def yearly_logs(catalog: DataFrame, years: Sequence[int], first_listed: bool = False) -> DataFrame:
     """One delay log for each of `years` that has any.
 
@@ -65,23 +75,25 @@ def yearly_logs(catalog: DataFrame, years: Sequence[int], first_listed: bool = F
 
 
 def plan(catalog: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
-    """What a run loads, numbered by `plan_pos`: the archive, then the logs by year."""
-    chosen = first_archive(catalog).unionByName(yearly_logs(catalog, years))
+    """What a run loads, numbered by `plan_pos`: the first archive, then the logs by year.
+
+    Without an archive, the job that reads the plan fails.
+    """
+    chosen = archives(catalog).limit(1).unionByName(yearly_logs(catalog, years))
     # The list holds one entry per year in scope; the archive has no year and so sorts first.
     entry = F.struct("year", F.struct(*RESOURCE_COLUMNS).alias("resource"))
-    in_order = chosen.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return in_order.select(F.posexplode("entries")).select(
-        (F.col("pos") + 1).alias("plan_pos"), "col.resource.*"
+    checked = f"if(get(entries, 0).resource.dataset = '{FEED}', entries, raise_error('{NO_ARCHIVE}'))"
+    return (
+        chosen.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        .selectExpr(f"posexplode({checked})")
+        .selectExpr("pos + 1 AS plan_pos", "col.resource.*")
     )
 
 
-def pinned(chosen: DataFrame) -> DataFrame:
+def pinned(chosen: DataFrame) -> list[Resource]:
     """Evaluate a choice of resources once, so that every step of a run sees the same one.
 
-    A choice has at most one row per year in scope and one for the archive.
+    The catalog has a few entries per published year, however large their files are.
     """
-    if chosen.isLocal():
-        return chosen
-    rows = [row.asDict() for row in chosen.collect()]
-    table = pa.Table.from_pylist(rows, to_arrow_schema(chosen.schema))
-    return chosen.sparkSession.createDataFrame(table)
+    with rejecting_bad_input():
+        return [Resource(*row) for row in chosen.select(*RESOURCE_COLUMNS).collect()]

@@ -2,12 +2,11 @@
 
 Spark's CSV reader takes paths, can't split a file that has line breaks in quotes, and hides what
 the loaders must know: how many cells a record has, whether a quote was closed, and blank lines.
-These expressions answer that inside the JVM. A file is first cut into blocks of whole records,
-and the blocks are dealt out evenly, so one very large file doesn't become one very long task.
+The SQL expressions here answer that inside the JVM. A file is first cut into blocks of whole
+records, which are dealt out evenly, so one very large file doesn't become one very long task.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 RECORDS_PER_BLOCK = 2000
 
@@ -16,62 +15,50 @@ RECORDS_PER_BLOCK = 2000
 _OPEN_CELL = r'"(?:[^"]++|"")*+'
 _CELL = rf'(?:{_OPEN_CELL}"?)?+[^,]*+'
 _RECORD = rf'(?!\z)((?:[^"\r\n]++|(?<![^,\r\n]){_OPEN_CELL}"?|")*+)(?:\r\n?|\n|\z)'
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_BYTE_ORDER_MARK = "x'EFBBBF'"
 
-
-def is_utf8(content: Column) -> Column:
-    return F.is_valid_utf8(content.cast("string"))
-
-
-def decoded(content: Column) -> Column:
-    """Valid UTF-8 bytes as text, without a byte order mark."""
-    text = content.cast("string")
-    after_mark = F.substr(content, F.lit(len(_BYTE_ORDER_MARK.encode()) + 1)).cast("string")
-    return F.when(text.startswith(_BYTE_ORDER_MARK), after_mark).otherwise(text)
-
-
-def file_text() -> Column:
-    """The text of the file in `content`; fails the job, naming its `path`, unless it is UTF-8."""
-    content = F.col("content")
-    failure = F.raise_error(F.concat("path", F.lit(" is not valid UTF-8")))
-    return F.when(is_utf8(content), decoded(content)).otherwise(failure)
-
-
-def first_record(text: Column) -> Column:
-    """The first record of a file, or null if the file is empty."""
-    return F.when(text != "", F.regexp_extract(text, _RECORD, 1))
+# SQL over a file's `content`. `TEXT` drops a byte order mark, and `STRICT_TEXT` also fails the job,
+# naming the file's `path`, unless the bytes are UTF-8.
+IS_UTF8 = "is_valid_utf8(string(content))"
+TEXT = f"string(if(left(content, 3) = {_BYTE_ORDER_MARK}, substring(content, 4), content))"
+STRICT_TEXT = f"if({IS_UTF8}, {TEXT}, raise_error(path || ' is not valid UTF-8'))"
 
 
 def blocks(files: DataFrame) -> DataFrame:
     """Replace each file's `text` by rows of `block_no` and `block`, spread over the cluster."""
-    pattern = F.lit(f"(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+")
-    cut = F.posexplode_outer(F.regexp_extract_all("text", pattern, 0)).alias("block_no", "block")
-    return files.select("*", cut).drop("text").hint("rebalance", "path", "block_no")
+    pattern = f"(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+"
+    cut = f"posexplode_outer(regexp_extract_all(text, r'{pattern}', 0)) AS (block_no, block)"
+    return files.selectExpr("* EXCEPT (text)", cut).hint("rebalance", "path", "block_no")
 
 
 def records(file_blocks: DataFrame) -> DataFrame:
-    """Replace blocks by rows of `record_no` and `record`; the header is record 0.
+    """Replace blocks by rows of `record_no` and raw `cells`; the header is record 0.
 
     A file without any record keeps one row in which both are null.
     """
-    cut = F.posexplode_outer(F.regexp_extract_all("block", F.lit(_RECORD), 1))
-    return (
-        file_blocks.select("*", cut.alias("place", "record"))
-        .withColumn("record_no", F.col("block_no") * RECORDS_PER_BLOCK + F.col("place"))
-        .drop("block_no", "block", "place")
+    cut = f"posexplode_outer(regexp_extract_all(block, r'{_RECORD}')) AS (place, record)"
+    return file_blocks.selectExpr("* EXCEPT (block)", cut).selectExpr(
+        "* EXCEPT (block_no, place, record)",
+        f"block_no * {RECORDS_PER_BLOCK} + place AS record_no",
+        f"{raw_cells('record')} AS cells",
     )
 
 
-def raw_cells(record: str) -> Column:
-    """The cells of a record as they are written, quotes included."""
-    return F.expr(f"""
-        CASE WHEN contains({record}, '"') THEN regexp_extract_all(',' || {record}, r',({_CELL})', 1)
+def first_record(text: str) -> str:
+    """SQL for the first record of a file."""
+    return f"regexp_extract({text}, r'{_RECORD}')"
+
+
+def raw_cells(record: str) -> str:
+    """SQL for the cells of a record as they are written, quotes included."""
+    return f"""
+        CASE WHEN contains({record}, '"') THEN regexp_extract_all(',' || {record}, r',({_CELL})')
              ELSE split({record}, ',')
         END
-    """)
+    """
 
 
-def cell_value_sql(raw_cell: str) -> str:
+def cell_value(raw_cell: str) -> str:
     """SQL for a raw cell's value: null if nothing is written, '' for an empty pair of quotes."""
     return f"""
         CASE WHEN startswith({raw_cell}, '"')
@@ -81,7 +68,7 @@ def cell_value_sql(raw_cell: str) -> str:
     """
 
 
-def has_open_quote(cells: str) -> Column:
-    """Whether a record, given by its raw cells, ends inside a quoted cell."""
-    last = F.element_at(cells, -1)
-    return last.startswith('"') & last.rlike(rf"^{_OPEN_CELL}\z")
+def has_open_quote(cells: str) -> str:
+    """SQL for whether a record, given by its raw cells, ends inside a quoted cell."""
+    last = f"element_at({cells}, -1)"
+    return rf"""(startswith({last}, '"') AND {last} RLIKE r'^{_OPEN_CELL}\z')"""

@@ -4,14 +4,21 @@ Headers drift by year and by file. Each block of rows travels with its file's he
 mapped once per block, so files of any number of layouts are read in one job without a join.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from transitlake.schemas import DELAY_COLUMNS, DELAY_HEADERS
 from transitlake.sources import csv_text, workbooks
 
-_ZIP_SIGNATURE = b"PK\x03\x04"
-_SURROUNDING_WHITE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+\z"
+# SQL for a map from each known header, cleaned, to the column that it stands for.
+COLUMN_OF_HEADER = "map({})".format(
+    ", ".join(f"'{name}', '{column}'" for column, names in DELAY_HEADERS.items() for name in names)
+)
+
+_WHITE_SPACE = r"[\s\x1c-\x1f]+"
+_STRIPPED_CELL = rf"regexp_replace(coalesce(cell, ''), r'(?U)^{_WHITE_SPACE}|{_WHITE_SPACE}\z', '')"
+_CLEANED_HEADER = f"transform(header, cell -> lower({_STRIPPED_CELL}))"
+# The catalog's format decides, but a listing that lacks it doesn't turn a ZIP file into text.
+_IS_WORKBOOK = "(format = 'XLSX' OR left(content, 4) = x'504B0304')"
 
 
 def read_delay_logs(files: DataFrame) -> DataFrame:
@@ -20,91 +27,49 @@ def read_delay_logs(files: DataFrame) -> DataFrame:
     Every row after the header is a record, numbered from 1, even a blank one. Missing columns,
     missing cells and empty cells are null; unknown columns and surplus cells are dropped.
     """
-    carried = files.drop("format", "content").columns
-
-    csv_blocks = csv_text.blocks(_csv_files(files)).withColumn("places", _column_places())
-    from_csv = (
-        csv_text.records(csv_blocks)
-        .where(F.col("record_no") > 0)
-        .select(*carried, "record_no", "places", csv_text.raw_cells("record").alias("cells"))
-        .selectExpr(*carried, "record_no", *_picked_cells())
-        .selectExpr(
-            *carried,
-            "record_no",
-            *(f"nullif({csv_text.cell_value_sql(name)}, '') AS {name}" for name in DELAY_COLUMNS),
-        )
-    )
+    kept = [*files.drop("format", "content").columns, "record_no"]
+    picked = [f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(DELAY_COLUMNS)]
+    unquoted = [f"{csv_text.cell_value(name)} AS {name}" for name in DELAY_COLUMNS]
 
-    from_workbooks = (
-        workbooks.sheet_blocks(_workbook_files(files))
-        .withColumn("places", _column_places())
-        .select("*", F.posexplode("rows").alias("place", "cells"))
-        .selectExpr(*carried, "first_row_no + place - 1 AS record_no", *_picked_cells())
-        .where(F.col("record_no") > 0)
-        .selectExpr(
-            *carried, "record_no", *(f"nullif({name}, '') AS {name}" for name in DELAY_COLUMNS)
-        )
-    )
-    return from_csv.unionByName(from_workbooks)
+    csv_records = csv_text.records(_with_places(csv_text.blocks(_csv_files(files))))
+    from_csv = csv_records.selectExpr(*kept, *picked).selectExpr(*kept, *unquoted)
 
+    sheet_rows = workbooks.rows(_with_places(workbooks.blocks(_workbook_files(files))))
+    from_workbooks = sheet_rows.selectExpr("*", "row_no - 1 AS record_no").selectExpr(*kept, *picked)
 
-def read_headers(files: DataFrame) -> DataFrame:
-    """Replace each file's `format` and `content` by its cleaned `header`; skip empty files."""
-    carried = files.drop("format", "content").columns
-    from_csv = _csv_files(files).select(*carried, "header")
-    from_workbooks = workbooks.sheet_blocks(_workbook_files(files), header_only=True)
-    headers = from_csv.unionByName(from_workbooks.select(*carried, "header"))
-    return headers.withColumn("header", _cleaned_header())
-
-
-def column_of_header(name: Column) -> Column:
-    """The column that a cleaned header cell stands for, or null if it is unknown."""
-    pairs = (
-        f"'{spelling}', '{column}'"
-        for column, spellings in DELAY_HEADERS.items()
-        for spelling in spellings
-    )
-    return F.try_element_at(F.expr(f"map({', '.join(pairs)})"), name)
+    records = from_csv.union(from_workbooks).where("record_no > 0")
+    return records.selectExpr(*kept, *(f"nullif({name}, '') AS {name}" for name in DELAY_COLUMNS))
 
 
-def _is_workbook() -> Column:
-    """The catalog's format decides, but a listing that lacks it doesn't turn a ZIP into text."""
-    is_zip = F.substring("content", 1, len(_ZIP_SIGNATURE)) == F.lit(_ZIP_SIGNATURE)
-    return (F.col("format") == "XLSX") | is_zip
+def read_headers(files: DataFrame) -> DataFrame:
+    """Replace each file's `format` and `content` by its cleaned `header`; skip empty files."""
+    kept = [*files.drop("format", "content").columns, f"{_CLEANED_HEADER} AS header"]
+    sheets = workbooks.blocks(_workbook_files(files), header_only=True)
+    return _csv_files(files).selectExpr(*kept).union(sheets.selectExpr(*kept))
 
 
 def _workbook_files(files: DataFrame) -> DataFrame:
-    return files.where(_is_workbook()).drop("format")
+    return files.where(_IS_WORKBOOK).drop("format")
 
 
 def _csv_files(files: DataFrame) -> DataFrame:
-    """The CSV files that have a header, with `text` and `header` in place of their content."""
-    cell_values = f"transform(header_cells, cell -> {csv_text.cell_value_sql('cell')})"
+    """The CSV files that aren't empty, with `text` and `header` in place of their content."""
+    header = f"transform({csv_text.raw_cells('line')}, cell -> {csv_text.cell_value('cell')})"
     return (
-        files.where(~_is_workbook() & (csv_text.decoded(F.col("content")) != ""))
-        .withColumn("text", csv_text.file_text())
-        .withColumn("header_line", csv_text.first_record(F.col("text")))
-        .withColumn("header_cells", csv_text.raw_cells("header_line"))
-        .withColumn("header", F.expr(f"if(header_line = '', array(), {cell_values})"))
-        .drop("format", "content", "header_line", "header_cells")
+        files.where(f"NOT {_IS_WORKBOOK} AND {csv_text.TEXT} <> ''")
+        .selectExpr("* EXCEPT (format, content)", f"{csv_text.STRICT_TEXT} AS text")
+        .selectExpr("*", f"{csv_text.first_record('text')} AS line")
+        .selectExpr("* EXCEPT (line)", f"if(line = '', array(), {header}) AS header")
     )
 
 
-def _cleaned_header() -> Column:
-    stripped = f"regexp_replace(coalesce(cell, ''), r'{_SURROUNDING_WHITE_SPACE}', '')"
-    return F.expr(f"transform(header, cell -> lower({stripped}))")
-
-
-def _column_places() -> Column:
-    """For each of the ten columns, the index of the rightmost header cell for it, else null."""
-    columns = F.transform(_cleaned_header(), column_of_header)
-    return F.transform(
-        F.lit(list(DELAY_COLUMNS)),
-        lambda wanted: F.array_max(
-            F.transform(columns, lambda column, place: F.when(column == wanted, place))
-        ),
+def _with_places(blocks: DataFrame) -> DataFrame:
+    """Replace `header` by `places`: for each of the ten columns, its rightmost index there."""
+    mapped = f"transform({_CLEANED_HEADER}, cell -> {COLUMN_OF_HEADER}[cell])"
+    rightmost = ", ".join(
+        f"size(mapped) - nullifzero(int(array_position(reverse(mapped), '{column}')))"
+        for column in DELAY_COLUMNS
+    )
+    return blocks.selectExpr("* EXCEPT (header)", f"{mapped} AS mapped").selectExpr(
+        "* EXCEPT (mapped)", f"array({rightmost}) AS places"
     )
-
-
-def _picked_cells() -> list[str]:
-    return [f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(DELAY_COLUMNS)]

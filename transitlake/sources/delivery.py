@@ -2,65 +2,93 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Collection
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.errors import RejectedInput
 from transitlake.sources import catalog
+from transitlake.sources.catalog import Resource
 from transitlake.sources.tables import read_tables
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """One archive, or one log per year, with `files`: their landed files and catalog columns."""
+    """Chosen resources of one dataset, and a table of landed files in which to find theirs."""
 
-    resources: DataFrame
-    files: DataFrame
+    resources: list[Resource]
+    landed: DataFrame
 
     @classmethod
-    def of(cls, chosen: DataFrame, landed: DataFrame) -> Delivery:
-        resources = catalog.pinned(chosen)
-        # Literal ids reach the scan, which can then skip the content of other resources.
-        wanted = landed.where(F.col("resource_id").isin(_ids(resources)))
-        return cls(resources, wanted.join(F.broadcast(resources), "resource_id"))
+    def of(cls, dataset: str, resources: list[Resource], landed: DataFrame) -> Delivery:
+        return cls([resource for resource in resources if resource.dataset == dataset], landed)
 
     @property
     def years(self) -> list[int]:
-        return sorted(row.year for row in self.resources.collect() if row.year is not None)
-
-    def only_years(self, years: list[int]) -> Delivery:
-        resources = self.resources.where(F.col("year").isin(years))
-        return Delivery(resources, self.files.where(F.col("resource_id").isin(_ids(resources))))
+        return sorted(resource.year for resource in self.resources if resource.year is not None)
+
+    @cached_property
+    def files(self) -> DataFrame:
+        """The files of the resources, each with the columns of its resource.
+
+        The resources are constants of the plan. Their ids reach the scan, which can then skip other
+        content, and no file is shuffled for a join on its resource, which would be a very hot key.
+        """
+        ids = [resource.resource_id for resource in self.resources]
+        described = [f"resource.{name}" for name in Resource._fields if name != "resource_id"]
+        return (
+            self.landed.where(F.col("resource_id").isin(ids))
+            .withColumn("resource", self._by_id()[F.col("resource_id")])
+            .select(*self.landed.columns, *described)
+        )
+
+    def resource_table(self) -> DataFrame:
+        return self.landed.sparkSession.tvf.inline(F.map_values(self._by_id()))
+
+    def only_years(self, years: Collection[int]) -> Delivery:
+        return Delivery([each for each in self.resources if each.year in years], self.landed)
+
+    @cached_property
+    def members(self) -> dict[str, list[str]]:
+        """The distinct member names of each resource that has any file. Logs have no members."""
+        name = "file_name" if "file_name" in self.landed.columns else "string(NULL)"
+        names = self.files.groupBy("resource_id").agg(F.expr(f"sort_array(collect_set({name}))"))
+        return dict(names.collect())
 
     def require_files(self) -> Delivery:
         """Fail if a resource has no landed file: loading it would silently empty its year."""
-        landed = _ids(self.files.select("resource_id").distinct())
-        missing = sorted(set(_ids(self.resources)) - set(landed))
-        if missing:
-            raise RejectedInput(f"no file has landed for resource {', '.join(missing)}")
+        for resource in self.resources:
+            if resource.resource_id not in self.members:
+                raise RejectedInput(f"no file has landed for resource {resource.resource_id}")
         return self
 
-
-def _ids(resources: DataFrame) -> list[str]:
-    return [row.resource_id for row in resources.collect()]
+    def _by_id(self) -> Column:
+        listed = json.dumps({each.resource_id: each._asdict() for each in self.resources})
+        return F.from_json(F.lit(listed), f"map<string, struct<{catalog.RESOURCE_SCHEMA}>>")
 
 
 def planned_archive(spark: SparkSession, data_dir: str) -> Delivery:
-    """The schedule archive that a run on this data folder would load."""
+    """The schedule archive that a run on this data folder would load. There must be one."""
     listing, landed = read_tables(spark, data_dir, "catalog_resources", "feed_files")
-    return Delivery.of(catalog.first_archive(listing), landed)
+    first = catalog.pinned(catalog.archives(listing).limit(1))
+    if not first:
+        raise RejectedInput(catalog.NO_ARCHIVE)
+    return Delivery(first, landed)
 
 
 def planned_logs(spark: SparkSession, data_dir: str, first_listed: bool = False) -> Delivery:
     """The delay logs that a run over all years on this data folder would load."""
     listing, landed = read_tables(spark, data_dir, "catalog_resources", "delay_files")
-    return Delivery.of(catalog.yearly_logs(listing, catalog.ALL_YEARS, first_listed), landed)
+    logs = catalog.yearly_logs(listing, catalog.ALL_YEARS, first_listed)
+    return Delivery(catalog.pinned(logs), landed)
 
 
-def catalogued_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed delay file of a listed resource, planned or not, with `year` and `format`."""
+def catalogued_logs(spark: SparkSession, data_dir: str, only_format: str | None = None) -> Delivery:
+    """The landed delay files of all listed resources, planned or not."""
     listing, landed = read_tables(spark, data_dir, "catalog_resources", "delay_files")
-    listed = catalog.resources(listing).select("resource_id", "year", "format")
-    return landed.join(listed, "resource_id")
+    listed = catalog.pinned(catalog.resources(listing))
+    return Delivery([each for each in listed if only_format in (None, each.format)], landed)

@@ -1,63 +1,62 @@
 """The members of a GTFS schedule feed as all-text tables."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from transitlake.errors import RejectedInput
 from transitlake.schemas import FEED_COLUMNS
 from transitlake.sources import csv_text
+from transitlake.sources.delivery import Delivery
 
 
 def member_name(table: str) -> str:
     return f"{table}.txt"
 
 
-def member_names(files: DataFrame) -> list[str]:
-    """The names of the members of one archive. A member may have landed as many files."""
-    return sorted(row.file_name for row in files.select("file_name").distinct().collect())
+# SQL for the number of cells that the records of a file must have; null if it isn't loaded.
+MEMBER_WIDTH = "CASE file_name {} END".format(
+    " ".join(f"WHEN '{member_name(table)}' THEN {len(names)}" for table, names in FEED_COLUMNS.items())
+)
 
 
-def read_feed(files: DataFrame, tables: Iterable[str] = FEED_COLUMNS) -> dict[str, DataFrame]:
+def read_feed(archive: Delivery, tables: Collection[str] = FEED_COLUMNS) -> dict[str, DataFrame]:
     """The given tables of one archive, by name. Fails if a member has no landed file."""
-    landed = member_names(files)
+    landed = {name for names in archive.members.values() for name in names}
     missing = [member_name(table) for table in tables if member_name(table) not in landed]
     if missing:
         raise RejectedInput(f"the schedule archive has no {', '.join(missing)}")
-    return {table: read_member(files, table) for table in tables}
+    records = _checked_records(archive.files)
+    return {
+        table: records.where(f"file_name = '{member_name(table)}'").selectExpr(
+            *(
+                f"{csv_text.cell_value(f'cells[{place}]')} AS {column}"
+                for place, column in enumerate(FEED_COLUMNS[table])
+            )
+        )
+        for table in tables
+    }
 
 
-def read_member(files: DataFrame, table: str) -> DataFrame:
-    """The records of all files of one member. Headers are skipped and cells bind by position.
+def _checked_records(files: DataFrame) -> DataFrame:
+    """The `file_name` and raw `cells` of all records but the headers; cells bind by position.
 
     Invalid UTF-8, an unclosed quote or a wrong number of cells fails the job that reads the rows.
     """
-    columns = FEED_COLUMNS[table]
-    texts = files.where(F.col("file_name") == member_name(table)).select(
-        "path", csv_text.file_text().alias("text")
-    )
-    records = csv_text.records(csv_text.blocks(texts))
-    # A header is only looked at if its quote never closes, since it then swallows the file.
-    cut = records.withColumn("cells", csv_text.raw_cells("record")).where(
-        (F.col("record_no") > 0) | csv_text.has_open_quote("cells")
-    )
-    unclosed = F.concat("path", F.lit(" ends inside a quoted cell"))
-    ragged = F.format_string(
-        f"record %d of %s has %d cells instead of {len(columns)}",
-        "record_no",
-        "path",
-        F.size("cells"),
-    )
-    checked = (
-        F.when(csv_text.has_open_quote("cells"), F.raise_error(unclosed))
-        .when(F.size("cells") != len(columns), F.raise_error(ragged))
-        .otherwise(F.col("cells"))
-    )
-    # Exploding the one value keeps later filters and projections from bypassing the check.
-    return cut.select(F.explode(F.array(checked)).alias("cells")).selectExpr(
-        *(
-            f"{csv_text.cell_value_sql(f'cells[{place}]')} AS {column}"
-            for place, column in enumerate(columns)
-        )
+    texts = files.selectExpr("path", "file_name", f"{csv_text.STRICT_TEXT} AS text")
+    is_unclosed = csv_text.has_open_quote("cells")
+    checked = f"""
+        CASE WHEN {is_unclosed} THEN raise_error(path || ' ends inside a quoted cell')
+             WHEN size(cells) <> width THEN raise_error(format_string(
+                 'record %d of %s has %d cells instead of %d', record_no, path, size(cells), width
+             ))
+             ELSE cells
+        END
+    """
+    return (
+        csv_text.records(csv_text.blocks(texts).selectExpr("*", f"{MEMBER_WIDTH} AS width"))
+        # A header is only looked at if its quote never closes, since it then swallows the file.
+        .where(f"record_no > 0 OR {is_unclosed}")
+        # The generator keeps later filters and projections from repeating or bypassing the check.
+        .selectExpr("file_name", f"explode(array({checked})) AS cells")
     )

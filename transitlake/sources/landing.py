@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transitlake.sources import catalog
+from transitlake.sources.delivery import Delivery
 from transitlake.sources.tables import read_tables
 
 
@@ -21,3 +24,11 @@ class Landing:
     def from_tables(cls, spark: SparkSession, data_dir: str) -> Landing:
         """Landed files that were packed into the Parquet tables of a data folder."""
         return cls(*read_tables(spark, data_dir, "catalog_resources", "feed_files", "delay_files"))
+
+    def files_by_dataset(self) -> dict[str, DataFrame]:
+        return {catalog.FEED: self.feed_files, catalog.DELAY: self.delay_files}
+
+    def planned(self, years: Sequence[int]) -> list[Delivery]:
+        """The schedule archive and then the delay logs that a run over `years` loads."""
+        plan = catalog.pinned(catalog.plan(self.catalog, years))
+        return [Delivery.of(name, plan, files) for name, files in self.files_by_dataset().items()]

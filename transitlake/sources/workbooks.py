@@ -13,21 +13,24 @@ import zipfile
 from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 from functools import partial
-from itertools import batched, islice
+from itertools import batched, chain
 from xml.etree import ElementTree
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # Tasks carry this module's code with them, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ROWS_PER_BLOCK = 2000
+ROWS_PER_BLOCK = 1000
 
+_BLOCKS_PER_BATCH = 32
+_MAX_WAVES = 64
+_XML_BYTES_PER_READ = 8192
 _BLOCK_COLUMNS = "header array<string>, first_row_no int, rows array<array<string>>"
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_VALUE, _INLINE, _TEXT = f"{_MAIN}v", f"{_MAIN}is", f"{_MAIN}t"
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 # The built-in number formats of ECMA-376 that show a date, and those that show a time of day.
@@ -38,43 +41,51 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 Cells = list[str | None]
 
 
-def sheet_rows(files: DataFrame) -> DataFrame:
-    """Replace each workbook's `content` by rows of `row_no` and `cells`.
+def blocks(files: DataFrame, header_only: bool = False) -> DataFrame:
+    """Replace each workbook's `content` by blocks of `header`, `first_row_no` and `rows`."""
+    schema = f"{files.drop('content').schema.toNullable().toDDL()}, {_BLOCK_COLUMNS}"
+    # A workbook is far more work than its compressed size suggests, so adaptive execution, which
+    # goes by size, would give it too few tasks. Use one per input file, in whole waves.
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    waves = min(len(files.inputFiles()) // cores + 1, _MAX_WAVES)
+    spread = files.repartition(waves * cores, "path")
+    return spread.mapInArrow(partial(_read_blocks, header_only=header_only), schema)
+
+
+def rows(sheet_blocks: DataFrame) -> DataFrame:
+    """Replace blocks by rows of `row_no` and `cells`.
 
     Rows run from 1 to the last that holds a value, and cells from column A to the row's last value.
     """
     return (
-        sheet_blocks(files)
-        .select("*", F.posexplode("rows").alias("place", "cells"))
-        .withColumn("row_no", F.col("first_row_no") + F.col("place"))
-        .select(*files.drop("content").columns, "row_no", "cells")
+        sheet_blocks.selectExpr("* EXCEPT (rows)", "posexplode(rows) AS (place, cells)")
+        .selectExpr("*", "first_row_no + place AS row_no")
+        .drop("header", "first_row_no", "place")
     )
 
 
-def sheet_blocks(files: DataFrame, header_only: bool = False) -> DataFrame:
-    """Replace each workbook's `content` by blocks: `header`, `first_row_no` and `rows`."""
-    schema = f"{files.drop('content').schema.toNullable().toDDL()}, {_BLOCK_COLUMNS}"
-    read = partial(_read_blocks, header_only=header_only)
-    return files.hint("rebalance", "path").mapInArrow(read, schema)
-
-
 def _read_blocks(batches: Iterator[pa.RecordBatch], header_only: bool) -> Iterator[pa.RecordBatch]:
     cells_type = pa.list_(pa.string())
     for batch in batches:
-        carried = batch.drop_columns("content")
-        for index, content in enumerate(batch["content"]):
-            rows = _active_sheet(content.as_py(), batch["path"][index].as_py())
-            blocks = batched(islice(rows, 1) if header_only else rows, ROWS_PER_BLOCK)
-            for block_no, block in enumerate(blocks):
-                if block_no == 0:
-                    header = pa.array(block[:1], cells_type)
-                first_row_no = pa.array([block_no * ROWS_PER_BLOCK + 1], pa.int32())
-                yield (
-                    carried.slice(index, 1)
-                    .append_column("header", header)
-                    .append_column("first_row_no", first_row_no)
-                    .append_column("rows", pa.array([block], pa.list_(cells_type)))
-                )
+        for some_blocks in batched(_blocks_of(batch, header_only), _BLOCKS_PER_BATCH):
+            sources, headers, first_row_nos, contents = zip(*some_blocks)
+            yield (
+                batch.drop_columns("content")
+                .take(list(sources))
+                .append_column("header", pa.array(headers, cells_type))
+                .append_column("first_row_no", pa.array(first_row_nos, pa.int32()))
+                .append_column("rows", pa.array(contents, pa.list_(cells_type)))
+            )
+
+
+def _blocks_of(batch: pa.RecordBatch, header_only: bool) -> Iterator[tuple]:
+    for source, (path, content) in enumerate(zip(batch["path"], batch["content"])):
+        sheet = _active_sheet(content.as_py(), path.as_py())
+        header = next(sheet, None)
+        if header is not None:
+            wanted = [header] if header_only else chain([header], sheet)
+            for block_no, block in enumerate(batched(wanted, ROWS_PER_BLOCK)):
+                yield source, header, block_no * ROWS_PER_BLOCK + 1, block
 
 
 def _active_sheet(content: bytes, path: str) -> Iterator[Cells]:
@@ -125,15 +136,26 @@ class _Workbook:
 
     def active_rows(self) -> Iterator[Cells]:
         row_no = last_with_value = 0
+        for element in self._row_elements():
+            row_no = int(element.get("r", row_no + 1))
+            if cells := self._cells(element):
+                yield from [[]] * (row_no - last_with_value - 1)
+                yield cells
+                last_with_value = row_no
+
+    def _row_elements(self) -> Iterator[ElementTree.Element]:
+        """Take finished rows off the tree while it grows, so that a sheet is never held whole."""
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
         with self._archive.open(self._sheet) as sheet:
-            for _, element in ElementTree.iterparse(sheet):
-                if element.tag == f"{_MAIN}row":
-                    row_no = int(element.get("r", row_no + 1))
-                    if cells := self._cells(element):
-                        yield from ([] for _ in range(row_no - last_with_value - 1))
-                        yield cells
-                        last_with_value = row_no
-                    element.clear()
+            while chunk := sheet.read(_XML_BYTES_PER_READ):
+                parser.feed(chunk)
+                for parsed in document.iterfind(f"*/{_MAIN}sheetData"):
+                    yield from parsed[:-1]
+                    del parsed[:-1]
+        parser.close()
+        yield from document.iterfind(f"*/{_MAIN}sheetData/*")
 
     def _cells(self, row: ElementTree.Element) -> Cells:
         cells: Cells = []
@@ -143,16 +165,17 @@ class _Workbook:
             column = _column_number(address) if address else column + 1
             value = self._value(cell)
             if value is not None:
-                cells.extend([None] * (column - 1 - len(cells)))
+                while len(cells) < column - 1:
+                    cells.append(None)
                 cells.append(value)
         return cells
 
     def _value(self, cell: ElementTree.Element) -> str | None:
         kind = cell.get("t", "n")
         if kind == "inlineStr":
-            inline = cell.find(f"{_MAIN}is")
+            inline = cell.find(_INLINE)
             return None if inline is None else _string(inline)
-        stored = cell.findtext(f"{_MAIN}v")
+        stored = cell.findtext(_VALUE)
         if not stored:
             return None
         if kind == "n":
@@ -175,10 +198,10 @@ class _Workbook:
 
 def _string(item: ElementTree.Element) -> str:
     """A plain string, or the runs of a formatted one joined together."""
-    plain = item.findtext(f"{_MAIN}t")
+    plain = item.findtext(_TEXT)
     if plain is not None:
         return plain
-    return "".join(run.findtext(f"{_MAIN}t", "") for run in item.iterfind(f"{_MAIN}r"))
+    return "".join(run.findtext(_TEXT, "") for run in item.iterfind(f"{_MAIN}r"))
 
 
 def _column_number(address: str) -> int:

@@ -5,6 +5,7 @@ its true size, so it broadcasts the result only when that is under the broadcast
 """
 
 import tempfile
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cache
 from pathlib import Path
@@ -59,6 +60,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows).rows
 
 
+def read_together(results: Sequence[Saved]) -> DataFrame:
+    """The rows of any number of saved results with the same columns, as one scan."""
+    first = results[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(each.folder.uri for each in results))
+
+
 def write_measured(
     rows: DataFrame,
     folder: FreshFolder,

@@ -129,9 +129,12 @@ class Warehouse:
         If a write fails, the groups before its own are released, the rest is discarded and the
         error is raised. `marks` are noted on the changed tables in the same release as their rows.
         """
-        write = inheritable_thread_target(self.spark)(self._write)
+        # Wrapping each write anew gives every thread its own copy of the caller's job properties.
+        in_thread = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor() as pool:
-            pending = [[pool.submit(write, change) for change in group] for group in groups]
+            pending = [
+                [pool.submit(in_thread(self._write), change) for change in group] for group in groups
+            ]
         published: dict[str, Written] = {}
         while pending and not any(job.exception() for job in pending[0]):
             group = [job.result() for job in pending.pop(0)]

@@ -18,6 +18,7 @@ from transitlake.functions.text import route_number, trimmed
 from transitlake.operators.joins import look_up
 from transitlake.plans import bronze
 from transitlake.plans.layers import create_layers
+from transitlake.sources.catalog import Resource
 from transitlake.sources.delivery import Delivery
 from transitlake.storage.warehouse import Change, Warehouse
 from transitlake.streaming import sinks
@@ -29,7 +30,7 @@ ALERTS = "gold.severe_delay_alerts"
 
 
 def load_files(
-    files: DataFrame, chosen_logs: DataFrame, warehouse: Warehouse, checkpoint: str
+    files: DataFrame, logs: list[Resource], warehouse: Warehouse, checkpoint: str
 ) -> DataStreamWriter:
     """Append the rows of each arriving file of the chosen resources to the bronze delay table."""
     create_layers(warehouse)
@@ -37,7 +38,7 @@ def load_files(
     def rows_of(batch: DataFrame) -> Change:
         return Change("bronze.delay", bronze.delay_rows(batch), year_column="_year", append=True)
 
-    delivered = Delivery.of(chosen_logs, files).files
+    delivered = Delivery(logs, files).files
     return sinks.into_table(delivered, warehouse, "bronze.delay", checkpoint, rows_of)
 
 
@@ -58,7 +59,7 @@ def route_means(raw_delay: DataFrame, warehouse: Warehouse, checkpoint: str) ->
 def daily_totals(raw_delay: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:
     """Keep the totals of each report date current; a late record corrects its own day."""
     totals = (
-        delay_records(raw_delay, "report_date", optional=("min_delay",))
+        delay_records(raw_delay, "report_date", optional=["min_delay"])
         .groupBy("report_date")
         .agg(
             F.count("*").alias("records"),
