@@ -5,7 +5,7 @@ import pytest
 from tests.support.compare import assert_matches_sql
 from tests.support.messy import messy_tables
 from tests.support.tables import write_tables
-from transitlake.operators import joins, sequences
+from transitlake.operators import joins, skew
 from transitlake.registry import QUERIES
 from transitlake.specs import sql_specs
 
@@ -31,7 +31,7 @@ def test_on_messy_tables(spark, tmp_path, name):
 @pytest.mark.parametrize("name", ANALYSES)
 def test_with_large_data_plans_in_a_foreign_session(spark, tmp_path, configure, monkeypatch, name):
     """Nothing is broadcast, groups and keys count as hot, and the session isn't ANSI or UTC."""
-    monkeypatch.setattr(sequences, "MAX_GROUP_ROWS", 4)
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 4)
     monkeypatch.setattr(joins, "TILE_ROWS", 1)
     configure(
         {
