@@ -6,23 +6,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.delays.records import delay_records
+from transitlake.operators.sequences import accumulated
+from transitlake.storage.scratch import materialize
 
 
 def causes(raw_delay: DataFrame) -> DataFrame:
     """Each year's causes ranked by the minutes that they cost, with cumulative shares.
 
-    The window holds one row per distinct cause of a year, not its records.
+    Causes are free text, so a year may have more of them than one task should sort.
     """
-    in_year = Window.partitionBy("year")
-    by_cost = in_year.orderBy(F.desc("total_minutes"), "cause")
-    year_total = F.sum("total_minutes").over(in_year)
     records = delay_records(raw_delay, "year", "min_delay", optional=["cause"])
-    return _lost_minutes(records.fillna("unknown", ["cause"]), "year", "cause").withColumns(
-        {
-            "rank": F.row_number().over(by_cost),
-            "share": F.col("total_minutes") / year_total,
-            "cumulative_share": F.sum("total_minutes").over(by_cost) / year_total,
-        }
+    totals = materialize(_lost_minutes(records.fillna("unknown", ["cause"]), "year", "cause"))
+    ranked = accumulated(totals, "year", [F.desc("total_minutes"), "cause"], "total_minutes")
+    return ranked.selectExpr(
+        *totals.columns,
+        "int(position) AS rank",
+        "total_minutes / in_all AS share",
+        "so_far / in_all AS cumulative_share",
     )
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.text import folded, trimmed
+from transitlake.operators.fields import complete
 from transitlake.operators.joins import look_up
 from transitlake.operators.similarity import near_texts
 from transitlake.storage.scratch import materialize
@@ -14,8 +15,24 @@ GENERIC_WORDS = ("at", "and", "ave", "rd", "st", "blvd", "dr", "way")
 
 def word_set(column: str) -> Column:
     """The sorted, distinct runs of letters and digits in lower case, without the generic words."""
-    words = rf"transform(regexp_extract_all({column}, r'[\p{{L}}\p{{Nd}}]+', 0), word -> lower(word))"
-    return F.expr(f"sort_array(array_except({words}, array{GENERIC_WORDS}))")
+    words = rf"regexp_extract_all({column}, r'[\p{{L}}\p{{Nd}}]+', 0)"
+    lower_case = f"transform({words}, word -> lower(word))"
+    return F.expr(f"sort_array(array_except({lower_case}, array{GENERIC_WORDS}))")
+
+
+def with_site(rows: DataFrame, column: str) -> DataFrame:
+    """Add the `site` that a text names: its word set as one string, or null if that is empty.
+
+    The stops on all sides of a crossing share a site, as do the logged locations that mean it.
+    """
+    site = F.nullif(F.array_join(word_set(column), " "), F.lit(""))
+    return rows.select("*", F.stack(F.lit(1), site).alias("site"))
+
+
+def stop_sites(raw_stops: DataFrame) -> DataFrame:
+    """The `stop_id`, trimmed `stop_name` and `site` of every stop row that has them."""
+    named = raw_stops.select("stop_id", trimmed("stop_name").alias("stop_name"))
+    return complete(with_site(named, "stop_name"), "stop_id", "site")
 
 
 def spellings(raw_delay: DataFrame) -> DataFrame:
@@ -26,15 +43,13 @@ def spellings(raw_delay: DataFrame) -> DataFrame:
 
 def stops_by_words(raw_delay: DataFrame, raw_stops: DataFrame) -> DataFrame:
     """Each location with the number of stops that have its word set, and the least of their ids."""
-    words = F.array_join(word_set("text"), " ").alias("words")
     stops = (
-        raw_stops.withColumnRenamed("stop_name", "text")
-        .groupBy(words)
+        stop_sites(raw_stops)
+        .groupBy("site")
         .agg(F.count_distinct("stop_id").alias("stops"), F.min("stop_id").alias("stop_id"))
-        .where("words <> ''")
     )
-    locations = spellings(raw_delay).withColumn("text", F.col("location")).select("*", words)
-    matched = look_up(locations, stops, "words", "left").fillna(0, ["stops"])
+    locations = with_site(spellings(raw_delay), "location")
+    matched = look_up(locations, stops, "site", "left").fillna(0, ["stops"])
     return matched.select("location", "records", "stops", "stop_id")
 
 

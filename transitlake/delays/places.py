@@ -87,30 +87,29 @@ def _keyed(texts: DataFrame) -> DataFrame:
 def _misspellings(texts: DataFrame, keys: DataFrame) -> DataFrame:
     """Links from keys that are no stop to better-known keys with a spelling within two edits."""
     standing = keys.select("key", "records", F.isnotnull("stop_id").alias("is_stop"))
-    forms = materialize(texts.select("plain", "key").distinct().join(standing, "key"))
-    doubtful = forms.where("NOT is_stop").selectExpr("plain AS text", "key", "records")
+    forms = materialize(
+        texts.select("plain", "key")
+        .distinct()
+        .join(standing, "key")
+        .withColumn("digits", F.regexp_replace("plain", r"\P{Nd}+", ""))
+    )
+    doubtful = forms.where("NOT is_stop").selectExpr("plain AS text", "digits", "key", "records")
     trusted = forms.where(f"is_stop OR records >= {DOMINANCE}").selectExpr(
-        "plain AS name", "key AS parent", "records AS parent_records", "is_stop"
+        "plain AS name", "digits", "key AS parent", "records AS parent_records", "is_stop"
     )
-    pairs = (
+    # Fewer edits come first, and then the place that is logged more often.
+    cost = "distance + 1 / (2 + parent_records)"
+    return (
         near_texts(doubtful.select("text"), trusted.select("name"))
         .where(f"distance * {CHARACTERS_PER_EDIT} BETWEEN 1 AND length(text)")
-        .where(_digits("text") == _digits("name"))
-    )
-    return (
-        pairs.join(doubtful, "text")
-        .join(trusted, "name")
+        .join(doubtful, "text")
+        # The digits must agree: Gate 12 isn't a misspelling of Gate 13.
+        .join(trusted, ["name", "digits"])
         .where(f"is_stop OR parent_records >= {DOMINANCE} * records")
-        # Fewer edits come first, and then the place that is logged more often.
-        .selectExpr("key", "parent", "'misspelt' AS how", "distance + 1 / (2 + parent_records) AS cost")
+        .selectExpr("key", "parent", "'misspelt' AS how", f"{cost} AS cost")
     )
 
 
-def _digits(column: str) -> Column:
-    """Gate 12 isn't a misspelling of Gate 13."""
-    return F.regexp_replace(column, r"\P{Nd}", "")
-
-
 def _shortenings(keys: DataFrame) -> DataFrame:
     """Links from keys that are no stop to the one better-known key that has one more word."""
     words = F.split("key", " ")

@@ -8,6 +8,7 @@ from transitlake.delays import (
     locations,
     places,
     recurrence,
+    sites,
     sketches,
     trends,
 )
@@ -82,6 +83,18 @@ def location_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.canonical_places(*read_tables(spark, data_dir, "raw_delay", "raw_stops"))
 
 
+def stop_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delays per scheduled visit at every site of stops, which tells troubled from merely busy."""
+    tables = read_tables(spark, data_dir, "raw_delay", "raw_stops", "raw_stop_times")
+    return sites.delay_rates(*tables)
+
+
+def unmatched_route_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scheduled route that each unmatched route number probably means, by where it ran."""
+    feed = ("raw_routes", "raw_trips", "raw_stops", "raw_stop_times")
+    return sites.likely_routes(*read_tables(spark, data_dir, "raw_delay", *feed))
+
+
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail delays per year and over all years."""
     return sketches.quantiles(read_table(spark, data_dir, "raw_delay"))

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from transitlake.delays.records import delay_records
 from transitlake.functions.numeric import sum_or_zero
 from transitlake.functions.parsing import HOUR, WEEK
+from transitlake.functions.text import route_number
 from transitlake.operators.joins import look_up
+from transitlake.operators.skew import split_hot_keys
 
 _WINDOWS_PER_PERIOD = 4
 
@@ -14,29 +16,41 @@ _WINDOWS_PER_PERIOD = 4
 def episodes(raw_delay: DataFrame, max_gap_s: int = HOUR) -> DataFrame:
     """Each route's runs of records with no gap above `max_gap_s`, however long a run lasts.
 
-    Time is cut into slots of that length. Records in one slot always share an episode, so the
-    episodes are found on one row per slot, and a route's records never meet in one task.
+    The records of an ordinary route are simply put in order. For a busy route, time is cut into
+    slots of `max_gap_s`. Records in one slot always share an episode, so its episodes are found on
+    one row per slot, and its records never meet in one task.
     """
-    records = delay_records(
-        raw_delay, "route", "moment_s", optional=["min_delay", "vehicle"]
-    ).withColumn("slot", F.floor(F.col("moment_s") / max_gap_s))
-    in_order = Window.partitionBy("route").orderBy("slot")
-    gap = F.col("first_s") - F.lag("last_s").over(in_order)
-    slots = (
-        records.groupBy("route", "slot")
-        .agg(F.min("moment_s").alias("first_s"), F.max("moment_s").alias("last_s"))
-        .withColumn("opens_s", F.when(gap.isNull() | (gap > max_gap_s), F.col("first_s")))
-        .select("route", "slot", F.max("opens_s").over(in_order).alias("start_s"))
+
+    def timed(rows: DataFrame) -> DataFrame:
+        return delay_records(rows, "route", "moment_s", optional=["min_delay", "vehicle"])
+
+    quiet, busy = split_hot_keys(raw_delay.withColumn("route", route_number()), "route")
+    found = _summarised(_with_episode_start(timed(quiet), "moment_s", "moment_s", max_gap_s))
+    if busy is None:
+        return found
+
+    records = timed(busy).withColumn("slot", F.floor(F.col("moment_s") / max_gap_s))
+    slots = records.groupBy("route", "slot").agg(
+        F.min("moment_s").alias("first_s"), F.max("moment_s").alias("last_s")
     )
-    return (
-        look_up(records, slots, ["route", "slot"])
-        .groupBy("route", F.timestamp_seconds("start_s").alias("started_at"))
-        .agg(
-            F.timestamp_seconds(F.max("moment_s")).alias("ended_at"),
-            F.count("*").alias("records"),
-            sum_or_zero("min_delay").alias("total_minutes"),
-            F.count_distinct("vehicle").alias("vehicles"),
-        )
+    slots = _with_episode_start(slots, "first_s", "last_s", max_gap_s)
+    return found.union(_summarised(look_up(records, slots, ["route", "slot"])))
+
+
+def _with_episode_start(spans: DataFrame, first: str, last: str, max_gap_s: int) -> DataFrame:
+    """Add `start_s` to spans of time that don't overlap within a route."""
+    in_order = Window.partitionBy("route").orderBy(first)
+    gap = F.col(first) - F.lag(last).over(in_order)
+    opening = spans.withColumn("opens_s", F.when(gap.isNull() | (gap > max_gap_s), F.col(first)))
+    return opening.withColumn("start_s", F.max("opens_s").over(in_order))
+
+
+def _summarised(records: DataFrame) -> DataFrame:
+    return records.groupBy("route", F.timestamp_seconds("start_s").alias("started_at")).agg(
+        F.timestamp_seconds(F.max("moment_s")).alias("ended_at"),
+        F.count("*").alias("records"),
+        sum_or_zero("min_delay").alias("total_minutes"),
+        F.count_distinct("vehicle").alias("vehicles"),
     )
 
 
@@ -49,12 +63,12 @@ def repeat_incidents(raw_delay: DataFrame, window_s: int = WEEK) -> DataFrame:
     """
     period_s = _WINDOWS_PER_PERIOD * window_s
     moment, gap = F.col("moment_s"), F.col("gap")
-    own_period = F.floor(moment / period_s)
+    own_period, last_period = F.floor(moment / period_s), F.floor((moment + window_s) / period_s)
     in_period = Window.partitionBy("vehicle", "cause", "period").orderBy("moment_s")
     return (
         delay_records(raw_delay, "vehicle", "cause", "moment_s")
         .distinct()
-        .withColumn("period", F.explode(F.sequence(own_period, F.floor((moment + window_s) / period_s))))
+        .withColumn("period", F.explode(F.sequence(own_period, last_period)))
         .withColumn("gap", moment - F.lag(moment).over(in_period))
         .where(F.col("period") == own_period)
         .groupBy("vehicle", "cause")

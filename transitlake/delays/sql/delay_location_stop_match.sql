@@ -1,17 +1,5 @@
--- Locations and stops that have the same set of words.
-WITH generic AS (SELECT unnest(['at', 'and', 'ave', 'rd', 'st', 'blvd', 'dr', 'way']) AS word),
-words AS (
-    SELECT text, lower(unnest(regexp_extract_all(text, '[\p{L}\p{Nd}]+'))) AS word
-    FROM (SELECT location AS text FROM delays UNION SELECT stop_name FROM raw_stops)
-),
-sets AS (
-    SELECT text, list_sort(list(DISTINCT word)) AS words
-    FROM words ANTI JOIN generic USING (word)
-    GROUP BY text
-),
-named AS (SELECT stop_id, words FROM raw_stops JOIN sets ON text = stop_name)
 SELECT location, records, count(DISTINCT stop_id) AS stops, min(stop_id) AS stop_id
-FROM (SELECT location, count(*) AS records FROM delays WHERE location IS NOT NULL GROUP BY location)
-LEFT JOIN sets ON text = location
-LEFT JOIN named USING (words)
+FROM (SELECT location, count(*) AS records FROM delays GROUP BY location)
+JOIN named_sites ON text = location
+LEFT JOIN stop_sites USING (site)
 GROUP BY location, records

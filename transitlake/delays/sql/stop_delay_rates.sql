@@ -1,0 +1,20 @@
+WITH sites AS (
+    SELECT
+        site,
+        min(stop_id) AS stop_id,
+        min(stop_name) AS stop_name,
+        count(DISTINCT (stop_id, trip_id)) FILTER (trip_id IS NOT NULL) AS visits
+    FROM stop_sites LEFT JOIN stop_times USING (stop_id)
+    GROUP BY site
+),
+logged AS (
+    SELECT site, count(*) AS records, sum(min_delay) AS minutes
+    FROM delays JOIN named_sites ON text = location
+    GROUP BY site
+)
+SELECT
+    sites.*,
+    coalesce(records, 0) AS delay_records,
+    coalesce(minutes, 0)::BIGINT AS total_minutes,
+    100 * delay_records / nullif(visits, 0) AS records_per_100_visits
+FROM sites LEFT JOIN logged USING (site)

@@ -78,6 +78,20 @@ spans AS (
     GROUP BY trip_id
     HAVING end_s > start_s
 ),
+named_sites AS (
+    SELECT
+        text,
+        nullif(array_to_string(list_sort(list_distinct([
+            lower(word) FOR word IN regexp_extract_all(text, '[\pL\p{Nd}]+')
+            IF lower(word) NOT IN ('at', 'and', 'ave', 'rd', 'st', 'blvd', 'dr', 'way')
+        ])), ' '), '') AS site
+    FROM (SELECT location AS text FROM delays UNION SELECT trim(stop_name, ' ') FROM raw_stops)
+),
+stop_sites AS (
+    SELECT DISTINCT stop_id, text AS stop_name, site
+    FROM raw_stops JOIN named_sites ON text = trim(stop_name, ' ')
+    WHERE stop_id IS NOT NULL AND site IS NOT NULL
+),
 trip_counts AS (
     SELECT route_id, route_short_name, route_long_name, count(*) AS trip_count
     FROM routes JOIN trips USING (route_id)

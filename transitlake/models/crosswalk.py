@@ -3,8 +3,15 @@
 No record carries both, but a cause keeps its character when it is renamed: how long it delays a
 bus, compared with the route's usual delay, and in which months it strikes. A naive Bayes model
 learns these traits from the labelled years, and judges each code by all its records together.
+
+A cause also keeps its share of the records. That settles close calls: the common codes are moved
+between labels until their volumes, taken together, fit as well.
 """
 
+import math
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -12,14 +19,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.delays.records import delay_records
+from transitlake.functions.numeric import sum_where
 from transitlake.operators.joins import look_up
 from transitlake.storage.scratch import save
 
+# A label or code is common if it has this share of the labelled or coded records, so there are at
+# most 1,000 of each. Rarer labels are stray text, with too few records to learn from.
+COMMON_SHARE = 0.001
+
 # The traits are the twelve months, then bands of the delay's logarithm around the route's mean.
 _MONTHS = 12
 _BANDS = 24
 _BAND_WIDTH = 0.25
 
+_log_gamma = np.vectorize(math.lgamma)
+
 
 def code_labels(raw_delay: DataFrame, first_coded_year: int = 2025) -> DataFrame:
     """Each `code` with its `records`, its likeliest `label` and that label's `confidence`.
@@ -27,32 +41,48 @@ def code_labels(raw_delay: DataFrame, first_coded_year: int = 2025) -> DataFrame
     Codes are the incidents, in lower case, that no log before `first_coded_year` uses. Several
     codes may stand for one label. Without any labelled year, label and confidence are null.
     """
-    profiles = save(_profiles(raw_delay, first_coded_year), labels=F.count_if("is_label"))
+    profiles = save(
+        _profiles(raw_delay, first_coded_year),
+        labelled=sum_where(F.col("is_label"), "records"),
+        coded=sum_where(~F.col("is_label"), "records"),
+    )
+    records = F.col("records")
     codes = profiles.rows.where("NOT is_label").withColumnRenamed("cause", "code")
-    if profiles.metrics["labels"] == 0:
+    labels = profiles.rows.where("is_label").where(
+        records >= COMMON_SHARE * profiles.metrics["labelled"]
+    )
+    indexer = StringIndexer(inputCol="cause", outputCol="index").fit(labels)
+    if not indexer.labels:
         return codes.selectExpr("code", "records", "string(NULL) label", "double(NULL) confidence")
 
     # A label weighs as much as its records, which makes frequent labels likelier from the start.
-    per_record = F.transform("traits", lambda count: count / F.col("records"))
-    labels = profiles.rows.where("is_label").withColumn("features", array_to_vector(per_record))
-    indexer = StringIndexer(inputCol="cause", outputCol="index").fit(labels)
-    model = NaiveBayes(labelCol="index", weightCol="records").fit(indexer.transform(labels))
+    per_record = array_to_vector(F.transform("traits", lambda count: count / records))
+    training = indexer.transform(labels).withColumn("features", per_record)
+    model = NaiveBayes(labelCol="index", weightCol="records").fit(training)
     judged = model.transform(codes.withColumn("features", array_to_vector("traits")))
-    return judged.select(
+
+    is_common = records >= COMMON_SHARE * profiles.metrics["coded"]
+    rare = judged.where(~is_common).select(
         "code",
         "records",
-        F.lit(indexer.labels)[F.col("prediction").cast("int")].alias("label"),
+        F.col("prediction").cast("int").alias("label"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
+    numbered = rare.unionByName(_balanced(judged.where(is_common), model.pi.toArray()))
+    return numbered.withColumn("label", F.lit(indexer.labels)[F.col("label")])
 
 
 def _profiles(raw_delay: DataFrame, first_coded_year: int) -> DataFrame:
     """Each `cause` with its `records`, whether it `is_label`, and how often it has each trait."""
     records = delay_records(
         raw_delay, "cause", "year", optional=["route", "report_date", "min_delay"]
-    ).withColumn("log_delay", F.log("min_delay"))
-    usual = records.groupBy("route").agg(F.avg("log_delay").alias("usual"))
-    steps = F.floor((F.col("log_delay") - F.col("usual")) / _BAND_WIDTH) + _BANDS // 2
+    )
+    usual = (
+        delay_records(raw_delay, "route", "min_delay")
+        .groupBy("route")
+        .agg(F.avg(F.log("min_delay")).alias("usual"))
+    )
+    steps = F.floor((F.log("min_delay") - F.col("usual")) / _BAND_WIDTH) + _BANDS // 2
     band = F.when(steps < 0, 0).when(steps >= _BANDS, _BANDS - 1).otherwise(steps)
     traits = [
         *(F.expr(f"double(count_if(month = {month + 1}))") for month in range(_MONTHS)),
@@ -68,3 +98,48 @@ def _profiles(raw_delay: DataFrame, first_coded_year: int) -> DataFrame:
             F.array(*traits).alias("traits"),
         )
     )
+
+
+def _balanced(common_codes: DataFrame, log_shares: np.ndarray) -> DataFrame:
+    """Give the common codes the `label` numbers that fit both their traits and their volumes."""
+    evidence = vector_to_array("rawPrediction").alias("evidence")
+    judged = common_codes.select("code", "records", evidence).toArrow()
+    # The smallest codes are the most doubtful, so they are the first to give way.
+    judged = judged.sort_by([("records", "ascending"), ("code", "ascending")])
+    by_traits = np.reshape(judged["evidence"].to_pylist(), (-1, len(log_shares))) - log_shares
+    sizes = judged["records"].to_numpy()
+
+    chosen, confidence = (by_traits + log_shares).argmax(axis=1), np.zeros(len(sizes))
+    settled = False
+    while not settled:
+        settled = True
+        for code in range(len(sizes)):
+            fit = by_traits[code] + _volume_fit(code, chosen, sizes, log_shares)
+            if not np.isclose(fit.max(), fit[chosen[code]], rtol=1e-12):
+                chosen[code], settled = fit.argmax(), False
+            confidence[code] = 1 / np.exp(fit - fit.max()).sum()
+
+    decided = (
+        judged.select(["code", "records"])
+        .append_column("label", pa.array(chosen, pa.int32()))
+        .append_column("confidence", pa.array(confidence))
+    )
+    return common_codes.sparkSession.createDataFrame(decided)
+
+
+def _volume_fit(
+    code: int, chosen: np.ndarray, sizes: np.ndarray, log_shares: np.ndarray
+) -> np.ndarray:
+    """For each label: the log-likelihood that it gains if this code joins its other codes.
+
+    A label is expected to keep its share of the records, split among its codes in any way.
+    """
+
+    def likelihood(codes: np.ndarray, records: np.ndarray) -> np.ndarray:
+        splits = _log_gamma(np.maximum(codes + records, 1)) - _log_gamma(np.maximum(codes, 1))
+        return records * log_shares - splits
+
+    others = np.delete(chosen, code)
+    codes = np.bincount(others, minlength=len(log_shares))
+    records = np.bincount(others, np.delete(sizes, code), minlength=len(log_shares))
+    return likelihood(codes + 1, records + sizes[code]) - likelihood(codes, records)

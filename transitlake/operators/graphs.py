@@ -9,6 +9,8 @@ from transitlake.operators.joins import look_up
 from transitlake.storage.scratch import save
 
 _STEPS_PER_SAVE = 6
+# A node keeps this share of its last score, which stills the swing between two-way neighbours.
+_INERTIA = 0.1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Leave each node one edge, to its least neighbour, and hang its other lesser ones there too."""
+    """Leave each node one edge, to its least neighbour, and hang its other lesser ones there."""
     least = edges.groupBy("node").agg(F.min("to").alias("least"))
     is_other = F.col("to") != F.col("least")
     return (
@@ -66,8 +68,8 @@ def roots(forest: DataFrame) -> DataFrame:
     child = forest.columns[0]
     pointers = forest.toDF(child, "root")
     while True:
-        jumped = pointers.join(pointers.toDF("root", "further"), "root", "left").select(
-            child, F.coalesce("further", "root").alias("root"), F.isnotnull("further").alias("moved")
+        jumped = pointers.join(pointers.toDF("root", "further"), "root", "left").selectExpr(
+            child, "coalesce(further, root) AS root", "further IS NOT NULL AS moved"
         )
         state = save(jumped, moves=F.count_if("moved"))
         pointers = state.rows.drop("moved")
@@ -96,7 +98,7 @@ def page_rank(
     # 2c, where `age` bounds the mean number of steps that any score has travelled. Scaling to a
     # sum of 1 can double that.
     age = math.log(max(flows.metrics["nodes"], 1) / (1 - damping), 1 / damping) + 2 / (1 - damping)
-    change = F.max(F.abs(F.col("score") - F.col("last")) / (1 + F.col("score") / age))
+    change = F.max(F.abs("change") / (1 + F.col("score") / age))
     scores = flows.rows.where("source = target").select(
         F.col("target").alias("node"), F.lit(1 / (1 - damping)).alias("score")
     )
@@ -117,7 +119,10 @@ def _pass_scores_on(flows: DataFrame, scores: DataFrame) -> DataFrame:
         flows.join(scores.selectExpr("node AS source", "score"), "source")
         .groupBy(F.col("target").alias("node"))
         .agg(
-            F.expr("1 + sum(score * share) AS score"),
+            F.expr("1 + sum(score * share) AS earned"),
             F.expr("max(CASE WHEN source = target THEN score END) AS last"),
         )
+        .selectExpr(
+            "node", f"earned + {_INERTIA} * (last - earned) AS score", "earned - last AS change"
+        )
     )

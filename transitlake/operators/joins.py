@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 TILE_ROWS = 1000
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` that was just grouped by that key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a

@@ -1,9 +1,8 @@
-"""Positions and neighbours of rows within ordered groups of any size.
+"""Positions, neighbours and running totals within ordered groups of any size.
 
 A window puts a whole group into one task. That is the best plan for ordinary groups, so it is
 used for them. Groups above a size limit are instead cut by range into pieces: each piece is
-handled by a window of its own, and one summary row per piece carries the positions and
-neighbours across the cuts.
+handled by a window of its own, and one summary row per piece carries the result across the cuts.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +16,40 @@ from transitlake.storage.scratch import materialize
 Order = Sequence[Column | str]
 
 
+def accumulated(rows: DataFrame, key: str, order: Order, amount: str) -> DataFrame:
+    """Add each row's `position` in its group, and the sum of `amount` `so_far` and `in_all`.
+
+    No two rows of a group may tie in `order`. `rows` is read twice, so it should be a stored table.
+    """
+    ordinary, hot = split_hot_keys(rows, key)
+    whole = _totals_within(ordinary, [key], order, amount)
+    if hot is None:
+        return whole
+
+    pieces = _cut_into_pieces(hot.select(*rows.columns), key, order)
+    in_group = Window.partitionBy(key)
+    by_piece = in_group.orderBy("_piece")
+    carried = (
+        pieces.groupBy(key, "_piece")
+        .agg(F.count("*").alias("_rows"), F.sum(amount).alias("_amount"))
+        .select(
+            key,
+            "_piece",
+            (F.sum("_rows").over(by_piece) - F.col("_rows")).alias("_earlier_rows"),
+            (F.sum("_amount").over(by_piece) - F.col("_amount")).alias("_earlier_amount"),
+            F.sum("_amount").over(in_group).alias("_group_amount"),
+        )
+    )
+    local = _totals_within(pieces, [key, "_piece"], order, amount)
+    across = local.join(carried, [key, "_piece"]).select(
+        *rows.columns,
+        F.expr("_earlier_rows + position AS position"),
+        F.expr("_earlier_amount + so_far AS so_far"),
+        F.expr("_group_amount AS in_all"),
+    )
+    return whole.unionByName(across)
+
+
 def sequenced(
     source: DataFrame,
     key: str,
@@ -46,17 +79,35 @@ def sequenced(
     ordinary, hot = split_hot_keys(source, key)
     # Ordinary groups are small enough to shuffle unmerged; one sort then both merges and orders.
     rows = merged(prepare(ordinary).repartition(key)) if merge else prepare(ordinary)
-    whole = _within(rows, [key], order, value)
+    whole = _neighbours_within(rows, [key], order, value)
     if hot is None:
         return whole
-    return whole.unionByName(_across_pieces(merged(prepare(hot)), key, order, value))
+    return whole.unionByName(_neighbours_across_pieces(merged(prepare(hot)), key, order, value))
+
+
+def _cut_into_pieces(rows: DataFrame, key: str, order: Order) -> DataFrame:
+    # Range bounds are estimated anew on every evaluation, so the pieces are stored once cut.
+    ranges = rows.repartitionByRange(key, *order)
+    return materialize(ranges.withColumn("_piece", F.spark_partition_id()))
+
+
+def _totals_within(rows: DataFrame, keys: list[str], order: Order, amount: str) -> DataFrame:
+    in_group = Window.partitionBy(*keys)
+    in_order = in_group.orderBy(*order)
+    return rows.withColumns(
+        {
+            "position": F.row_number().over(in_order).cast("long"),
+            "so_far": F.sum(amount).over(in_order),
+            "in_all": F.sum(amount).over(in_group),
+        }
+    )
 
 
 def _known(value: str) -> Column:
     return F.when(F.col(value).isNotNull(), F.struct("position", F.col(value).alias("value")))
 
 
-def _within(rows: DataFrame, keys: list[str], order: Order, value: str) -> DataFrame:
+def _neighbours_within(rows: DataFrame, keys: list[str], order: Order, value: str) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(*order)
     neighbours = {
         "before": F.expr("lag(_known) IGNORE NULLS").over(in_order),
@@ -70,12 +121,8 @@ def _within(rows: DataFrame, keys: list[str], order: Order, value: str) -> DataF
     )
 
 
-def _across_pieces(rows: DataFrame, key: str, order: Order, value: str) -> DataFrame:
-    # Range bounds are estimated anew on every evaluation, so the pieces are stored once cut.
-    pieces = materialize(
-        rows.repartitionByRange(key, *order).withColumn("_piece", F.spark_partition_id())
-    )
-    local = _within(pieces, [key, "_piece"], order, value)
+def _neighbours_across_pieces(rows: DataFrame, key: str, order: Order, value: str) -> DataFrame:
+    local = _neighbours_within(_cut_into_pieces(rows, key, order), [key, "_piece"], order, value)
 
     def shifted(neighbour: str) -> Column:
         position = F.col(neighbour)["position"] + F.col("_offset")

@@ -1,103 +1,116 @@
 """An exact join of texts that are at most two edits apart, without comparing all pairs.
 
-Cut a text into five segments and two edits leave three of them whole (the pigeonhole filter of
-Li et al., "Pass-Join", 2011). Texts are bucketed by every choice of three whole segments, so the
-number of buckets per text doesn't grow with its length. A bucket that is crowded on both sides,
-as when many names share a street, is bucketed again on the two segments that were left out.
+Cut a text into thirds and two edits leave one of them whole (the pigeonhole filter of Li et al.,
+"Pass-Join", 2011), so texts are bucketed by each of their thirds. A bucket that is crowded on both
+sides, as when many names share a street, is bucketed again by thirds of what is left of its texts.
 """
 
 from functools import reduce
-from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.storage.scratch import materialize, save
 
 MAX_EDITS = 2
-CROWDED_BUCKET = 64
+CROWDED_BUCKET = 1000
 
-_SEGMENTS = 5
-_LEFT_OUT = list(combinations(range(_SEGMENTS), MAX_EDITS))
-
-# A cut leaves out two segments and says by how much each has grown. One side is cut as it is. The
-# other tries every growth that one edit in each segment, or both edits in one, could have caused.
-_PLAIN_CUTS = [(i, j, 0, 0) for i, j in _LEFT_OUT]
+# A cut keeps one third and says by how much the text has grown before and after that third. One
+# side is cut as it is. The other tries every growth that two edits could have caused, except that
+# the middle third is only needed when there is an edit on each side of it.
+_PLAIN_CUTS = [(0, 0, 0), (1, 0, 0), (2, 0, 0)]
 _EDITED_CUTS = [
-    *((i, j, *growth) for i, j in _LEFT_OUT for growth in product((-1, 0, 1), repeat=2)),
-    *((i, i + 1, growth, 0) for i in range(_SEGMENTS - 1) for growth in (-2, 2)),
-    *((_SEGMENTS - 2, _SEGMENTS - 1, 0, growth) for growth in (-2, 2)),
+    *((0, 0, after) for after in range(-2, 3)),
+    *((1, before, after) for before in range(-1, 2) for after in range(-1, 2)),
+    *((2, before, 0) for before in range(-2, 3)),
 ]
 
 
-def near_texts(texts: DataFrame, names: DataFrame, crowded: int = CROWDED_BUCKET) -> DataFrame:
+def near_texts(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Every `text` and `name` within Levenshtein `distance` 2, from two one-column tables.
 
-    A pair may come more than once. `names` gets ten times as many buckets, so it should be the
+    A pair may come more than once. `names` gets six times as many buckets, so it should be the
     smaller table. Both are read twice.
     """
-    texts = texts.toDF("text").selectExpr("text", "text AS rest", "0L AS bucket")
-    names = names.toDF("name").selectExpr("name", "name AS rest", "0L AS bucket")
+    texts, names = _unbucketed(texts), _unbucketed(names)
     found = []
     while True:
         texts, names = _bucketed(texts, _PLAIN_CUTS), _bucketed(names, _EDITED_CUTS)
-        shared = save(_shared_buckets(texts, names, crowded), crowded=F.count_if("is_crowded"))
-        sparse, dense = shared.rows.where("NOT is_crowded"), shared.rows.where("is_crowded")
-        found.append(_compared(_within(texts, sparse), _within(names, sparse)))
-        if shared.metrics["crowded"] == 0:
-            return reduce(DataFrame.union, found)
-        texts, names = materialize(_within(texts, dense)), materialize(_within(names, dense))
+        crowded = save(_crowded_buckets(texts, names))
+        if crowded.metrics["count"] == 0:
+            return reduce(DataFrame.union, found, _compared(texts, names))
+        found.append(_compared(texts.join(crowded.rows, "bucket", "left_anti"), names))
+        texts, names = (
+            materialize(side.join(crowded.rows, "bucket", "left_semi")) for side in (texts, names)
+        )
+
+
+def _unbucketed(rows: DataFrame) -> DataFrame:
+    return rows.toDF("whole").select(
+        "whole",
+        _bigram_bits("whole").alias("bigrams"),
+        F.col("whole").alias("rest"),
+        F.lit(0).alias("bucket"),
+    )
+
+
+def _bigram_bits(column: str) -> Column:
+    """The set of a text's pairs of neighbouring characters, hashed into 64 bits."""
+    return F.expr(f"""
+        aggregate(
+            regexp_extract_all({column}, '(?s)(?=(..)).'),
+            0L,
+            (bits, bigram) -> bits | shiftleft(1L, hash(bigram) & 63)
+        )
+    """)
 
 
-def _bucketed(rows: DataFrame, cuts: list[tuple[int, int, int, int]]) -> DataFrame:
-    """One row per cut: a finer `bucket` from what is kept of `rest`, and what is left as `rest`."""
+def _bucketed(rows: DataFrame, cuts: list[tuple[int, int, int]]) -> DataFrame:
+    """One row per cut: a finer `bucket` from the kept third, and the other two as the `rest`."""
     choices = ", ".join(f"struct{cut}" for cut in cuts)
-    (whole,) = set(rows.columns) - {"rest", "bucket"}
     return (
         rows.selectExpr("*", "length(rest) AS length")
-        .selectExpr("*", f"inline(array({choices})) AS (i, j, i_grew, j_grew)")
-        .selectExpr("*", "length - i_grew - j_grew AS n")
+        .selectExpr("*", f"inline(array({choices})) AS (third, grew_before, grew_after)")
+        .selectExpr("*", "length - grew_before - grew_after AS n")
         .selectExpr(
             "*",
-            f"int(i * n div {_SEGMENTS}) AS i_from",
-            f"int((i + 1) * n div {_SEGMENTS}) + i_grew AS i_to",
-            f"int(j * n div {_SEGMENTS}) + i_grew AS j_from",
-            f"int((j + 1) * n div {_SEGMENTS}) + i_grew + j_grew AS j_to",
+            "int(third * n div 3) + grew_before AS kept_from",
+            "int((third + 1) * n div 3) + grew_before AS kept_to",
         )
-        .where("n >= 0 AND i_from <= i_to AND j_from <= j_to")
+        .where("n >= 0 AND kept_from >= 0 AND kept_to <= length")
+        .selectExpr("*", "substring(rest, kept_from + 1, kept_to - kept_from) AS kept")
         .selectExpr(
-            whole,
-            """concat(
-                substring(rest, i_from + 1, i_to - i_from), substring(rest, j_from + 1, j_to - j_from)
-            ) AS rest""",
-            """xxhash64(
-                bucket, n, i, j, left(rest, i_from),
-                substring(rest, i_to + 1, j_from - i_to), substring(rest, j_to + 1)
-            ) AS bucket""",
+            "whole",
+            "bigrams",
+            "left(rest, kept_from) || substring(rest, kept_to + 1) AS rest",
+            "xxhash64(bucket, n, third, kept) AS bucket",
         )
     )
 
 
-def _shared_buckets(texts: DataFrame, names: DataFrame, crowded: int) -> DataFrame:
-    """The buckets that both sides use. One can't be cut further once two edits could rewrite it."""
+def _crowded_buckets(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """The buckets to cut again. That is of no use once two edits could rewrite all of the rest."""
     sides = texts.selectExpr("bucket", "length(rest) AS text_rest").union(
         names.selectExpr("bucket", "NULL")
     )
     smaller_side = F.least(F.count("text_rest"), F.count_if(F.isnull("text_rest")))
-    is_crowded = (F.col("smaller_side") > crowded) & (F.col("text_rest") > MAX_EDITS)
     return (
         sides.groupBy("bucket")
         .agg(smaller_side.alias("smaller_side"), F.max("text_rest").alias("text_rest"))
-        .where("smaller_side > 0")
-        .select("bucket", is_crowded.alias("is_crowded"))
+        .where(f"smaller_side > {CROWDED_BUCKET} AND text_rest > {MAX_EDITS}")
+        .select("bucket")
     )
 
 
-def _within(rows: DataFrame, buckets: DataFrame) -> DataFrame:
-    return rows.join(buckets, "bucket", "left_semi")
-
-
 def _compared(texts: DataFrame, names: DataFrame) -> DataFrame:
-    distance = F.levenshtein("text", "name", MAX_EDITS)
-    pairs = texts.drop("rest").join(names.drop("rest"), "bucket")
-    return pairs.select("text", "name", distance.alias("distance")).where("distance >= 0")
+    """An edit spoils at most two bigrams, which rules out most pairs before they are measured."""
+    spoilt = "greatest(bit_count(text_bits & ~name_bits), bit_count(name_bits & ~text_bits))"
+    return (
+        texts.selectExpr("bucket", "whole AS text", "bigrams AS text_bits")
+        # The work grows with the pairs, so buckets are shuffled even if a side is small in bytes.
+        .hint("merge")
+        .join(names.selectExpr("bucket", "whole AS name", "bigrams AS name_bits"), "bucket")
+        .where(f"{spoilt} <= {2 * MAX_EDITS}")
+        .select("text", "name", F.levenshtein("text", "name", MAX_EDITS).alias("distance"))
+        .where("distance >= 0")
+    )

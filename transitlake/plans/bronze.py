@@ -1,4 +1,4 @@
-"""The bronze stage: landed files become all-text tables with lineage. Nothing is cast or cleaned."""
+"""The bronze stage: landed files become all-text tables with lineage, uncast and uncleaned."""
 
 from datetime import UTC, datetime
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from transitlake.plans.manifest import listed_files
 from transitlake.schemas import DELAY_COLUMNS
+from transitlake.sources.catalog import DELAY, FEED
 from transitlake.sources.delay_logs import read_delay_logs
 from transitlake.sources.delivery import Delivery
 from transitlake.sources.feed import read_feed
@@ -48,5 +49,5 @@ def delay_group(logs: Delivery) -> list[Change]:
 
 def load(warehouse: Warehouse, landing: Landing) -> dict[str, Written]:
     """Load what the manifest lists: the feed as one group, then all delay years as another."""
-    archive, logs = listed_files(warehouse, landing.files_by_dataset())
+    archive, logs = listed_files(warehouse, landing, FEED, DELAY)
     return warehouse.publish(feed_group(archive), delay_group(logs))

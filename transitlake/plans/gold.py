@@ -73,8 +73,8 @@ def delay_group(delays: DataFrame) -> list[Change]:
 
 def build(warehouse: Warehouse) -> dict[str, Written]:
     """Rebuild all four tables, as one group for each question that they answer."""
-    routes, trips, stop_times, delays = (
-        warehouse.table(f"silver.{table}") for table in ("routes", "trips", "stop_times", "delay")
+    routes, trips, stop_times, delays = warehouse.tables(
+        "silver.routes", "silver.trips", "silver.stop_times", "silver.delay"
     )
     return warehouse.publish(
         [Change("gold.avg_stops_per_route", avg_stops_per_route(routes, trips, stop_times))],

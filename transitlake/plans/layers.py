@@ -19,7 +19,8 @@ def create_layers(warehouse: Warehouse) -> None:
 
     `landing` holds only the manifest. It describes the landed files, so it outlives a reset.
     """
-    warehouse.create({"landing": {}, "bronze": schemas.BRONZE, "silver": {}, "gold": {}})
+    bronze = {f"bronze.{table}": schema for table, schema in schemas.BRONZE.items()}
+    warehouse.create(["landing", *LAYERS], bronze)
 
 
 def reset_layers(warehouse: Warehouse) -> None:

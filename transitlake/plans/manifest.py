@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from transitlake.errors import MissingStage, RejectedInput
 from transitlake.sources.catalog import RESOURCE_COLUMNS, Resource
 from transitlake.sources.delivery import Delivery
+from transitlake.sources.landing import Landing
 from transitlake.storage.warehouse import Change, Warehouse
 
 MANIFEST = "landing.manifest"
 
+_FILE = ["dataset", "resource_id", "path"]
+
 
 def write_manifest(warehouse: Warehouse, *deliveries: Delivery) -> None:
     """Replace the manifest by one JSON line per delivered file, with the file's SHA-256."""
@@ -35,28 +38,39 @@ def read_manifest(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(MANIFEST)
 
 
-def listed_files(warehouse: Warehouse, landed: dict[str, DataFrame]) -> list[Delivery]:
-    """What the manifest lists of each dataset, given the dataset's landed files by its name.
+def listed_files(warehouse: Warehouse, landing: Landing, *datasets: str) -> list[Delivery]:
+    """What the manifest lists of each of the datasets.
 
     Files that landed after the manifest was written wait for the next one. A listed file that has
-    gone fails the load, which would otherwise lose its rows unnoticed.
+    gone fails the load, which would otherwise lose its rows unnoticed. Both are found from paths
+    alone, so the files' content only passes through a join if some must be held back.
     """
-    entries = read_manifest(warehouse).where(F.col("dataset").isin(*landed))
-    present = (
-        files.selectExpr(f"'{dataset}' AS dataset", "path", "true AS present")
-        for dataset, files in landed.items()
-    )
-    by_resource = (
-        entries.join(reduce(DataFrame.union, present), ["dataset", "path"], "left")
-        .groupBy(*RESOURCE_COLUMNS)
-        .agg(F.expr("min(path) FILTER (WHERE present IS NULL)"))
-    )
-    resources = []
-    for *resource, lost in by_resource.collect():
-        if lost is not None:
-            raise RejectedInput(f"the manifest lists files that are gone, such as {lost}")
-        resources.append(Resource(*resource))
+    entries = read_manifest(warehouse).where(F.col("dataset").isin(*datasets))
+    landed = [landing.files(dataset).withColumn("dataset", F.lit(dataset)) for dataset in datasets]
+    findings = _compare_paths(entries, landed).collect()
+    for finding in findings:
+        if finding.lost is not None:
+            raise RejectedInput(f"the manifest lists files that are gone, such as {finding.lost}")
+    if any(finding.has_late_files for finding in findings):
+        landed = [files.join(entries, _FILE, "left_semi") for files in landed]
+    resources = [Resource(*finding.resource) for finding in findings]
     return [
-        Delivery.of(dataset, resources, files.join(entries, ["path", "resource_id"], "left_semi"))
-        for dataset, files in landed.items()
+        Delivery.of(dataset, resources, files.drop("dataset"))
+        for dataset, files in zip(datasets, landed)
     ]
+
+
+def _compare_paths(entries: DataFrame, landed: list[DataFrame]) -> DataFrame:
+    """One row per `resource` of the manifest, with a `lost` path and if it `has_late_files`."""
+    listed = entries.select(*_FILE, F.struct(*RESOURCE_COLUMNS).alias("resource"))
+    present = (files.selectExpr(*_FILE, "true AS present") for files in landed)
+    return (
+        listed.join(reduce(DataFrame.union, present), _FILE, "full")
+        .groupBy("dataset", "resource_id")
+        .agg(
+            F.expr("max(resource) AS resource"),
+            F.expr("min(path) FILTER (WHERE present IS NULL) AS lost"),
+            F.expr("bool_or(resource IS NULL) AS has_late_files"),
+        )
+        .where("resource IS NOT NULL")
+    )

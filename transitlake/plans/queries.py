@@ -14,7 +14,7 @@ from transitlake.plans.layers import BRONZE_DATA_TABLES, empty_warehouse, seeded
 from transitlake.plans.manifest import listed_files, read_manifest, write_manifest
 from transitlake.schemas import DELAY_COLUMNS, DELAY_LINEAGE, FEED_COLUMNS
 from transitlake.sources import catalog, workbooks
-from transitlake.sources.delivery import catalogued_logs, planned_archive, planned_logs
+from transitlake.sources.catalog import ALL_YEARS
 from transitlake.sources.feed import read_feed
 from transitlake.sources.landing import Landing
 from transitlake.sources.tables import read_table
@@ -31,7 +31,7 @@ _TO_SILVER = {
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every stage for all years on an empty warehouse, and return the three answers."""
     warehouse = Warehouse.in_scratch(spark)
-    runner.run(warehouse, Landing.from_tables(spark, data_dir), years=catalog.ALL_YEARS)
+    runner.run(warehouse, Landing.from_tables(spark, data_dir), years=ALL_YEARS)
     return reports.answers(warehouse)
 
 
@@ -49,20 +49,20 @@ def refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schedule archive and the delay log of each year that a full run would load."""
-    return catalog.plan(read_table(spark, data_dir, "catalog_resources"), catalog.ALL_YEARS)
+    return catalog.plan(Landing.from_tables(spark, data_dir).resources(), ALL_YEARS)
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checksum the landed files of all planned resources and store them as the manifest."""
     warehouse, landing = Warehouse.in_scratch(spark), Landing.from_tables(spark, data_dir)
-    runner.run(warehouse, landing, stage="ingest", years=catalog.ALL_YEARS)
+    runner.run(warehouse, landing, stage="ingest", years=ALL_YEARS)
     return read_manifest(warehouse)
 
 
 def bronze_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the four feed tables together; return each stored row as its table and its cells."""
     warehouse = empty_warehouse(spark)
-    warehouse.publish(bronze.feed_group(planned_archive(spark, data_dir)))
+    warehouse.publish(bronze.feed_group(Landing.from_tables(spark, data_dir).archive()))
     stored = (
         warehouse.table(f"bronze.{table}").select(
             F.lit(table).alias("table_name"), F.array(*columns).alias("cells")
@@ -74,9 +74,9 @@ def bronze_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_delay_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the logs of all years, by way of a stored manifest, into an empty bronze table."""
-    warehouse = empty_warehouse(spark)
-    write_manifest(warehouse, planned_logs(spark, data_dir))
-    (logs,) = listed_files(warehouse, {catalog.DELAY: read_table(spark, data_dir, "delay_files")})
+    warehouse, landing = empty_warehouse(spark), Landing.from_tables(spark, data_dir)
+    write_manifest(warehouse, landing.logs(ALL_YEARS))
+    (logs,) = listed_files(warehouse, landing, catalog.DELAY)
     warehouse.publish(bronze.delay_group(logs))
     return warehouse.table("bronze.delay").select(*DELAY_COLUMNS, *DELAY_LINEAGE)
 
@@ -84,19 +84,21 @@ def bronze_delay_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def delay_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the republished years of a filled bronze table; other years stay as they are."""
     warehouse = seeded_warehouse(spark, data_dir, "delay")
-    warehouse.publish(bronze.delay_group(planned_logs(spark, data_dir).require_files()))
+    logs = Landing.from_tables(spark, data_dir).logs(ALL_YEARS)
+    warehouse.publish(bronze.delay_group(logs.require_files()))
     return warehouse.table("bronze.delay").select(*DELAY_COLUMNS, *DELAY_LINEAGE)
 
 
 def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The active sheet of every landed workbook as rows of text."""
-    files = catalogued_logs(spark, data_dir, only_format="XLSX").files.select("path", "content")
-    return workbooks.rows(workbooks.blocks(files)).select("path", "row_no", "cells")
+    files = Landing.from_tables(spark, data_dir).all_log_files().where("format = 'XLSX'")
+    sheets = workbooks.rows(workbooks.blocks(files.select("path", "content")))
+    return sheets.select("path", "row_no", "cells")
 
 
 def resources_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which planned resources changed since their last logged load, and which can be skipped."""
-    archive, logs = Landing.from_tables(spark, data_dir).planned(catalog.ALL_YEARS)
+    archive, logs = Landing.from_tables(spark, data_dir).planned(ALL_YEARS)
     files = logs.files.unionByName(archive.files.drop("file_name"))
     changes = incremental.file_changes(files, read_table(spark, data_dir, "ingestion_log"))
     planned = archive.resource_table().union(logs.resource_table())
@@ -106,14 +108,15 @@ def resources_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_delay_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload only the delay years whose files changed, and say what happened to each year."""
     warehouse = seeded_warehouse(spark, data_dir, "delay", "ingestion_log")
-    return incremental.load_changed_years(warehouse, planned_logs(spark, data_dir))
+    logs = Landing.from_tables(spark, data_dir).logs(ALL_YEARS)
+    return incremental.load_changed_years(warehouse, logs)
 
 
 def stops_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed feed's stops into a register that starts from the loaded ones."""
     warehouse = empty_warehouse(spark)
     stop_register.start_register(warehouse, read_table(spark, data_dir, "raw_stops"))
-    incoming = read_feed(planned_archive(spark, data_dir), ["stops"])
+    incoming = read_feed(Landing.from_tables(spark, data_dir).archive(), ["stops"])
     stop_register.merge_edition(warehouse, incoming["stops"])
     return warehouse.table(stop_register.REGISTER).drop("former_names")
 

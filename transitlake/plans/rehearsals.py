@@ -15,10 +15,8 @@ from pyspark.sql import functions as F
 from transitlake.errors import RejectedInput
 from transitlake.plans import bronze, reports, runner, silver
 from transitlake.plans.layers import BRONZE_DATA_TABLES, FEED_TABLES, seeded_warehouse
-from transitlake.sources import catalog
-from transitlake.sources.delivery import Delivery, planned_archive, planned_logs
+from transitlake.sources.catalog import ALL_YEARS
 from transitlake.sources.landing import Landing
-from transitlake.sources.tables import read_tables
 from transitlake.storage.warehouse import Change, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -28,15 +26,15 @@ def staged_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run stage by stage, stop in the middle of silver, restart, and count every table's rows."""
     warehouse, landing = Warehouse.in_scratch(spark), Landing.from_tables(spark, data_dir)
     for stage in ("ddl", "ingest", "bronze"):
-        runner.run(warehouse, landing, stage=stage, years=catalog.ALL_YEARS)
+        runner.run(warehouse, landing, stage=stage, years=ALL_YEARS)
     warehouse.publish(silver.feed_group(warehouse))
 
     reopened = Warehouse(spark, warehouse.root.uri)
     runner.run(reopened, landing, local=True)
     return (
         reports.row_counts(reopened, "bronze", BRONZE_DATA_TABLES)
-        .unionByName(reports.row_counts(reopened, "silver", reopened.tables("silver")))
-        .unionByName(reports.row_counts(reopened, "gold", reopened.tables("gold")))
+        .unionByName(reports.row_counts(reopened, "silver", reopened.table_names("silver")))
+        .unionByName(reports.row_counts(reopened, "gold", reopened.table_names("gold")))
     )
 
 
@@ -60,7 +58,7 @@ def _contents(warehouse: Warehouse, phase: str) -> DataFrame:
         F.count_if("is_delay").alias("delay_rows"),
         F.count_if(~F.col("is_delay")).alias("stop_time_rows"),
         F.sort_array(F.collect_set("_year")).alias("delay_years"),
-        F.lit(bool(warehouse.tables("gold"))).alias("has_gold"),
+        F.lit(bool(warehouse.table_names("gold"))).alias("has_gold"),
     )
 
 
@@ -69,7 +67,7 @@ def silver_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = seeded_warehouse(spark, data_dir, "routes", "trips", "stop_times")
     warehouse.publish(silver.feed_group(warehouse))
     old = _edition(warehouse, "old")
-    warehouse.publish(bronze.feed_group(planned_archive(spark, data_dir)))
+    warehouse.publish(bronze.feed_group(Landing.from_tables(spark, data_dir).archive()))
     warehouse.publish(silver.feed_group(warehouse))
     return old.unionByName(_edition(warehouse, "new"))
 
@@ -91,13 +89,12 @@ def _edition(warehouse: Warehouse, edition: str) -> DataFrame:
 def feed_reload_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try every listed archive in turn: was it `committed`, and what did bronze hold afterwards?"""
     warehouse = seeded_warehouse(spark, data_dir, *FEED_TABLES)
-    listing, landed = read_tables(spark, data_dir, "catalog_resources", "feed_files")
     attempts = spark.createDataFrame(
         [], "resource_id string, table_name string, committed boolean, row_count bigint"
     ).limit(0)
-    for listed in catalog.pinned(catalog.archives(listing)):
-        reload = partial(bronze.feed_group, Delivery([listed], landed))
-        committed = _try_to_publish(warehouse, reload)
+    for archive in Landing.from_tables(spark, data_dir).all_archives():
+        (listed,) = archive.resources
+        committed = _try_to_publish(warehouse, partial(bronze.feed_group, archive))
         outcome = {"resource_id": F.lit(listed.resource_id), "committed": F.lit(committed)}
         sizes = reports.row_counts(warehouse, "bronze", FEED_TABLES).drop("layer")
         attempts = attempts.unionByName(sizes.withColumns(outcome))
@@ -108,8 +105,8 @@ def silver_rebuild_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go back to each year's first listed log: can silver be `rebuilt`, and what is served?"""
     warehouse = seeded_warehouse(spark, data_dir, "delay")
     warehouse.publish(silver.delay_group(warehouse))
-    original_logs = planned_logs(spark, data_dir, first_listed=True).require_files()
-    warehouse.publish(bronze.delay_group(original_logs))
+    original_logs = Landing.from_tables(spark, data_dir).logs(ALL_YEARS, first_listed=True)
+    warehouse.publish(bronze.delay_group(original_logs.require_files()))
     rebuilt = _try_to_publish(warehouse, partial(silver.delay_group, warehouse))
 
     in_bronze = warehouse.table("bronze.delay").groupBy(F.col("_year").alias("year"))

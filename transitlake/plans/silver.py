@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.parsing import read_date, read_int, strict
 from transitlake.functions.text import route_number, trimmed
+from transitlake.operators.fields import distinct_complete
 from transitlake.storage.warehouse import Change, Warehouse, Written
 
 
@@ -53,7 +54,7 @@ def delay(raw: DataFrame, *lineage: str) -> DataFrame:
 
 def route_xref(delays: DataFrame, schedule_routes: DataFrame) -> DataFrame:
     """Pair each logged route number with every route of that short name, or else with nulls."""
-    numbers = delays.select(F.col("route").alias("delay_route")).dropna().distinct()
+    numbers = distinct_complete(delays.selectExpr("route AS delay_route"), "delay_route")
     partners = schedule_routes.select(
         F.col("route_short_name").alias("delay_route"),
         F.col("route_id").alias("gtfs_route_id"),
@@ -65,10 +66,13 @@ def route_xref(delays: DataFrame, schedule_routes: DataFrame) -> DataFrame:
 
 def feed_group(warehouse: Warehouse) -> list[Change]:
     """The three feed tables change together, so that no reader sees two editions mixed."""
+    raw_routes, raw_trips, raw_stop_times = warehouse.tables(
+        "bronze.routes", "bronze.trips", "bronze.stop_times"
+    )
     return [
-        Change("silver.routes", routes(warehouse.table("bronze.routes"))),
-        Change("silver.trips", trips(warehouse.table("bronze.trips"))),
-        Change("silver.stop_times", stop_times(warehouse.table("bronze.stop_times"))),
+        Change("silver.routes", routes(raw_routes)),
+        Change("silver.trips", trips(raw_trips)),
+        Change("silver.stop_times", stop_times(raw_stop_times)),
     ]
 
 
@@ -77,7 +81,7 @@ def delay_group(warehouse: Warehouse) -> list[Change]:
 
 
 def xref_group(warehouse: Warehouse) -> list[Change]:
-    pairs = route_xref(warehouse.table("silver.delay"), warehouse.table("silver.routes"))
+    pairs = route_xref(*warehouse.tables("silver.delay", "silver.routes"))
     return [Change("silver.route_xref", pairs)]
 
 

@@ -35,7 +35,7 @@ def merge_edition(warehouse: Warehouse, raw_stops: DataFrame) -> bool:
     incoming = save(_one_row_per_stop(raw_stops), fingerprint=fingerprint.cast("string"))
     edition = "{count}:{fingerprint}".format(**incoming.metrics)
     try:
-        if warehouse.mark(REGISTER, _EDITION) == edition:
+        if warehouse.describe(REGISTER).marks.get(_EDITION) == edition:
             return False
         merged = _merge(warehouse.table(REGISTER), incoming.rows)
         warehouse.publish([Change(REGISTER, merged)], marks={_EDITION: edition})

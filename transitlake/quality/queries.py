@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from transitlake.plans import bronze
 from transitlake.plans.layers import empty_warehouse
-from transitlake.quality import delays, editions, feed, landed_files
-from transitlake.sources.delivery import catalogued_logs, planned_archive, planned_logs
+from transitlake.quality import answers, delays, editions, feed, landed_files
+from transitlake.sources.catalog import ALL_YEARS
 from transitlake.sources.feed import read_feed
+from transitlake.sources.landing import Landing
 from transitlake.sources.tables import read_table, read_tables
 
 
@@ -18,13 +19,13 @@ def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The header layouts of all landed delay files, and what a load would make of them."""
-    return landed_files.header_layouts(catalogued_logs(spark, data_dir).files)
+    return landed_files.header_layouts(Landing.from_tables(spark, data_dir).all_log_files())
 
 
 def delay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split all landed delay records into sound and quarantined; list every unreadable cell."""
     warehouse = empty_warehouse(spark)
-    landed_files.quarantine_delays(warehouse, catalogued_logs(spark, data_dir).files)
+    landed_files.quarantine_delays(warehouse, Landing.from_tables(spark, data_dir).all_log_files())
     quarantined = warehouse.table(landed_files.QUARANTINE)
     return quarantined.select("path", "record_no", F.inline("reasons"))
 
@@ -55,15 +56,25 @@ def delay_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.year_coverage(read_table(spark, data_dir, "raw_delay"))
 
 
+def avg_delay_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the mean delay moves without repeats, zero and negative delays, and placeholders."""
+    return answers.mean_delay_by_rule(read_table(spark, data_dir, "raw_delay"))
+
+
+def trip_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each route's trip rows are distinct runs, and what the others are."""
+    return answers.trip_counts_by_kind(*read_tables(spark, data_dir, "raw_trips", "raw_stop_times"))
+
+
 def route_schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank routes by how many trips differ between the loaded feed and the newly landed one."""
     old = read_tables(spark, data_dir, "raw_trips", "raw_stop_times")
-    new = read_feed(planned_archive(spark, data_dir), ["trips", "stop_times"])
+    new = read_feed(Landing.from_tables(spark, data_dir).archive(), ["trips", "stop_times"])
     return editions.schedule_changes(*old, new["trips"], new["stop_times"])
 
 
 def delay_restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, before a reload, how many records each republished year keeps, adds and withdraws."""
-    logs = planned_logs(spark, data_dir)
+    logs = Landing.from_tables(spark, data_dir).logs(ALL_YEARS)
     loaded = read_table(spark, data_dir, "raw_delay").where(F.col("_year").isin(logs.years))
     return editions.restatements(logs.resource_table(), loaded, bronze.delay_rows(logs.files))

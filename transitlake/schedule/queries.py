@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.schedule import network, routes, service, stops, timetable
+from transitlake.schedule import access, network, routes, service, stops, timetable
 from transitlake.sources.tables import read_table, read_tables
 
 
@@ -53,6 +53,17 @@ def block_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.layovers(*_trips_and_stop_times(spark, data_dir))
 
 
+def scheduled_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time and speed that the schedule allows between consecutive timing points."""
+    return service.running_times(*read_tables(spark, data_dir, "raw_stops", "raw_stop_times"))
+
+
+def route_accessibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each route's service can be used with a wheelchair."""
+    feed = read_tables(spark, data_dir, "raw_trips", "raw_stops", "raw_stop_times")
+    return access.route_accessibility(*feed)
+
+
 def stop_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stop's number of trips and routes and its busiest hour, unserved stops included."""
     return stops.activity(*read_tables(spark, data_dir, "raw_stops", "raw_stop_times", "raw_trips"))

@@ -79,9 +79,9 @@ CATALOG = (
 )
 FEED_FILES = "path string, resource_id string, file_name string, content binary"
 DELAY_FILES = "path string, resource_id string, content binary"
-MANIFEST = (
+RESOURCE = (
     "dataset string, year int, resource_id string, name string, format string, url string, "
-    "last_modified string, checksum string, path string, gtfs_files array<string>"
+    "last_modified string"
 )
 RAW_FEED = {
     table: f"{_all_text(columns)}, _ingested_at timestamp"

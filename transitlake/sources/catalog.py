@@ -14,20 +14,26 @@ DELAY = "delay"
 DEFAULT_YEARS = (2024,)
 ALL_YEARS = tuple(range(2014, 2026))
 
-# How the publisher names its delay logs: one per past year, and a rolling one from 2025.
-_YEARLY_LOG_NAME = r"(?i)^bus-delay-data-(\d{4})\z"
-_ROLLING_LOG_NAME = "Bus Delay Data since 2025.csv"
-_ROLLING_LOG_YEAR = 2025
-
-RESOURCE_SCHEMA = (
-    "dataset string, year int, resource_id string, name string, format string, url string, "
-    "last_modified string"
-)
 NO_ARCHIVE = "the catalog lists no schedule archive"
 
 
+class LogNames(NamedTuple):
+    """How a publisher names its delay logs: one per past year, and a rolling one since."""
+
+    yearly_prefix: str = "bus-delay-data-"
+    rolling: str = "Bus Delay Data since 2025.csv"
+    rolling_year: int = 2025
+
+    def year_of(self, name: Column) -> Column:
+        """The year of a log by its whole name. Case matters only for the rolling log."""
+        digits = F.regexp_extract(name, r"\d{4}\z", 0)
+        is_yearly = F.lower(name) == F.concat(F.lit(self.yearly_prefix.lower()), digits)
+        year = F.when(is_yearly, digits.try_cast("int"))
+        return year.when(name == self.rolling, self.rolling_year)
+
+
 class Resource(NamedTuple):
-    """One entry of the catalog. Only delay logs have a `year`."""
+    """One chosen entry of the catalog. Only delay logs have a `year`."""
 
     dataset: str
     year: int | None
@@ -41,51 +47,46 @@ class Resource(NamedTuple):
 RESOURCE_COLUMNS = Resource._fields
 
 
-def resources(catalog: DataFrame) -> DataFrame:
+def resources(catalog: DataFrame, names: LogNames = LogNames()) -> DataFrame:
     """Every listed resource with its `pos`, its format in upper case and, for logs, its year."""
     return catalog.withColumns(
         {
-            "year": F.when(F.col("dataset") == DELAY, _log_year(F.col("name"))),
+            "year": F.when(F.col("dataset") == DELAY, names.year_of(F.col("name"))),
             "format": F.coalesce(F.upper("format"), F.lit("")),
         }
     ).select("pos", *RESOURCE_COLUMNS)
 
 
-def _log_year(name: Column) -> Column:
-    named_year = F.regexp_extract(name, _YEARLY_LOG_NAME, 1).try_cast("int")
-    return F.when(name == _ROLLING_LOG_NAME, _ROLLING_LOG_YEAR).otherwise(named_year)
-
-
-def archives(catalog: DataFrame) -> DataFrame:
-    """The schedule archives in listing order."""
-    listed = resources(catalog).where((F.col("dataset") == FEED) & (F.col("format") == "ZIP"))
-    return listed.orderBy("pos", "resource_id").drop("pos")
+def archives(listed: DataFrame) -> DataFrame:
+    """The schedule archives among the `resources`, in listing order."""
+    is_archive = (F.col("dataset") == FEED) & (F.col("format") == "ZIP")
+    return listed.where(is_archive).orderBy("pos", "resource_id").drop("pos")
 
 
-def yearly_logs(catalog: DataFrame, years: Sequence[int], first_listed: bool = False) -> DataFrame:
-    """One delay log for each of `years` that has any.
+def yearly_logs(listed: DataFrame, years: Sequence[int], first_listed: bool = False) -> DataFrame:
+    """One delay log among the `resources` for each of `years` that has any.
 
     A republished year is listed again further down, so the last listing wins; `first_listed`
     goes back to the original ones.
     """
     choose = F.min_by if first_listed else F.max_by
     chosen = choose(F.struct(*RESOURCE_COLUMNS), F.struct("pos", "resource_id"))
-    in_scope = resources(catalog).where(F.col("year").isin(list(years)))
+    in_scope = listed.where(F.col("year").isin(list(years)))
     return in_scope.groupBy("year").agg(chosen.alias("log")).select("log.*")
 
 
-def plan(catalog: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
+def plan(listed: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
     """What a run loads, numbered by `plan_pos`: the first archive, then the logs by year.
 
     Without an archive, the job that reads the plan fails.
     """
-    chosen = archives(catalog).limit(1).unionByName(yearly_logs(catalog, years))
+    chosen = archives(listed).limit(1).unionByName(yearly_logs(listed, years))
     # The list holds one entry per year in scope; the archive has no year and so sorts first.
     entry = F.struct("year", F.struct(*RESOURCE_COLUMNS).alias("resource"))
-    checked = f"if(get(entries, 0).resource.dataset = '{FEED}', entries, raise_error('{NO_ARCHIVE}'))"
+    has_archive = f"get(entries, 0).resource.dataset = '{FEED}'"
     return (
         chosen.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .selectExpr(f"posexplode({checked})")
+        .selectExpr(f"posexplode(if({has_archive}, entries, raise_error('{NO_ARCHIVE}')))")
         .selectExpr("pos + 1 AS plan_pos", "col.resource.*")
     )
 
@@ -93,7 +94,7 @@ def plan(catalog: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
 def pinned(chosen: DataFrame) -> list[Resource]:
     """Evaluate a choice of resources once, so that every step of a run sees the same one.
 
-    The catalog has a few entries per published year, however large their files are.
+    A choice has one entry per year or per load to attempt, however many files these stand for.
     """
     with rejecting_bad_input():
         return [Resource(*row) for row in chosen.select(*RESOURCE_COLUMNS).collect()]

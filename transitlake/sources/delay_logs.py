@@ -15,7 +15,7 @@ COLUMN_OF_HEADER = "map({})".format(
 )
 
 _WHITE_SPACE = r"[\s\x1c-\x1f]+"
-_STRIPPED_CELL = rf"regexp_replace(coalesce(cell, ''), r'(?U)^{_WHITE_SPACE}|{_WHITE_SPACE}\z', '')"
+_STRIPPED_CELL = rf"regexp_replace(ifnull(cell, ''), r'(?U)^{_WHITE_SPACE}|{_WHITE_SPACE}\z', '')"
 _CLEANED_HEADER = f"transform(header, cell -> lower({_STRIPPED_CELL}))"
 # The catalog's format decides, but a listing that lacks it doesn't turn a ZIP file into text.
 _IS_WORKBOOK = "(format = 'XLSX' OR left(content, 4) = x'504B0304')"
@@ -35,7 +35,8 @@ def read_delay_logs(files: DataFrame) -> DataFrame:
     from_csv = csv_records.selectExpr(*kept, *picked).selectExpr(*kept, *unquoted)
 
     sheet_rows = workbooks.rows(_with_places(workbooks.blocks(_workbook_files(files))))
-    from_workbooks = sheet_rows.selectExpr("*", "row_no - 1 AS record_no").selectExpr(*kept, *picked)
+    sheet_records = sheet_rows.selectExpr("*", "row_no - 1 AS record_no")
+    from_workbooks = sheet_records.selectExpr(*kept, *picked)
 
     records = from_csv.union(from_workbooks).where("record_no > 0")
     return records.selectExpr(*kept, *(f"nullif({name}, '') AS {name}" for name in DELAY_COLUMNS))

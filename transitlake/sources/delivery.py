@@ -7,13 +7,12 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitlake import schemas
 from transitlake.errors import RejectedInput
-from transitlake.sources import catalog
-from transitlake.sources.catalog import Resource
-from transitlake.sources.tables import read_tables
+from transitlake.sources.catalog import RESOURCE_COLUMNS, Resource
 
 
 @dataclass(frozen=True)
@@ -35,23 +34,17 @@ class Delivery:
     def files(self) -> DataFrame:
         """The files of the resources, each with the columns of its resource.
 
-        The resources are constants of the plan. Their ids reach the scan, which can then skip other
-        content, and no file is shuffled for a join on its resource, which would be a very hot key.
+        The resources are constants of the plan. Their ids reach the scan, which can then skip
+        other content, and no file is shuffled for a join on its resource, a very hot key.
         """
         ids = [resource.resource_id for resource in self.resources]
-        described = [f"resource.{name}" for name in Resource._fields if name != "resource_id"]
+        described = [f"resource.{name}" for name in RESOURCE_COLUMNS if name != "resource_id"]
         return (
             self.landed.where(F.col("resource_id").isin(ids))
             .withColumn("resource", self._by_id()[F.col("resource_id")])
-            .select(*self.landed.columns, *described)
+            .selectExpr("* EXCEPT (resource)", *described)
         )
 
-    def resource_table(self) -> DataFrame:
-        return self.landed.sparkSession.tvf.inline(F.map_values(self._by_id()))
-
-    def only_years(self, years: Collection[int]) -> Delivery:
-        return Delivery([each for each in self.resources if each.year in years], self.landed)
-
     @cached_property
     def members(self) -> dict[str, list[str]]:
         """The distinct member names of each resource that has any file. Logs have no members."""
@@ -59,6 +52,12 @@ class Delivery:
         names = self.files.groupBy("resource_id").agg(F.expr(f"sort_array(collect_set({name}))"))
         return dict(names.collect())
 
+    def resource_table(self) -> DataFrame:
+        return self.landed.sparkSession.tvf.inline(F.map_values(self._by_id()))
+
+    def only_years(self, years: Collection[int]) -> Delivery:
+        return Delivery([each for each in self.resources if each.year in years], self.landed)
+
     def require_files(self) -> Delivery:
         """Fail if a resource has no landed file: loading it would silently empty its year."""
         for resource in self.resources:
@@ -68,27 +67,4 @@ class Delivery:
 
     def _by_id(self) -> Column:
         listed = json.dumps({each.resource_id: each._asdict() for each in self.resources})
-        return F.from_json(F.lit(listed), f"map<string, struct<{catalog.RESOURCE_SCHEMA}>>")
-
-
-def planned_archive(spark: SparkSession, data_dir: str) -> Delivery:
-    """The schedule archive that a run on this data folder would load. There must be one."""
-    listing, landed = read_tables(spark, data_dir, "catalog_resources", "feed_files")
-    first = catalog.pinned(catalog.archives(listing).limit(1))
-    if not first:
-        raise RejectedInput(catalog.NO_ARCHIVE)
-    return Delivery(first, landed)
-
-
-def planned_logs(spark: SparkSession, data_dir: str, first_listed: bool = False) -> Delivery:
-    """The delay logs that a run over all years on this data folder would load."""
-    listing, landed = read_tables(spark, data_dir, "catalog_resources", "delay_files")
-    logs = catalog.yearly_logs(listing, catalog.ALL_YEARS, first_listed)
-    return Delivery(catalog.pinned(logs), landed)
-
-
-def catalogued_logs(spark: SparkSession, data_dir: str, only_format: str | None = None) -> Delivery:
-    """The landed delay files of all listed resources, planned or not."""
-    listing, landed = read_tables(spark, data_dir, "catalog_resources", "delay_files")
-    listed = catalog.pinned(catalog.resources(listing))
-    return Delivery([each for each in listed if only_format in (None, each.format)], landed)
+        return F.from_json(F.lit(listed), f"map<string, struct<{schemas.RESOURCE}>>")

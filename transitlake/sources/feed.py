@@ -15,8 +15,8 @@ def member_name(table: str) -> str:
 
 
 # SQL for the number of cells that the records of a file must have; null if it isn't loaded.
-MEMBER_WIDTH = "CASE file_name {} END".format(
-    " ".join(f"WHEN '{member_name(table)}' THEN {len(names)}" for table, names in FEED_COLUMNS.items())
+MEMBER_WIDTH = "map({})[file_name]".format(
+    ", ".join(f"'{member_name(table)}', {len(names)}" for table, names in FEED_COLUMNS.items())
 )
 
 

@@ -2,33 +2,69 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transitlake.errors import RejectedInput
 from transitlake.sources import catalog
+from transitlake.sources.catalog import DELAY, FEED, LogNames
 from transitlake.sources.delivery import Delivery
-from transitlake.sources.tables import read_tables
+from transitlake.sources.downloads import read_downloads
+from transitlake.sources.tables import read_table
+
+_FILE_TABLES = {FEED: "feed_files", DELAY: "delay_files"}
 
 
-@dataclass(frozen=True)
 class Landing:
-    """The catalog, the members of schedule archives and the delay logs, as in `schemas`."""
+    """The tables `catalog_resources`, `feed_files` and `delay_files`, as in `schemas`.
+
+    Each is opened when it is first needed and then kept, so all steps of a run see the same files.
+    """
 
-    catalog: DataFrame
-    feed_files: DataFrame
-    delay_files: DataFrame
+    def __init__(self, open_table: Callable[[str], DataFrame], names: LogNames = LogNames()):
+        self._table = cache(open_table)
+        self._names = names
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, data_dir: str) -> Landing:
+    def from_tables(cls, spark: SparkSession, folder: str, names: LogNames = LogNames()) -> Landing:
         """Landed files that were packed into the Parquet tables of a data folder."""
-        return cls(*read_tables(spark, data_dir, "catalog_resources", "feed_files", "delay_files"))
+        return cls(partial(read_table, spark, folder), names)
+
+    @classmethod
+    def from_files(cls, spark: SparkSession, folder: str, names: LogNames = LogNames()) -> Landing:
+        """Plain downloaded files, laid out as `downloads` describes."""
+        return cls(partial(read_downloads, spark, folder), names)
+
+    def resources(self) -> DataFrame:
+        return catalog.resources(self._table("catalog_resources"), self._names)
 
-    def files_by_dataset(self) -> dict[str, DataFrame]:
-        return {catalog.FEED: self.feed_files, catalog.DELAY: self.delay_files}
+    def files(self, dataset: str) -> DataFrame:
+        return self._table(_FILE_TABLES[dataset])
 
     def planned(self, years: Sequence[int]) -> list[Delivery]:
         """The schedule archive and then the delay logs that a run over `years` loads."""
-        plan = catalog.pinned(catalog.plan(self.catalog, years))
-        return [Delivery.of(name, plan, files) for name, files in self.files_by_dataset().items()]
+        plan = catalog.pinned(catalog.plan(self.resources(), years))
+        return [Delivery.of(dataset, plan, self.files(dataset)) for dataset in (FEED, DELAY)]
+
+    def archive(self) -> Delivery:
+        """The schedule archive that a run loads. There must be one."""
+        first = catalog.pinned(catalog.archives(self.resources()).limit(1))
+        if not first:
+            raise RejectedInput(catalog.NO_ARCHIVE)
+        return Delivery(first, self.files(FEED))
+
+    def all_archives(self) -> list[Delivery]:
+        """Every listed schedule archive on its own, in listing order."""
+        listed = catalog.pinned(catalog.archives(self.resources()))
+        return [Delivery([archive], self.files(FEED)) for archive in listed]
+
+    def logs(self, years: Sequence[int], first_listed: bool = False) -> Delivery:
+        """The delay logs that a run over `years` loads, or else the ones that they superseded."""
+        chosen = catalog.yearly_logs(self.resources(), years, first_listed)
+        return Delivery(catalog.pinned(chosen), self.files(DELAY))
+
+    def all_log_files(self) -> DataFrame:
+        """The delay files of all listed resources, planned or not, with the resources' columns."""
+        return self.files(DELAY).join(self.resources(), "resource_id")

@@ -1,8 +1,9 @@
-"""Input tables kept as Parquet in one data folder, each under `<name>.parquet`."""
+"""The input tables of a data folder, each kept as Parquet under `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlake import schemas
+from transitlake.storage.warehouse import Warehouse
 
 TABLE_SCHEMAS = {
     "catalog_resources": schemas.CATALOG,
@@ -18,10 +19,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open a table with its declared schema, which spares Spark a job to infer it."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Open tables with their declared schemas, which spares Spark a job to infer them.
 
+    The root of a warehouse serves as a data folder too: its bronze tables are the raw ones.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    if warehouse.layers():
+        return warehouse.tables(*(f"bronze.{name.removeprefix('raw_')}" for name in names))
+    return [
+        spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)) for name in names
+    ]
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, data_dir, name) for name in names]
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    (table,) = read_tables(spark, data_dir, name)
+    return table

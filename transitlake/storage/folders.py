@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+@dataclass(frozen=True)
 class Folder:
     """A location in shared storage. Spark jobs move the data; this only handles small metadata."""
 
-    def __init__(self, spark: SparkSession, uri: str):
-        self.uri = uri.rstrip("/")
-        self._spark = spark
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._files = self._path(self.uri).getFileSystem(spark._jsc.hadoopConfiguration())
+    uri: str
+    _files: JavaObject
+    _path: JavaClass
+
+    @staticmethod
+    def at(spark: SparkSession, location: str) -> Folder:
+        """The folder at a URI, or at a path of the default file system. It need not exist yet."""
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        here = path(str(location))
+        files = here.getFileSystem(spark._jsc.hadoopConfiguration())
+        return Folder(files.makeQualified(here).toString(), files, path)
 
     def child(self, name: str) -> Folder:
-        return Folder(self._spark, f"{self.uri}/{name}")
+        return Folder(f"{self.uri}/{name}", self._files, self._path)
 
     def fresh(self, prefix: str) -> FreshFolder:
         """A sub-folder under a name that has never been used."""
-        return FreshFolder(self._spark, f"{self.uri}/{prefix}")
+        return FreshFolder(f"{self.uri}/{prefix}-{uuid.uuid4().hex}", self._files, self._path)
 
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(self.uri, name))
@@ -55,10 +64,7 @@ class Folder:
 
 
 class FreshFolder(Folder):
-    """A folder that this process named itself, and so the only kind that it may remove."""
-
-    def __init__(self, spark: SparkSession, prefix: str):
-        super().__init__(spark, f"{prefix}-{uuid.uuid4().hex}")
+    """A folder that `Folder.fresh` named in this process, and so the only kind it may remove."""
 
     def discard(self) -> None:
         self._files.delete(self._path(self.uri), True)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.errors import TransitLakeError, rejecting_bad_input
-from transitlake.storage.folders import FreshFolder
+from transitlake.storage.folders import Folder, FreshFolder
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
         if not context.master.startswith("local"):
             raise TransitLakeError("set spark.checkpoint.dir to a folder that all executors share")
         root = Path(_local_root().name).as_uri()
-    return FreshFolder(spark, f"{root.rstrip('/')}/{purpose}")
+    return Folder.at(spark, root).fresh(purpose)
 
 
 @cache
@@ -63,7 +63,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def read_together(results: Sequence[Saved]) -> DataFrame:
     """The rows of any number of saved results with the same columns, as one scan."""
     first = results[0].rows
-    return first.sparkSession.read.schema(first.schema).parquet(*(each.folder.uri for each in results))
+    folders = (result.folder.uri for result in results)
+    return first.sparkSession.read.schema(first.schema).parquet(*folders)
 
 
 def write_measured(

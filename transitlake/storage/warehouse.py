@@ -1,31 +1,26 @@
-"""Layers of tables, published in groups that appear whole or not at all.
+"""Layers of Parquet tables, published in groups that appear whole or not at all.
 
 A failed overwrite in Spark loses the old table, and no two tables can be swapped at once. So
-Spark writes every new version into a fresh folder, and only when a whole group is written does
-one small release file name the new folders. Readers follow the newest release. Published files
-are never changed or removed, so a DataFrame keeps reading the version it was opened on.
+Spark writes every new version into a fresh folder, and only when a whole group is written does a
+new release point to the folders. Published files are never changed or removed, so a DataFrame
+keeps reading the version that it was opened on.
 
 One job at a time should write to a warehouse; any number may read it.
 """
 
 from __future__ import annotations
 
-import json
 import logging
-import threading
-from collections.abc import Iterable, Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
-from copy import deepcopy
+from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from typing import TypedDict
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.errors import MissingStage, TransitLakeError
 from transitlake.storage.folders import Folder, FreshFolder
+from transitlake.storage.releases import Releases, StoredTable, layer_of
 from transitlake.storage.scratch import scratch_folder, write_measured
 
 _YEAR_FOLDER = "of_year"
@@ -65,17 +60,17 @@ class Written:
         years = ", ".join(f"{year}: {rows}" for year, rows in self.rows_by_year.items())
         return f"{self.rows} rows to {self.change.table}" + (f" ({years})" if years else "")
 
-
-class _Table(TypedDict):
-    schema: str
-    file_format: str
-    folders: dict[str, int | None]
-
-
-class _Release(TypedDict):
-    number: int
-    layers: dict[str, dict[str, _Table]]
-    marks: dict[str, dict[str, int | str]]
+    def filled_folders(self) -> dict[str, int | None]:
+        """The folders that hold the rows, each with its year if they were split by year."""
+        if self.rows == 0:
+            return {}
+        if self.change.year_column is None:
+            return {self.folder.uri: None}
+        years = {name: name.partition("=")[2] for name in self.folder.names() if "=" in name}
+        return {
+            f"{self.folder.uri}/{name}": int(year) if year.lstrip("-").isdigit() else None
+            for name, year in years.items()
+        }
 
 
 class Warehouse:
@@ -83,13 +78,8 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = Folder(spark, root)
-        self._releases = self.root.child("_releases")
-        self._lock = threading.RLock()
-        self._release = _Release(number=0, layers={}, marks={})
-        published = [name for name in self._releases.names() if name.endswith(".json")]
-        if published:
-            self._release = json.loads(self._releases.read_text(published[-1]))
+        self.root = Folder.at(spark, root)
+        self._releases = Releases(self.root.child("_releases"))
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> Warehouse:
@@ -97,95 +87,94 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse").uri)
 
     def layers(self) -> list[str]:
-        return list(self._newest()["layers"])
+        return list(self._releases.newest().layers)
 
-    def tables(self, layer: str) -> list[str]:
+    def table_names(self, layer: str) -> list[str]:
         """The names of a layer's tables, without the layer; none if the layer doesn't exist."""
-        return list(self._newest()["layers"].get(layer, {}))
+        names = self._releases.newest().tables
+        return [name.partition(".")[2] for name in names if layer_of(name) == layer]
 
     def has_table(self, name: str) -> bool:
-        layer, table = name.split(".")
-        return table in self.tables(layer)
+        return name in self._releases.newest().tables
 
-    def years(self, name: str) -> list[int]:
-        """The years that have rows in a table that is stored by year."""
-        return sorted({year for year in self._entry(name)["folders"].values() if year is not None})
+    def describe(self, name: str) -> StoredTable:
+        """The schema, folders and marks of `layer.table`."""
+        return self._releases.newest().table(name)
 
-    def table(self, name: str, years: Sequence[int] | None = None) -> DataFrame:
+    def table(self, name: str, years: Collection[int] | None = None) -> DataFrame:
         """The published rows of `layer.table`; with `years`, only those folders are listed."""
-        entry = self._entry(name)
-        folders = [uri for uri, year in entry["folders"].items() if years is None or year in years]
-        return self.spark.read.load(folders, entry["file_format"], entry["schema"])
+        return self._open(self.describe(name), years)
 
-    def mark(self, table: str, key: str) -> int | str | None:
-        """What `publish` last noted about a table under `key`, such as a stream's batch."""
-        return self._newest()["marks"].get(table, {}).get(key)
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables from one release, so that they agree even while a job is publishing."""
+        release = self._releases.newest()
+        return [self._open(release.table(name)) for name in names]
 
     def publish(
-        self, *groups: Sequence[Change], marks: dict[str, int | str] | None = None
+        self, *groups: Sequence[Change], marks: Mapping[str, int | str] | None = None
     ) -> dict[str, Written]:
         """Write all changes side by side, then release them group by group.
 
         If a write fails, the groups before its own are released, the rest is discarded and the
         error is raised. `marks` are noted on the changed tables in the same release as their rows.
         """
-        # Wrapping each write anew gives every thread its own copy of the caller's job properties.
-        in_thread = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor() as pool:
-            pending = [
-                [pool.submit(in_thread(self._write), change) for change in group] for group in groups
-            ]
+        pending = self._write_side_by_side(groups)
         published: dict[str, Written] = {}
-        while pending and not any(job.exception() for job in pending[0]):
-            group = [job.result() for job in pending.pop(0)]
-            with self._next_release() as release:
-                for written in group:
-                    _record(release, written, marks or {})
-            for written in group:
-                logger.info("published %s", written)
-                published[written.change.table] = written
-        unreleased = [job for group in pending for job in group]
-        for job in unreleased:
-            if not job.exception():
-                job.result().folder.discard()
+        while pending and not any(write.exception() for write in pending[0]):
+            group = [write.result() for write in pending.pop(0)]
+            self._release(group, marks or {})
+            published |= {written.change.table: written for written in group}
+        unreleased = [write for group in pending for write in group]
+        for write in unreleased:
+            if not write.exception():
+                write.result().folder.discard()
         if unreleased:
-            raise next(job.exception() for job in unreleased if job.exception())
+            raise next(write.exception() for write in unreleased if write.exception())
         return published
 
-    def create(self, layers: dict[str, dict[str, str]]) -> None:
-        """Create the missing ones of these layers and of their tables, given by schema, as empty."""
-        with self._next_release() as release:
-            for layer, schemas in layers.items():
-                tables = release["layers"].setdefault(layer, {})
-                for table, schema in schemas.items():
-                    tables.setdefault(table, _Table(schema=schema, file_format="parquet", folders={}))
-
-    def attach(self, tables: dict[str, str]) -> None:
-        """Make existing Parquet files, by table name, the content of tables without copying them."""
-        with self._next_release() as release:
-            for name, uri in tables.items():
-                _lookup(release, name)["folders"] = {uri: None}
-
-    def drop(self, layers: Iterable[str]) -> None:
+    def create(self, layers: Sequence[str], schemas: Mapping[str, str]) -> None:
+        """Create the missing ones of these layers and tables; new tables are empty."""
+        with self._releases.drafting() as release:
+            release.layers += [layer for layer in layers if layer not in release.layers]
+            for name, schema in schemas.items():
+                release.require_layer_of(name)
+                release.tables.setdefault(name, StoredTable(schema))
+
+    def attach(self, paths: Mapping[str, str]) -> None:
+        """Make existing Parquet files the content of the named tables, without copying them."""
+        with self._releases.drafting() as release:
+            for name, path in paths.items():
+                release.table(name).folders = {Folder.at(self.spark, path).uri: None}
+
+    def drop(self, layers: Collection[str]) -> None:
         """Drop layers with all their tables. Their files become `superseded_folders`."""
-        with self._next_release() as release:
-            for layer in layers:
-                for table in release["layers"].pop(layer, {}):
-                    release["marks"].pop(f"{layer}.{table}", None)
+        with self._releases.drafting() as release:
+            release.layers = [layer for layer in release.layers if layer not in layers]
+            for name in [name for name in release.tables if layer_of(name) in layers]:
+                del release.tables[name]
 
     def superseded_folders(self) -> list[str]:
         """Versions that no table uses any more, for a retention job to clear between runs."""
-        used = {
-            uri.split(f"/{_YEAR_FOLDER}=")[0].rsplit("/", 1)[-1]
-            for tables in self._newest()["layers"].values()
-            for entry in tables.values()
-            for uri in entry["folders"]
-        }
-        data = self.root.child("tables")
-        return [f"{data.uri}/{name}" for name in data.names() if name not in used]
+        tables = self._releases.newest().tables.values()
+        used = {uri.partition(f"/{_YEAR_FOLDER}=")[0] for each in tables for uri in each.folders}
+        versions = self.root.child("tables")
+        return [uri for name in versions.names() if (uri := versions.child(name).uri) not in used]
+
+    def _open(self, table: StoredTable, years: Collection[int] | None = None) -> DataFrame:
+        folders = [uri for uri, year in table.folders.items() if years is None or year in years]
+        return self.spark.read.load(folders, table.file_format, table.schema)
+
+    def _write_side_by_side(self, groups: Sequence[Sequence[Change]]) -> list[list[Future]]:
+        # Wrapping each write anew gives every thread its own copy of the caller's job properties.
+        in_thread = inheritable_thread_target(self.spark)
+        with ThreadPoolExecutor() as pool:
+            return [
+                [pool.submit(in_thread(self._write), change) for change in group]
+                for group in groups
+            ]
 
     def _write(self, change: Change) -> Written:
-        _layer_of(self._newest(), change.table)
+        self._releases.newest().require_layer_of(change.table)
         rows, partition_by, counters = change.rows, None, {}
         if change.year_column:
             year = F.col(change.year_column)
@@ -196,71 +185,18 @@ class Warehouse:
         by_year = {int(year): counts[year] for year in counters}
         return Written(change, folder, counts["count"], by_year)
 
-    def _entry(self, name: str) -> _Table:
-        return _lookup(self._newest(), name)
-
-    def _newest(self) -> _Release:
-        with self._lock:
-            while self._releases.has(name := _release_file(self._release["number"] + 1)):
-                self._release = json.loads(self._releases.read_text(name))
-            return self._release
-
-    @contextmanager
-    def _next_release(self) -> Iterator[_Release]:
-        """Hand out a copy of the newest release to edit, and publish it if it was changed."""
-        with self._lock:
-            release = deepcopy(self._newest())
-            yield release
-            if release == self._release:
-                return
-            release["number"] += 1
-            name = _release_file(release["number"])
-            if not self._releases.create_text(name, json.dumps(release, indent=1)):
-                raise TransitLakeError(f"another job is writing to {self.root.uri}")
-            self._release = release
-
-
-def _release_file(number: int) -> str:
-    return f"{number:010d}.json"
-
-
-def _layer_of(release: _Release, name: str) -> dict[str, _Table]:
-    layer = name.split(".")[0]
-    if layer not in release["layers"]:
-        raise MissingStage(f"there is no {layer} layer; run the ddl stage first")
-    return release["layers"][layer]
-
-
-def _lookup(release: _Release, name: str) -> _Table:
-    entry = _layer_of(release, name).get(name.split(".")[1])
-    if entry is None:
-        raise MissingStage(f"table {name} hasn't been built yet")
-    return entry
-
-
-def _record(release: _Release, written: Written, marks: dict[str, int | str]) -> None:
-    change = written.change
-    tables, table = _layer_of(release, change.table), change.table.split(".")[1]
-    earlier = tables[table]["folders"] if table in tables else {}
-    kept = {uri: year for uri, year in earlier.items() if change.keeps(year)}
-    tables[table] = _Table(
-        schema=change.rows.schema.toNullable().toDDL(),
-        file_format=change.file_format,
-        folders=kept | _new_folders(written),
-    )
-    if marks:
-        release["marks"].setdefault(change.table, {}).update(marks)
-
-
-def _new_folders(written: Written) -> dict[str, int | None]:
-    """The folders that a write filled, each with the year it holds if it was split by year."""
-    folder = written.folder
-    if written.rows == 0:
-        return {}
-    if written.change.year_column is None:
-        return {folder.uri: None}
-    years = {name: name.partition("=")[2] for name in folder.names() if "=" in name}
-    return {
-        f"{folder.uri}/{name}": int(year) if year.lstrip("-").isdigit() else None
-        for name, year in years.items()
-    }
+    def _release(self, group: Sequence[Written], marks: Mapping[str, int | str]) -> None:
+        with self._releases.drafting() as release:
+            for written in group:
+                change = written.change
+                schema = change.rows.schema.toNullable().toDDL()
+                earlier = release.tables.get(change.table, StoredTable(schema))
+                kept = {uri: year for uri, year in earlier.folders.items() if change.keeps(year)}
+                release.tables[change.table] = StoredTable(
+                    schema,
+                    change.file_format,
+                    folders=kept | written.filled_folders(),
+                    marks={**earlier.marks, **marks},
+                )
+        for written in group:
+            logger.info("published %s", written)

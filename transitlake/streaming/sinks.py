@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from transitlake.storage.releases import layer_of
 from transitlake.storage.warehouse import Change, Warehouse
 
 
@@ -24,7 +25,7 @@ def into_table(
     progress = f"last batch of {checkpoint}"
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        if warehouse.mark(table, progress) == batch_no:
+        if warehouse.describe(table).marks.get(progress) == batch_no:
             # Stateful operators only save their state when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
@@ -62,8 +63,7 @@ def upserting(
 
 def create_like(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
     """Make sure that the table can be read even before the first batch arrives."""
-    layer, name = table.split(".")
-    warehouse.create({layer: {name: rows.schema.toNullable().toDDL()}})
+    warehouse.create([layer_of(table)], {table: rows.schema.toNullable().toDDL()})
 
 
 def catch_up(writer: DataStreamWriter) -> None:
