@@ -7,7 +7,8 @@ from contextlib import contextmanager
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-_RAISED_BY_A_CHECK = re.compile(r"\[USER_RAISED_EXCEPTION\] (.*?) SQLSTATE", re.DOTALL)
+# How the reason reads in a failed job's message: from `raise_error`, or from Python in a task.
+_REJECTION = re.compile(r"\[USER_RAISED_EXCEPTION\] ((?s:.*?)) SQLSTATE|\bRejectedInput: (.*)")
 
 
 class TransitLakeError(Exception):
@@ -18,17 +19,21 @@ class RejectedInput(TransitLakeError):
     """The data is malformed or incomplete. Running again won't help until it is corrected."""
 
 
+class UsageError(TransitLakeError):
+    """An argument or a setting that the job needs is missing or wrong."""
+
+
 class MissingStage(TransitLakeError):
     """A layer, table or manifest that an earlier stage should have stored isn't there."""
 
 
 @contextmanager
 def rejecting_bad_input() -> Iterator[None]:
-    """Report a Spark job that was stopped by a `raise_error` check as `RejectedInput`."""
+    """Report a Spark job that was stopped by one of the library's checks as `RejectedInput`."""
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        raised = _RAISED_BY_A_CHECK.search(str(error))
+        raised = _REJECTION.search(str(error))
         if raised is None:
             raise
-        raise RejectedInput(raised.group(1)) from error
+        raise RejectedInput(raised.group(raised.lastindex)) from error

@@ -11,6 +11,7 @@ from transitlake.plans import queries as warehouse_queries
 from transitlake.plans import rehearsals
 from transitlake.quality import queries as quality_queries
 from transitlake.schedule import queries as schedule_queries
+from transitlake.streaming import queries as streaming_queries
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -21,6 +22,7 @@ _MODULES = (
     schedule_queries,
     delay_queries,
     model_queries,
+    streaming_queries,
 )
 
 QUERIES: dict[str, Query] = {

@@ -6,14 +6,15 @@ tables as views. They favour obviousness over speed. The library itself never ru
 
 from importlib.resources import files
 
-PACKAGES = tuple(f"transitlake.{name}" for name in ("plans", "quality", "schedule", "delays"))
+PACKAGES = ("plans", "quality", "schedule", "delays", "streaming")
 
 
 def sql_specs(*packages: str) -> dict[str, str]:
     """One self-contained statement per query name, from the given packages or else from all."""
-    shared = files("transitlake.functions").joinpath("sql", "typed_inputs.sql").read_text("utf-8")
+    library = files("transitlake")
+    shared = library.joinpath("functions", "sql", "typed_inputs.sql").read_text("utf-8")
     return {
         spec.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{spec.read_text('utf-8')})"
         for package in packages or PACKAGES
-        for spec in sorted(files(package).joinpath("sql").iterdir(), key=lambda file: file.name)
+        for spec in sorted(library.joinpath(package, "sql").iterdir(), key=lambda file: file.name)
     }

@@ -66,5 +66,10 @@ class Folder:
 class FreshFolder(Folder):
     """A folder that `Folder.fresh` named in this process, and so the only kind it may remove."""
 
+    def move(self, name: str, new_name: str) -> None:
+        """Give an entry of this folder another name."""
+        if not self._files.rename(self._path(self.uri, name), self._path(self.uri, new_name)):
+            raise OSError(f"can't move {name} to {new_name} in {self.uri}")
+
     def discard(self) -> None:
         self._files.delete(self._path(self.uri), True)

@@ -8,12 +8,11 @@ from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Mapping, Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 
-from transitlake.errors import MissingStage, TransitLakeError
+from transitlake.errors import MissingStage
 from transitlake.storage.folders import Folder
 
 
@@ -23,6 +22,7 @@ class StoredTable:
 
     schema: str
     file_format: str = "parquet"
+    year_column: str | None = None
     folders: dict[str, int | None] = field(default_factory=dict)
     marks: dict[str, int | str] = field(default_factory=dict)
 
@@ -54,6 +54,18 @@ class Release:
             raise MissingStage(f"table {name} hasn't been built yet")
         return self.tables[name]
 
+    def create(self, layers: Sequence[str], schemas: Mapping[str, str]) -> None:
+        self.layers += [layer for layer in layers if layer not in self.layers]
+        for name, schema in schemas.items():
+            self.require_layer_of(name)
+            self.tables.setdefault(name, StoredTable(schema))
+
+    def drop(self, layers: Collection[str]) -> None:
+        self.layers = [layer for layer in self.layers if layer not in layers]
+        self.tables = {
+            name: table for name, table in self.tables.items() if layer_of(name) not in layers
+        }
+
 
 def layer_of(name: str) -> str:
     return name.partition(".")[0]
@@ -75,18 +87,18 @@ class Releases:
                 self._known = Release.from_json(self._folder.read_text(name))
             return self._known
 
-    @contextmanager
-    def drafting(self) -> Iterator[Release]:
-        """Hand out a copy of the newest release to edit, and store it if it was changed."""
+    def update(self, edit: Callable[[Release], object]) -> None:
+        """Store an edited copy of the newest release. If another job is faster, edit its one."""
         with self._lock:
-            draft = deepcopy(self.newest())
-            yield draft
-            if draft == self._known:
-                return
-            draft.number += 1
-            if not self._folder.create_text(_file_name(draft.number), draft.to_json()):
-                raise TransitLakeError(f"another job is writing to {self._folder.uri}")
-            self._known = draft
+            while True:
+                draft = deepcopy(self.newest())
+                edit(draft)
+                if draft == self._known:
+                    return
+                draft.number += 1
+                if self._folder.create_text(_file_name(draft.number), draft.to_json()):
+                    self._known = draft
+                    return
 
 
 def _file_name(number: int) -> str:

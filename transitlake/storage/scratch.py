@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.errors import TransitLakeError, rejecting_bad_input
+from transitlake.errors import UsageError, rejecting_bad_input
 from transitlake.storage.folders import Folder, FreshFolder
 
 
@@ -37,7 +37,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> FreshFolder:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
         if not context.master.startswith("local"):
-            raise TransitLakeError("set spark.checkpoint.dir to a folder that all executors share")
+            raise UsageError("set spark.checkpoint.dir to a folder that all executors share")
         root = Path(_local_root().name).as_uri()
     return Folder.at(spark, root).fresh(purpose)
 

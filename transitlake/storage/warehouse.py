@@ -5,7 +5,7 @@ Spark writes every new version into a fresh folder, and only when a whole group
 new release point to the folders. Published files are never changed or removed, so a DataFrame
 keeps reading the version that it was opened on.
 
-One job at a time should write to a warehouse; any number may read it.
+One job at a time should write to a table; any number may read it.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.storage.folders import Folder, FreshFolder
-from transitlake.storage.releases import Releases, StoredTable, layer_of
+from transitlake.storage.releases import Release, Releases, StoredTable, layer_of
 from transitlake.storage.scratch import scratch_folder, write_measured
 
 _YEAR_FOLDER = "of_year"
+_CHECKPOINT = "stream checkpoint"
 
 logger = logging.getLogger(__name__)
 
@@ -72,6 +73,19 @@ class Written:
             for name, year in years.items()
         }
 
+    def add_to(self, release: Release, marks: Mapping[str, int | str]) -> None:
+        change = self.change
+        schema = change.rows.schema.toNullable().toDDL()
+        earlier = release.tables.get(change.table, StoredTable(schema))
+        kept = {uri: year for uri, year in earlier.folders.items() if change.keeps(year)}
+        release.tables[change.table] = StoredTable(
+            schema,
+            change.file_format,
+            change.year_column,
+            folders=kept | self.filled_folders(),
+            marks={**earlier.marks, **marks},
+        )
+
 
 class Warehouse:
     """The tables under one root folder in shared storage."""
@@ -134,24 +148,36 @@ class Warehouse:
 
     def create(self, layers: Sequence[str], schemas: Mapping[str, str]) -> None:
         """Create the missing ones of these layers and tables; new tables are empty."""
-        with self._releases.drafting() as release:
-            release.layers += [layer for layer in layers if layer not in release.layers]
-            for name, schema in schemas.items():
-                release.require_layer_of(name)
-                release.tables.setdefault(name, StoredTable(schema))
+        self._releases.update(lambda release: release.create(layers, schemas))
+
+    def drop(self, layers: Collection[str]) -> None:
+        """Drop layers with all their tables. Their files become `superseded_folders`."""
+        self._releases.update(lambda release: release.drop(layers))
 
     def attach(self, paths: Mapping[str, str]) -> None:
         """Make existing Parquet files the content of the named tables, without copying them."""
-        with self._releases.drafting() as release:
+
+        def point_to_paths(release: Release) -> None:
             for name, path in paths.items():
                 release.table(name).folders = {Folder.at(self.spark, path).uri: None}
 
-    def drop(self, layers: Collection[str]) -> None:
-        """Drop layers with all their tables. Their files become `superseded_folders`."""
-        with self._releases.drafting() as release:
-            release.layers = [layer for layer in release.layers if layer not in layers]
-            for name in [name for name in release.tables if layer_of(name) in layers]:
-                del release.tables[name]
+        self._releases.update(point_to_paths)
+
+    def checkpoint_of(self, name: str) -> str:
+        """Where the stream that feeds a table keeps its progress, which goes when the table does."""
+        unused = self.root.fresh(f"streams/{name}").uri
+        self._releases.update(
+            lambda release: release.table(name).marks.setdefault(_CHECKPOINT, unused)
+        )
+        return self.describe(name).marks[_CHECKPOINT]
+
+    def compact(self, name: str) -> Written:
+        """Rewrite a table that many appends have left in small pieces. Its rows stay the same."""
+        stored = self.describe(name)
+        by_year = [stored.year_column] if stored.year_column else []
+        rows = self._open(stored).hint("rebalance", *by_year)
+        change = Change(name, rows, stored.year_column, file_format=stored.file_format)
+        return self.publish([change])[name]
 
     def superseded_folders(self) -> list[str]:
         """Versions that no table uses any more, for a retention job to clear between runs."""
@@ -186,17 +212,10 @@ class Warehouse:
         return Written(change, folder, counts["count"], by_year)
 
     def _release(self, group: Sequence[Written], marks: Mapping[str, int | str]) -> None:
-        with self._releases.drafting() as release:
+        def add_group(release: Release) -> None:
             for written in group:
-                change = written.change
-                schema = change.rows.schema.toNullable().toDDL()
-                earlier = release.tables.get(change.table, StoredTable(schema))
-                kept = {uri: year for uri, year in earlier.folders.items() if change.keeps(year)}
-                release.tables[change.table] = StoredTable(
-                    schema,
-                    change.file_format,
-                    folders=kept | written.filled_folders(),
-                    marks={**earlier.marks, **marks},
-                )
+                written.add_to(release, marks)
+
+        self._releases.update(add_group)
         for written in group:
             logger.info("published %s", written)

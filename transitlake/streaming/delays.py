@@ -1,9 +1,9 @@
 """Streams of delay files and delay records into the warehouse.
 
-Each job takes a streaming DataFrame and a checkpoint folder in shared storage, and returns a writer
-to start; starting it again with the same checkpoint resumes it. Records may be filed years late
-and must still count, so no job has a watermark. State therefore grows with the number of keys, and
-belongs in the RocksDB state store, which `session_builder` selects.
+Each job takes a streaming DataFrame and returns a writer to start. Its progress is kept with its
+table, so starting it again resumes it. Records may be filed years late and must still count, so no
+job has a watermark. State therefore grows with the number of keys, and belongs in the RocksDB
+state store, which `session_builder` selects.
 """
 
 from pyspark.sql import DataFrame
@@ -15,11 +15,13 @@ from transitlake.delays.records import SEVERE_MINUTES, delay_records
 from transitlake.functions.numeric import exact_mean, sum_or_zero
 from transitlake.functions.parsing import read_int, read_moment
 from transitlake.functions.text import route_number, trimmed
+from transitlake.operators.fields import read_fields
 from transitlake.operators.joins import look_up
 from transitlake.plans import bronze
 from transitlake.plans.layers import create_layers
 from transitlake.sources.catalog import Resource
 from transitlake.sources.delivery import Delivery
+from transitlake.storage.scratch import materialize
 from transitlake.storage.warehouse import Change, Warehouse
 from transitlake.streaming import sinks
 
@@ -28,21 +30,30 @@ DAILY_TOTALS = "gold.live_daily_delays"
 DISTINCT_RECORDS = "silver.distinct_delay"
 ALERTS = "gold.severe_delay_alerts"
 
-
-def load_files(
-    files: DataFrame, logs: list[Resource], warehouse: Warehouse, checkpoint: str
-) -> DataStreamWriter:
-    """Append the rows of each arriving file of the chosen resources to the bronze delay table."""
+# The values that tell one incident from another.
+_INCIDENT = {
+    "moment": lambda: F.timestamp_seconds(read_moment()),
+    "route": route_number,
+    "location": lambda: trimmed("location"),
+    "incident": lambda: trimmed("incident"),
+    "direction": lambda: trimmed("direction"),
+    "min_delay": lambda: read_int("min_delay"),
+    "min_gap": lambda: read_int("min_gap"),
+    "vehicle": lambda: read_int("vehicle"),
+}
+
+
+def load_files(files: DataFrame, warehouse: Warehouse, logs: list[Resource]) -> DataStreamWriter:
+    """Append the rows of each arriving file of the chosen `logs` to the bronze delay table."""
     create_layers(warehouse)
 
     def rows_of(batch: DataFrame) -> Change:
         return Change("bronze.delay", bronze.delay_rows(batch), year_column="_year", append=True)
 
-    delivered = Delivery(logs, files).files
-    return sinks.into_table(delivered, warehouse, "bronze.delay", checkpoint, rows_of)
+    return sinks.into_table(Delivery(logs, files).files, warehouse, "bronze.delay", rows_of)
 
 
-def route_means(raw_delay: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:
+def route_means(raw_delay: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each route number's record count, total and mean delay current."""
     totals = (
         delay_records(raw_delay, "route", "min_delay")
@@ -53,10 +64,10 @@ def route_means(raw_delay: DataFrame, warehouse: Warehouse, checkpoint: str) ->
             exact_mean("min_delay").alias("avg_delay_minutes"),
         )
     )
-    return sinks.upserting(totals, warehouse, ROUTE_MEANS, checkpoint, "route")
+    return sinks.upserting(totals, warehouse, ROUTE_MEANS, "route")
 
 
-def daily_totals(raw_delay: DataFrame, warehouse: Warehouse, checkpoint: str) -> DataStreamWriter:
+def daily_totals(raw_delay: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the totals of each report date current; a late record corrects its own day."""
     totals = (
         delay_records(raw_delay, "report_date", optional=["min_delay"])
@@ -68,38 +79,39 @@ def daily_totals(raw_delay: DataFrame, warehouse: Warehouse, checkpoint: str) ->
             F.count_if(F.col("min_delay") >= SEVERE_MINUTES).alias("severe_records"),
         )
     )
-    return sinks.upserting(totals, warehouse, DAILY_TOTALS, checkpoint, "report_date")
-
-
-def distinct_records(
-    raw_delay: DataFrame, warehouse: Warehouse, checkpoint: str
-) -> DataStreamWriter:
-    """Store each incident once. Records are cleaned first, so one that was retyped is a copy too."""
-    cleaned = raw_delay.select(
-        F.timestamp_seconds(read_moment()).alias("moment"),
-        route_number().alias("route"),
-        *(trimmed(name).alias(name) for name in ("location", "incident", "direction")),
-        *(read_int(name).alias(name) for name in ("min_delay", "min_gap", "vehicle")),
+    return sinks.upserting(totals, warehouse, DAILY_TOTALS, "report_date")
+
+
+def distinct_records(raw_delay: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+    """Store each incident once. Records are cleaned first, so a retyped one is a copy too.
+
+    `dropDuplicates` would send all copies of a record to one task, whereas an aggregate merges them
+    before the shuffle. It keeps the times of the first and the last batch that brought an incident,
+    and the incident is new if they are the same. A batch keeps its time when it is run again.
+    """
+    required, *optional = _INCIDENT
+    first_copies = (
+        read_fields(raw_delay, _INCIDENT, [required], optional)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*_INCIDENT)
+        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
+        .where("first_seen = last_seen")
+        .select(*_INCIDENT)
     )
-    first_copies = cleaned.where(F.col("moment").isNotNull()).dropDuplicates()
-    return sinks.appending(first_copies, warehouse, DISTINCT_RECORDS, checkpoint)
+    return sinks.appending(first_copies, warehouse, DISTINCT_RECORDS)
 
 
 def severe_alerts(
-    raw_delay: DataFrame,
-    raw_routes: DataFrame,
-    warehouse: Warehouse,
-    checkpoint: str,
-    threshold: int = 3,
+    raw_delay: DataFrame, warehouse: Warehouse, raw_routes: DataFrame, threshold: int = 3
 ) -> DataStreamWriter:
-    """Raise one alert, with the route's name, when a route has `threshold` severe delays in a day."""
-    key = ["route", "report_date"]
+    """Raise one alert, with its name, when a route has `threshold` severe delays in a day."""
     names = raw_routes.groupBy(F.col("route_id").alias("gtfs_route_id")).agg(
         F.min(trimmed("route_long_name")).alias("route_name")
     )
-    named_routes = look_up(route_of_number(raw_routes), names, "gtfs_route_id")
+    named_routes = materialize(look_up(route_of_number(raw_routes), names, "gtfs_route_id"))
+    key = ["route", "report_date"]
     bad_days = (
-        delay_records(raw_delay, "min_delay", *key)
+        delay_records(raw_delay, *key, "min_delay")
         .where(F.col("min_delay") >= SEVERE_MINUTES)
         .groupBy(*key)
         .count()
@@ -112,5 +124,4 @@ def severe_alerts(
         return Change(ALERTS, unannounced.join(named_routes, "route", "left"), append=True)
 
     sinks.create_like(warehouse, ALERTS, bad_days.join(named_routes, "route", "left"))
-    writer = sinks.into_table(bad_days, warehouse, ALERTS, checkpoint, new_alerts)
-    return writer.outputMode("update")
+    return sinks.into_table(bad_days, warehouse, ALERTS, new_alerts)

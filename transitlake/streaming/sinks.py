@@ -9,44 +9,39 @@ from pyspark.sql.streaming import DataStreamWriter
 from transitlake.storage.releases import layer_of
 from transitlake.storage.warehouse import Change, Warehouse
 
+_LAST_BATCH = "last batch"
+
 
 def into_table(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    table: str,
-    checkpoint: str,
-    change_for: Callable[[DataFrame], Change],
+    stream: DataFrame, warehouse: Warehouse, table: str, change_for: Callable[[DataFrame], Change]
 ) -> DataStreamWriter:
     """A writer that publishes `change_for(batch)`; the caller picks a trigger and starts it.
 
     The batch number is released together with the rows. If the job stops before Spark has noted
     the batch as done, the batch comes again and is recognised, so it adds nothing.
     """
-    progress = f"last batch of {checkpoint}"
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        if warehouse.describe(table).marks.get(progress) == batch_no:
+        if warehouse.describe(table).marks.get(_LAST_BATCH) == batch_no:
             # Stateful operators only save their state when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            warehouse.publish([change_for(batch)], marks={progress: batch_no})
+            warehouse.publish([change_for(batch)], marks={_LAST_BATCH: batch_no})
 
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(publish)
+    return (
+        stream.writeStream.option("checkpointLocation", warehouse.checkpoint_of(table))
+        .outputMode("update")
+        .foreachBatch(publish)
+    )
 
 
-def appending(
-    stream: DataFrame, warehouse: Warehouse, table: str, checkpoint: str
-) -> DataStreamWriter:
+def appending(stream: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
     """A writer that adds every row of the stream to the table."""
     create_like(warehouse, table, stream)
-    return into_table(
-        stream, warehouse, table, checkpoint, lambda batch: Change(table, batch, append=True)
-    )
+    return into_table(stream, warehouse, table, lambda batch: Change(table, batch, append=True))
 
 
-def upserting(
-    totals: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, key: str
-) -> DataStreamWriter:
+def upserting(totals: DataFrame, warehouse: Warehouse, table: str, key: str) -> DataStreamWriter:
     """A writer for a streaming aggregate: each changed row replaces the stored row of its `key`."""
     create_like(warehouse, table, totals)
 
@@ -58,14 +53,14 @@ def upserting(
         newest = F.max_by(F.struct(*batch.columns), "_is_new")
         return Change(table, versions.groupBy(key).agg(newest.alias("row")).select("row.*"))
 
-    return into_table(totals, warehouse, table, checkpoint, merged).outputMode("update")
-
-
-def create_like(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
-    """Make sure that the table can be read even before the first batch arrives."""
-    warehouse.create([layer_of(table)], {table: rows.schema.toNullable().toDDL()})
+    return into_table(totals, warehouse, table, merged)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all that has arrived since the checkpoint, then stop: a stream run on a schedule."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def create_like(warehouse: Warehouse, table: str, rows: DataFrame) -> None:
+    """Make sure that the table can be read even before the first batch arrives."""
+    warehouse.create([layer_of(table)], {table: rows.schema.toNullable().toDDL()})
