@@ -97,12 +97,13 @@ def read_moment(date_column: str = "report_date", time_column: str = "time") ->
 
 def read_instant(column: str) -> Column:
     """An ISO 8601 timestamp; one that names no zone is taken as UTC."""
+    is_dated = _has_form(column, rf"{_YEAR}-\d\d-\d\d.*")
     return F.expr(f"""
-        coalesce(
+        CASE WHEN {is_dated} THEN coalesce(
             try_cast({column} || 'Z' AS timestamp),
             try_cast({column} || 'T00:00:00Z' AS timestamp),
             try_cast({column} AS timestamp)
-        )
+        ) END
     """)
 
 

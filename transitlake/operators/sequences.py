@@ -82,7 +82,8 @@ def sequenced(
     whole = _neighbours_within(rows, [key], order, value)
     if hot is None:
         return whole
-    return whole.unionByName(_neighbours_across_pieces(merged(prepare(hot)), key, order, value))
+    hot_rows = merged(prepare(hot.select(*source.columns)))
+    return whole.unionByName(_neighbours_across_pieces(hot_rows, key, order, value))
 
 
 def _cut_into_pieces(rows: DataFrame, key: str, order: Order) -> DataFrame:

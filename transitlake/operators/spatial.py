@@ -42,8 +42,8 @@ def pairs_within(points: DataFrame, radius_m: float) -> DataFrame:
 
 
 def great_circle_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:
-    """The haversine distance in metres between two positions in degrees."""
+    """The haversine distance in metres between two positions in degrees; null without both."""
     north = F.sin(F.radians(lat_b - lat_a) / 2) ** 2
     east = F.sin(F.radians(lon_b - lon_a) / 2) ** 2
     half_chord = F.sqrt(north + F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b)) * east)
-    return 2 * EARTH_RADIUS_M * F.asin(F.least(half_chord, F.lit(1.0)))
+    return 2 * EARTH_RADIUS_M * F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord))

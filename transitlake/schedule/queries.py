@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.schedule import access, network, routes, service, stops, timetable
+from transitlake.schedule import access, network, routes, service, speeds, stops, timetable
 from transitlake.sources.tables import read_table, read_tables
 
 
@@ -55,7 +55,7 @@ def block_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scheduled_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time and speed that the schedule allows between consecutive timing points."""
-    return service.running_times(*read_tables(spark, data_dir, "raw_stops", "raw_stop_times"))
+    return speeds.running_times(*read_tables(spark, data_dir, "raw_stops", "raw_stop_times"))
 
 
 def route_accessibility(spark: SparkSession, data_dir: str) -> DataFrame:

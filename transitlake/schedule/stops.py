@@ -44,19 +44,18 @@ def activity(stops: DataFrame, stop_times: DataFrame, trips: DataFrame) -> DataF
     )
 
 
-def nearby_pairs(stops: DataFrame, radius_m: float = 250.0) -> DataFrame:
-    """Pairs of stops within walking distance; a stop with several positions counts at its nearest."""
-    positions = (
-        stops.select(
-            F.col("stop_id").alias("id"),
-            read_decimal("stop_lat").alias("lat"),
-            read_decimal("stop_lon").alias("lon"),
-        )
-        .where("id IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180")
-        .distinct()
+def positions(stops: DataFrame) -> DataFrame:
+    """The distinct `stop_id`, `lat` and `lon` of the stop rows that lie somewhere on the globe."""
+    located = stops.select(
+        "stop_id", read_decimal("stop_lat").alias("lat"), read_decimal("stop_lon").alias("lon")
     )
+    return located.where("stop_id IS NOT NULL AND abs(lat) <= 90 AND abs(lon) <= 180").distinct()
+
+
+def nearby_pairs(stops: DataFrame, radius_m: float = 250.0) -> DataFrame:
+    """Pairs of stops within walking distance; of several positions, the nearest counts."""
     return (
-        pairs_within(positions, radius_m)
+        pairs_within(positions(stops).withColumnRenamed("stop_id", "id"), radius_m)
         .groupBy(F.col("id_a").alias("stop_a"), F.col("id_b").alias("stop_b"))
         .agg(F.min("distance_m").alias("distance_m"))
     )
