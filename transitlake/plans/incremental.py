@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.parsing import read_instant
 from transitlake.plans import bronze
+from transitlake.plans.manifest import listed_files
+from transitlake.sources.catalog import DELAY, FEED
 from transitlake.sources.delivery import Delivery
+from transitlake.sources.landing import Landing
 from transitlake.storage.scratch import save
 from transitlake.storage.warehouse import Change, Warehouse
 
@@ -53,6 +56,32 @@ def resource_actions(chosen: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def load(warehouse: Warehouse, landing: Landing) -> None:
+    """The bronze stage for only those resources of the manifest that have changed."""
+    archive, logs = listed_files(warehouse, landing, FEED, DELAY)
+    load_changed_feed(warehouse, archive)
+    load_changed_years(warehouse, logs)
+
+
+def load_changed_feed(warehouse: Warehouse, archive: Delivery) -> bool:
+    """Replace the feed tables if any file of the archive changed, log every file, and say if so.
+
+    Feed rows don't name their file, so the log has no row counts for them.
+    """
+    files = archive.require_files().files
+    changes = save(file_changes(files, warehouse.table(LOG)), changed=F.bool_or("changed"))
+    changed = changes.metrics["changed"]
+    if changed:
+        warehouse.publish(bronze.feed_group(archive))
+    outcome = {
+        "status": F.lit("loaded" if changed else "skipped"),
+        "rows_loaded": F.lit(None).cast("long"),
+    }
+    _append_to_log(warehouse, changes.rows.withColumns(outcome))
+    changes.discard()
+    return changed
+
+
 def load_changed_years(warehouse: Warehouse, logs: Delivery) -> DataFrame:
     """Replace the delay years of which any file changed, and log every file as loaded or skipped.
 
@@ -80,8 +109,8 @@ def load_changed_years(warehouse: Warehouse, logs: Delivery) -> DataFrame:
         .groupBy(F.col("_source_path").alias("path"))
         .agg(F.count("*").alias("rows_loaded"))
     )
-    outcomes = changes.rows.join(rows_by_file, "path", "left").withColumn("status", status)
-    logged = _append_to_log(warehouse, outcomes)
+    outcomes = changes.rows.join(rows_by_file, "path", "left").fillna(0, ["rows_loaded"])
+    logged = _append_to_log(warehouse, outcomes.withColumn("status", status))
     changes.discard()
 
     tallies = _tally_years(logs.resource_table(), before, warehouse.table(DELAYS), logged)
@@ -103,7 +132,7 @@ def _append_to_log(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
         F.col("url").alias("source_url"),
         "last_modified",
         "checksum",
-        F.coalesce("rows_loaded", F.lit(0)).alias("rows_loaded"),
+        "rows_loaded",
         "status",
         F.timestamp_micros(F.lit(now)).alias("loaded_at"),
     )

@@ -25,6 +25,22 @@ def least_reliable_routes(
     return top_ranked(judged, [F.desc("avg_delay_minutes"), F.asc("route")], limit)
 
 
+def standard_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The four reports on the gold layer, by title, all from the same release."""
+    stops, trips, delay, delay_by_route = warehouse.tables(
+        "gold.avg_stops_per_route",
+        "gold.route_trip_counts",
+        "gold.avg_delay",
+        "gold.avg_delay_by_route",
+    )
+    return {
+        "Stops per route": stops,
+        "Most scheduled routes": most_scheduled_routes(trips),
+        "Mean delay": delay,
+        "Least reliable routes": least_reliable_routes(delay_by_route),
+    }
+
+
 def answers(warehouse: Warehouse) -> DataFrame:
     """One row with all three answers: stops per route, most scheduled route and mean delay."""
     top_route = most_scheduled_routes(warehouse.table("gold.route_trip_counts"), 1).select(

@@ -3,7 +3,8 @@
 import logging
 from collections.abc import Sequence
 
-from transitlake.plans import bronze, gold, silver
+from transitlake.errors import UsageError
+from transitlake.plans import bronze, gold, incremental, silver
 from transitlake.plans.layers import create_layers, reset_layers
 from transitlake.plans.manifest import write_manifest
 from transitlake.sources import catalog
@@ -23,6 +24,7 @@ def run(
     reset: bool = False,
     local: bool = False,
     years: Sequence[int] = catalog.DEFAULT_YEARS,
+    skip_unchanged: bool = False,
 ) -> None:
     """Run one stage, or all of them in order. A failure stops the run and keeps what it published.
 
@@ -33,10 +35,11 @@ def run(
         reset: first drop all layers. Without a `stage`, nothing is loaded afterwards.
         local: keep the stored manifest instead of choosing resources anew.
         years: the delay years to load. Years that were loaded earlier stay until a reset.
+        skip_unchanged: keep a load log, and don't load again what it shows to be unchanged.
     """
     stages = _stages_to_run(stage, reset)
     if landing is None and ("bronze" in stages or ("ingest" in stages and not local)):
-        raise ValueError("the ingest and bronze stages need landed files")
+        raise UsageError("the ingest and bronze stages need landed files")
     if reset:
         reset_layers(warehouse)
     if {"ddl", "ingest", "bronze"} & set(stages):
@@ -45,6 +48,8 @@ def run(
         logger.info("stage %s", name)
         if name == "ingest" and not local:
             write_manifest(warehouse, *landing.planned(years))
+        elif name == "bronze" and skip_unchanged:
+            incremental.load(warehouse, landing)
         elif name == "bronze":
             bronze.load(warehouse, landing)
         elif name == "silver":
@@ -57,5 +62,5 @@ def _stages_to_run(stage: str | None, reset: bool) -> Sequence[str]:
     if stage is None:
         return () if reset else STAGES
     if stage not in STAGES:
-        raise ValueError(f"unknown stage {stage!r}; choose from {', '.join(STAGES)}")
+        raise UsageError(f"unknown stage {stage!r}; choose from {', '.join(STAGES)}")
     return (stage,)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitlake.errors import RejectedInput
 from transitlake.sources import catalog
-from transitlake.sources.catalog import DELAY, FEED, LogNames
+from transitlake.sources.catalog import DELAY, FEED, LogNames, Resource
 from transitlake.sources.delivery import Delivery
 from transitlake.sources.downloads import read_downloads
 from transitlake.sources.tables import read_table
@@ -60,10 +60,13 @@ class Landing:
         listed = catalog.pinned(catalog.archives(self.resources()))
         return [Delivery([archive], self.files(FEED)) for archive in listed]
 
-    def logs(self, years: Sequence[int], first_listed: bool = False) -> Delivery:
+    def chosen_logs(self, years: Sequence[int], first_listed: bool = False) -> list[Resource]:
         """The delay logs that a run over `years` loads, or else the ones that they superseded."""
-        chosen = catalog.yearly_logs(self.resources(), years, first_listed)
-        return Delivery(catalog.pinned(chosen), self.files(DELAY))
+        return catalog.pinned(catalog.yearly_logs(self.resources(), years, first_listed))
+
+    def logs(self, years: Sequence[int], first_listed: bool = False) -> Delivery:
+        """The `chosen_logs` with their files."""
+        return Delivery(self.chosen_logs(years, first_listed), self.files(DELAY))
 
     def all_log_files(self) -> DataFrame:
         """The delay files of all listed resources, planned or not, with the resources' columns."""

@@ -35,3 +35,13 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     (table,) = read_tables(spark, data_dir, name)
     return table
+
+
+def read_arrivals(
+    spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The Parquet files that arrive in a folder, as a stream of rows of the named table."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(inbox)

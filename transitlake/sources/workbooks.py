@@ -10,6 +10,7 @@ import posixpath
 import re
 import sys
 import zipfile
+import zlib
 from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 from functools import partial
@@ -20,8 +21,11 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# Tasks carry this module's code with them, so executors don't need the library installed.
+from transitlake import errors
+
+# Tasks carry this code with them, so executors don't need the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(errors)
 
 ROWS_PER_BLOCK = 1000
 
@@ -37,6 +41,7 @@ _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relations
 _DATE_FORMAT_IDS = {14, 15, 16, 17, 22}
 _TIME_FORMAT_IDS = {18, 19, 20, 21, 45, 46, 47}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
+_SIGNS_OF_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, ValueError)
 
 Cells = list[str | None]
 
@@ -92,8 +97,8 @@ def _active_sheet(content: bytes, path: str) -> Iterator[Cells]:
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             yield from _Workbook(archive).active_rows()
-    except (zipfile.BadZipFile, ElementTree.ParseError, LookupError, ValueError) as error:
-        raise ValueError(f"{path} is not a readable workbook: {error}") from error
+    except _SIGNS_OF_DAMAGE as error:
+        raise errors.RejectedInput(f"{path} is not a readable workbook: {error}") from error
 
 
 class _Workbook:
