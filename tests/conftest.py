@@ -1,14 +1,22 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from transitlake.plans.layers import create_layers
+from transitlake.registry import QUERIES
 from transitlake.session import session_builder
 from transitlake.storage.warehouse import Warehouse
 
 pytest.register_assert_rewrite("tests.support.compare")
 
+# The tests run thousands of small plans, on which the optimising compiler never pays off.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+RESULTS = pytest.StashKey[dict[str, Future]]()
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +25,7 @@ def spark(tmp_path_factory):
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "OFF")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
@@ -38,6 +47,32 @@ def sample(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture
+def data_dir(sample) -> str:
+    """What `result` runs on. A class or module overrides it to use other tables."""
+    return sample
+
+
+@pytest.fixture
+def result(request, spark, data_dir, query) -> pa.Table:
+    """The rows of the named `query` on `data_dir`.
+
+    Small queries spend their time on planning, which takes one core. So the first test of a class
+    or module runs the queries of all its selected tests side by side.
+    """
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    group = request.node.parent
+    if RESULTS not in group.stash:
+        tests = (test for test in request.session.items if test.parent is group)
+        names = {test.callspec.params["query"] for test in tests if "result" in test.fixturenames}
+        with ThreadPoolExecutor(os.cpu_count()) as pool:
+            group.stash[RESULTS] = {name: pool.submit(run, name) for name in sorted(names)}
+    return group.stash[RESULTS][query].result()
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     created = Warehouse(spark, str(tmp_path / "warehouse"))

@@ -1,4 +1,4 @@
-"""Comparing DataFrames with expected rows, in any order."""
+"""Comparing results with expected rows, in any order."""
 
 import math
 from collections.abc import Iterable
@@ -6,17 +6,23 @@ from datetime import UTC, datetime
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from transitlake.sources.tables import TABLE_SCHEMAS, table_path
 
 
+def of_query(*names: str) -> pytest.MarkDecorator:
+    """Give a test the `result` of each of the named queries."""
+    return pytest.mark.parametrize("query", names)
+
+
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as sorted tuples, with timestamps as naive UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
-    return in_order(zip(*columns))
+    values = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
+    return in_order(zip(*values))
 
 
 def in_order(unsorted: Iterable[tuple]) -> list[tuple]:
@@ -33,7 +39,7 @@ def _plain(value):
     return value
 
 
-def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[tuple]) -> None:
     found, wanted = rows(result), in_order(expected)
     for found_row, wanted_row in zip(found, wanted):
         assert len(found_row) == len(wanted_row), f"{found_row} != {wanted_row}"
@@ -55,10 +61,12 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: pa.Table, sql: str, data_dir: str) -> None:
     """The same column names, column types and rows as the statement gives."""
     expected = run_sql(sql, data_dir)
-    assert result.dtypes == [
-        (field.name, field.dataType.simpleString()) for field in from_arrow_schema(expected.schema)
-    ]
+    assert columns(result) == columns(expected)
     assert_rows(result, rows(expected))
+
+
+def columns(table: pa.Table) -> list[str]:
+    return [field.simpleString() for field in from_arrow_schema(table.schema)]

@@ -67,6 +67,7 @@ def _trip(rng: random.Random) -> dict:
         "trip_id": f"t{rng.randrange(95)}",
         "direction_id": _mostly(rng, rng.randrange(2), "", "north"),
         "block_id": f"b{rng.randrange(4)}",
+        "wheelchair_accessible": _mostly(rng, rng.choice([0, 1, 1, 2]), "yes", "+01", "3"),
     }
 
 
@@ -79,6 +80,7 @@ def _stop(rng: random.Random) -> dict:
         "stop_lat": _mostly(rng, f"{lat + rng.randrange(-2, 3) / 1000:.4f}", "91", "4e1", ".5"),
         "stop_lon": _mostly(rng, f"{(lon + 180) % 360 - 180:.4f}", "181", "NaN", ""),
         "parent_station": rng.choice([None, str(rng.randrange(90))]),
+        "wheelchair_boarding": _mostly(rng, rng.choice([0, 0, 1, 2]), "", "1.0"),
     }
 
 

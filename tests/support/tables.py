@@ -51,5 +51,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def arrive(inbox: Path, name: str, records: list[dict]) -> str:
+    """Put one more file with rows of the named table into a stream's inbox."""
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(_arrow_table(name, records), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+    return str(inbox)
+
+
 def records(columns: str, *values: tuple) -> list[dict]:
     return [dict(zip(columns.split(), row, strict=True)) for row in values]

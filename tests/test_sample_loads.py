@@ -6,10 +6,8 @@ from operator import itemgetter
 import pytest
 
 from tests.support import by_hand
-from tests.support.compare import assert_rows, rows, run_sql
+from tests.support.compare import assert_rows, of_query, rows, run_sql
 from tests.support.tables import write_tables
-from transitlake.plans import queries, rehearsals
-from transitlake.quality import queries as quality
 from transitlake.schemas import DELAY_COLUMNS, DELAY_HEADERS, DELAY_LINEAGE, FEED_COLUMNS
 from transitlake.specs import sql_specs
 
@@ -44,22 +42,26 @@ def loaded(sample, feed, logs, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("loaded"), raw_delay=delays, **tables)
 
 
-def test_feed_load(spark, sample, feed):
+@of_query("bronze_feed_load")
+def test_feed_load(result, feed):
     expected = [(name, list(row.values())) for name, records in feed.items() for row in records]
-    assert_rows(queries.bronze_feed_load(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_delay_load(spark, sample, logs):
+@of_query("bronze_delay_load")
+def test_delay_load(result, sample, logs):
     expected = map(with_lineage, by_hand.bronze_delays(sample, logs))
-    assert_rows(queries.bronze_delay_load(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_year_reload(spark, sample, logs):
+@of_query("delay_year_reload")
+def test_year_reload(result, sample, logs):
     expected = map(with_lineage, by_hand.reloaded_delays(sample, logs))
-    assert_rows(queries.delay_year_reload(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_workbook_rows(spark, sample):
+@of_query("workbook_rows")
+def test_workbook_rows(result, sample):
     expected = [
         (file["path"], number, cells)
         for resource in by_hand.listing(sample, "delay")
@@ -67,16 +69,18 @@ def test_workbook_rows(spark, sample):
         for file in by_hand.files_of(sample, "delay_files", resource)
         for number, cells in enumerate(by_hand.sheet(file["content"]), start=1)
     ]
-    assert_rows(queries.workbook_rows(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_full_run(spark, sample, loaded):
+@of_query("full_run")
+def test_full_run(result, loaded):
     _, route_id, short_name, _, trips = min(stated("top_routes_by_trips", loaded))
     (stops,), (delay,) = stated("avg_stops_per_route", loaded), stated("avg_delay", loaded)
-    assert_rows(queries.full_run(spark, sample), [(*stops, route_id, short_name, trips, *delay)])
+    assert_rows(result, [(*stops, route_id, short_name, trips, *delay)])
 
 
-def test_restart_ends_like_an_unbroken_run(spark, sample, loaded):
+@of_query("staged_run_restart")
+def test_restart_ends_like_an_unbroken_run(result, loaded):
     bronze = ("routes", "trips", "stops", "stop_times", "delay")
     silver = ("routes", "trips", "stop_times", "delay", "route_xref")
     gold = ("avg_stops_per_route", "route_trip_counts", "avg_delay", "avg_delay_by_route")
@@ -85,18 +89,20 @@ def test_restart_ends_like_an_unbroken_run(spark, sample, loaded):
         *(("silver", name, len(stated(f"silver_{name}", loaded))) for name in silver),
         *(("gold", name, len(stated(name, loaded))) for name in gold),
     ]
-    assert_rows(rehearsals.staged_run_restart(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_refresh_run(spark, sample, feed, logs, tmp_path):
+@of_query("refresh_run")
+def test_refresh_run(result, sample, feed, logs, tmp_path):
     delays = by_hand.reloaded_delays(sample, {2024: logs[2024]})
     refreshed = write_tables(tmp_path, raw_delay=delays, raw_routes=feed["routes"])
     matched = {row[0] for row in stated("silver_route_xref", refreshed) if row[-1]}
     expected = [(*row, row[0] in matched) for row in stated("avg_delay_by_route", refreshed)]
-    assert_rows(queries.refresh_run(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_reset_and_rescope(spark, sample, feed, logs):
+@of_query("reset_and_rescope")
+def test_reset_and_rescope(result, sample, feed, logs):
     old = by_hand.table(sample, "raw_delay")
     old_calls = len(by_hand.table(sample, "raw_stop_times"))
     new = by_hand.bronze_delays(sample, {2024: logs[2024]})
@@ -105,10 +111,11 @@ def test_reset_and_rescope(spark, sample, feed, logs):
         ("reset", 0, 0, [], False),
         ("after", len(new), len(feed["stop_times"]), [2024], True),
     ]
-    assert_rows(rehearsals.reset_and_rescope(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_silver_feed_editions(spark, sample, feed):
+@of_query("silver_feed_publish")
+def test_silver_feed_editions(result, sample, feed):
     ids = {"routes": "route_id", "trips": "trip_id", "stop_times": "stop_id"}
     editions = {"old": {name: by_hand.table(sample, f"raw_{name}") for name in ids}, "new": feed}
     expected = [
@@ -116,10 +123,11 @@ def test_silver_feed_editions(spark, sample, feed):
         for edition, tables in editions.items()
         for name, column in ids.items()
     ]
-    assert_rows(rehearsals.silver_feed_publish(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_only_the_sound_archive_is_committed(spark, sample, feed):
+@of_query("feed_reload_rollback")
+def test_only_the_sound_archive_is_committed(result, sample, feed):
     sound, *broken = (archive["resource_id"] for archive in by_hand.archives(sample))
     expected = [
         (archive, name, archive == sound, len(records))
@@ -127,17 +135,19 @@ def test_only_the_sound_archive_is_committed(spark, sample, feed):
         for name, records in feed.items()
     ]
     assert broken
-    assert_rows(rehearsals.feed_reload_rollback(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_silver_survives_the_superseded_logs(spark, sample):
+@of_query("silver_rebuild_rollback")
+def test_silver_survives_the_superseded_logs(result, sample):
     silver = rows_by_year(by_hand.table(sample, "raw_delay"))
     bronze = rows_by_year(by_hand.reloaded_delays(sample, by_hand.logs_by_year(sample, which=0)))
     expected = [(year, bronze[year], silver[year], False) for year in bronze | silver]
-    assert_rows(rehearsals.silver_rebuild_rollback(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_incremental_load(spark, sample, logs):
+@of_query("incremental_delay_load")
+def test_incremental_load(result, sample, logs):
     actions = {row[2]: (row[5], row[3]) for row in stated("resources_to_reload", sample) if row[2]}
     changed = {year: log for year, log in logs.items() if actions[year][0] == "load"}
     before = rows_by_year(by_hand.table(sample, "raw_delay"))
@@ -147,15 +157,17 @@ def test_incremental_load(spark, sample, logs):
         action, files = actions.get(year, (None, 0))
         status = {"load": "loaded", "skip": "skipped"}.get(action, "kept")
         expected.append((year, status, before[year], after[year], files))
-    assert_rows(queries.incremental_delay_load(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_stop_register(spark, sample, feed):
+@of_query("stops_upsert")
+def test_stop_register(result, sample, feed):
     def least_rows(stops: list[dict]) -> dict[str, tuple]:
         versions = defaultdict(list)
         for stop in stops:
             details = itemgetter("stop_name", "stop_lat", "stop_lon")(stop)
-            versions[stop["stop_id"]].append(tuple((text or "").strip(" ") or None for text in details))
+            cleaned = tuple((text or "").strip(" ") or None for text in details)
+            versions[stop["stop_id"]].append(cleaned)
         versions.pop(None, None)
         return {
             stop_id: min(found, key=lambda row: [(text is None, text or "") for text in row])
@@ -169,10 +181,11 @@ def test_stop_register(spark, sample, feed):
         status = "unchanged" if old[stop] == new[stop] else "updated"
         previous_name = old[stop][0] if old[stop][0] != new[stop][0] else None
         expected.append((stop, *new[stop], status, previous_name))
-    assert_rows(queries.stops_upsert(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_schedule_changes(spark, sample, feed):
+@of_query("route_schedule_changes")
+def test_schedule_changes(result, sample, feed):
     def contents(trips: list[dict], stop_times: list[dict]) -> dict[tuple, tuple]:
         calls, services = defaultdict(set), defaultdict(set)
         for row in stop_times:
@@ -192,10 +205,11 @@ def test_schedule_changes(spark, sample, feed):
         (route, *tally, 1 + sum(sum(other[:3]) > sum(tally[:3]) for other in tallies.values()))
         for route, tally in tallies.items()
     ]
-    assert_rows(quality.route_schedule_changes(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_restatements(spark, sample, logs):
+@of_query("delay_restatement_diff")
+def test_restatements(result, sample, logs):
     def bag(delays: list[dict], year: int) -> Counter:
         return Counter(itemgetter(*DELAY_COLUMNS)(row) for row in delays if row["_year"] == year)
 
@@ -205,20 +219,22 @@ def test_restatements(spark, sample, logs):
         (year, (old & new).total(), (new - old).total(), (old - new).total())
         for year, (old, new) in editions.items()
     ]
-    assert_rows(quality.delay_restatement_diff(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_feed_file_verdicts(spark, sample):
+@of_query("feed_file_validation")
+def test_feed_file_verdicts(result, sample):
     expected = [
         (file["path"], *by_hand.feed_verdict(file))
         for file in by_hand.table(sample, "feed_files")
         if file["file_name"].removesuffix(".txt") in FEED_COLUMNS
     ]
     assert {row[1] for row in expected} == {"ok", "ragged", "open_quote", "bad_encoding"}
-    assert_rows(quality.feed_file_validation(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_header_drift(spark, sample):
+@of_query("delay_header_drift")
+def test_header_drift(result, sample):
     layouts = Counter(
         (file["resource_id"], tuple(by_hand.log_header(file["content"])))
         for file in by_hand.table(sample, "delay_files")
@@ -230,10 +246,11 @@ def test_header_drift(spark, sample):
         missing = sorted(column for column in uses if uses[column] == 0)
         doubled = sorted(column for column in uses if uses[column] > 1)
         expected.append((resource_id, "|".join(header), files, unknown, missing, doubled))
-    assert_rows(quality.delay_header_drift(spark, sample), expected)
+    assert_rows(result, expected)
 
 
-def test_quarantine(spark, sample, tmp_path):
+@of_query("delay_quarantine")
+def test_quarantine(result, sample, tmp_path):
     """The SQL readers say which cells are unreadable; `_year` serves as the record's index."""
     landed = [
         (file["path"], number, record)
@@ -241,11 +258,12 @@ def test_quarantine(spark, sample, tmp_path):
         for number, record in enumerate(by_hand.log_records(file["content"]), start=1)
     ]
     indexed = [record | {"_year": index} for index, (_, _, record) in enumerate(landed)]
+    leniently_typed = run_sql(SPECS["silver_delay"], write_tables(tmp_path, raw_delay=indexed))
     expected = []
-    for typed in run_sql(SPECS["silver_delay"], write_tables(tmp_path, raw_delay=indexed)).to_pylist():
+    for typed in leniently_typed.to_pylist():
         path, number, record = landed[typed["year"]]
         for column in ("report_date", "min_delay", "min_gap", "vehicle"):
             if record[column] is not None and typed[column] is None:
                 expected.append((path, number, column, record[column]))
     assert expected
-    assert_rows(quality.delay_quarantine(spark, sample), expected)
+    assert_rows(result, expected)

@@ -1,51 +1,65 @@
-"""Every query that SQL can state gives what its statement gives, on three kinds of data."""
+"""Every query that SQL can state gives what its statement gives, on four kinds of data."""
 
 import pytest
 
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, of_query
 from tests.support.messy import messy_tables
 from tests.support.tables import write_tables
-from transitlake.operators import joins, skew
-from transitlake.registry import QUERIES
+from transitlake.operators import joins, similarity, skew
 from transitlake.specs import sql_specs
 
 SPECS = sql_specs()
 # The warehouse stages reject unreadable values, so only the analyses can take any input at all.
-ANALYSES = list(sql_specs("transitlake.quality", "transitlake.schedule", "transitlake.delays"))
+ANALYSES = list(sql_specs("quality", "schedule", "delays", "streaming"))
 NEED_AN_ARCHIVE = {"load_plan", "ingest_manifest", "resources_to_reload"}
 
 
-@pytest.mark.parametrize("name", SPECS)
-def test_on_the_sample(spark, sample, name):
-    assert_matches_sql(QUERIES[name](spark, sample), SPECS[name], sample)
+class TestOnTheSample:
+    @of_query(*SPECS)
+    def test_matches_sql(self, result, query, data_dir):
+        assert_matches_sql(result, SPECS[query], data_dir)
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_on_messy_tables(spark, tmp_path, name):
-    data_dir = write_tables(tmp_path, **messy_tables(seed=1))
-    result = QUERIES[name](spark, data_dir)
-    assert_matches_sql(result, SPECS[name], data_dir)
-    assert not result.isEmpty()
+class TestOnMessyTables:
+    @pytest.fixture
+    def data_dir(self, tmp_path):
+        return write_tables(tmp_path, **messy_tables(seed=1))
 
+    @of_query(*ANALYSES)
+    def test_matches_sql(self, result, query, data_dir):
+        assert_matches_sql(result, SPECS[query], data_dir)
+        assert result.num_rows > 0
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_with_large_data_plans_in_a_foreign_session(spark, tmp_path, configure, monkeypatch, name):
+
+class TestWithLargeDataPlansInAForeignSession:
     """Nothing is broadcast, groups and keys count as hot, and the session isn't ANSI or UTC."""
-    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 4)
-    monkeypatch.setattr(joins, "TILE_ROWS", 1)
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.ansi.enabled": False,
-            "spark.sql.session.timeZone": "America/St_Johns",
-        }
-    )
-    data_dir = write_tables(tmp_path, **messy_tables(seed=2))
-    assert_matches_sql(QUERIES[name](spark, data_dir), SPECS[name], data_dir)
-
-
-@pytest.mark.parametrize("name", [name for name in SPECS if name not in NEED_AN_ARCHIVE])
-def test_on_empty_tables(spark, tmp_path, name):
-    data_dir = write_tables(tmp_path)
-    assert_matches_sql(QUERIES[name](spark, data_dir), SPECS[name], data_dir)
+
+    @pytest.fixture
+    def data_dir(self, tmp_path, configure, monkeypatch):
+        monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 4)
+        monkeypatch.setattr(joins, "TILE_ROWS", 1)
+        monkeypatch.setattr(similarity, "CROWDED_BUCKET", 4)
+        configure(
+            {
+                "spark.sql.autoBroadcastJoinThreshold": -1,
+                "spark.sql.adaptive.coalescePartitions.enabled": False,
+                "spark.sql.shuffle.partitions": 3,
+                "spark.sql.ansi.enabled": False,
+                "spark.sql.session.timeZone": "America/St_Johns",
+            }
+        )
+        return write_tables(tmp_path, **messy_tables(seed=2))
+
+    @of_query(*ANALYSES)
+    def test_matches_sql(self, result, query, data_dir):
+        assert_matches_sql(result, SPECS[query], data_dir)
+
+
+class TestOnEmptyTables:
+    @pytest.fixture
+    def data_dir(self, tmp_path):
+        return write_tables(tmp_path)
+
+    @of_query(*(name for name in SPECS if name not in NEED_AN_ARCHIVE))
+    def test_matches_sql(self, result, query, data_dir):
+        assert_matches_sql(result, SPECS[query], data_dir)
