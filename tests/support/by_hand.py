@@ -10,7 +10,7 @@ from xml.dom import minidom
 
 import pyarrow.parquet as pq
 
-from transitlake.schemas import DELAY_HEADERS, FEED_COLUMNS
+from transitlake.schemas import DELAY_HEADERS, DELAY_LINEAGE, FEED_COLUMNS
 from transitlake.sources.tables import table_path
 
 
@@ -20,7 +20,8 @@ def table(data_dir: str, name: str) -> list[dict]:
 
 
 def files_of(data_dir: str, name: str, resource: dict) -> list[dict]:
-    return [file for file in table(data_dir, name) if file["resource_id"] == resource["resource_id"]]
+    wanted = resource["resource_id"]
+    return [file for file in table(data_dir, name) if file["resource_id"] == wanted]
 
 
 def listing(data_dir: str, dataset: str) -> list[dict]:
@@ -121,7 +122,8 @@ def log_records(content: bytes) -> list[dict]:
 
     def value(row: list, spellings: tuple[str, ...]) -> str | None:
         padded = row + [None] * len(header)
-        return [None, *(cell for name, cell in zip(header, padded) if name in spellings)][-1] or None
+        given = [cell or None for name, cell in zip(header, padded) if name in spellings]
+        return given[-1] if given else None
 
     return [
         {column: value(row, spellings) for column, spellings in DELAY_HEADERS.items()}
@@ -131,8 +133,7 @@ def log_records(content: bytes) -> list[dict]:
 
 def bronze_delays(data_dir: str, logs: dict[int, dict]) -> list[dict]:
     return [
-        record
-        | {"_year": year, "_source_file": log["name"], "_resource_last_modified": log["last_modified"]}
+        record | dict(zip(DELAY_LINEAGE, (year, log["name"], log["last_modified"])))
         for year, log in logs.items()
         for file in files_of(data_dir, "delay_files", log)
         for record in log_records(file["content"])

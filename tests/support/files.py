@@ -45,7 +45,8 @@ def workbook(
         if isinstance(value, Xml):
             return f'<c r="{address}" {value.text}</c>'
         if isinstance(value, Number):
-            return f'<c r="{address}" s="{list(STYLES).index(value.style)}"><v>{value.stored}</v></c>'
+            style = list(STYLES).index(value.style)
+            return f'<c r="{address}" s="{style}"><v>{value.stored}</v></c>'
         text = f'<t xml:space="preserve">{escape(value)}</t>'
         if not shared:
             return f'<c r="{address}" t="inlineStr"><is>{text}</is></c>'
@@ -61,7 +62,7 @@ def workbook(
     if after_notes:
         sheets = {"notes": row(1, ["See the next sheet"])} | sheets
     listed = "".join(f'<sheet name="{name}" r:id="{name}"/>' for name in sheets)
-    links = "".join(f'<Relationship Id="{name}" Target="worksheets/{name}.xml"/>' for name in sheets)
+    links = "".join(f'<Relationship Id="{tab}" Target="worksheets/{tab}.xml"/>' for tab in sheets)
     parts = {
         "xl/workbook.xml": (
             f'<workbook xmlns="{MAIN}" xmlns:r="{RELATIONS}">{settings}<bookViews><workbookView '

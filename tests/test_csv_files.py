@@ -50,8 +50,9 @@ def written(rng: random.Random, records: list[list]) -> bytes:
     return rng.choice([b"", BOM]) + (text + rng.choice(["", line_end])).encode()
 
 
-@pytest.mark.parametrize("spread_over_many_files", [False, True])
-def test_feed_cells_survive_a_round_trip(spark, tmp_path, monkeypatch, spread_over_many_files):
+@pytest.mark.parametrize("waves_to_even_out", [0, 8], ids=["in place", "shuffled"])
+def test_feed_cells_survive_a_round_trip(spark, monkeypatch, waves_to_even_out):
+    monkeypatch.setattr(csv_text, "WAVES_TO_EVEN_OUT", waves_to_even_out)
     monkeypatch.setattr(csv_text, "RECORDS_PER_BLOCK", 3)
     monkeypatch.setattr(csv_text, "LARGE_FILE_BYTES", 200)
     rng = random.Random(0)
@@ -59,9 +60,6 @@ def test_feed_cells_survive_a_round_trip(spark, tmp_path, monkeypatch, spread_ov
         [rng.choices(AWKWARD_CELLS, k=9) for _ in range(1 + size % 11)] for size in range(200)
     ]
     files = route_files(spark, b"", *(written(rng, records) for records in contents))
-    if spread_over_many_files:
-        files.write.option("maxRecordsPerFile", 1).parquet(str(tmp_path / "files"))
-        files = spark.read.parquet(str(tmp_path / "files"))
     assert_rows(routes_of(files), [record for records in contents for record in records[1:]])
 
 
@@ -105,6 +103,7 @@ def test_verdicts(spark):
 
 def test_logs_of_any_layout_read_as_in_python(spark, monkeypatch):
     monkeypatch.setattr(csv_text, "RECORDS_PER_BLOCK", 2)
+    monkeypatch.setattr(csv_text, "LARGE_FILE_BYTES", 60)
     rng = random.Random(0)
     headers = ["Date", "REPORT DATE", " Line\t", "route", "Min Delay", "Delay\n", "", "Run", "Code"]
     contents = []

@@ -86,7 +86,8 @@ def test_renewing_one_years_sketch_needs_no_other_year(spark, warehouse):
     def logged(*values: tuple):
         return input_table(spark, "raw_delay", records("_year vehicle", *values))
 
-    sketches.sketch_vehicles(warehouse, logged((2022, "1"), (2022, " 1 "), (2023, "2"), (2024, "3")))
+    all_years = logged((2022, "1"), (2022, " 1 "), (2023, "2"), (2024, "3"))
+    sketches.sketch_vehicles(warehouse, all_years)
     sketches.sketch_vehicles(warehouse, logged((2023, "1"), (2023, "0")), years=[2023])
     expected = [(2022, 2, 1, 1), (2023, 1, 1, 1), (2024, 1, 1, 2)]
     assert_rows(sketches.vehicles_by_year(warehouse), expected)

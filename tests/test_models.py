@@ -121,10 +121,8 @@ def test_the_forecast_learns_weekdays_and_ignores_its_own_year(spark):
     days = [date(2023, 1, 1) + timedelta(number) for number in range(731)]
     past = [{"report_date": str(day)} for day in days for _ in range(4 if day.weekday() < 5 else 1)]
     storm = [{"report_date": "2025-01-06"}] * 500
-    calm, stormy = (
-        dict(rows(volume.daily_forecast(input_table(spark, "raw_delay", log), 2025).drop("records")))
-        for log in (past, past + storm)
-    )
+    logs = (input_table(spark, "raw_delay", log) for log in (past, past + storm))
+    calm, stormy = (dict(rows(volume.daily_forecast(log, 2025).drop("records"))) for log in logs)
     assert stormy == pytest.approx(calm)
     assert calm == pytest.approx({day: 4 if day.weekday() < 5 else 1 for day in calm}, rel=0.1)
 

@@ -85,7 +85,8 @@ def test_neighbours_reach_across_pieces_without_a_value(spark, monkeypatch, limi
     expected = [(key, n, *nearest(key, n, -1), *nearest(key, n, 1)) for key, n, _ in table]
     source = frame(spark, "key string, n int, value int", table[::-1])
     found = sequenced(source, "key", lambda group: group, ["n"], "value")
-    assert_rows(found.select("key", "position", "before.*", "after.*"), expected)
+    neighbours = found.select("key", "position", "before_at", "before", "after_at", "after")
+    assert_rows(neighbours, expected)
 
 
 @pytest.mark.parametrize("limit", [1000, 5])

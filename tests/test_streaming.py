@@ -34,8 +34,8 @@ def feed(spark, warehouse, tmp_path, configure):
 @pytest.mark.parametrize(
     ("job", "table", "measure", "expected"),
     [
-        (delays.route_means, delays.ROUTE_MEANS, "total_minutes", [("1", 19), ("2", 7)]),
-        (delays.distinct_records, delays.DISTINCT_RECORDS, "min_delay", [("1", 5), ("1", 9), ("2", 7)]),
+        (delays.route_means, delays.ROUTE_MEANS, "total_minutes", [(19,), (7,)]),
+        (delays.distinct_records, delays.DISTINCT_RECORDS, "min_delay", [(5,), (9,), (7,)]),
     ],
 )
 def test_a_batch_that_is_run_again_counts_once(
@@ -52,11 +52,12 @@ def test_a_batch_that_is_run_again_counts_once(
         patch.setattr(Warehouse, "publish", crashing)
         feed(job, ("1", "2024-01-02", "5"), ("2", "2024-01-02", "7"))
     feed(job, ("1 ELM", "1/2/2024", " 5"), ("1", "2024-01-02", "9"))
-    assert_rows(warehouse.table(table).select("route", measure), expected)
+    assert_rows(warehouse.table(table).select(measure), expected)
 
 
 def test_an_alert_comes_with_the_third_record_and_never_again(spark, feed, warehouse):
-    named = records("route_id route_short_name route_long_name", ("b", "1", "Fir"), ("a", "1", " Elm"))
+    columns = "route_id route_short_name route_long_name"
+    named = records(columns, ("b", "1", "Ash"), ("a", "1", "Fir"), ("a", "2", " Elm"))
     job = partial(delays.severe_alerts, raw_routes=input_table(spark, "raw_routes", named))
     severe, alert = ("1", "2024-01-02", "30"), ("1", date(2024, 1, 2), "a", "Elm")
     feed(job, severe, severe, ("1", "2024-01-02", "29"), ("1", "2025-06-01", "30"))

@@ -102,9 +102,10 @@ def _weekly_runs(raw_routes: DataFrame, raw_trips: DataFrame, stop_times: DataFr
 def _hourly_steps(runs: DataFrame) -> DataFrame:
     """A `step` of +1 where a run enters each hour of the week, and -1 where it ends inside one."""
     hours = f"sequence(start_s div {HOUR}, (end_s - 1) div {HOUR})"
+    entry = f"greatest(start_s, hour * {HOUR})"
     return (
         runs.selectExpr("*", f"explode({hours}) AS hour")
-        .selectExpr("*", f"stack(2, greatest(start_s, hour * {HOUR}), 1, bigint(end_s), -1) AS (at, step)")
+        .selectExpr("*", f"stack(2, {entry}, 1, bigint(end_s), -1) AS (at, step)")
         .where(f"at < (hour + 1) * {HOUR}")
         .selectExpr("route", f"at % {WEEK} AS second", "step")
     )

@@ -33,16 +33,17 @@ _UNACCENTED = {
 
 
 def canonical_places(raw_delay: DataFrame, raw_stops: DataFrame) -> DataFrame:
-    """Each distinct `location` with its `records`, its `place` and `stop_id`, and `how` it got there.
+    """Each distinct `location` with its `records`, `place` and `stop_id`, and `how` it got there.
 
-    A place is named as its stop, or else by its most frequent spelling; `stop_id` is null for
-    depots and other places that aren't stops. `how` is `same words`, `misspelt` or `shortened`.
+    A place is named as its stop, or else by its most frequent spelling, in mixed case if it has
+    one. `stop_id` is null for depots and other places that aren't stops. `how` is `same words`,
+    `misspelt` or `shortened`.
     """
     stop_names = raw_stops.select(trimmed("stop_name").alias("location"), "stop_id").dropna()
     logged = spellings(raw_delay).unionByName(stop_names.distinct(), allowMissingColumns=True)
     texts = materialize(_keyed(logged.fillna(0, ["records"])))
-    # Among equals the greatest text wins, which prefers 'Main St' to 'MAIN ST'.
-    preference = F.struct(F.isnotnull("stop_id"), "records", "location")
+    is_mixed_case = F.expr("location NOT IN (upper(location), lower(location))")
+    preference = F.struct(F.isnotnull("stop_id"), is_mixed_case, "records", "location")
     keys = materialize(
         texts.groupBy("key").agg(
             F.max_by("location", preference).alias("place"),

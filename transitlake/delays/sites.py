@@ -10,7 +10,7 @@ from transitlake.functions.numeric import sum_or_zero
 from transitlake.operators.fields import distinct_complete
 from transitlake.operators.joins import look_up, tiled_join
 from transitlake.operators.sequences import accumulated
-from transitlake.plans.gold import route_calls
+from transitlake.schedule.routes import served_stops
 from transitlake.storage.scratch import materialize
 
 
@@ -69,8 +69,7 @@ def likely_routes(
         .transform(look_up, known_sites, "site", "left")
     )
     served = materialize(
-        route_calls(raw_routes, raw_trips, stop_times)
-        .distinct()
+        served_stops(raw_routes, raw_trips, stop_times)
         .join(stops, "stop_id")
         .select("route_id", "site")
         .distinct()

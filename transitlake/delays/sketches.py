@@ -63,10 +63,10 @@ def frequent_locations(raw_delay: DataFrame, min_share: float = 0.002) -> DataFr
     records = delay_records(raw_delay, "location")
     (candidates,) = records.freqItems(["location"], min_share / 2).first()
     shortlist = raw_delay.sparkSession.createDataFrame(
-        pa.table({"location": pa.array(candidates, pa.string())})
+        pa.table({"candidate": pa.array(candidates, pa.string())})
     )
     counts = (
-        records.join(F.broadcast(shortlist.withColumn("candidate", F.col("location"))), "location", "left")
+        records.join(F.broadcast(shortlist), F.col("location") == F.col("candidate"), "left")
         .groupBy("candidate")
         .count()
         .withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy()))

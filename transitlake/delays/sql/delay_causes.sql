@@ -9,7 +9,9 @@ WITH totals AS (
     WHERE min_delay > 0
     GROUP BY ALL
 ),
-shares AS (SELECT *, total_minutes / sum(total_minutes) OVER (PARTITION BY year) AS share FROM totals)
+shares AS (
+    SELECT *, total_minutes / sum(total_minutes) OVER (PARTITION BY year) AS share FROM totals
+)
 SELECT
     * EXCLUDE (share),
     (row_number() OVER by_cost)::INT AS rank,

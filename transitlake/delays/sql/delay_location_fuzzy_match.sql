@@ -2,7 +2,9 @@
 -- each character is first given a one-byte stand-in; this holds for up to 127 characters.
 WITH names AS (SELECT DISTINCT lower(nullif(trim(stop_name, ' '), '')) AS text FROM raw_stops),
 unknown AS (SELECT lower(location) AS text FROM delays EXCEPT FROM names),
-letters AS (SELECT DISTINCT unnest(string_split(text, '')) AS letter FROM (FROM names UNION FROM unknown)),
+letters AS (
+    SELECT DISTINCT unnest(string_split(text, '')) AS letter FROM (FROM names UNION FROM unknown)
+),
 alphabet AS (
     SELECT string_agg(letter, '' ORDER BY n) AS letters, string_agg(chr(n), '' ORDER BY n) AS bytes
     FROM (SELECT letter, (row_number() OVER ())::INT AS n FROM letters)

@@ -1,6 +1,8 @@
 -- A record more than an hour after the one before starts an episode.
 WITH marked AS (
-    SELECT *, moment > lag(moment) OVER (PARTITION BY route ORDER BY moment) + INTERVAL 1 HOUR AS opens
+    SELECT
+        *,
+        moment > lag(moment) OVER (PARTITION BY route ORDER BY moment) + INTERVAL 1 HOUR AS opens
     FROM delays
     WHERE route IS NOT NULL AND moment IS NOT NULL
 ),

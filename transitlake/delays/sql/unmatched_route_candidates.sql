@@ -21,7 +21,9 @@ best AS (
     FROM unmatched JOIN served USING (site) JOIN numbers USING (route)
     GROUP BY route, route_id, route_sites, sites
     HAVING shared_sites >= 3 AND 2 * shared_sites > sites
-    QUALIFY row_number() OVER (PARTITION BY route ORDER BY shared_sites DESC, route_sites, route_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY route ORDER BY shared_sites DESC, route_sites, route_id
+    ) = 1
 )
 SELECT route, records, sites, gtfs_route_id, shared_sites
 FROM numbers LEFT JOIN best USING (route)

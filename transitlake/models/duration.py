@@ -83,7 +83,9 @@ def fit(warehouse: Warehouse, training: DataFrame) -> None:
     cells.discard()
 
 
-def score(warehouse: Warehouse, reports: DataFrame, severe_minutes: int = SEVERE_MINUTES) -> DataFrame:
+def score(
+    warehouse: Warehouse, reports: DataFrame, severe_minutes: int = SEVERE_MINUTES
+) -> DataFrame:
     """Add `predicted_minutes` and the `risk` of a severe delay, by the published model.
 
     The prediction is the median, which has the least absolute error. A null or unseen level has no
@@ -101,8 +103,9 @@ def score(warehouse: Warehouse, reports: DataFrame, severe_minutes: int = SEVERE
         scored = scored.join(effects.toDF(factor, f"{factor}_effect"), factor, "left")
         centre += F.zeroifnull(f"{factor}_effect")
         noise -= F.isnotnull(f"{factor}_effect").cast("int") * variances.get(factor, 0.0)
+    spread = F.sqrt(F.greatest(noise, F.lit(_LEAST_VARIANCE)))
     # Delays are logged in whole minutes, so the threshold lies half a minute lower.
-    z = (centre - math.log(severe_minutes - 0.5)) / F.sqrt(F.greatest(noise, F.lit(_LEAST_VARIANCE)))
+    z = (centre - math.log(severe_minutes - 0.5)) / spread
     return scored.select(
         *reports.columns,
         F.exp(centre).alias("predicted_minutes"),

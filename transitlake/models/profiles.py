@@ -1,19 +1,21 @@
 """Groups of routes whose delays happen at the same hours of the day."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.concurrency import side_by_side
 from transitlake.delays.records import delay_records
 from transitlake.storage.scratch import save
 
 
 def cluster_routes(
-    raw_delay: DataFrame, clusters: int = 3, min_records: int = 20, seed: int = 0
+    raw_delay: DataFrame, clusters: int = 3, min_records: int = 20, starts: int = 4
 ) -> DataFrame:
     """Each route with enough timed `records`, and its `cluster` by k-means on its hourly shares.
 
+    One start may spend a cluster on a single odd route, so the tightest of several is kept.
     Clusters are numbered by the hour at which they peak, so the labels mean the same in every run.
     """
     shares = F.array(*(F.expr(f"count_if(hour = {hour}) / count(*)") for hour in range(24)))
@@ -26,7 +28,12 @@ def cluster_routes(
     if profiles.metrics["count"] == 0:
         return profiles.rows.select("route", "records", F.lit(0).alias("cluster"))
     points = profiles.rows.withColumn("features", array_to_vector("shares"))
-    model = KMeans(k=clusters, seed=seed, initSteps=3, maxIter=100, tol=1e-6).fit(points)
+
+    def fitted(seed: int) -> KMeansModel:
+        return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6).fit(points)
+
+    models = (fit.result() for fit in side_by_side(points.sparkSession, fitted, range(starts)))
+    model = min(models, key=lambda each: each.summary.trainingCost)
     peaks = [(centre.argmax(), index) for index, centre in enumerate(model.clusterCenters())]
     labels = F.lit([sorted(peaks).index(peak) for peak in peaks])
     cluster = labels[F.col("prediction")]

@@ -5,7 +5,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.operators.joins import look_up
+from transitlake.operators import skew
+from transitlake.operators.joins import look_up, shuffled_join
 from transitlake.storage.scratch import save
 
 _STEPS_PER_SAVE = 6
@@ -86,13 +87,16 @@ def page_rank(
     without outgoing edges spreads its score evenly, which only rescales the solution, so this
     iterates x = 1 + damping * inflow(x) and scales the result to a sum of 1 at the end.
     """
-    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    totals = edges.groupBy("source").agg(F.sum("weight").alias("total"), F.count("*").alias("fan"))
     shares = look_up(edges, totals, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share")
+        "source", "target", (damping * F.col("weight") / F.col("total")).alias("share"), "fan"
     )
     # An empty edge from every node to itself keeps it in each step and hands on its last score.
-    loops = nodes.select("node", "node", F.lit(0.0))
-    flows = save(shares.union(loops), nodes=F.count_if(F.col("source") == F.col("target")))
+    flows = save(
+        shares.union(nodes.select("node", "node", F.lit(0.0), F.lit(0))),
+        nodes=F.count_if(F.col("source") == F.col("target")),
+        has_hub=F.max("fan") > skew.MAX_GROUP_ROWS,
+    )
 
     # A last change of at most c * (1 + x / age) at every node leaves a relative error of at most
     # 2c, where `age` bounds the mean number of steps that any score has travelled. Scaling to a
@@ -105,7 +109,7 @@ def page_rank(
     state = None
     while state is None or 4 * (state.metrics["change"] or 0) > tolerance:
         for _ in range(_STEPS_PER_SAVE):
-            scores = _pass_scores_on(flows.rows, scores)
+            scores = _pass_scores_on(flows.rows, scores, flows.metrics["has_hub"])
         previous, state = state, save(scores, change=change, total=F.sum("score"))
         scores = state.rows
         if previous:
@@ -114,9 +118,11 @@ def page_rank(
     return scores.select("node", (F.col("score") / F.lit(state.metrics["total"])).alias("score"))
 
 
-def _pass_scores_on(flows: DataFrame, scores: DataFrame) -> DataFrame:
+def _pass_scores_on(flows: DataFrame, scores: DataFrame, has_hub: bool) -> DataFrame:
+    """One step takes one shuffle, or two if the join must be free to split the edges of a hub."""
+    join = look_up if has_hub else shuffled_join
     return (
-        flows.join(scores.selectExpr("node AS source", "score"), "source")
+        join(flows, scores.selectExpr("node AS source", "score"), "source")
         .groupBy(F.col("target").alias("node"))
         .agg(
             F.expr("1 + sum(score * share) AS earned"),

@@ -1,4 +1,4 @@
-"""Equi-joins for keys that may be hot."""
+"""Equi-joins for large tables and for keys that may be hot."""
 
 from collections.abc import Sequence
 
@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 TILE_ROWS = 1000
 
 
+def shuffled_join(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
+    """Join `rows` to a smaller `table` that grows with them, such as stop times to their trips.
+
+    Nothing is broadcast or sorted. Left to itself, Spark would compare the true size of a computed
+    table with the compressed size of a scan, and might broadcast the side that is far larger.
+    """
+    return rows.join(table.hint("shuffle_hash"), on)
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner"
 ) -> DataFrame:
@@ -15,8 +24,10 @@ def look_up(
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle, and a side that is already grouped by the key gets none. Rebalancing gives it one.
+    `rows` is never broadcast; `table` only in a left join, if Spark finds it small enough.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    spread = table.hint("rebalance")
+    return shuffled_join(rows, spread, on) if how == "inner" else rows.join(spread, on, how)
 
 
 def tiled_join(

@@ -41,7 +41,7 @@ def accumulated(rows: DataFrame, key: str, order: Order, amount: str) -> DataFra
         )
     )
     local = _totals_within(pieces, [key, "_piece"], order, amount)
-    across = local.join(carried, [key, "_piece"]).select(
+    across = local.join(carried, [key, "_piece"], "left").select(
         *rows.columns,
         F.expr("_earlier_rows + position AS position"),
         F.expr("_earlier_amount + so_far AS so_far"),
@@ -58,10 +58,10 @@ def sequenced(
     value: str,
     merge: Sequence[Column] = (),
 ) -> DataFrame:
-    """Add each row's `position` in its group, from 1, and its neighbours `before` and `after`.
+    """Add each row's `position` in its group, from 1, and the values of its neighbours.
 
-    A neighbour is the nearest other row on that side whose `value` isn't null, as a struct of its
-    `position` and `value`. Spark prunes whichever of the three columns isn't used.
+    `before` and `after` are the nearest non-null `value` of another row on each side, and
+    `before_at` and `after_at` are their positions. Spark prunes whichever columns aren't used.
 
     Args:
         source: the table on which the sizes of the groups are measured.
@@ -104,52 +104,53 @@ def _totals_within(rows: DataFrame, keys: list[str], order: Order, amount: str)
     )
 
 
-def _known(value: str) -> Column:
-    return F.when(F.col(value).isNotNull(), F.struct("position", F.col(value).alias("value")))
+def _known_at(value: str) -> str:
+    return f"CASE WHEN {value} IS NOT NULL THEN position END"
 
 
 def _neighbours_within(rows: DataFrame, keys: list[str], order: Order, value: str) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy(*order)
-    neighbours = {
-        "before": F.expr("lag(_known) IGNORE NULLS").over(in_order),
-        "after": F.expr("lead(_known) IGNORE NULLS").over(in_order),
+    values = {
+        "position": F.row_number().over(in_order).cast("long"),
+        "before": F.expr(f"lag({value}) IGNORE NULLS").over(in_order),
+        "after": F.expr(f"lead({value}) IGNORE NULLS").over(in_order),
     }
-    return (
-        rows.withColumn("position", F.row_number().over(in_order).cast("long"))
-        .withColumn("_known", _known(value))
-        .withColumns(neighbours)
-        .drop("_known")
-    )
+    positions = {
+        "before_at": F.expr(f"lag({_known_at(value)}) IGNORE NULLS").over(in_order),
+        "after_at": F.expr(f"lead({_known_at(value)}) IGNORE NULLS").over(in_order),
+    }
+    return rows.withColumns(values).withColumns(positions)
 
 
 def _neighbours_across_pieces(rows: DataFrame, key: str, order: Order, value: str) -> DataFrame:
     local = _neighbours_within(_cut_into_pieces(rows, key, order), [key, "_piece"], order, value)
-
-    def shifted(neighbour: str) -> Column:
-        position = F.col(neighbour)["position"] + F.col("_offset")
-        return F.col(neighbour).withField("position", position)
-
     by_piece = Window.partitionBy(key).orderBy("_piece")
+    known_at = F.expr(_known_at(value))
     carried = (
         local.groupBy(key, "_piece")
         .agg(
             F.count("*").alias("_rows"),
-            F.min(_known(value)).alias("_first"),
-            F.max(_known(value)).alias("_last"),
+            F.min_by(value, known_at).alias("_first"),
+            F.max_by(value, known_at).alias("_last"),
+            F.min(known_at).alias("_first_at"),
+            F.max(known_at).alias("_last_at"),
         )
         .withColumn("_offset", F.sum("_rows").over(by_piece) - F.col("_rows"))
-        .withColumns({"_first": shifted("_first"), "_last": shifted("_last")})
         .select(
             key,
             "_piece",
             "_offset",
             F.expr("lag(_last) IGNORE NULLS").over(by_piece).alias("_earlier"),
             F.expr("lead(_first) IGNORE NULLS").over(by_piece).alias("_later"),
+            F.expr("lag(_last_at + _offset) IGNORE NULLS").over(by_piece).alias("_earlier_at"),
+            F.expr("lead(_first_at + _offset) IGNORE NULLS").over(by_piece).alias("_later_at"),
         )
     )
-    return local.join(carried, [key, "_piece"]).select(
+    return local.join(carried, [key, "_piece"], "left").selectExpr(
         *rows.columns,
-        (F.col("position") + F.col("_offset")).alias("position"),
-        F.coalesce(shifted("before"), "_earlier").alias("before"),
-        F.coalesce(shifted("after"), "_later").alias("after"),
+        "position + _offset AS position",
+        "coalesce(before, _earlier) AS before",
+        "coalesce(after, _later) AS after",
+        "coalesce(before_at + _offset, _earlier_at) AS before_at",
+        "coalesce(after_at + _offset, _later_at) AS after_at",
     )

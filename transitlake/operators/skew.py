@@ -8,18 +8,22 @@ from transitlake.storage.scratch import materialize
 
 MAX_GROUP_ROWS = 250_000
 
+# Sizes are judged by this many rows of a key at the limit, which is right to about a tenth.
+_ROWS_TO_JUDGE_BY = 100
+
 
 def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of keys with at most `MAX_GROUP_ROWS` rows, and those of all other keys, if any.
+    """The rows of keys with up to about `MAX_GROUP_ROWS` rows, and those of hot keys, if any.
 
     The rows of hot keys gain a column `slices`: into how many parts the key must be cut to get
-    under the limit. Rows without a key belong to no group and are left out. The keys are counted
-    at once, in a pass over their one column.
+    under the limit. Rows without a key belong to no group and are left out. Every other row is on
+    exactly one side: the sizes are only estimated, at once, but they decide nothing but the plan.
     """
     rows = complete(rows, key)
-    counts = rows.groupBy(key).count()
-    hot = counts.where(f"count > {MAX_GROUP_ROWS}")
+    share = min(1.0, _ROWS_TO_JUDGE_BY / MAX_GROUP_ROWS)
+    slices = F.ceil(F.count("*") / (share * MAX_GROUP_ROWS)).alias("slices")
+    hot = rows.select(key).sample(share, seed=0).groupBy(key).agg(slices).where("slices > 1")
     if hot.isEmpty():
         return rows, None
-    hot = materialize(hot.select(key, F.ceil(F.col("count") / MAX_GROUP_ROWS).alias("slices")))
+    hot = materialize(hot)
     return rows.join(hot, key, "left_anti"), rows.join(hot, key)

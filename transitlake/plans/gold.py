@@ -7,25 +7,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.numeric import exact_mean
+from transitlake.operators.fields import distinct_complete
+from transitlake.operators.joins import shuffled_join
 from transitlake.storage.warehouse import Change, Warehouse, Written
 
 
-def route_calls(routes: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """The `route_id` and `stop_id` of every stop time whose trip belongs to a known route.
+def route_calls(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """The `route_id` and `stop_id` of every stop time, once for each route that lists its trip.
 
-    Trips are made distinct and routes only filter them, so repeats in either can't multiply the
-    stop times, which are by far the largest table.
+    Trips are made distinct first, so their repeats can't multiply the stop times, which are by far
+    the largest table. Callers drop unknown routes after aggregating, when none is hot any more.
     """
-    runs = trips.select("route_id", "trip_id").join(routes, "route_id", "left_semi").distinct()
-    return stop_times.join(runs, "trip_id").select("route_id", "stop_id")
+    runs = distinct_complete(trips, "route_id", "trip_id")
+    return shuffled_join(stop_times, runs, "trip_id").select("route_id", "stop_id")
 
 
 def avg_stops_per_route(routes: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """One row: the mean number of distinct stops over the routes that have any stop time."""
     per_route = (
-        route_calls(routes, trips, stop_times)
+        route_calls(trips, stop_times)
         .groupBy("route_id")
         .agg(F.count_distinct("stop_id").alias("stops"))
+        .join(routes, "route_id", "left_semi")
     )
     return per_route.agg(
         exact_mean("stops").alias("avg_stops_per_route"), F.count("*").alias("routes_counted")

@@ -56,13 +56,13 @@ def _problems(counts: DataFrame, **affected_rows: Column) -> DataFrame:
 
 
 def inconsistent_trips(stop_times: DataFrame) -> DataFrame:
-    """Trips with fewer than two calls, two stops under one sequence number, or time running back."""
+    """Trips with fewer than two calls, two stops under one number, or time running backwards."""
     merge = [
         (F.min("stop_id") != F.max("stop_id")).alias("clash"),
         F.min("arrival_s").alias("arrival_s"),
         F.when(F.min("arrival_s").isNotNull(), F.max("departure_s")).alias("timed_departure_s"),
     ]
-    backward = F.expr("timed_departure_s IS NOT NULL AND arrival_s < before.value")
+    backward = F.expr("timed_departure_s IS NOT NULL AND arrival_s < before")
     return (
         merged_calls(stop_times, merge, "timed_departure_s")
         .groupBy("trip_id")

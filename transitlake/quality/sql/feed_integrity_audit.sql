@@ -1,6 +1,7 @@
 -- Repeated, unknown and unused ids of the feed.
 SELECT * FROM (
-    SELECT 'repeated_route', route_id, count(*) FROM raw_routes GROUP BY route_id HAVING count(*) > 1
+    SELECT 'repeated_route', route_id, count(*) FROM raw_routes
+    GROUP BY route_id HAVING count(*) > 1
     UNION ALL
     SELECT 'repeated_trip', trip_id, count(*) FROM raw_trips GROUP BY trip_id HAVING count(*) > 1
     UNION ALL

@@ -56,7 +56,8 @@ def earliest_arrivals(
     service_id: str = WEEKDAY_SERVICE,
 ) -> DataFrame:
     """The earliest `arrival_s` at every stop that a rider leaving the busiest stop can reach."""
-    running = stop_times.join(trips.where(F.col("service_id") == service_id), "trip_id", "left_semi")
+    in_service = trips.where(F.col("service_id") == service_id)
+    running = stop_times.join(in_service, "trip_id", "left_semi")
     calls = trip_calls(running, optional=TIMES).where(F.greatest(*TIMES) >= leave_s)
     origin = materialize(_busiest(complete(stop_times, "stop_id"), leave_s))
     still_open = "cost IS NULL OR arrival_s < cost"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.operators.fields import distinct_complete
-from transitlake.operators.joins import look_up, tiled_join
+from transitlake.operators.joins import look_up, shuffled_join, tiled_join
 from transitlake.operators.sequences import sequenced
 from transitlake.plans.gold import route_calls
 from transitlake.schedule.timetable import trip_calls, trip_links
@@ -14,9 +14,14 @@ from transitlake.storage.scratch import materialize
 _SKETCH_BITS = 14
 
 
+def served_stops(routes: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """The distinct `route_id` and `stop_id`, null included, of the calls of all known routes."""
+    return route_calls(trips, stop_times).distinct().join(routes, "route_id", "left_semi")
+
+
 def stop_counts(routes: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """Each route's number of distinct stops, and how many of them no other route serves."""
-    served = materialize(route_calls(routes, trips, stop_times).distinct())
+    served = materialize(served_stops(routes, trips, stop_times))
     sole = (
         served.where(F.col("stop_id").isNotNull())
         .groupBy("stop_id")
@@ -36,8 +41,8 @@ def estimated_stop_counts(routes: DataFrame, trips: DataFrame, stop_times: DataF
     # The sketch would skip an empty id, so it is given the ids' hashes.
     stop = F.when(F.col("stop_id").isNotNull(), F.xxhash64("stop_id"))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(stop, _SKETCH_BITS))
-    calls = route_calls(routes, trips, stop_times)
-    return calls.groupBy("route_id").agg(estimate.alias("approx_stops"))
+    by_route = route_calls(trips, stop_times).groupBy("route_id")
+    return by_route.agg(estimate.alias("approx_stops")).join(routes, "route_id", "left_semi")
 
 
 def patterns(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
@@ -69,9 +74,8 @@ def overlaps(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """
     link = ["from_stop", "to_stop"]
     runs = distinct_complete(trips, "route_id", "trip_id")
-    links = materialize(
-        trip_links(stop_times).join(runs, "trip_id").select("route_id", *link).distinct()
-    )
+    moves = shuffled_join(trip_links(stop_times), runs, "trip_id")
+    links = materialize(moves.select("route_id", *link).distinct())
     sizes = links.groupBy("route_id").count()
     shared = (
         tiled_join(links.toDF("route_a", *link), links.toDF("route_b", *link), link)

@@ -50,7 +50,7 @@ def _timed_runs(stop_times: DataFrame) -> DataFrame:
         F.struct(stop.alias("stop"), arrival.alias("arrival"), departure.alias("departure")),
     )
     return merged_calls(stop_times, [timing.alias("timing")], "timing").selectExpr(
-        "before.value.stop AS from_stop",
+        "before.stop AS from_stop",
         "timing.stop AS to_stop",
-        "timing.arrival - before.value.departure AS run_s",
+        "timing.arrival - before.departure AS run_s",
     )

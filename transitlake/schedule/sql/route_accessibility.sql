@@ -1,5 +1,8 @@
 WITH runs AS (
-    SELECT route_id, trip_id, max(regexp_extract(wheelchair_accessible, '^ *\+?0*([12]) *$', 1)) AS code
+    SELECT
+        route_id,
+        trip_id,
+        max(regexp_extract(wheelchair_accessible, '^ *\+?0*([12]) *$', 1)) AS code
     FROM raw_trips
     WHERE route_id IS NOT NULL AND trip_id IS NOT NULL
     GROUP BY ALL

@@ -11,7 +11,10 @@ WITH timed AS (
     HAVING stop IS NOT NULL AND arrives IS NOT NULL AND leaves IS NOT NULL
 ),
 runs AS (
-    SELECT lag(stop) OVER trip AS from_stop, stop AS to_stop, arrives - lag(leaves) OVER trip AS run_s
+    SELECT
+        lag(stop) OVER trip AS from_stop,
+        stop AS to_stop,
+        arrives - lag(leaves) OVER trip AS run_s
     FROM timed
     WINDOW trip AS (PARTITION BY trip_id ORDER BY stop_sequence)
 ),

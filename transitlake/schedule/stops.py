@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from transitlake.functions.parsing import HOUR, read_decimal
 from transitlake.functions.text import trimmed
 from transitlake.operators.fields import distinct_complete
+from transitlake.operators.joins import shuffled_join
 from transitlake.operators.skew import split_hot_keys
 from transitlake.operators.spatial import pairs_within
+from transitlake.plans.gold import route_calls
 from transitlake.schedule.timetable import TIMES, stop_time_fields
 
 _PLACE = ("stop_id", "service_id")
@@ -29,7 +31,7 @@ def activity(stops: DataFrame, stop_times: DataFrame, trips: DataFrame) -> DataF
         .select("stop_id", "trips", busiest_hour.alias("busiest_hour"))
     )
     routes = (
-        stop_times.join(distinct_complete(trips, "trip_id", "route_id"), "trip_id")
+        route_calls(trips, stop_times)
         .groupBy("stop_id")
         .agg(F.count_distinct("route_id").alias("routes"))
     )
@@ -76,7 +78,7 @@ def transfer_waits(
         both = f"stack(2, arrival_s + {min_change_s}, trip_id, departure_s, NULL)"
         return (
             stop_time_fields(calls, "trip_id", "stop_id", optional=[*TIMES, *carried])
-            .join(runs, "trip_id")
+            .transform(shuffled_join, runs, "trip_id")
             .selectExpr(*_PLACE, "route_id", *carried, f"{both} AS (second, arriving_trip)")
             .where("second IS NOT NULL")
         )
@@ -118,7 +120,7 @@ def _sliced(events: DataFrame) -> DataFrame:
 
 
 def _connections(events: DataFrame) -> DataFrame:
-    """Each distinct arrival with `connection_s`, the first departure of another route it can make."""
+    """Each distinct arrival with `connection_s`, when the next other route leaves."""
     backwards = Window.partitionBy(*_PLACE, "slice").orderBy(
         F.desc("second"), F.asc_nulls_first("arriving_trip"), "route_id"
     )

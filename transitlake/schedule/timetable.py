@@ -25,7 +25,9 @@ _READERS = {
 }
 
 
-def stop_time_fields(stop_times: DataFrame, *required: str, optional: Sequence[str] = ()) -> DataFrame:
+def stop_time_fields(
+    stop_times: DataFrame, *required: str, optional: Sequence[str] = ()
+) -> DataFrame:
     """The named fields of every stop time in which all `required` ones are present and readable.
 
     The fields are `trip_id`, `stop_id`, `stop_sequence`, `arrival_s`, `departure_s` and `km`.
@@ -41,7 +43,7 @@ def trip_calls(stop_times: DataFrame, optional: Sequence[str] = ()) -> DataFrame
 def trip_links(stop_times: DataFrame) -> DataFrame:
     """A row of `trip_id`, `from_stop` and `to_stop` for every move between two different stops."""
     calls = sequenced(stop_times, "trip_id", trip_calls, ["stop_sequence", "stop_id"], "stop_id")
-    moves = calls.selectExpr("trip_id", "before.value AS from_stop", "stop_id AS to_stop")
+    moves = calls.selectExpr("trip_id", "before AS from_stop", "stop_id AS to_stop")
     return moves.where("from_stop <> to_stop")
 
 
@@ -74,9 +76,8 @@ def filled_times(stop_times: DataFrame) -> DataFrame:
         F.min("stop_id").alias("stop_id"),
         F.coalesce(F.min("departure_s"), F.min("arrival_s")).alias("known_s"),
     ]
-    estimate = F.col("before.value") + floor_div(
-        F.expr("(after.value - before.value) * (position - before.position)"),
-        F.expr("after.position - before.position"),
+    estimate = F.col("before") + floor_div(
+        F.expr("(after - before) * (position - before_at)"), F.expr("after_at - before_at")
     )
     return merged_calls(stop_times, merge, "known_s").select(
         "trip_id",

@@ -9,7 +9,8 @@ records, which are dealt out evenly, so that it doesn't become one very long tas
 from pyspark.sql import DataFrame
 
 RECORDS_PER_BLOCK = 2000
-LARGE_FILE_BYTES = 4 * 1024 * 1024
+LARGE_FILE_BYTES = 512 * 1024
+WAVES_TO_EVEN_OUT = 8
 
 # A quote opens a quoted cell only at the start of a cell; one that is never closed runs to the
 # end of the file. All repetition is possessive, so matching is linear and needs no stack.
@@ -26,24 +27,20 @@ STRICT_TEXT = f"if({IS_UTF8}, {TEXT}, raise_error(path || ' is not valid UTF-8')
 
 
 def blocks(files: DataFrame) -> DataFrame:
-    """Replace each file's `text` by rows of `block_no` and `block`, spread over the cluster.
+    """Replace each file's `text` by rows of `block_no` and `block`; a small file is one block.
 
-    If the scan already keeps every core busy, only large files are cut and shuffled. Each other
-    file is one block, and is parsed by the task that read it.
+    The blocks are shuffled unless the scan gives every core so many tasks that they even out.
     """
-    if len(files.inputFiles()) < files.sparkSession.sparkContext.defaultParallelism:
-        return _cut_and_dealt(files)
-    is_large = f"octet_length(text) > {LARGE_FILE_BYTES}"
-    in_place = files.where(f"({is_large}) IS NOT TRUE").selectExpr(
-        "* EXCEPT (text)", "0 AS block_no", "text AS block"
-    )
-    return in_place.unionByName(_cut_and_dealt(files.where(is_large)))
-
-
-def _cut_and_dealt(files: DataFrame) -> DataFrame:
     pattern = f"(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+"
-    cut = f"posexplode_outer(regexp_extract_all(text, r'{pattern}', 0)) AS (block_no, block)"
-    return files.selectExpr("* EXCEPT (text)", cut).hint("rebalance", "path", "block_no")
+    pieces = f"""
+        CASE WHEN octet_length(text) > {LARGE_FILE_BYTES}
+                THEN regexp_extract_all(text, r'{pattern}', 0)
+             ELSE array(text)
+        END
+    """
+    cut = files.selectExpr("* EXCEPT (text)", f"posexplode_outer({pieces}) AS (block_no, block)")
+    waves = len(files.inputFiles()) / files.sparkSession.sparkContext.defaultParallelism
+    return cut if waves >= WAVES_TO_EVEN_OUT else cut.hint("rebalance", "path", "block_no")
 
 
 def records(file_blocks: DataFrame) -> DataFrame:

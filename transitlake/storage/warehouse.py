@@ -12,13 +12,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.concurrency import side_by_side
 from transitlake.storage.folders import Folder, FreshFolder
 from transitlake.storage.releases import Release, Releases, StoredTable, layer_of
 from transitlake.storage.scratch import scratch_folder, write_measured
@@ -132,18 +132,18 @@ class Warehouse:
         If a write fails, the groups before its own are released, the rest is discarded and the
         error is raised. `marks` are noted on the changed tables in the same release as their rows.
         """
-        pending = self._write_side_by_side(groups)
+        pending = side_by_side(self.spark, self._write, chain(*groups))
         published: dict[str, Written] = {}
-        while pending and not any(write.exception() for write in pending[0]):
-            group = [write.result() for write in pending.pop(0)]
-            self._release(group, marks or {})
-            published |= {written.change.table: written for written in group}
-        unreleased = [write for group in pending for write in group]
-        for write in unreleased:
-            if not write.exception():
-                write.result().folder.discard()
-        if unreleased:
-            raise next(write.exception() for write in unreleased if write.exception())
+        try:
+            for group in groups:
+                complete = [write.result() for write in pending[: len(group)]]
+                del pending[: len(group)]
+                self._release(complete, marks or {})
+                published |= {written.change.table: written for written in complete}
+        finally:
+            for write in pending:
+                if write.exception() is None:
+                    write.result().folder.discard()
         return published
 
     def create(self, layers: Sequence[str], schemas: Mapping[str, str]) -> None:
@@ -164,7 +164,7 @@ class Warehouse:
         self._releases.update(point_to_paths)
 
     def checkpoint_of(self, name: str) -> str:
-        """Where the stream that feeds a table keeps its progress, which goes when the table does."""
+        """Where the stream that feeds a table keeps its progress. A new table gets a new one."""
         unused = self.root.fresh(f"streams/{name}").uri
         self._releases.update(
             lambda release: release.table(name).marks.setdefault(_CHECKPOINT, unused)
@@ -180,25 +180,18 @@ class Warehouse:
         return self.publish([change])[name]
 
     def superseded_folders(self) -> list[str]:
-        """Versions that no table uses any more, for a retention job to clear between runs."""
+        """Folders that no table uses any more, for a retention job to clear between runs."""
         tables = self._releases.newest().tables.values()
         used = {uri.partition(f"/{_YEAR_FOLDER}=")[0] for each in tables for uri in each.folders}
-        versions = self.root.child("tables")
-        return [uri for name in versions.names() if (uri := versions.child(name).uri) not in used]
+        used |= {each.marks.get(_CHECKPOINT) for each in tables}
+        parents = self.root.child("tables"), self.root.child("streams")
+        stored = (parent.child(name).uri for parent in parents for name in parent.names())
+        return [uri for uri in stored if uri not in used]
 
     def _open(self, table: StoredTable, years: Collection[int] | None = None) -> DataFrame:
         folders = [uri for uri, year in table.folders.items() if years is None or year in years]
         return self.spark.read.load(folders, table.file_format, table.schema)
 
-    def _write_side_by_side(self, groups: Sequence[Sequence[Change]]) -> list[list[Future]]:
-        # Wrapping each write anew gives every thread its own copy of the caller's job properties.
-        in_thread = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor() as pool:
-            return [
-                [pool.submit(in_thread(self._write), change) for change in group]
-                for group in groups
-            ]
-
     def _write(self, change: Change) -> Written:
         self._releases.newest().require_layer_of(change.table)
         rows, partition_by, counters = change.rows, None, {}
