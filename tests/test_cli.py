@@ -55,7 +55,10 @@ def test_sql(root, capsys):
 def test_a_named_query_on_the_warehouse(spark, root, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", root, "delay_vs_schedule", "--output", output]) == 0
-    expected = [("1", "a", 2, Decimal("20.00"), 2, 100.0), ("9", None, 1, Decimal("5.00"), None, None)]
+    expected = [
+        ("1", "a", 2, Decimal("20.00"), 2, 100.0),
+        ("9", None, 1, Decimal("5.00"), None, None),
+    ]
     assert_rows(spark.read.parquet(output), expected)
 
 
@@ -68,7 +71,9 @@ def test_every_query_is_listed_with_one_line_about_it(capsys):
     assert main(["queries"]) == 0
     listing = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
     assert list(listing) == list(QUERIES)
-    assert all(purpose.endswith((".", "?")) for purpose in listing.values())
+    assert all(purpose.endswith(".") for purpose in listing.values())
+    assert main(["queries", "nearby_stops"]) == 0
+    assert "250 metres" in capsys.readouterr().out
 
 
 def test_a_missing_stage_is_reported_without_a_trace(spark, tmp_path, caplog):

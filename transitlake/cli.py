@@ -74,11 +74,14 @@ def _query(options: Namespace) -> None:
     _deliver(QUERIES[options.name](_spark(), options.data), options)
 
 
-def _queries(_: Namespace) -> None:
-    """List the named queries."""
+def _queries(options: Namespace) -> None:
+    """List the named queries, or describe one of them."""
+    if options.name:
+        print(inspect.getdoc(QUERIES[options.name]))
+        return
     width = max(map(len, QUERIES))
     for name, query in QUERIES.items():
-        print(f"{name:{width}}  {inspect.getdoc(query)}")
+        print(f"{name:{width}}  {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _stream(options: Namespace) -> None:
@@ -158,7 +161,7 @@ def _parser() -> ArgumentParser:
     sql = add_for_warehouse("sql", _sql)
     sql.add_argument("statement")
     _add_output_options(sql)
-    add("queries", _queries)
+    add("queries", _queries).add_argument("name", nargs="?", choices=QUERIES, metavar="name")
     query = add("query", _query)
     query.add_argument("data", help="a warehouse, or a folder of input tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help="as listed by `queries`")
@@ -212,5 +215,5 @@ def _add_source_options(command: ArgumentParser) -> None:
 
 
 def _add_output_options(command: ArgumentParser) -> None:
-    command.add_argument("--output", metavar="DIR", help="write all rows as Parquet to a new folder")
+    command.add_argument("--output", metavar="DIR", help="write all rows to a new Parquet folder")
     command.add_argument("--rows", type=int, default=20, help="otherwise print this many rows")

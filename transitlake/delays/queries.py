@@ -17,96 +17,168 @@ from transitlake.sources.tables import read_table, read_tables
 
 
 def delay_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's monthly mean delay against the year before and its last twelve months."""
+    """Follow each route's mean delay from month to month.
+
+    One row per route number and calendar month with records. `change_on_year` takes out the season,
+    and `trailing_mean` smooths over the last twelve months.
+    """
     return trends.monthly_trend(read_table(spark, data_dir, "raw_delay"))
 
 
 def delay_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delays by year, weekday and hour, with all subtotals."""
+    """Tabulate when delays happen, by any mix of year, weekday and hour.
+
+    A dimension that is summed over holds -1. The weekday comes from the date, since the logged one
+    is sometimes wrong.
+    """
     return trends.by_weekday_and_hour(read_table(spark, data_dir, "raw_delay"))
 
 
 def abnormal_delay_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days with far more delays than the four weeks before, and their main cause."""
+    """Pick out the days on which something hit the whole network.
+
+    A day is listed if its records exceed the mean of the 28 days before it by more than three
+    standard deviations. `top_cause` says what was logged most that day.
+    """
     return trends.abnormal_days(read_table(spark, data_dir, "raw_delay"))
 
 
 def delay_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each year's incident causes ranked by the minutes that they cost."""
+    """Show which few causes account for most of each year's lost minutes.
+
+    One row per year and cause, over positive delays, with its `rank`, its `share` of the minutes
+    and the `cumulative_share` down to it. A missing cause counts as `unknown`.
+    """
     return breakdowns.causes(read_table(spark, data_dir, "raw_delay"))
 
 
 def delay_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three locations at which each route loses the most minutes."""
+    """Name the three places that cost each route the most time.
+
+    Only positive delays count. Locations are compared without regard to case and spacing, but other
+    spellings stay apart; `location_canonical_names` merges those.
+    """
     return breakdowns.hotspots(read_table(spark, data_dir, "raw_delay"))
 
 
 def route_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's exact median and tail delays, which its mean hides."""
+    """Describe each route's delays by their median and their worst cases.
+
+    A few long delays move a mean a lot. `p50`, `p90` and `p99` are exact, by nearest rank, and so
+    are always delays that were really logged.
+    """
     return breakdowns.route_percentiles(read_table(spark, data_dir, "raw_delay"))
 
 
 def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's delays that follow within an hour of one another, grouped into episodes."""
+    """Join each route's records into the disruptions that they belong to.
+
+    An episode lasts as long as no more than an hour passes between two records, across midnight
+    too. One row per episode gives its span, records, minutes and vehicles.
+    """
     return recurrence.episodes(read_table(spark, data_dir, "raw_delay"))
 
 
 def vehicle_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicles that suffer the same kind of incident again within a week."""
+    """Spot the vehicles whose faults come back, which suggests a poor repair.
+
+    One row per vehicle and cause with `repeats`: events within a week of the one before. Records of
+    the same moment are one event, and unknown vehicles are left out.
+    """
     return recurrence.repeat_incidents(read_table(spark, data_dir, "raw_delay"))
 
 
 def delay_vs_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Routes compared by their delays per scheduled trip."""
+    """Set each route's delays against how much it runs.
+
+    A frequent route logs more delays, so `records_per_100_trips` is the fairer measure. A number
+    that several routes share goes to the least id, and one that none has gets nulls.
+    """
     tables = read_tables(spark, data_dir, "raw_delay", "raw_routes", "raw_trips")
     return against_schedule.delays_per_trip(*tables)
 
 
 def delay_trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many scheduled trips of a route were under way when each delay was logged."""
+    """Show how much of a route's service was running when a delay struck.
+
+    One row per route number and logged moment. The weekly schedule is taken to hold on every date,
+    and a trip that runs past midnight counts on the next day.
+    """
     tables = read_tables(spark, data_dir, "raw_delay", "raw_routes", "raw_trips", "raw_stop_times")
     return against_schedule.trips_under_way(*tables)
 
 
 def delay_location_stop_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delay locations matched to stops by the street names that they mention."""
+    """Look up the stop behind each logged location by its words.
+
+    Order, case, punctuation and words such as 'at' or 'St' are ignored. One row per spelling, with
+    the number of `stops` that fit and the least of their ids.
+    """
     return locations.stops_by_words(*read_tables(spark, data_dir, "raw_delay", "raw_stops"))
 
 
 def delay_location_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest stop name for each misspelt delay location."""
+    """Suggest a stop name for locations that look like typing errors.
+
+    One row per location that is no stop name but is one or two edits from one, both in lower case.
+    The search is exact: it always gives the nearest name.
+    """
     return locations.nearest_stop_names(*read_tables(spark, data_dir, "raw_delay", "raw_stops"))
 
 
 def location_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one place behind each shortened, swapped or misspelt location, be it a stop or not."""
+    """Give all spellings of a logged location one common name.
+
+    One row per spelling, with its `place`, that place's stop if it is one, and `how` the spelling
+    was recognised. Join it to the records to count delays by place.
+    """
     return places.canonical_places(*read_tables(spark, data_dir, "raw_delay", "raw_stops"))
 
 
 def stop_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delays per scheduled visit at every site of stops, which tells troubled from merely busy."""
+    """Tell the troubled crossings from those that are merely busy.
+
+    One row per `site`, the stops whose names have the same words, with the delays logged there per
+    100 scheduled visits.
+    """
     tables = read_tables(spark, data_dir, "raw_delay", "raw_stops", "raw_stop_times")
     return sites.delay_rates(*tables)
 
 
 def unmatched_route_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled route that each unmatched route number probably means, by where it ran."""
+    """Suggest the scheduled route behind each route number that matches none.
+
+    A renumbered route still runs where it did, so the suggestion is the route that serves most of
+    the sites where the number's delays were logged. Without a majority it is null.
+    """
     feed = ("raw_routes", "raw_trips", "raw_stops", "raw_stop_times")
     return sites.likely_routes(*read_tables(spark, data_dir, "raw_delay", *feed))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail delays per year and over all years."""
+    """Estimate the median and the worst delays of each year in one pass.
+
+    One row per year and one for `all`. Counts are exact, and each percentile is a logged delay
+    whose rank is off by at most 0.05% of the records.
+    """
     return sketches.quantiles(read_table(spark, data_dir, "raw_delay"))
 
 
 def approx_vehicles_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct delayed vehicles per year and to date, from stored yearly sketches."""
+    """Estimate how many different vehicles were delayed, per year and up to it.
+
+    One small sketch is stored per year, so reloading a year renews only its own. The standard error
+    is 0.8%.
+    """
     warehouse = empty_warehouse(spark)
     sketches.sketch_vehicles(warehouse, read_table(spark, data_dir, "raw_delay"))
     return sketches.vehicles_by_year(warehouse)
 
 
 def frequent_delay_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few locations, among very many spellings, with a notable share of all records."""
+    """List the locations that are named in at least one record in 500.
+
+    Case and surrounding spaces are ignored. A sketch finds the candidates and a second pass counts
+    them, so the counts are in fact exact.
+    """
     return sketches.frequent_locations(read_table(spark, data_dir, "raw_delay"))

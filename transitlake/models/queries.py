@@ -15,29 +15,49 @@ FORECAST_YEAR = 2025
 
 
 def delay_minutes_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the records before 2024, and predict the length of every later delay."""
+    """Predict the length of a delay from its cause, route and hour.
+
+    The model is fitted to the records before 2024 and stored. One row per later record sets
+    `predicted_minutes` beside the true delay, which the model never sees.
+    """
     return _scored_later_records(spark, data_dir).drop("risk")
 
 
 def severe_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the records before 2024, and give every later one its risk of being severe."""
+    """Predict how likely an incident is to last half an hour or more.
+
+    The model is that of `delay_minutes_model`. One row per record from 2024 on sets its `risk`
+    beside whether it did turn out `severe`.
+    """
     scored = _scored_later_records(spark, data_dir)
     severe = (F.col("min_delay") >= SEVERE_MINUTES).alias("severe")
     return scored.select("report_date", "route", "hour", "cause", "min_delay", severe, "risk")
 
 
 def route_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put routes into three groups by the hours of the day at which their delays happen."""
+    """Sort the routes into three kinds by the time of day of their delays.
+
+    One row per route number with at least 20 timed records. Cluster 0 peaks earliest in the day and
+    cluster 2 latest.
+    """
     return profiles.cluster_routes(read_table(spark, data_dir, "raw_delay"))
 
 
 def delay_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast the daily number of delay records in 2025, next to what happened."""
+    """Predict how many delays will be logged on each day of 2025.
+
+    The `forecast` uses only earlier records, their weekdays and their months. One row per day sets
+    it beside the `records` that were then logged.
+    """
     return volume.daily_forecast(read_table(spark, data_dir, "raw_delay"), FORECAST_YEAR)
 
 
 def incident_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the earlier label behind each incident code, so that causes compare across years."""
+    """Translate the incident codes of the newest log into the labels used before.
+
+    The publisher gives no key, so each code's `label` is inferred from how its records behave, with
+    a `confidence`. Join it to the records to follow a cause through all years.
+    """
     return crosswalk.code_labels(read_table(spark, data_dir, "raw_delay"))
 
 

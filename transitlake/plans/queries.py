@@ -29,14 +29,22 @@ _TO_SILVER = {
 
 
 def full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every stage for all years on an empty warehouse, and return the three answers."""
+    """Build a warehouse from nothing but landed files, and read its three answers.
+
+    All stages run for all years. The one row holds the mean number of stops per route, the route
+    with the most trips and the mean delay. Malformed files and unreadable values fail the run.
+    """
     warehouse = Warehouse.in_scratch(spark)
     runner.run(warehouse, Landing.from_tables(spark, data_dir), years=ALL_YEARS)
     return reports.answers(warehouse)
 
 
 def refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routine run on a filled warehouse: each route's mean delay, and if it is scheduled."""
+    """Bring a filled warehouse up to date, as the routine run does.
+
+    The feed and the default year are replaced, the other years stay, and silver and gold follow.
+    The result is each route number's mean delay, and whether the new feed has `matched` it.
+    """
     warehouse = seeded_warehouse(spark, data_dir, *BRONZE_DATA_TABLES)
     runner.run(warehouse, Landing.from_tables(spark, data_dir))
     matches = (
@@ -48,19 +56,31 @@ def refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schedule archive and the delay log of each year that a full run would load."""
+    """Show which catalog entries a run over all years would take.
+
+    The first ZIP of the schedule listing leads, then the last listed log of each year, numbered by
+    `plan_pos`. A year that isn't listed is passed over, but a missing archive is an error.
+    """
     return catalog.plan(Landing.from_tables(spark, data_dir).resources(), ALL_YEARS)
 
 
 def ingest_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checksum the landed files of all planned resources and store them as the manifest."""
+    """Record which files a run will load, with a SHA-256 for each.
+
+    One row per file of a planned resource, read back from the stored JSON. Feed files also list the
+    members of their archive. A planned resource of which nothing has landed is an error.
+    """
     warehouse, landing = Warehouse.in_scratch(spark), Landing.from_tables(spark, data_dir)
     runner.run(warehouse, landing, stage="ingest", years=ALL_YEARS)
     return read_manifest(warehouse)
 
 
 def bronze_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the four feed tables together; return each stored row as its table and its cells."""
+    """Store the landed schedule as four tables of raw text, all or none.
+
+    Every stored row comes back as its `table_name` and its `cells`. Cells bind by position; an
+    empty one is null unless it was quoted. One malformed file rejects the whole archive.
+    """
     warehouse = empty_warehouse(spark)
     warehouse.publish(bronze.feed_group(Landing.from_tables(spark, data_dir).archive()))
     stored = (
@@ -73,7 +93,11 @@ def bronze_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_delay_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the logs of all years, by way of a stored manifest, into an empty bronze table."""
+    """Store the logs of all years, CSV or workbook, as one table of raw text.
+
+    Files are found through the manifest, and their changing headers are mapped onto ten columns.
+    Every row is kept, blank or repeated, with the year, name and date of its resource.
+    """
     warehouse, landing = empty_warehouse(spark), Landing.from_tables(spark, data_dir)
     write_manifest(warehouse, landing.logs(ALL_YEARS))
     (logs,) = listed_files(warehouse, landing, catalog.DELAY)
@@ -82,7 +106,11 @@ def bronze_delay_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delay_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the republished years of a filled bronze table; other years stay as they are."""
+    """Swap the planned years of a filled delay table for their newest logs.
+
+    A year is what its resource says, not what the dates say. A log of headers alone empties its
+    year, and a year that isn't planned keeps its rows. The result is the whole table afterwards.
+    """
     warehouse = seeded_warehouse(spark, data_dir, "delay")
     logs = Landing.from_tables(spark, data_dir).logs(ALL_YEARS)
     warehouse.publish(bronze.delay_group(logs.require_files()))
@@ -90,14 +118,22 @@ def delay_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The active sheet of every landed workbook as rows of text."""
+    """Open every landed workbook and list what its active sheet holds.
+
+    One row of `cells` per file and `row_no`, header and blank rows included. Dates and times are
+    written out as the delay loader sees them, which helps to explain a surprising load.
+    """
     files = Landing.from_tables(spark, data_dir).all_log_files().where("format = 'XLSX'")
     sheets = workbooks.rows(workbooks.blocks(files.select("path", "content")))
     return sheets.select("path", "row_no", "cells")
 
 
 def resources_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which planned resources changed since their last logged load, and which can be skipped."""
+    """Tell from the load log which planned resources are worth loading again.
+
+    A resource's `action` is `load` if any of its files differs in bytes or date from its last
+    logged load, `missing` if it has no files, and otherwise `skip`.
+    """
     archive, logs = Landing.from_tables(spark, data_dir).planned(ALL_YEARS)
     files = logs.files.unionByName(archive.files.drop("file_name"))
     changes = incremental.file_changes(files, read_table(spark, data_dir, "ingestion_log"))
@@ -106,14 +142,22 @@ def resources_to_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_delay_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload only the delay years whose files changed, and say what happened to each year."""
+    """Load just the delay years with new content, and log what was done.
+
+    One row per planned or stored year: its `status` (`loaded`, `skipped` or merely `kept`), its
+    rows before and after, and how many entries it added to the load log.
+    """
     warehouse = seeded_warehouse(spark, data_dir, "delay", "ingestion_log")
     logs = Landing.from_tables(spark, data_dir).logs(ALL_YEARS)
     return incremental.load_changed_years(warehouse, logs)
 
 
 def stops_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the landed feed's stops into a register that starts from the loaded ones."""
+    """Carry the stops over from one feed edition to the next without losing any.
+
+    One row per stop id of either edition, as `inserted`, `updated`, `unchanged` or `retired`. A
+    renamed stop shows its `previous_name`, by which older delay records still know it.
+    """
     warehouse = empty_warehouse(spark)
     stop_register.start_register(warehouse, read_table(spark, data_dir, "raw_stops"))
     incoming = read_feed(Landing.from_tables(spark, data_dir).archive(), ["stops"])
@@ -122,59 +166,103 @@ def stops_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the cleaned routes, whose short name is the key to the delay logs."""
+    """Publish the routes with trimmed names and a numeric type.
+
+    No row is dropped. The short name is the number that the delay logs use, so its leading zeros
+    stay. A type that isn't an integer fails the build.
+    """
     return _published(spark, "silver.routes", _typed(spark, data_dir, "routes"))
 
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the typed trips."""
+    """Publish the trips with a numeric direction.
+
+    No row is dropped and ids stay as they are. An empty direction is null; any other that isn't an
+    integer fails the build.
+    """
     return _published(spark, "silver.trips", _typed(spark, data_dir, "trips"))
 
 
 def silver_stop_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the typed stop times."""
+    """Publish the calls of all trips with a numeric sequence.
+
+    No row is dropped. A sequence that isn't an integer fails the build. Clock times stay behind in
+    bronze, unchecked.
+    """
     return _published(spark, "silver.stop_times", _typed(spark, data_dir, "stop_times"))
 
 
 def silver_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the cleaned, typed delay records."""
+    """Publish the delay records with real dates, integers and bare route numbers.
+
+    No row is dropped. Free text is trimmed, and is null if nothing remains. A date or an integer
+    that can't be read fails the build.
+    """
     return _published(spark, "silver.delay", _typed(spark, data_dir, "delay"))
 
 
 def silver_route_xref(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the pairs of logged route numbers and scheduled routes, unmatched ones included."""
+    """Publish the link from each logged route number to the routes of that name.
+
+    Numbers compare as text, and one that several route rows share gets a row for each. A number
+    that the schedule lacks stays, not `matched`, so that the gap can be seen.
+    """
     pairs = silver.route_xref(_typed(spark, data_dir, "delay"), _typed(spark, data_dir, "routes"))
     return _published(spark, "silver.route_xref", pairs)
 
 
 def avg_stops_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the mean number of distinct stops that a route serves."""
+    """Publish how many different stops a route serves on average.
+
+    One row, with the number of `routes_counted`: the known routes that have any stop time. Repeated
+    rows change nothing, and the mean is exact to two places.
+    """
     feed = (_typed(spark, data_dir, table) for table in ("routes", "trips", "stop_times"))
     return _published(spark, "gold.avg_stops_per_route", gold.avg_stops_per_route(*feed))
 
 
 def route_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the number of scheduled trips of every route."""
+    """Publish how many trips the feed lists for each route.
+
+    One row per route id and names, for routes with any trip. Rows count as they come, so repeats
+    raise the figure; `trip_count_inflation` shows by how much.
+    """
     return _published(spark, "gold.route_trip_counts", _trip_counts(spark, data_dir))
 
 
 def avg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both tables of mean delays and return the mean over all records."""
+    """Publish how many minutes a logged delay lasts on average.
+
+    One row, over every record that states a delay, even a zero, negative or repeated one. It is
+    published together with the means by route, so the two always agree.
+    """
     return _with_mean_delays(spark, data_dir).table("gold.avg_delay")
 
 
 def avg_delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish both tables of mean delays and return the mean of every route number."""
+    """Publish the average delay of each route number, scheduled or not.
+
+    Records count as in `avg_delay`, if their route starts with a number. Means are exact to two
+    places.
+    """
     return _with_mean_delays(spark, data_dir).table("gold.avg_delay_by_route")
 
 
 def top_routes_by_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequently scheduled routes."""
+    """Rank the ten routes that have the most trips.
+
+    The counts are those of `route_trip_counts`. Ties go by id and names, so no `rank` is shared and
+    the list is the same in every run.
+    """
     return reports.most_scheduled_routes(_trip_counts(spark, data_dir))
 
 
 def least_reliable_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten routes with the highest mean delay among those with at least 100 records."""
+    """Rank the ten route numbers whose delays are longest on average.
+
+    A number needs 100 records to be ranked, so that one bad day can't put it on top. Ties in the
+    rounded mean go by the number.
+    """
     return reports.least_reliable_routes(gold.avg_delay_by_route(_typed(spark, data_dir, "delay")))
 
 

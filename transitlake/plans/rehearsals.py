@@ -23,7 +23,11 @@ logger = logging.getLogger(__name__)
 
 
 def staged_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run stage by stage, stop in the middle of silver, restart, and count every table's rows."""
+    """Rehearse a run that is broken off halfway and started again.
+
+    The stages run singly until silver has its feed tables. A whole run then follows from the stored
+    manifest. The result counts the rows of all 14 tables, which are those of a run without a break.
+    """
     warehouse, landing = Warehouse.in_scratch(spark), Landing.from_tables(spark, data_dir)
     for stage in ("ddl", "ingest", "bronze"):
         runner.run(warehouse, landing, stage=stage, years=ALL_YEARS)
@@ -39,7 +43,11 @@ def staged_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reset_and_rescope(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the warehouse holds before a reset, after it, and after a run of the default scope."""
+    """Rehearse going from all years back to the default one.
+
+    A plain run never removes a year, so this takes a reset. One row per `phase` says what the
+    warehouse holds `before`, after the `reset`, and `after` the run that follows.
+    """
     warehouse = seeded_warehouse(spark, data_dir, *BRONZE_DATA_TABLES)
     runner.run(warehouse, stage="silver")
     runner.run(warehouse, stage="gold")
@@ -63,7 +71,11 @@ def _contents(warehouse: Warehouse, phase: str) -> DataFrame:
 
 
 def silver_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the silver feed tables from the loaded edition, then from the landed one."""
+    """Rehearse the change of silver from the loaded feed edition to the landed one.
+
+    Routes, trips and stop times switch in one release. The result gives the rows and distinct ids
+    of each under the `old` and the `new` edition.
+    """
     warehouse = seeded_warehouse(spark, data_dir, "routes", "trips", "stop_times")
     warehouse.publish(silver.feed_group(warehouse))
     old = _edition(warehouse, "old")
@@ -87,7 +99,11 @@ def _edition(warehouse: Warehouse, edition: str) -> DataFrame:
 
 
 def feed_reload_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try every listed archive in turn: was it `committed`, and what did bronze hold afterwards?"""
+    """Rehearse loading each listed archive in turn, sound or not.
+
+    One row per archive and feed table says whether the load was `committed` and how many rows the
+    table then had. A rejected archive changes none of the four, and its reason is logged.
+    """
     warehouse = seeded_warehouse(spark, data_dir, *FEED_TABLES)
     attempts = spark.createDataFrame(
         [], "resource_id string, table_name string, committed boolean, row_count bigint"
@@ -102,7 +118,11 @@ def feed_reload_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_rebuild_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Go back to each year's first listed log: can silver be `rebuilt`, and what is served?"""
+    """Rehearse going back to the logs that were later republished.
+
+    Bronze takes any text, but silver is only `rebuilt` if all of it can be typed, and otherwise
+    goes on serving what it had. One row per year gives the rows of both tables afterwards.
+    """
     warehouse = seeded_warehouse(spark, data_dir, "delay")
     warehouse.publish(silver.delay_group(warehouse))
     original_logs = Landing.from_tables(spark, data_dir).logs(ALL_YEARS, first_listed=True)

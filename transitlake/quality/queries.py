@@ -13,17 +13,29 @@ from transitlake.sources.tables import read_table, read_tables
 
 
 def feed_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every landed feed file, and name those that would abort a load."""
+    """Name the landed feed files that a load would reject, and why.
+
+    A load stops at the first fault; this finds them all. One row per file of a loaded member, with
+    a `verdict` of `bad_encoding`, `open_quote`, `ragged` or `ok`, and its record counts.
+    """
     return landed_files.feed_verdicts(read_table(spark, data_dir, "feed_files"))
 
 
 def delay_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The header layouts of all landed delay files, and what a load would make of them."""
+    """Show how the headers of the delay logs vary, and what each variant costs.
+
+    One row per resource and header, with the headers that a load ignores, the columns that it
+    leaves null and those that are given twice. Unplanned resources are included.
+    """
     return landed_files.header_layouts(Landing.from_tables(spark, data_dir).all_log_files())
 
 
 def delay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split all landed delay records into sound and quarantined; list every unreadable cell."""
+    """Set aside the landed delay records that can't be typed, and type the rest.
+
+    Both tables are published together. The result has one row per unreadable cell, with its file,
+    record number, column and text, so that it can be sent back to the publisher.
+    """
     warehouse = empty_warehouse(spark)
     landed_files.quarantine_delays(warehouse, Landing.from_tables(spark, data_dir).all_log_files())
     quarantined = warehouse.table(landed_files.QUARANTINE)
@@ -31,50 +43,86 @@ def delay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The repeated ids and broken links that silently inflate or shrink the published answers."""
+    """List the feed's ids that are defined twice, never defined or never used.
+
+    The gold tables take such rows as they come, so these explain a figure that looks too high or
+    too low. One row per `problem` and `id`, with the number of rows affected.
+    """
     names = ("raw_routes", "raw_trips", "raw_stops", "raw_stop_times")
     return feed.integrity_problems(*read_tables(spark, data_dir, *names))
 
 
 def trip_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips whose stop times contradict themselves."""
+    """List the trips that no vehicle could run as they are written.
+
+    A trip is listed if it has fewer than two `calls`, `clashes` of two stops under one sequence
+    number, or `backward_steps` that arrive before the last timed call was left.
+    """
     return feed.inconsistent_trips(read_table(spark, data_dir, "raw_stop_times"))
 
 
 def xref_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many delay routes and records reconcile with the schedule, per year and overall."""
+    """Measure how much of the delay logs can be tied to a scheduled route.
+
+    One row per year and one for `all`, counting route numbers and records. A falling `match_rate`
+    means that routes were renumbered or that a log changed its style.
+    """
     return delays.match_rates(*read_tables(spark, data_dir, "raw_delay", "raw_routes"))
 
 
 def delay_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile each delay column per year, to reveal columns that emptied or changed meaning."""
+    """Count the nulls, blanks and distinct values of each delay column, year by year.
+
+    A header that isn't recognised loads as nulls without any error, and shows up here as a jump
+    between two years. Values are compared as raw text.
+    """
     return delays.column_profile(read_table(spark, data_dir, "raw_delay"))
 
 
 def delay_year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each loaded delay year for repeats, misfiled dates, wrong weekdays and empty days."""
+    """Check that each loaded year is complete and that its dates make sense.
+
+    One row per year counts exact repeats, records without a date, from another year or under the
+    wrong weekday, and the days of the year on which nothing was logged.
+    """
     return delays.year_coverage(read_table(spark, data_dir, "raw_delay"))
 
 
 def avg_delay_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the mean delay moves without repeats, zero and negative delays, and placeholders."""
+    """Show how the mean delay moves when doubtful records are left out.
+
+    The published mean counts repeats, zero and negative delays and the placeholder 999. One row per
+    year, or `all`, and cleaning `rule` gives the mean without them.
+    """
     return answers.mean_delay_by_rule(read_table(spark, data_dir, "raw_delay"))
 
 
 def trip_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each route's trip rows are distinct runs, and what the others are."""
+    """Show how many of each route's trip rows are runs of their own.
+
+    The rest have no calls, repeat a trip id or copy a run under a new id, and all of them raise the
+    published count. One row per route id of the trips.
+    """
     return answers.trip_counts_by_kind(*read_tables(spark, data_dir, "raw_trips", "raw_stop_times"))
 
 
 def route_schedule_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank routes by how many trips differ between the loaded feed and the newly landed one."""
+    """Find the routes whose timetable the landed feed changes most.
+
+    One row per route counts trips `added`, `removed`, `changed` in their services or calls, and
+    `unchanged`. `update_rank` orders routes by the first three together; equals share a rank.
+    """
     old = read_tables(spark, data_dir, "raw_trips", "raw_stop_times")
     new = read_feed(Landing.from_tables(spark, data_dir).archive(), ["trips", "stop_times"])
     return editions.schedule_changes(*old, new["trips"], new["stop_times"])
 
 
 def delay_restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show, before a reload, how many records each republished year keeps, adds and withdraws."""
+    """Preview what a reload would do to the records of each planned year.
+
+    Records have no id, so they are compared by all ten raw values, with their repeats. A correction
+    therefore counts as one `removed` and one `added`; the others are `kept`.
+    """
     logs = Landing.from_tables(spark, data_dir).logs(ALL_YEARS)
     loaded = read_table(spark, data_dir, "raw_delay").where(F.col("_year").isin(logs.years))
     return editions.restatements(logs.resource_table(), loaded, bronze.delay_rows(logs.files))

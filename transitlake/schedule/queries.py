@@ -7,95 +7,167 @@ from transitlake.sources.tables import read_table, read_tables
 
 
 def timetable_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed times as seconds, past midnight too, with the calls between timing points filled in."""
+    """Give every call of every trip a time in seconds.
+
+    Feeds often time only some calls. Those in between are spaced evenly and marked as `filled`;
+    those before the first or after the last timed call stay null. Times run on past midnight.
+    """
     return timetable.filled_times(read_table(spark, data_dir, "raw_stop_times"))
 
 
 def stops_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of distinct stops of every route, and how many no other route serves."""
+    """Count the stops of each route, and those that depend on it alone.
+
+    One row per known route with any stop time. `stop_count` is what `avg_stops_per_route` averages,
+    and `sole_stops` would lose all service without the route.
+    """
     feed = read_tables(spark, data_dir, "raw_routes", "raw_trips", "raw_stop_times")
     return routes.stop_counts(*feed)
 
 
 def approx_stops_per_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of each route's number of distinct stops, for a quick look at a large feed."""
+    """Estimate the stops of each route from sketches instead of exact sets.
+
+    The routes are those of `stops_per_route`. The standard error is 0.8%, and small counts are
+    practically exact.
+    """
     feed = read_tables(spark, data_dir, "raw_routes", "raw_trips", "raw_stop_times")
     return routes.estimated_stop_counts(*feed)
 
 
 def route_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's distinct stop sequences, such as branches and short turns, ranked by use."""
+    """List the different ways in which each route is run.
+
+    A pattern is the `stops` of a trip in order, so branches, short turns and the way back each have
+    one. `pattern_rank` 1 is the pattern with the most trips.
+    """
     return routes.patterns(*_trips_and_stop_times(spark, data_dir))
 
 
 def route_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairs of routes that run along the same stretches, and how much they overlap."""
+    """Find routes that duplicate one another for part of their way.
+
+    One row per pair with `shared_links`, moves between the same two stops in the same direction.
+    `jaccard` is their share of all links of either. A common stop alone doesn't count.
+    """
     return routes.overlaps(*_trips_and_stop_times(spark, data_dir))
 
 
 def route_service_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's service day: trips, first and last times, vehicle hours and distance."""
+    """Add up what each route offers on each kind of day.
+
+    One row per route and service, with its trips, its first start and last end in seconds, and the
+    hours and kilometres run. Only trips that end after they start count.
+    """
     return service.service_summary(*_trips_and_stop_times(spark, data_dir))
 
 
 def route_headways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled gaps between departures, and the wait that they imply."""
+    """Measure how often each route leaves each stop, and how evenly.
+
+    One row per route, service, direction and stop with two or more departures. Besides the gaps,
+    `expected_wait_s` is what a rider without a timetable waits on average.
+    """
     return service.headways(*_trips_and_stop_times(spark, data_dir))
 
 
 def peak_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many trips run at once at the peak, per route and for the whole network."""
+    """Find the size of fleet that the schedule needs at the least.
+
+    That is the most trips under way in one second, given with the first such second. One row per
+    service and route, and one with a null route for the service as a whole.
+    """
     return service.peak_trips(*_trips_and_stop_times(spark, data_dir))
 
 
 def block_layovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recovery time between a vehicle's trips, and the blocks that can't run as scheduled."""
+    """Check how much slack a vehicle has between one trip and its next.
+
+    One row per service and block of two or more trips. Little slack passes a delay on to the next
+    trip, and a block with any `overlap_count` can't be run by one vehicle.
+    """
     return service.layovers(*_trips_and_stop_times(spark, data_dir))
 
 
 def scheduled_running_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time and speed that the schedule allows between consecutive timing points."""
+    """Measure the time and speed that the schedule allows between timing points.
+
+    One row per ordered pair of stops that follow one another with times. An impossible speed points
+    to a mistyped time or position.
+    """
     return speeds.running_times(*read_tables(spark, data_dir, "raw_stops", "raw_stop_times"))
 
 
 def route_accessibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each route's service can be used with a wheelchair."""
+    """Measure how much of each route can be used with a wheelchair.
+
+    One row per route counts accessible trips and stops. `step_free_share` is the part of its calls
+    at which both the vehicle and the stop, or its station, are accessible.
+    """
     feed = read_tables(spark, data_dir, "raw_trips", "raw_stops", "raw_stop_times")
     return access.route_accessibility(*feed)
 
 
 def stop_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every stop's number of trips and routes and its busiest hour, unserved stops included."""
+    """Say how busy each stop is, and at what hour it is busiest.
+
+    One row per listed stop, with its distinct trips and routes over all services. A stop that
+    nothing serves has zeros, which makes forgotten stops easy to find.
+    """
     return stops.activity(*read_tables(spark, data_dir, "raw_stops", "raw_stop_times", "raw_trips"))
 
 
 def nearby_stops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of stops within 250 metres, the candidates for walking transfers."""
+    """Pair the stops that are a short walk apart.
+
+    One row per pair of different ids within 250 metres over the globe, the lesser id first. Stops
+    without a possible position are left out.
+    """
     return stops.nearby_pairs(read_table(spark, data_dir, "raw_stops"))
 
 
 def transfer_waits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long riders who arrive at a stop wait for the next departure of another route."""
+    """Measure how well routes connect at each stop.
+
+    One row per stop and service. An arrival is `connected` if another route leaves between 2 and 30
+    minutes later, and `mean_wait_s` is the mean wait of those that are.
+    """
     return stops.transfer_waits(*_trips_and_stop_times(spark, data_dir))
 
 
 def network_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The islands of the network: groups of stops that no trip connects with the rest."""
+    """Split the stops into islands that no trip joins.
+
+    One row per stop that is called at, with the least stop id of its island as `component`, and the
+    island's size. A small island often means a mistyped stop id.
+    """
     return network.islands(read_table(spark, data_dir, "raw_stop_times"))
 
 
 def fewest_rides_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rides it takes to reach each stop from the busiest interchange."""
+    """Count the rides from the busiest stop to every other, whatever the time.
+
+    Riders may change as often as needed, but only within one stop. `rides` is null for a stop that
+    can't be reached.
+    """
     return network.fewest_rides(read_table(spark, data_dir, "raw_stop_times"))
 
 
 def earliest_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest weekday arrival at every stop, leaving the busiest interchange at eight."""
+    """Find how soon each stop is reached from the busiest one, on a weekday from 8:00.
+
+    One row per reachable stop, with `arrival_s` in seconds of the service day. Changes are
+    unlimited and take no time, but only happen within one stop.
+    """
     return network.earliest_arrivals(*_trips_and_stop_times(spark, data_dir))
 
 
 def stop_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each stop is to the scheduled flow of vehicles."""
+    """Rate the stops by how much of the scheduled traffic leads to them.
+
+    The `score` is a PageRank over all moves between consecutive stops, right to 1%. Scores sum to
+    1, and the highest mark the stops whose closure would be felt most widely.
+    """
     return network.importance(read_table(spark, data_dir, "raw_stop_times"))
 
 

@@ -13,7 +13,11 @@ from transitlake.streaming.replay import replay
 
 
 def stream_delay_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load delay files into bronze as they land, each once, and count what each year then holds."""
+    """Replay the landed delay files into bronze as if they were arriving.
+
+    Each file of a planned log is appended once, however often the stream is restarted. One row per
+    year counts the stored records and those with a delay and a gap.
+    """
     logs = Landing.from_tables(spark, data_dir).logs(ALL_YEARS)
     warehouse = replay(logs.landed, partial(delays.load_files, logs=logs.resources))
     return (
@@ -28,24 +32,40 @@ def stream_delay_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_avg_delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every route's mean delay current as records arrive."""
+    """Replay the delay records into a live table of mean delays by route.
+
+    Each batch replaces the rows of the routes that it touches. Unreadable delays are passed over;
+    otherwise the table ends up as `avg_delay_by_route`, with total minutes.
+    """
     records = read_table(spark, data_dir, "raw_delay")
     return replay(records, delays.route_means).table(delays.ROUTE_MEANS)
 
 
 def stream_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep daily totals current, correcting past days when late records arrive."""
+    """Replay the delay records into a live table of totals by day.
+
+    A record counts on the day that it is dated, however late it comes. One row per day gives its
+    records, minutes, longest delay and severe delays.
+    """
     records = read_table(spark, data_dir, "raw_delay")
     return replay(records, delays.daily_totals).table(delays.DAILY_TOTALS)
 
 
 def stream_delay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn arriving records, some sent or typed twice, into a table with each incident once."""
+    """Replay the delay records into a table without copies.
+
+    Records are cleaned before they are compared, so a copy in another date form or with other
+    spacing is found too, however much later. Records without a date and time are left out.
+    """
     records = read_table(spark, data_dir, "raw_delay")
     return replay(records, delays.distinct_records).table(delays.DISTINCT_RECORDS)
 
 
 def stream_severe_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise one alert when a route reaches three severe delays in a day."""
+    """Replay the delay records into a table of alerts about routes with a bad day.
+
+    An alert is added by the batch that brings a route's third delay of 30 minutes or more on one
+    date, and never again. It names the scheduled route, if there is one.
+    """
     records, routes = read_tables(spark, data_dir, "raw_delay", "raw_routes")
     return replay(records, partial(delays.severe_alerts, raw_routes=routes)).table(delays.ALERTS)
