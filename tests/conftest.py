@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
         session_builder()
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.showConsoleProgress", "false")

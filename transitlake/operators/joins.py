@@ -23,13 +23,20 @@ def look_up(
     """Join `rows`, in which a key may be hot, to a `table` that was just grouped by that key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle, and a side that is already grouped by the key gets none. Rebalancing gives it one.
-    `rows` is never broadcast; `table` only in a left join, if Spark finds it small enough.
+    shuffle, and a side that is already grouped by the key gets none. So `table` is spread anew, by
+    a hash: dealing rows in turn could misplace some when a lost executor's part is computed again.
+    `rows` is never broadcast; `table` only if the join isn't inner and Spark finds it small enough.
     """
-    spread = table.hint("rebalance")
+    keys = [on] if isinstance(on, str) else on
+    spread = table.repartition(F.xxhash64(*keys))
     return shuffled_join(rows, spread, on) if how == "inner" else rows.join(spread, on, how)
 
 
+def known_to(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The `rows` whose key is in `table`. Its repeats there are merged before they are moved."""
+    return look_up(rows, table.select(key).distinct(), key, "left_semi")
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.numeric import exact_mean
 from transitlake.operators.fields import distinct_complete
-from transitlake.operators.joins import shuffled_join
+from transitlake.operators.joins import known_to, shuffled_join
 from transitlake.storage.warehouse import Change, Warehouse, Written
 
 
@@ -28,7 +28,7 @@ def avg_stops_per_route(routes: DataFrame, trips: DataFrame, stop_times: DataFra
         route_calls(trips, stop_times)
         .groupBy("route_id")
         .agg(F.count_distinct("stop_id").alias("stops"))
-        .join(routes, "route_id", "left_semi")
+        .transform(known_to, routes, "route_id")
     )
     return per_route.agg(
         exact_mean("stops").alias("avg_stops_per_route"), F.count("*").alias("routes_counted")

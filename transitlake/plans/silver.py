@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from transitlake.functions.parsing import read_date, read_int, strict
 from transitlake.functions.text import route_number, trimmed
 from transitlake.operators.fields import distinct_complete
+from transitlake.operators.joins import known_to
 from transitlake.storage.warehouse import Change, Warehouse, Written
 
 
@@ -53,15 +54,23 @@ def delay(raw: DataFrame, *lineage: str) -> DataFrame:
 
 
 def route_xref(delays: DataFrame, schedule_routes: DataFrame) -> DataFrame:
-    """Pair each logged route number with every route of that short name, or else with nulls."""
+    """Pair each logged route number with every route of that short name, or else with nulls.
+
+    This is a left join in two halves, because Spark can't split the right side of a left join, and
+    any number of routes may share a name.
+    """
     numbers = distinct_complete(delays.selectExpr("route AS delay_route"), "delay_route")
     partners = schedule_routes.select(
         F.col("route_short_name").alias("delay_route"),
         F.col("route_id").alias("gtfs_route_id"),
         F.col("route_long_name").alias("gtfs_route_name"),
     )
-    paired = numbers.join(partners, "delay_route", "left")
-    return paired.withColumn("matched", F.col("gtfs_route_id").isNotNull())
+    lone_numbers = numbers.join(partners.select("delay_route").distinct(), "delay_route", "anti")
+    return (
+        known_to(partners, numbers, "delay_route")
+        .unionByName(lone_numbers, allowMissingColumns=True)
+        .withColumn("matched", F.col("gtfs_route_id").isNotNull())
+    )
 
 
 def feed_group(warehouse: Warehouse) -> list[Change]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from transitlake.functions.parsing import HOUR
 from transitlake.operators.fields import complete
 from transitlake.operators.graphs import connected_components, page_rank
-from transitlake.operators.joins import look_up
+from transitlake.operators.joins import known_to, look_up
 from transitlake.schedule.timetable import TIMES, WEEKDAY_SERVICE, trip_calls, trip_links
 from transitlake.storage.scratch import materialize, read_together, save
 
@@ -56,8 +56,7 @@ def earliest_arrivals(
     service_id: str = WEEKDAY_SERVICE,
 ) -> DataFrame:
     """The earliest `arrival_s` at every stop that a rider leaving the busiest stop can reach."""
-    in_service = trips.where(F.col("service_id") == service_id)
-    running = stop_times.join(in_service, "trip_id", "left_semi")
+    running = known_to(stop_times, trips.where(F.col("service_id") == service_id), "trip_id")
     calls = trip_calls(running, optional=TIMES).where(F.greatest(*TIMES) >= leave_s)
     origin = materialize(_busiest(complete(stop_times, "stop_id"), leave_s))
     still_open = "cost IS NULL OR arrival_s < cost"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.operators.fields import distinct_complete
-from transitlake.operators.joins import look_up, shuffled_join, tiled_join
+from transitlake.operators.joins import known_to, look_up, shuffled_join, tiled_join
 from transitlake.operators.sequences import sequenced
 from transitlake.plans.gold import route_calls
 from transitlake.schedule.timetable import trip_calls, trip_links
@@ -16,7 +16,7 @@ _SKETCH_BITS = 14
 
 def served_stops(routes: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """The distinct `route_id` and `stop_id`, null included, of the calls of all known routes."""
-    return route_calls(trips, stop_times).distinct().join(routes, "route_id", "left_semi")
+    return known_to(route_calls(trips, stop_times).distinct(), routes, "route_id")
 
 
 def stop_counts(routes: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def estimated_stop_counts(routes: DataFrame, trips: DataFrame, stop_times: DataF
     stop = F.when(F.col("stop_id").isNotNull(), F.xxhash64("stop_id"))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg(stop, _SKETCH_BITS))
     by_route = route_calls(trips, stop_times).groupBy("route_id")
-    return by_route.agg(estimate.alias("approx_stops")).join(routes, "route_id", "left_semi")
+    return known_to(by_route.agg(estimate.alias("approx_stops")), routes, "route_id")
 
 
 def patterns(trips: DataFrame, stop_times: DataFrame) -> DataFrame:

@@ -13,10 +13,10 @@ LARGE_FILE_BYTES = 512 * 1024
 WAVES_TO_EVEN_OUT = 8
 
 # A quote opens a quoted cell only at the start of a cell; one that is never closed runs to the
-# end of the file. All repetition is possessive, so matching is linear and needs no stack.
-_OPEN_CELL = r'"(?:[^"]++|"")*+'
-_CELL = rf'(?:{_OPEN_CELL}"?)?+[^,]*+'
-_RECORD = rf'(?!\z)((?:[^"\r\n]++|(?<![^,\r\n]){_OPEN_CELL}"?|")*+)(?:\r\n?|\n|\z)'
+# end of the file. Groups repeat possessively, so matching is linear and needs no stack.
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_CELL = rf'(?:"{_QUOTED_TEXT}"?)?+[^,]*'
+_RECORD = rf'(?!\z)((?:[^"\r\n]+|(?<![^,\r\n])"{_QUOTED_TEXT}"?|")*+)(?:\r\n?|\n|\z)'
 _BYTE_ORDER_MARK = "x'EFBBBF'"
 
 # SQL over a file's `content`. `TEXT` drops a byte order mark, and `STRICT_TEXT` also fails the job,
@@ -74,7 +74,7 @@ def cell_value(raw_cell: str) -> str:
     """SQL for a raw cell's value: null if nothing is written, '' for an empty pair of quotes."""
     return f"""
         CASE WHEN startswith({raw_cell}, '"')
-                THEN replace(regexp_replace({raw_cell}, '^"((?:[^"]++|"")*+)"?', '$1'), '""', '"')
+                THEN replace(regexp_replace({raw_cell}, '^"({_QUOTED_TEXT})"?', '$1'), '""', '"')
              WHEN {raw_cell} <> '' THEN {raw_cell}
         END
     """
@@ -83,4 +83,4 @@ def cell_value(raw_cell: str) -> str:
 def has_open_quote(cells: str) -> str:
     """SQL for whether a record, given by its raw cells, ends inside a quoted cell."""
     last = f"element_at({cells}, -1)"
-    return rf"""(startswith({last}, '"') AND {last} RLIKE r'^{_OPEN_CELL}\z')"""
+    return rf"""(startswith({last}, '"') AND {last} RLIKE r'^"{_QUOTED_TEXT}\z')"""

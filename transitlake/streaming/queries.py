@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.schemas import DELAY_COLUMNS
 from transitlake.sources.catalog import ALL_YEARS
 from transitlake.sources.landing import Landing
 from transitlake.sources.tables import read_table, read_tables
@@ -37,7 +38,7 @@ def stream_avg_delay_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     Each batch replaces the rows of the routes that it touches. Unreadable delays are passed over;
     otherwise the table ends up as `avg_delay_by_route`, with total minutes.
     """
-    records = read_table(spark, data_dir, "raw_delay")
+    records = read_table(spark, data_dir, "raw_delay").select("route", "min_delay")
     return replay(records, delays.route_means).table(delays.ROUTE_MEANS)
 
 
@@ -47,7 +48,7 @@ def stream_daily_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     A record counts on the day that it is dated, however late it comes. One row per day gives its
     records, minutes, longest delay and severe delays.
     """
-    records = read_table(spark, data_dir, "raw_delay")
+    records = read_table(spark, data_dir, "raw_delay").select("report_date", "min_delay")
     return replay(records, delays.daily_totals).table(delays.DAILY_TOTALS)
 
 
@@ -57,7 +58,7 @@ def stream_delay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     Records are cleaned before they are compared, so a copy in another date form or with other
     spacing is found too, however much later. Records without a date and time are left out.
     """
-    records = read_table(spark, data_dir, "raw_delay")
+    records = read_table(spark, data_dir, "raw_delay").select(*DELAY_COLUMNS)
     return replay(records, delays.distinct_records).table(delays.DISTINCT_RECORDS)
 
 
@@ -67,5 +68,6 @@ def stream_severe_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     An alert is added by the batch that brings a route's third delay of 30 minutes or more on one
     date, and never again. It names the scheduled route, if there is one.
     """
-    records, routes = read_tables(spark, data_dir, "raw_delay", "raw_routes")
+    raw_delay, routes = read_tables(spark, data_dir, "raw_delay", "raw_routes")
+    records = raw_delay.select("route", "report_date", "min_delay")
     return replay(records, partial(delays.severe_alerts, raw_routes=routes)).table(delays.ALERTS)
