@@ -62,6 +62,17 @@ def test_a_named_query_on_the_warehouse(spark, root, tmp_path):
     assert_rows(spark.read.parquet(output), expected)
 
 
+def test_new_files_are_tried_against_the_warehouse_without_changing_it(spark, root, tmp_path):
+    publisher, landing, output = Publisher(), str(tmp_path / "landing"), str(tmp_path / "result")
+    publisher.files["2024/late.csv"] = b"Line,Delay\n2,8\n"
+    assert main(["pack", publisher.download_to(tmp_path), landing]) == 0
+    before = Warehouse(spark, root).describe("bronze.delay")
+    assert main(["query", root, "refresh_run", "--landing", landing, "--output", output]) == 0
+    refreshed = spark.read.parquet(output).select("route", "delay_records", "matched")
+    assert_rows(refreshed, [("1", 2, True), ("2", 1, True), ("9", 1, False)])
+    assert Warehouse(spark, root).describe("bronze.delay") == before
+
+
 def test_the_first_runs_tables_are_superseded(root, capsys):
     assert main(["superseded", root]) == 0
     assert "tables/gold.avg_delay-" in capsys.readouterr().out

@@ -10,11 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from transitlake.errors import TransitLakeError, UsageError, rejecting_bad_input
 from transitlake.plans import reports, runner
-from transitlake.plans.layers import LAYERS
+from transitlake.plans.layers import LAYERS, with_landed_files
 from transitlake.registry import QUERIES
 from transitlake.session import session_builder
 from transitlake.sources.catalog import ALL_YEARS, DEFAULT_YEARS, LogNames
 from transitlake.sources.landing import Landing
+from transitlake.sources.packing import pack
 from transitlake.sources.tables import read_arrivals
 from transitlake.storage.views import register_views
 from transitlake.storage.warehouse import Warehouse
@@ -43,6 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _pack(options: Namespace) -> None:
+    """Pack downloaded files into Parquet tables, cutting very large ones into parts."""
+    pack(_spark(), options.downloads, options.landing)
+
+
 def _run(options: Namespace) -> None:
     """Run the stages ddl, ingest, bronze, silver and gold, or one of them."""
     runner.run(
@@ -71,7 +77,10 @@ def _sql(options: Namespace) -> None:
 
 def _query(options: Namespace) -> None:
     """Run a named query on a warehouse or on a folder of input tables."""
-    _deliver(QUERIES[options.name](_spark(), options.data), options)
+    data_dir = options.data
+    if options.landing:
+        data_dir = with_landed_files(_spark(), data_dir, options.landing)
+    _deliver(QUERIES[options.name](_spark(), data_dir), options)
 
 
 def _queries(options: Namespace) -> None:
@@ -156,6 +165,9 @@ def _parser() -> ArgumentParser:
         added.add_argument("warehouse", help="the warehouse's root folder")
         return added
 
+    packing = add("pack", _pack)
+    packing.add_argument("downloads", help="the catalog and files as downloaded")
+    packing.add_argument("landing", help="a new folder for the packed tables")
     _add_run_options(add_for_warehouse("run", _run))
     add_for_warehouse("report", _report)
     sql = add_for_warehouse("sql", _sql)
@@ -165,6 +177,7 @@ def _parser() -> ArgumentParser:
     query = add("query", _query)
     query.add_argument("data", help="a warehouse, or a folder of input tables")
     query.add_argument("name", choices=QUERIES, metavar="name", help="as listed by `queries`")
+    query.add_argument("--landing", metavar="DIR", help="take the packed files from this folder")
     _add_output_options(query)
     _add_stream_options(add_for_warehouse("stream", _stream))
     add_for_warehouse("compact", _compact).add_argument("table", help="as layer.table")

@@ -6,10 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_ranked(rows: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
-    """The first `limit` rows, led by their `rank` from 1. Only those rows reach the window."""
-    rank = F.row_number().over(Window.orderBy(*order))
-    return rows.orderBy(*order).limit(limit).select(rank.alias("rank"), "*")
+def top_ranked(rows: DataFrame, ascending: Sequence[Column], limit: int) -> DataFrame:
+    """The first `limit` rows, led by their `rank` from 1. Only those rows are gathered."""
+    entries = rows.select(F.struct(*ascending).alias("key"), F.struct("*").alias("row"))
+    return (
+        entries.orderBy("key")
+        .limit(limit)
+        .agg(F.sort_array(F.collect_list(F.struct("key", "row"))).alias("entries"))
+        .selectExpr("posexplode(entries)")
+        .selectExpr("pos + 1 AS rank", "col.row.*")
+    )
+
+
+def nulls_last(*columns: str) -> list[Column]:
+    """Keys that compare as the columns do in turn, but with null above every value."""
+    return [key for column in columns for key in (F.isnull(column), F.col(column))]
 
 
 def with_rank_by_count(rows: DataFrame, count: Column, name: str) -> DataFrame:

@@ -6,7 +6,13 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from transitlake import schemas
-from transitlake.sources.tables import read_table, table_path
+from transitlake.sources.tables import (
+    LANDED_TABLES,
+    TABLE_SCHEMAS,
+    read_table,
+    stored_name,
+    table_path,
+)
 from transitlake.storage.warehouse import Change, Warehouse
 
 LAYERS = ("bronze", "silver", "gold")
@@ -17,7 +23,7 @@ BRONZE_DATA_TABLES = (*FEED_TABLES, "delay")
 def create_layers(warehouse: Warehouse) -> None:
     """Create missing layers and bronze tables; existing tables keep their rows.
 
-    `landing` holds only the manifest. It describes the landed files, so it outlives a reset.
+    `landing` holds the manifest. It describes the landed files, so it outlives a reset.
     """
     bronze = {f"bronze.{table}": schema for table, schema in schemas.BRONZE.items()}
     warehouse.create(["landing", *LAYERS], bronze)
@@ -29,22 +35,6 @@ def reset_layers(warehouse: Warehouse) -> None:
     create_layers(warehouse)
 
 
-def adopt_bronze(warehouse: Warehouse, data_dir: str, tables: Iterable[str]) -> None:
-    """Start bronze tables from what earlier loads left in a data folder.
-
-    The warehouse never changes a file, so most tables are simply attached where they lie. Delays
-    are rewritten, because they must be stored by year.
-    """
-    sources = {table: table if table == "ingestion_log" else f"raw_{table}" for table in tables}
-    if sources.pop("delay", None):
-        rows = read_table(warehouse.spark, data_dir, "raw_delay")
-        rows = rows.withColumn("_source_path", F.lit(None).cast("string"))
-        warehouse.publish([Change("bronze.delay", rows, year_column="_year")])
-    warehouse.attach(
-        {f"bronze.{table}": table_path(data_dir, source) for table, source in sources.items()}
-    )
-
-
 def empty_warehouse(spark: SparkSession) -> Warehouse:
     """A new warehouse in scratch space, with all layers and no rows."""
     warehouse = Warehouse.in_scratch(spark)
@@ -53,7 +43,31 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def seeded_warehouse(spark: SparkSession, data_dir: str, *bronze_tables: str) -> Warehouse:
-    """A new warehouse in scratch space whose given bronze tables start from a data folder."""
-    warehouse = empty_warehouse(spark)
-    adopt_bronze(warehouse, data_dir, bronze_tables)
+    """A new warehouse in scratch space whose given bronze tables start from a data folder.
+
+    No warehouse ever changes a file, so tables are used where they lie if their layout allows it.
+    """
+    warehouse, source = empty_warehouse(spark), Warehouse(spark, data_dir)
+    if source.layers():
+        warehouse.borrow(source, [f"bronze.{table}" for table in bronze_tables])
+    else:
+        _adopt_raw_tables(warehouse, data_dir, bronze_tables)
     return warehouse
+
+
+def with_landed_files(spark: SparkSession, data_dir: str, landing_dir: str) -> str:
+    """A data folder that shows the loaded tables of one folder and the landed ones of another."""
+    combined = seeded_warehouse(spark, data_dir, *schemas.BRONZE)
+    combined.create([], {stored_name(name): TABLE_SCHEMAS[name] for name in LANDED_TABLES})
+    combined.attach({stored_name(name): table_path(landing_dir, name) for name in LANDED_TABLES})
+    return combined.root.uri
+
+
+def _adopt_raw_tables(warehouse: Warehouse, data_dir: str, tables: Iterable[str]) -> None:
+    """Delays are rewritten, because they must be stored by year. The rest is attached."""
+    sources = {table: table if table == "ingestion_log" else f"raw_{table}" for table in tables}
+    if sources.pop("delay", None):
+        rows = read_table(warehouse.spark, data_dir, "raw_delay")
+        rows = rows.withColumn("_source_path", F.lit(None).cast("string"))
+        warehouse.publish([Change("bronze.delay", rows, year_column="_year")])
+    warehouse.attach({stored_name(name): table_path(data_dir, name) for name in sources.values()})

@@ -6,15 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.operators.ranking import top_ranked
+from transitlake.operators.ranking import nulls_last, top_ranked
 from transitlake.storage.warehouse import Warehouse
 
 
 def most_scheduled_routes(route_trip_counts: DataFrame, limit: int = 10) -> DataFrame:
     """The routes with the most trips; ties go by id and names, so the order is always the same."""
-    names = ("route_id", "route_short_name", "route_long_name")
-    order = [F.desc("trip_count"), *(F.asc_nulls_last(name) for name in names)]
-    return top_ranked(route_trip_counts, order, limit)
+    ties = nulls_last("route_id", "route_short_name", "route_long_name")
+    return top_ranked(route_trip_counts, [-F.col("trip_count"), *ties], limit)
 
 
 def least_reliable_routes(
@@ -22,7 +21,7 @@ def least_reliable_routes(
 ) -> DataFrame:
     """The routes with the highest mean delay among those with enough records to judge by."""
     judged = avg_delay_by_route.where(F.col("delay_records") >= min_records)
-    return top_ranked(judged, [F.desc("avg_delay_minutes"), F.asc("route")], limit)
+    return top_ranked(judged, [-F.col("avg_delay_minutes"), F.col("route")], limit)
 
 
 def standard_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -43,15 +42,16 @@ def standard_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def answers(warehouse: Warehouse) -> DataFrame:
     """One row with all three answers: stops per route, most scheduled route and mean delay."""
-    top_route = most_scheduled_routes(warehouse.table("gold.route_trip_counts"), 1).select(
-        F.col("route_id").alias("top_route_id"),
-        F.col("route_short_name").alias("top_route_short_name"),
-        F.col("trip_count").alias("top_trip_count"),
+    stops, trips, delay = warehouse.tables(
+        "gold.avg_stops_per_route", "gold.route_trip_counts", "gold.avg_delay"
     )
-    stacked = (
-        warehouse.table("gold.avg_stops_per_route")
-        .unionByName(top_route, allowMissingColumns=True)
-        .unionByName(warehouse.table("gold.avg_delay"), allowMissingColumns=True)
+    top_route = most_scheduled_routes(trips, limit=1).selectExpr(
+        "route_id AS top_route_id",
+        "route_short_name AS top_route_short_name",
+        "trip_count AS top_trip_count",
+    )
+    stacked = stops.unionByName(top_route, allowMissingColumns=True).unionByName(
+        delay, allowMissingColumns=True
     )
     return stacked.agg(*(F.max(column).alias(column) for column in stacked.columns))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.text import trimmed
+from transitlake.operators.ranking import nulls_last
 from transitlake.storage.scratch import save
 from transitlake.storage.warehouse import Change, Warehouse
 
@@ -49,7 +50,7 @@ def _one_row_per_stop(raw_stops: DataFrame) -> DataFrame:
     stops = raw_stops.where(F.col("stop_id").isNotNull()).select(
         "stop_id", *(trimmed(name).alias(name) for name in _DETAILS)
     )
-    order = F.struct(*(part for name in _DETAILS for part in (F.isnull(name), F.col(name))))
+    order = F.struct(*nulls_last(*_DETAILS))
     return stops.groupBy("stop_id").agg(F.min_by(F.struct(*_DETAILS), order).alias("details"))
 
 

@@ -6,13 +6,14 @@
     delay/resource_id=<id>/<any name>        the CSV files or workbooks of a delay log
 
 The resource is a partition of the folder, so files of resources that aren't chosen are never
-opened. Spark holds a file in one value, so land anything above a few hundred megabytes in parts.
+opened. Spark holds a file in one value; `packing` cuts up those that are too large for that.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.sources.catalog import DELAY, FEED
+from transitlake.sources.tables import FILE_TABLES
 
 _LISTING = """
     result struct<resources array<
@@ -23,16 +24,23 @@ _FILES = "path string, modificationTime timestamp, length long, content binary,
 
 
 def read_downloads(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Open `catalog_resources`, `feed_files` or `delay_files`."""
-    match table:
-        case "catalog_resources":
-            return _listing(spark, folder, FEED).union(_listing(spark, folder, DELAY))
-        case "feed_files":
-            member = F.regexp_replace("file_name", r"\.\d+\.txt\z", ".txt")
-            return _files(spark, folder, FEED).withColumn("file_name", member)
-        case "delay_files":
-            return _files(spark, folder, DELAY).drop("file_name")
-    raise ValueError(f"a folder of downloads has no table {table!r}")
+    """Open `feed_files`, `delay_files` or `catalog_resources`."""
+    for dataset, name in FILE_TABLES.items():
+        if table == name:
+            return whole_files(spark, folder, dataset).select(*file_columns(dataset), "content")
+    return _listing(spark, folder, FEED).union(_listing(spark, folder, DELAY))
+
+
+def whole_files(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
+    return spark.read.load(f"{folder}/{dataset}", "binaryFile", _FILES)
+
+
+def file_columns(dataset: str) -> list[Column]:
+    """The `path` and `resource_id` of a row's file and, in a feed, its member's `file_name`."""
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    path = F.format_string(f"{dataset}/resource_id=%s/%s", "resource_id", name)
+    member = F.regexp_replace(name, r"\.\d+\.txt\z", ".txt").alias("file_name")
+    return [path.alias("path"), F.col("resource_id"), *([member] if dataset == FEED else [])]
 
 
 def _listing(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
@@ -46,13 +54,3 @@ def _listing(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
         "entry.url",
         "entry.last_modified",
     )
-
-
-def _files(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return spark.read.load(f"{folder}/{dataset}", "binaryFile", _FILES).select(
-        F.format_string(f"{dataset}/resource_id=%s/%s", "resource_id", name).alias("path"),
-        "resource_id",
-        name.alias("file_name"),
-        "content",
-    )

@@ -12,9 +12,7 @@ from transitlake.sources import catalog
 from transitlake.sources.catalog import DELAY, FEED, LogNames, Resource
 from transitlake.sources.delivery import Delivery
 from transitlake.sources.downloads import read_downloads
-from transitlake.sources.tables import read_table
-
-_FILE_TABLES = {FEED: "feed_files", DELAY: "delay_files"}
+from transitlake.sources.tables import FILE_TABLES, read_table
 
 
 class Landing:
@@ -41,7 +39,7 @@ class Landing:
         return catalog.resources(self._table("catalog_resources"), self._names)
 
     def files(self, dataset: str) -> DataFrame:
-        return self._table(_FILE_TABLES[dataset])
+        return self._table(FILE_TABLES[dataset])
 
     def planned(self, years: Sequence[int]) -> list[Delivery]:
         """The schedule archive and then the delay logs that a run over `years` loads."""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from transitlake import schemas
+from transitlake.sources.catalog import DELAY, FEED
 from transitlake.storage.warehouse import Warehouse
 
 TABLE_SCHEMAS = {
@@ -13,12 +14,19 @@ TABLE_SCHEMAS = {
     **{f"raw_{table}": schema for table, schema in schemas.RAW_FEED.items()},
     "raw_delay": schemas.RAW_DELAY,
 }
+FILE_TABLES = {FEED: "feed_files", DELAY: "delay_files"}
+LANDED_TABLES = ("catalog_resources", *FILE_TABLES.values())
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def stored_name(name: str) -> str:
+    """What an input table is called in a warehouse."""
+    return f"landing.{name}" if name in LANDED_TABLES else f"bronze.{name.removeprefix('raw_')}"
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Open tables with their declared schemas, which spares Spark a job to infer them.
 
@@ -26,7 +34,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     """
     warehouse = Warehouse(spark, data_dir)
     if warehouse.layers():
-        return warehouse.tables(*(f"bronze.{name.removeprefix('raw_')}" for name in names))
+        return warehouse.tables(*map(stored_name, names))
     return [
         spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name)) for name in names
     ]

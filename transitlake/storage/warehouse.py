@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
@@ -163,6 +163,12 @@ class Warehouse:
 
         self._releases.update(point_to_paths)
 
+    def borrow(self, source: Warehouse, names: Collection[str]) -> None:
+        """Start the named tables as they are now in another warehouse, without copying them."""
+        theirs = source._releases.newest()
+        borrowed = {name: replace(theirs.table(name), marks={}) for name in names}
+        self._releases.update(lambda release: release.tables.update(borrowed))
+
     def checkpoint_of(self, name: str) -> str:
         """Where the stream that feeds a table keeps its progress. A new table gets a new one."""
         unused = self.root.fresh(f"streams/{name}").uri
