@@ -12,11 +12,11 @@ from tests.support.files import landed
 from tests.support.tables import frame, input_table
 from transitlake.errors import RejectedInput, rejecting_bad_input
 from transitlake.quality.landed_files import feed_verdicts, header_layouts
-from transitlake.sources import csv_text
 from transitlake.sources.catalog import Resource
 from transitlake.sources.delay_logs import read_delay_logs
 from transitlake.sources.delivery import Delivery
 from transitlake.sources.feed import read_feed
+from transitlake.tuning import FILES_TO_EVEN_OUT, LARGE_FILE_BYTES, RECORDS_PER_BLOCK
 
 ARCHIVE = Resource("gtfs", None, "feed", "Schedule", "ZIP", None, None)
 BOM = b"\xef\xbb\xbf"
@@ -50,11 +50,10 @@ def written(rng: random.Random, records: list[list]) -> bytes:
     return rng.choice([b"", BOM]) + (text + rng.choice(["", line_end])).encode()
 
 
-@pytest.mark.parametrize("waves_to_even_out", [0, 8], ids=["in place", "shuffled"])
-def test_feed_cells_survive_a_round_trip(spark, monkeypatch, waves_to_even_out):
-    monkeypatch.setattr(csv_text, "WAVES_TO_EVEN_OUT", waves_to_even_out)
-    monkeypatch.setattr(csv_text, "RECORDS_PER_BLOCK", 3)
-    monkeypatch.setattr(csv_text, "LARGE_FILE_BYTES", 200)
+@pytest.mark.parametrize("to_even_out", [0, 8], ids=["in place", "shuffled"])
+def test_feed_cells_survive_a_round_trip(spark, configure, to_even_out):
+    configure({RECORDS_PER_BLOCK.key: 3, LARGE_FILE_BYTES.key: 200})
+    configure({FILES_TO_EVEN_OUT.key: to_even_out})
     rng = random.Random(0)
     contents = [
         [rng.choices(AWKWARD_CELLS, k=9) for _ in range(1 + size % 11)] for size in range(200)
@@ -101,9 +100,8 @@ def test_verdicts(spark):
     assert_rows(feed_verdicts(route_files(spark, *verdicts)), expected)
 
 
-def test_logs_of_any_layout_read_as_in_python(spark, monkeypatch):
-    monkeypatch.setattr(csv_text, "RECORDS_PER_BLOCK", 2)
-    monkeypatch.setattr(csv_text, "LARGE_FILE_BYTES", 60)
+def test_logs_of_any_layout_read_as_in_python(spark, configure):
+    configure({RECORDS_PER_BLOCK.key: 2, LARGE_FILE_BYTES.key: 60})
     rng = random.Random(0)
     headers = ["Date", "REPORT DATE", " Line\t", "route", "Min Delay", "Delay\n", "", "Run", "Code"]
     contents = []

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tests.support import brute_force
 from tests.support.compare import assert_rows, rows
 from tests.support.tables import frame
-from transitlake.operators import graphs, similarity, skew
+from transitlake.operators import graphs, similarity
 from transitlake.operators.joins import tiled_join
 from transitlake.operators.sequences import accumulated, sequenced
+from transitlake.tuning import CROWDED_BUCKET, MAX_GROUP_ROWS, TILE_ROWS
 
 
 def test_components_of_a_long_chain_a_star_and_a_loner(spark):
@@ -27,7 +28,8 @@ def test_roots_of_deep_trees(spark):
     assert_rows(graphs.roots(forest), [*((node, 8) for node in (*range(8), 20)), (30, 31)])
 
 
-def test_page_rank_with_a_hub_a_chain_a_trap_and_dead_ends(spark):
+def test_page_rank_with_a_hub_a_chain_a_trap_and_dead_ends(spark, configure):
+    configure({MAX_GROUP_ROWS.key: 1})
     spokes, chain = [f"s{n}" for n in range(300)], ["hub", *(f"c{n}" for n in range(40))]
     edges = [
         *((spoke, "hub", 1) for spoke in spokes),
@@ -45,8 +47,8 @@ def test_page_rank_with_a_hub_a_chain_a_trap_and_dead_ends(spark):
 
 
 @pytest.mark.parametrize("crowded", [1000, 6])
-def test_near_texts_misses_no_pair(spark, monkeypatch, crowded):
-    monkeypatch.setattr(similarity, "CROWDED_BUCKET", crowded)
+def test_near_texts_misses_no_pair(spark, configure, crowded):
+    configure({CROWDED_BUCKET.key: crowded})
     rng = random.Random(0)
 
     def some_texts() -> list[tuple]:
@@ -60,11 +62,11 @@ def test_near_texts_misses_no_pair(spark, monkeypatch, crowded):
 
 
 def test_a_tiled_join_spreads_one_key_over_tasks(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, TILE_ROWS.key: 8})
     left = [("hot", n) for n in range(60)] + [("hot", 0), ("cold", 1), ("left", 1), (None, 1)]
     right = [("hot", n) for n in range(40)] + [("cold", 2), ("right", 1), (None, 1)]
     sides = frame(spark, "key string, a int", left), frame(spark, "key string, b int", right)
-    joined = tiled_join(*sides, ["key"], tile_rows=8)
+    joined = tiled_join(*sides, ["key"])
     placed = rows(joined.select(F.spark_partition_id(), "key", "a", "b"))
     expected = [(key, a, b) for key, a in left for other, b in right if key and key == other]
     assert sorted(row[1:] for row in placed) == sorted(expected)
@@ -73,8 +75,8 @@ def test_a_tiled_join_spreads_one_key_over_tasks(spark, configure):
 
 
 @pytest.mark.parametrize("limit", [1000, 5])
-def test_neighbours_reach_across_pieces_without_a_value(spark, monkeypatch, limit):
-    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", limit)
+def test_neighbours_reach_across_pieces_without_a_value(spark, configure, limit):
+    configure({MAX_GROUP_ROWS.key: limit})
     groups = {"long": [None] * 9 + [1] + [None] * 80 + [2, 3, None], "short": [None, 4], "one": [5]}
     table = [(key, n, value) for key, values in groups.items() for n, value in enumerate(values, 1)]
 
@@ -90,8 +92,8 @@ def test_neighbours_reach_across_pieces_without_a_value(spark, monkeypatch, limi
 
 
 @pytest.mark.parametrize("limit", [1000, 5])
-def test_running_totals_carry_across_pieces(spark, monkeypatch, limit):
-    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", limit)
+def test_running_totals_carry_across_pieces(spark, configure, limit):
+    configure({MAX_GROUP_ROWS.key: limit})
     sizes = {"long": 50, "short": 2}
     expected = [
         (key, n, size - n, sum(range(n, size)), sum(range(size)))

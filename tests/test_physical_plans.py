@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.operators.joins import known_to, look_up
-from transitlake.operators.skew import MAX_GROUP_ROWS, split_hot_keys
+from transitlake.operators.skew import split_hot_keys
 from transitlake.plans import gold
 from transitlake.registry import QUERIES
 from transitlake.sources.feed import read_feed
 from transitlake.sources.landing import Landing
+from transitlake.tuning import MAX_GROUP_ROWS
 
 
 @pytest.fixture
@@ -81,7 +82,7 @@ def test_spark_can_split_a_hot_key_in_a_look_up(spark, configure, explain, join)
 
 
 def test_a_hot_key_is_found_and_no_row_is_lost(spark):
-    size = 6 * MAX_GROUP_ROWS
+    size = 6 * MAX_GROUP_ROWS.default
     ordinary, hot = split_hot_keys(with_a_hot_key(spark, size), "key")
     assert hot.groupBy("key").count().collect() == [(0, size // 3)]
     assert ordinary.count() == size - size // 3

@@ -5,7 +5,7 @@ import pytest
 from tests.support.compare import assert_matches_sql, of_query
 from tests.support.messy import messy_tables
 from tests.support.tables import write_tables
-from transitlake.operators import joins, similarity, skew
+from transitlake import tuning
 from transitlake.specs import sql_specs
 
 SPECS = sql_specs()
@@ -35,12 +35,12 @@ class TestWithLargeDataPlansInAForeignSession:
     """Nothing is broadcast, groups and keys count as hot, and the session isn't ANSI or UTC."""
 
     @pytest.fixture
-    def data_dir(self, tmp_path, configure, monkeypatch):
-        monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 4)
-        monkeypatch.setattr(joins, "TILE_ROWS", 1)
-        monkeypatch.setattr(similarity, "CROWDED_BUCKET", 4)
+    def data_dir(self, tmp_path, configure):
         configure(
             {
+                tuning.MAX_GROUP_ROWS.key: 4,
+                tuning.TILE_ROWS.key: 1,
+                tuning.CROWDED_BUCKET.key: 4,
                 "spark.sql.autoBroadcastJoinThreshold": -1,
                 "spark.sql.adaptive.coalescePartitions.enabled": False,
                 "spark.sql.shuffle.partitions": 3,

@@ -1,19 +1,37 @@
 """Graph algorithms as joins and aggregations. State between steps lives in shared storage."""
 
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.operators import skew
 from transitlake.operators.joins import look_up, shuffled_join
-from transitlake.storage.scratch import save
+from transitlake.storage.scratch import Saved, materialize, save
+from transitlake.tuning import MAX_GROUP_ROWS
 
 _STEPS_PER_SAVE = 6
 # A node keeps this share of its last score, which stills the swing between two-way neighbours.
 _INERTIA = 0.1
 
 
+def _iterate(
+    state: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    is_unsettled: Column,
+    **metrics: Column,
+) -> Saved:
+    """Apply `step` until no row of its result `is_unsettled`, keeping only the last result."""
+    previous = None
+    while True:
+        saved = save(step(state), unsettled=F.count_if(is_unsettled), **metrics)
+        if previous:
+            previous.discard()
+        if saved.metrics["unsettled"] == 0:
+            return saved
+        previous, state = saved, saved.rows
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of an undirected two-column edge list with its `component`: its least node.
 
@@ -21,21 +39,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014). Long chains halve on every pass, and the edge list never
     grows. A node without neighbours is given as an edge to itself.
     """
-    first, second = edges.columns
-    state = save(
-        edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("to"))
-        .distinct()
+    ordered = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("node", "to")
+    given = materialize(ordered.distinct())
+    stars = _iterate(
+        given.where("node <> to"), lambda state: _small_star(_large_star(state)), F.col("moved")
     )
-    given = state
-    while True:
-        moved = _small_star(_large_star(state.rows.where("node <> to")))
-        previous, state = state, save(moved, moves=F.count_if("moved"))
-        if previous is not given:
-            previous.discard()
-        if state.metrics["moves"] == 0:
-            break
-    ends = given.rows.select(F.explode(F.array("node", "to")).alias("node"))
-    labels = state.rows.select("node", "to").union(ends.select("node", "node"))
+    ends = given.select(F.explode(F.array("node", "to")).alias("node"))
+    labels = stars.rows.select("node", "to").union(ends.select("node", "node"))
     return labels.groupBy("node").agg(F.min("to").alias("component"))
 
 
@@ -67,15 +77,14 @@ def roots(forest: DataFrame) -> DataFrame:
     Every pass points each node at its parent's parent, so the depth of the trees halves.
     """
     child = forest.columns[0]
-    pointers = forest.toDF(child, "root")
-    while True:
-        jumped = pointers.join(pointers.toDF("root", "further"), "root", "left").selectExpr(
+
+    def jump(pointers: DataFrame) -> DataFrame:
+        onwards = pointers.selectExpr(f"{child} AS root", "root AS further")
+        return pointers.join(onwards, "root", "left").selectExpr(
             child, "coalesce(further, root) AS root", "further IS NOT NULL AS moved"
         )
-        state = save(jumped, moves=F.count_if("moved"))
-        pointers = state.rows.drop("moved")
-        if state.metrics["moves"] == 0:
-            return pointers
+
+    return _iterate(forest.toDF(child, "root"), jump, F.col("moved")).rows.drop("moved")
 
 
 def page_rank(
@@ -95,27 +104,27 @@ def page_rank(
     flows = save(
         shares.union(nodes.select("node", "node", F.lit(0.0), F.lit(0))),
         nodes=F.count_if(F.col("source") == F.col("target")),
-        has_hub=F.max("fan") > skew.MAX_GROUP_ROWS,
+        has_hub=F.max("fan") > MAX_GROUP_ROWS.of(edges),
     )
 
     # A last change of at most c * (1 + x / age) at every node leaves a relative error of at most
     # 2c, where `age` bounds the mean number of steps that any score has travelled. Scaling to a
     # sum of 1 can double that.
     age = math.log(max(flows.metrics["nodes"], 1) / (1 - damping), 1 / damping) + 2 / (1 - damping)
-    change = F.max(F.abs("change") / (1 + F.col("score") / age))
-    scores = flows.rows.where("source = target").select(
-        F.col("target").alias("node"), F.lit(1 / (1 - damping)).alias("score")
-    )
-    state = None
-    while state is None or 4 * (state.metrics["change"] or 0) > tolerance:
+    is_unsettled = 4 * F.abs("change") > tolerance * (1 + F.col("score") / age)
+
+    def several_steps(scores: DataFrame) -> DataFrame:
         for _ in range(_STEPS_PER_SAVE):
             scores = _pass_scores_on(flows.rows, scores, flows.metrics["has_hub"])
-        previous, state = state, save(scores, change=change, total=F.sum("score"))
-        scores = state.rows
-        if previous:
-            previous.discard()
+        return scores
+
+    even = flows.rows.where("source = target").select(
+        F.col("target").alias("node"), F.lit(1 / (1 - damping)).alias("score")
+    )
+    settled = _iterate(even, several_steps, is_unsettled, total=F.sum("score"))
     flows.discard()
-    return scores.select("node", (F.col("score") / F.lit(state.metrics["total"])).alias("score"))
+    share = F.col("score") / F.lit(settled.metrics["total"])
+    return settled.rows.select("node", share.alias("score"))
 
 
 def _pass_scores_on(flows: DataFrame, scores: DataFrame, has_hub: bool) -> DataFrame:

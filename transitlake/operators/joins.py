@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-TILE_ROWS = 1000
+from transitlake.tuning import TILE_ROWS
 
 
 def shuffled_join(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
@@ -37,17 +37,15 @@ def known_to(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return look_up(rows, table.select(key).distinct(), key, "left_semi")
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int | None = None
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join for keys with many rows on both sides. Both sides are read twice.
 
     Such a key is small in bytes, so adaptive execution leaves it in one task, yet its matches are
-    the product of its sides. Here both sides are salted into as many slices of about `tile_rows`
+    the product of its sides. Here both sides are salted into as many slices of about `TILE_ROWS`
     as their counts call for, and every pair of slices is a join key of its own. Keys without a
     partner are dropped before that, and ordinary keys aren't replicated at all.
     """
-    size = tile_rows or TILE_ROWS
+    size = TILE_ROWS.of(left)
     sides = left.select(*on, F.lit(True).alias("_left")).unionByName(
         right.select(*on, F.lit(False).alias("_left"))
     )

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.storage.scratch import materialize, save
+from transitlake.tuning import CROWDED_BUCKET
 
 MAX_EDITS = 2
-CROWDED_BUCKET = 1000
 
 # A cut keeps one third and says by how much the text has grown before and after that third. One
 # side is cut as it is. The other tries every growth that two edits could have caused, except that
@@ -97,7 +97,7 @@ def _crowded_buckets(texts: DataFrame, names: DataFrame) -> DataFrame:
     return (
         sides.groupBy("bucket")
         .agg(smaller_side.alias("smaller_side"), F.max("text_rest").alias("text_rest"))
-        .where(f"smaller_side > {CROWDED_BUCKET} AND text_rest > {MAX_EDITS}")
+        .where(f"smaller_side > {CROWDED_BUCKET.of(texts)} AND text_rest > {MAX_EDITS}")
         .select("bucket")
     )
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from transitlake.operators.fields import complete
 from transitlake.storage.scratch import materialize
-
-MAX_GROUP_ROWS = 250_000
+from transitlake.tuning import MAX_GROUP_ROWS
 
 # Sizes are judged by this many rows of a key at the limit, which is right to about a tenth.
 _ROWS_TO_JUDGE_BY = 100
@@ -19,9 +18,9 @@ def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | No
     under the limit. Rows without a key belong to no group and are left out. Every other row is on
     exactly one side: the sizes are only estimated, at once, but they decide nothing but the plan.
     """
-    rows = complete(rows, key)
-    share = min(1.0, _ROWS_TO_JUDGE_BY / MAX_GROUP_ROWS)
-    slices = F.ceil(F.count("*") / (share * MAX_GROUP_ROWS)).alias("slices")
+    rows, limit = complete(rows, key), MAX_GROUP_ROWS.of(rows)
+    share = min(1.0, _ROWS_TO_JUDGE_BY / limit)
+    slices = F.ceil(F.count("*") / (share * limit)).alias("slices")
     hot = rows.select(key).sample(share, seed=0).groupBy(key).agg(slices).where("slices > 1")
     if hot.isEmpty():
         return rows, None

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.numeric import sum_or_zero
 from transitlake.functions.parsing import HOUR, read_int
-from transitlake.operators.fields import distinct_complete
+from transitlake.operators.fields import complete, distinct_complete
 from transitlake.operators.joins import look_up, shuffled_join
 from transitlake.operators.skew import split_hot_keys
 from transitlake.schedule.timetable import stop_time_fields, trip_spans
@@ -78,7 +78,7 @@ def peak_trips(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     The row with a null `route_id` is the whole network, where a trip under two routes is one.
     """
     key = ["service_id", "route_id"]
-    by_route = distinct_complete(trips, *key, "trip_id")
+    by_route = complete(trips, *key, "trip_id").select(*key, "trip_id")
     and_network = F.explode(F.array("route_id", F.lit(None)))
     runs = by_route.withColumn("route_id", and_network).distinct()
     steps = F.expr("stack(2, start_s, 1, end_s, -1) AS (second, step)")

@@ -5,6 +5,7 @@ from pyspark.sql import SparkSession
 # No result depends on these settings, so the library also runs in a session of your own.
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Text columns compress well, so a file's size says little about what a broadcast would take.

@@ -8,9 +8,7 @@ records, which are dealt out evenly, so that it doesn't become one very long tas
 
 from pyspark.sql import DataFrame
 
-RECORDS_PER_BLOCK = 2000
-LARGE_FILE_BYTES = 512 * 1024
-WAVES_TO_EVEN_OUT = 8
+from transitlake.tuning import FILES_TO_EVEN_OUT, LARGE_FILE_BYTES, RECORDS_PER_BLOCK
 
 # A quote opens a quoted cell only at the start of a cell; one that is never closed runs to the
 # end of the file. Groups repeat possessively, so matching is linear and needs no stack.
@@ -31,16 +29,18 @@ def blocks(files: DataFrame) -> DataFrame:
 
     The blocks are shuffled unless the scan gives every core so many tasks that they even out.
     """
-    pattern = f"(?:{_RECORD}){{1,{RECORDS_PER_BLOCK}}}+"
+    pattern = f"(?:{_RECORD}){{1,{RECORDS_PER_BLOCK.of(files)}}}+"
     pieces = f"""
-        CASE WHEN octet_length(text) > {LARGE_FILE_BYTES}
+        CASE WHEN octet_length(text) > {LARGE_FILE_BYTES.of(files)}
                 THEN regexp_extract_all(text, r'{pattern}', 0)
              ELSE array(text)
         END
     """
     cut = files.selectExpr("* EXCEPT (text)", f"posexplode_outer({pieces}) AS (block_no, block)")
-    waves = len(files.inputFiles()) / files.sparkSession.sparkContext.defaultParallelism
-    return cut if waves >= WAVES_TO_EVEN_OUT else cut.hint("rebalance", "path", "block_no")
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if len(files.inputFiles()) >= cores * FILES_TO_EVEN_OUT.of(files):
+        return cut
+    return cut.hint("rebalance", "path", "block_no")
 
 
 def records(file_blocks: DataFrame) -> DataFrame:
@@ -51,7 +51,7 @@ def records(file_blocks: DataFrame) -> DataFrame:
     cut = f"posexplode_outer(regexp_extract_all(block, r'{_RECORD}')) AS (place, record)"
     return file_blocks.selectExpr("* EXCEPT (block)", cut).selectExpr(
         "* EXCEPT (block_no, place, record)",
-        f"block_no * {RECORDS_PER_BLOCK} + place AS record_no",
+        f"block_no * {RECORDS_PER_BLOCK.of(file_blocks)} + place AS record_no",
         f"{raw_cells('record')} AS cells",
     )
 
