@@ -74,3 +74,5 @@ def test_a_stream_starts_over_after_a_reset(feed, warehouse):
     feed(delays.route_means, ("2", None, "7"))
     expected = [("1", 1, 5, Decimal("5.00")), ("2", 1, 7, Decimal("7.00"))]
     assert_rows(warehouse.table(delays.ROUTE_MEANS), expected)
+    (old_progress,) = (uri for uri in warehouse.superseded_folders() if "/streams/" in uri)
+    assert old_progress != warehouse.checkpoint_of(delays.ROUTE_MEANS)

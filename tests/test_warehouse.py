@@ -1,5 +1,6 @@
 """Publishing: groups appear whole or not at all, and readers are never disturbed."""
 
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
-from transitlake.errors import MissingStage, RejectedInput
+from transitlake.errors import MissingStage, RejectedInput, UsageError
 from transitlake.plans.layers import LAYERS, create_layers, reset_layers
 from transitlake.storage.folders import Folder
 from transitlake.storage.releases import Releases
@@ -76,6 +77,21 @@ def test_compaction_keeps_rows_years_and_marks(spark, warehouse):
     assert_rows(warehouse.table("gold.t"), [(year, n) for year in (2019, 2020) for n in range(3)])
 
 
+def test_a_year_cannot_be_replaced_in_a_table_that_is_not_split_by_year(spark, warehouse):
+    warehouse.publish([Change("gold.t", yearly(spark, (2019, 1)).rows)])
+    with pytest.raises(UsageError, match="split by year"):
+        warehouse.publish([yearly(spark, (2019, 2), years=[2019])])
+    assert_rows(warehouse.table("gold.t"), [(2019, 1)])
+
+
+def test_a_copy_of_a_warehouse_stands_on_its_own(spark, warehouse, tmp_path):
+    warehouse.publish([yearly(spark, (2019, 1))])
+    copy = Warehouse(spark, str(shutil.copytree(local_path(warehouse.root.uri), tmp_path / "copy")))
+    (file,) = copy.table("gold.t").inputFiles()
+    assert local_path(file).is_relative_to(tmp_path / "copy")
+    assert copy.superseded_folders() == []
+
+
 def test_creating_layers_again_keeps_rows(spark, warehouse):
     warehouse.publish([Change("bronze.routes", numbers(spark, 1))])
     create_layers(warehouse)

@@ -28,6 +28,13 @@ class Folder:
     def child(self, name: str) -> Folder:
         return Folder(f"{self.uri}/{name}", self._files, self._path)
 
+    def resolve(self, location: str) -> str:
+        """The URI of a location that is either a URI itself or a path within this folder."""
+        return location if ":/" in location else self.child(location).uri
+
+    def path_to(self, inner: Folder) -> str:
+        return inner.uri.removeprefix(f"{self.uri}/")
+
     def fresh(self, prefix: str) -> FreshFolder:
         """A sub-folder under a name that has never been used."""
         return FreshFolder(f"{self.uri}/{prefix}-{uuid.uuid4().hex}", self._files, self._path)
@@ -60,6 +67,8 @@ class Folder:
         if not self.has(name) and self._files.rename(draft, self._path(self.uri, name)):
             return True
         self._files.delete(draft, False)
+        if not self.has(name):
+            raise OSError(f"can't create {name} in {self.uri}")
         return False
 
 

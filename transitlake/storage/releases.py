@@ -18,7 +18,10 @@ from transitlake.storage.folders import Folder
 
 @dataclass
 class StoredTable:
-    """A table's `folders`, each with the year it holds, if any, and what its writers noted."""
+    """A table's `folders`, each with the year it holds, if any, and what its writers noted.
+
+    Folders within the warehouse are named from its root, so it can be copied or mounted elsewhere.
+    """
 
     schema: str
     file_format: str = "parquet"

@@ -4,7 +4,6 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import StructType
 
-from transitlake.storage.releases import StoredTable
 from transitlake.storage.warehouse import Warehouse
 
 _COMMENT = "published by transitlake"
@@ -25,16 +24,18 @@ def register_views(warehouse: Warehouse, layers: Iterable[str]) -> None:
             if listed.description == _COMMENT and listed.name not in tables:
                 spark.sql(f"DROP VIEW {layer}.{listed.name}")
         for table in tables:
-            rows = _select_all(warehouse.describe(f"{layer}.{table}"))
+            rows = _select_all(warehouse, f"{layer}.{table}")
             spark.sql(f"CREATE OR REPLACE VIEW {layer}.{table} COMMENT '{_COMMENT}' AS {rows}")
 
 
-def _select_all(table: StoredTable) -> str:
+def _select_all(warehouse: Warehouse, name: str) -> str:
+    table = warehouse.describe(name)
     if not table.folders:
         return f"SELECT inline(CAST(array() AS array<struct<{table.schema}>>))"
     columns = ", ".join(map(_quoted, StructType.fromDDL(table.schema).names))
     return " UNION ALL ".join(
-        f"SELECT {columns} FROM {table.file_format}.{_quoted(uri)}" for uri in table.folders
+        f"SELECT {columns} FROM {table.file_format}.{_quoted(warehouse.root.resolve(path))}"
+        for path in table.folders
     )
 
 

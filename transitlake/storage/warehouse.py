@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.concurrency import side_by_side
+from transitlake.errors import UsageError
 from transitlake.storage.folders import Folder, FreshFolder
 from transitlake.storage.releases import Release, Releases, StoredTable, layer_of
 from transitlake.storage.scratch import scratch_folder, write_measured
@@ -61,28 +62,31 @@ class Written:
         years = ", ".join(f"{year}: {rows}" for year, rows in self.rows_by_year.items())
         return f"{self.rows} rows to {self.change.table}" + (f" ({years})" if years else "")
 
-    def filled_folders(self) -> dict[str, int | None]:
+    def filled_folders(self, root: Folder) -> dict[str, int | None]:
         """The folders that hold the rows, each with its year if they were split by year."""
+        path = root.path_to(self.folder)
         if self.rows == 0:
             return {}
         if self.change.year_column is None:
-            return {self.folder.uri: None}
+            return {path: None}
         years = {name: name.partition("=")[2] for name in self.folder.names() if "=" in name}
         return {
-            f"{self.folder.uri}/{name}": int(year) if year.lstrip("-").isdigit() else None
+            f"{path}/{name}": int(year) if year.lstrip("-").isdigit() else None
             for name, year in years.items()
         }
 
-    def add_to(self, release: Release, marks: Mapping[str, int | str]) -> None:
+    def add_to(self, release: Release, root: Folder, marks: Mapping[str, int | str]) -> None:
         change = self.change
         schema = change.rows.schema.toNullable().toDDL()
         earlier = release.tables.get(change.table, StoredTable(schema))
-        kept = {uri: year for uri, year in earlier.folders.items() if change.keeps(year)}
+        kept = {path: year for path, year in earlier.folders.items() if change.keeps(year)}
+        if kept and earlier.year_column != change.year_column:
+            raise UsageError(f"new rows of {change.table} must be split by year as the others are")
         release.tables[change.table] = StoredTable(
             schema,
             change.file_format,
             change.year_column,
-            folders=kept | self.filled_folders(),
+            folders=kept | self.filled_folders(root),
             marks={**earlier.marks, **marks},
         )
 
@@ -166,16 +170,22 @@ class Warehouse:
     def borrow(self, source: Warehouse, names: Collection[str]) -> None:
         """Start the named tables as they are now in another warehouse, without copying them."""
         theirs = source._releases.newest()
-        borrowed = {name: replace(theirs.table(name), marks={}) for name in names}
-        self._releases.update(lambda release: release.tables.update(borrowed))
+
+        def point_to_theirs(release: Release) -> None:
+            for name in names:
+                table = theirs.table(name)
+                folders = {source.root.resolve(path): year for path, year in table.folders.items()}
+                release.tables[name] = replace(table, folders=folders, marks={})
+
+        self._releases.update(point_to_theirs)
 
     def checkpoint_of(self, name: str) -> str:
         """Where the stream that feeds a table keeps its progress. A new table gets a new one."""
-        unused = self.root.fresh(f"streams/{name}").uri
+        unused = self.root.path_to(self.root.fresh(f"streams/{name}"))
         self._releases.update(
             lambda release: release.table(name).marks.setdefault(_CHECKPOINT, unused)
         )
-        return self.describe(name).marks[_CHECKPOINT]
+        return self.root.resolve(self.describe(name).marks[_CHECKPOINT])
 
     def compact(self, name: str) -> Written:
         """Rewrite a table that many appends have left in small pieces. Its rows stay the same."""
@@ -188,14 +198,15 @@ class Warehouse:
     def superseded_folders(self) -> list[str]:
         """Folders that no table uses any more, for a retention job to clear between runs."""
         tables = self._releases.newest().tables.values()
-        used = {uri.partition(f"/{_YEAR_FOLDER}=")[0] for each in tables for uri in each.folders}
+        used = {path.partition(f"/{_YEAR_FOLDER}=")[0] for each in tables for path in each.folders}
         used |= {each.marks.get(_CHECKPOINT) for each in tables}
-        parents = self.root.child("tables"), self.root.child("streams")
-        stored = (parent.child(name).uri for parent in parents for name in parent.names())
-        return [uri for uri in stored if uri not in used]
+        kinds = ("tables", "streams")
+        stored = (f"{kind}/{name}" for kind in kinds for name in self.root.child(kind).names())
+        return [self.root.resolve(path) for path in stored if path not in used]
 
     def _open(self, table: StoredTable, years: Collection[int] | None = None) -> DataFrame:
-        folders = [uri for uri, year in table.folders.items() if years is None or year in years]
+        paths = (path for path, year in table.folders.items() if years is None or year in years)
+        folders = list(map(self.root.resolve, paths))
         return self.spark.read.load(folders, table.file_format, table.schema)
 
     def _write(self, change: Change) -> Written:
@@ -213,7 +224,7 @@ class Warehouse:
     def _release(self, group: Sequence[Written], marks: Mapping[str, int | str]) -> None:
         def add_group(release: Release) -> None:
             for written in group:
-                written.add_to(release, marks)
+                written.add_to(release, self.root, marks)
 
         self._releases.update(add_group)
         for written in group:
