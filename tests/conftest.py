@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 
+from tests.support.tables import write_tables
 from transitlake.plans.layers import create_layers
 from transitlake.registry import QUERIES
 from transitlake.session import session_builder
@@ -15,7 +16,7 @@ pytest.register_assert_rewrite("tests.support.compare")
 # The tests run thousands of small plans, on which the optimising compiler never pays off.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
-RESULTS = pytest.StashKey[dict[str, Future]]()
+RESULTS = pytest.StashKey[dict[str, dict[str, Future]]]()
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +49,12 @@ def sample(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def folder_of(tmp_path_factory):
+    """Write the given tables to a new data folder, in which all others are empty."""
+    return lambda **tables: write_tables(tmp_path_factory.mktemp("tables"), **tables)
+
+
 @pytest.fixture
 def data_dir(sample) -> str:
     """What `result` runs on. A class or module overrides it to use other tables."""
@@ -66,12 +73,13 @@ def result(request, spark, data_dir, query) -> pa.Table:
         return QUERIES[name](spark, data_dir).toArrow()
 
     group = request.node.parent
-    if RESULTS not in group.stash:
+    by_folder = group.stash.setdefault(RESULTS, {})
+    if data_dir not in by_folder:
         tests = (test for test in request.session.items if test.parent is group)
         names = {test.callspec.params["query"] for test in tests if "result" in test.fixturenames}
         with ThreadPoolExecutor(os.cpu_count()) as pool:
-            group.stash[RESULTS] = {name: pool.submit(run, name) for name in sorted(names)}
-    return group.stash[RESULTS][query].result()
+            by_folder[data_dir] = {name: pool.submit(run, name) for name in sorted(names)}
+    return by_folder[data_dir][query].result()
 
 
 @pytest.fixture

@@ -80,7 +80,7 @@ def feed_tables(data_dir: str) -> dict[str, list[dict]]:
 
 @cache
 def sheet(content: bytes) -> list[list[str | None]]:
-    """The active sheet of a sample workbook. Its styles 1 and 2 are dates, and 3 is a time."""
+    """The active sheet of a workbook whose styles 1 and 2 are dates, and 3 is a time."""
     archive = zipfile.ZipFile(io.BytesIO(content))
 
     def elements(part: str, tag: str) -> list[minidom.Element]:

@@ -1,12 +1,15 @@
 """CSV files, workbooks and catalog entries, all made up for the tests."""
 
 import io
+import random
 import zipfile
 from dataclasses import dataclass
 from xml.sax.saxutils import escape
 
 from transitlake.schemas import FEED_COLUMNS
 
+BOM = b"\xef\xbb\xbf"
+
 MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
@@ -15,8 +18,8 @@ PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 STYLES = {
     "general": 0,
     "date": 14,
-    "time": 20,
     "custom date": r"yyyy\-mm\-dd",
+    "time": 20,
     "custom time": "hh:mm",
     "with unit": '[Red]0 "days"',
 }
@@ -58,9 +61,9 @@ def workbook(
         cells = "".join(cell(value, f"{_letters(place)}{number}") for place, value in filled)
         return f'<row r="{number}">{cells}</row>'
 
-    sheets = {"log": "".join(row(number, values) for number, values in rows.items())}
+    sheets = {"sheet1": "".join(row(number, values) for number, values in rows.items())}
     if after_notes:
-        sheets = {"notes": row(1, ["See the next sheet"])} | sheets
+        sheets = {"sheet1": row(1, ["See the next sheet"]), "sheet2": sheets["sheet1"]}
     listed = "".join(f'<sheet name="{name}" r:id="{name}"/>' for name in sheets)
     links = "".join(f'<Relationship Id="{tab}" Target="worksheets/{tab}.xml"/>' for tab in sheets)
     parts = {
@@ -103,6 +106,20 @@ def zipped(members: dict[str, str | bytes]) -> bytes:
     return buffer.getvalue()
 
 
+def csv_file(rng: random.Random, records: list[list]) -> bytes:
+    """The records in one of the ways in which CSV is written. `None` cells are left empty."""
+
+    def cell(value: str | None) -> str:
+        if value is None:
+            return ""
+        must_quote = value == "" or any(mark in value for mark in ',"\r\n')
+        return '"{}"'.format(value.replace('"', '""')) if must_quote else value
+
+    line_end = rng.choice(["\n", "\r\n"])
+    text = line_end.join(",".join(map(cell, record)) for record in records)
+    return rng.choice([b"", BOM]) + (text + rng.choice(["", line_end])).encode()
+
+
 def member(table: str, records: list[dict]) -> bytes:
     """A feed file with a header and these records, whose values need no quoting."""
     columns = FEED_COLUMNS[table]

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import by_hand
 from tests.support.compare import assert_rows
-from tests.support.files import landed
+from tests.support.files import BOM, csv_file, landed
 from tests.support.tables import frame, input_table
 from transitlake.errors import RejectedInput, rejecting_bad_input
 from transitlake.quality.landed_files import feed_verdicts, header_layouts
@@ -19,7 +19,6 @@ from transitlake.sources.feed import read_feed
 from transitlake.tuning import FILES_TO_EVEN_OUT, LARGE_FILE_BYTES, RECORDS_PER_BLOCK
 
 ARCHIVE = Resource("gtfs", None, "feed", "Schedule", "ZIP", None, None)
-BOM = b"\xef\xbb\xbf"
 NINE_CELLS = b"1,2,3,4,5,6,7,8,9"
 AWKWARD_CELLS = [None, "", " ", "a", "a,b", '"', '""', 'a"b', "a\nb", "\r\n", "é😀", "\\", "\\N"]
 
@@ -38,18 +37,6 @@ def logs(spark, *contents: bytes):
     return frame(spark, "resource_id string, path string, format string, content binary", files)
 
 
-def written(rng: random.Random, records: list[list]) -> bytes:
-    def cell(value: str | None) -> str:
-        if value is None:
-            return ""
-        must_quote = value == "" or any(mark in value for mark in ',"\r\n')
-        return '"{}"'.format(value.replace('"', '""')) if must_quote else value
-
-    line_end = rng.choice(["\n", "\r\n"])
-    text = line_end.join(",".join(map(cell, record)) for record in records)
-    return rng.choice([b"", BOM]) + (text + rng.choice(["", line_end])).encode()
-
-
 @pytest.mark.parametrize("to_even_out", [0, 8], ids=["in place", "shuffled"])
 def test_feed_cells_survive_a_round_trip(spark, configure, to_even_out):
     configure({RECORDS_PER_BLOCK.key: 3, LARGE_FILE_BYTES.key: 200})
@@ -58,13 +45,13 @@ def test_feed_cells_survive_a_round_trip(spark, configure, to_even_out):
     contents = [
         [rng.choices(AWKWARD_CELLS, k=9) for _ in range(1 + size % 11)] for size in range(200)
     ]
-    files = route_files(spark, b"", *(written(rng, records) for records in contents))
+    files = route_files(spark, b"", *(csv_file(rng, records) for records in contents))
     assert_rows(routes_of(files), [record for records in contents for record in records[1:]])
 
 
 def test_a_very_long_cell_is_read_whole(spark):
     long_text = 'ab"\n,' * 200_000
-    content = written(random.Random(0), [["header"], [long_text] * 9])
+    content = csv_file(random.Random(0), [["header"], [long_text] * 9])
     assert_rows(routes_of(route_files(spark, content)), [[long_text] * 9])
 
 

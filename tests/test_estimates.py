@@ -9,7 +9,7 @@ import pytest
 from tests.support import brute_force
 from tests.support.compare import assert_rows, of_query, rows, run_sql
 from tests.support.messy import messy_tables
-from tests.support.tables import input_table, records, write_tables
+from tests.support.tables import input_table, records
 from transitlake.delays import sketches
 from transitlake.specs import sql_specs
 
@@ -67,15 +67,17 @@ class TestOnTheSample:
 
 
 class TestOnMessyTables(TestOnTheSample):
-    @pytest.fixture
-    def data_dir(self, tmp_path):
-        return write_tables(tmp_path, **messy_tables(seed=3))
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(folder_of):
+        return folder_of(**messy_tables(seed=3))
 
 
 class TestOnEmptyTables:
-    @pytest.fixture
-    def data_dir(self, tmp_path):
-        return write_tables(tmp_path)
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(folder_of):
+        return folder_of()
 
     @of_query(*ESTIMATES)
     def test_nothing_is_estimated(self, result):

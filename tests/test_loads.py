@@ -1,4 +1,4 @@
-"""The jobs that read landed files, against the same files read by hand in Python."""
+"""The warehouse jobs on two data sets, against SQL and against files read by hand in Python."""
 
 from collections import Counter, defaultdict
 from operator import itemgetter
@@ -6,7 +6,8 @@ from operator import itemgetter
 import pytest
 
 from tests.support import by_hand
-from tests.support.compare import assert_rows, of_query, rows, run_sql
+from tests.support.compare import assert_matches_sql, assert_rows, of_query, rows, run_sql
+from tests.support.editions import messy_editions
 from tests.support.tables import write_tables
 from transitlake.schemas import DELAY_COLUMNS, DELAY_HEADERS, DELAY_LINEAGE, FEED_COLUMNS
 from transitlake.specs import sql_specs
@@ -24,24 +25,34 @@ def rows_by_year(delays: list[dict]) -> Counter:
     return Counter(row["_year"] for row in delays)
 
 
+@pytest.fixture(scope="module", params=["sample", "messy"])
+def data_dir(request, sample, folder_of):
+    return sample if request.param == "sample" else folder_of(**messy_editions(seed=5))
+
+
 @pytest.fixture(scope="module")
-def feed(sample):
-    return by_hand.feed_tables(sample)
+def feed(data_dir):
+    return by_hand.feed_tables(data_dir)
 
 
 @pytest.fixture(scope="module")
-def logs(sample):
-    return by_hand.logs_by_year(sample)
+def logs(data_dir):
+    return by_hand.logs_by_year(data_dir)
 
 
 @pytest.fixture(scope="module")
-def loaded(sample, feed, logs, tmp_path_factory):
+def loaded(data_dir, feed, logs, tmp_path_factory):
     """A data folder whose raw tables are the bronze layer that a full run should leave."""
     tables = {f"raw_{name}": records for name, records in feed.items()}
-    delays = by_hand.bronze_delays(sample, logs)
+    delays = by_hand.bronze_delays(data_dir, logs)
     return write_tables(tmp_path_factory.mktemp("loaded"), raw_delay=delays, **tables)
 
 
+@of_query(*sql_specs("plans"))
+def test_stages_match_sql(result, query, data_dir):
+    assert_matches_sql(result, SPECS[query], data_dir)
+
+
 @of_query("bronze_feed_load")
 def test_feed_load(result, feed):
     expected = [(name, list(row.values())) for name, records in feed.items() for row in records]
@@ -49,24 +60,24 @@ def test_feed_load(result, feed):
 
 
 @of_query("bronze_delay_load")
-def test_delay_load(result, sample, logs):
-    expected = map(with_lineage, by_hand.bronze_delays(sample, logs))
+def test_delay_load(result, data_dir, logs):
+    expected = map(with_lineage, by_hand.bronze_delays(data_dir, logs))
     assert_rows(result, expected)
 
 
 @of_query("delay_year_reload")
-def test_year_reload(result, sample, logs):
-    expected = map(with_lineage, by_hand.reloaded_delays(sample, logs))
+def test_year_reload(result, data_dir, logs):
+    expected = map(with_lineage, by_hand.reloaded_delays(data_dir, logs))
     assert_rows(result, expected)
 
 
 @of_query("workbook_rows")
-def test_workbook_rows(result, sample):
+def test_workbook_rows(result, data_dir):
     expected = [
         (file["path"], number, cells)
-        for resource in by_hand.listing(sample, "delay")
+        for resource in by_hand.listing(data_dir, "delay")
         if str(resource["format"]).upper() == "XLSX"
-        for file in by_hand.files_of(sample, "delay_files", resource)
+        for file in by_hand.files_of(data_dir, "delay_files", resource)
         for number, cells in enumerate(by_hand.sheet(file["content"]), start=1)
     ]
     assert_rows(result, expected)
@@ -93,8 +104,8 @@ def test_restart_ends_like_an_unbroken_run(result, loaded):
 
 
 @of_query("refresh_run")
-def test_refresh_run(result, sample, feed, logs, tmp_path):
-    delays = by_hand.reloaded_delays(sample, {2024: logs[2024]})
+def test_refresh_run(result, data_dir, feed, logs, tmp_path):
+    delays = by_hand.reloaded_delays(data_dir, {2024: logs[2024]})
     refreshed = write_tables(tmp_path, raw_delay=delays, raw_routes=feed["routes"])
     matched = {row[0] for row in stated("silver_route_xref", refreshed) if row[-1]}
     expected = [(*row, row[0] in matched) for row in stated("avg_delay_by_route", refreshed)]
@@ -102,10 +113,10 @@ def test_refresh_run(result, sample, feed, logs, tmp_path):
 
 
 @of_query("reset_and_rescope")
-def test_reset_and_rescope(result, sample, feed, logs):
-    old = by_hand.table(sample, "raw_delay")
-    old_calls = len(by_hand.table(sample, "raw_stop_times"))
-    new = by_hand.bronze_delays(sample, {2024: logs[2024]})
+def test_reset_and_rescope(result, data_dir, feed, logs):
+    old = by_hand.table(data_dir, "raw_delay")
+    old_calls = len(by_hand.table(data_dir, "raw_stop_times"))
+    new = by_hand.bronze_delays(data_dir, {2024: logs[2024]})
     expected = [
         ("before", len(old), old_calls, sorted(rows_by_year(old)), True),
         ("reset", 0, 0, [], False),
@@ -115,9 +126,9 @@ def test_reset_and_rescope(result, sample, feed, logs):
 
 
 @of_query("silver_feed_publish")
-def test_silver_feed_editions(result, sample, feed):
+def test_silver_feed_editions(result, data_dir, feed):
     ids = {"routes": "route_id", "trips": "trip_id", "stop_times": "stop_id"}
-    editions = {"old": {name: by_hand.table(sample, f"raw_{name}") for name in ids}, "new": feed}
+    editions = {"old": {name: by_hand.table(data_dir, f"raw_{name}") for name in ids}, "new": feed}
     expected = [
         (edition, name, len(tables[name]), len({row[column] for row in tables[name]} - {None}))
         for edition, tables in editions.items()
@@ -127,8 +138,8 @@ def test_silver_feed_editions(result, sample, feed):
 
 
 @of_query("feed_reload_rollback")
-def test_only_the_sound_archive_is_committed(result, sample, feed):
-    sound, *broken = (archive["resource_id"] for archive in by_hand.archives(sample))
+def test_only_the_sound_archive_is_committed(result, data_dir, feed):
+    sound, *broken = (archive["resource_id"] for archive in by_hand.archives(data_dir))
     expected = [
         (archive, name, archive == sound, len(records))
         for archive in (sound, *broken)
@@ -139,19 +150,21 @@ def test_only_the_sound_archive_is_committed(result, sample, feed):
 
 
 @of_query("silver_rebuild_rollback")
-def test_silver_survives_the_superseded_logs(result, sample):
-    silver = rows_by_year(by_hand.table(sample, "raw_delay"))
-    bronze = rows_by_year(by_hand.reloaded_delays(sample, by_hand.logs_by_year(sample, which=0)))
+def test_silver_survives_the_superseded_logs(result, data_dir):
+    silver = rows_by_year(by_hand.table(data_dir, "raw_delay"))
+    originals = by_hand.logs_by_year(data_dir, which=0)
+    bronze = rows_by_year(by_hand.reloaded_delays(data_dir, originals))
     expected = [(year, bronze[year], silver[year], False) for year in bronze | silver]
     assert_rows(result, expected)
 
 
 @of_query("incremental_delay_load")
-def test_incremental_load(result, sample, logs):
-    actions = {row[2]: (row[5], row[3]) for row in stated("resources_to_reload", sample) if row[2]}
+def test_incremental_load(result, data_dir, logs):
+    planned = stated("resources_to_reload", data_dir)
+    actions = {year: (action, files) for _, _, year, files, _, action in planned}
     changed = {year: log for year, log in logs.items() if actions[year][0] == "load"}
-    before = rows_by_year(by_hand.table(sample, "raw_delay"))
-    after = rows_by_year(by_hand.reloaded_delays(sample, changed))
+    before = rows_by_year(by_hand.table(data_dir, "raw_delay"))
+    after = rows_by_year(by_hand.reloaded_delays(data_dir, changed))
     expected = []
     for year in {*logs, *before}:
         action, files = actions.get(year, (None, 0))
@@ -161,7 +174,7 @@ def test_incremental_load(result, sample, logs):
 
 
 @of_query("stops_upsert")
-def test_stop_register(result, sample, feed):
+def test_stop_register(result, data_dir, feed):
     def least_rows(stops: list[dict]) -> dict[str, tuple]:
         versions = defaultdict(list)
         for stop in stops:
@@ -174,7 +187,7 @@ def test_stop_register(result, sample, feed):
             for stop_id, found in versions.items()
         }
 
-    old, new = least_rows(by_hand.table(sample, "raw_stops")), least_rows(feed["stops"])
+    old, new = least_rows(by_hand.table(data_dir, "raw_stops")), least_rows(feed["stops"])
     expected = [(stop, *old[stop], "retired", None) for stop in old.keys() - new.keys()]
     expected += [(stop, *new[stop], "inserted", None) for stop in new.keys() - old.keys()]
     for stop in old.keys() & new.keys():
@@ -185,7 +198,7 @@ def test_stop_register(result, sample, feed):
 
 
 @of_query("route_schedule_changes")
-def test_schedule_changes(result, sample, feed):
+def test_schedule_changes(result, data_dir, feed):
     def contents(trips: list[dict], stop_times: list[dict]) -> dict[tuple, tuple]:
         calls, services = defaultdict(set), defaultdict(set)
         for row in stop_times:
@@ -195,7 +208,7 @@ def test_schedule_changes(result, sample, feed):
             services[row["route_id"], row["trip_id"]].add(row["service_id"])
         return {key: (found, calls[key[1]]) for key, found in services.items() if None not in key}
 
-    old = contents(by_hand.table(sample, "raw_trips"), by_hand.table(sample, "raw_stop_times"))
+    old = contents(by_hand.table(data_dir, "raw_trips"), by_hand.table(data_dir, "raw_stop_times"))
     new = contents(feed["trips"], feed["stop_times"])
     tallies = defaultdict(lambda: [0, 0, 0, 0])
     for key in old.keys() | new.keys():
@@ -209,11 +222,11 @@ def test_schedule_changes(result, sample, feed):
 
 
 @of_query("delay_restatement_diff")
-def test_restatements(result, sample, logs):
+def test_restatements(result, data_dir, logs):
     def bag(delays: list[dict], year: int) -> Counter:
         return Counter(itemgetter(*DELAY_COLUMNS)(row) for row in delays if row["_year"] == year)
 
-    stored, landed = by_hand.table(sample, "raw_delay"), by_hand.bronze_delays(sample, logs)
+    stored, landed = by_hand.table(data_dir, "raw_delay"), by_hand.bronze_delays(data_dir, logs)
     editions = {year: (bag(stored, year), bag(landed, year)) for year in logs}
     expected = [
         (year, (old & new).total(), (new - old).total(), (old - new).total())
@@ -223,10 +236,10 @@ def test_restatements(result, sample, logs):
 
 
 @of_query("feed_file_validation")
-def test_feed_file_verdicts(result, sample):
+def test_feed_file_verdicts(result, data_dir):
     expected = [
         (file["path"], *by_hand.feed_verdict(file))
-        for file in by_hand.table(sample, "feed_files")
+        for file in by_hand.table(data_dir, "feed_files")
         if file["file_name"].removesuffix(".txt") in FEED_COLUMNS
     ]
     assert {row[1] for row in expected} == {"ok", "ragged", "open_quote", "bad_encoding"}
@@ -234,10 +247,10 @@ def test_feed_file_verdicts(result, sample):
 
 
 @of_query("delay_header_drift")
-def test_header_drift(result, sample):
+def test_header_drift(result, data_dir):
     layouts = Counter(
         (file["resource_id"], tuple(by_hand.log_header(file["content"])))
-        for file in by_hand.table(sample, "delay_files")
+        for file in by_hand.table(data_dir, "delay_files")
     )
     expected = []
     for (resource_id, header), files in layouts.items():
@@ -250,11 +263,11 @@ def test_header_drift(result, sample):
 
 
 @of_query("delay_quarantine")
-def test_quarantine(result, sample, tmp_path):
+def test_quarantine(result, data_dir, tmp_path):
     """The SQL readers say which cells are unreadable; `_year` serves as the record's index."""
     landed = [
         (file["path"], number, record)
-        for file in by_hand.table(sample, "delay_files")
+        for file in by_hand.table(data_dir, "delay_files")
         for number, record in enumerate(by_hand.log_records(file["content"]), start=1)
     ]
     indexed = [record | {"_year": index} for index, (_, _, record) in enumerate(landed)]

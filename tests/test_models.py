@@ -10,7 +10,7 @@ import pytest
 
 from tests.support.compare import assert_rows, of_query, rows, run_sql
 from tests.support.messy import messy_tables
-from tests.support.tables import input_table, records, write_tables
+from tests.support.tables import input_table, records
 from transitlake.models import crosswalk, duration, volume
 from transitlake.specs import sql_specs
 from transitlake.storage.warehouse import Warehouse
@@ -70,9 +70,10 @@ class TestOnTheLargestSample:
 
 
 class TestOnMessyTables:
-    @pytest.fixture
-    def data_dir(self, tmp_path):
-        return write_tables(tmp_path, **messy_tables(seed=4))
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(folder_of):
+        return folder_of(**messy_tables(seed=4))
 
     @of_query("delay_minutes_model", "severe_delay_classifier")
     def test_every_later_record_is_scored_once(self, result, data_dir):
@@ -96,9 +97,10 @@ class TestOnMessyTables:
 
 
 class TestOnEmptyTables(TestOnMessyTables):
-    @pytest.fixture
-    def data_dir(self, tmp_path):
-        return write_tables(tmp_path)
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(folder_of):
+        return folder_of()
 
 
 def test_a_stored_model_scores_without_looking_at_the_delay(spark, warehouse):

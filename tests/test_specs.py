@@ -4,26 +4,26 @@ import pytest
 
 from tests.support.compare import assert_matches_sql, of_query
 from tests.support.messy import messy_tables
-from tests.support.tables import write_tables
 from transitlake import tuning
 from transitlake.specs import sql_specs
 
 SPECS = sql_specs()
-# The warehouse stages reject unreadable values, so only the analyses can take any input at all.
+# The warehouse stages reject unreadable values; `test_loads` gives them input that they accept.
 ANALYSES = list(sql_specs("quality", "schedule", "delays", "streaming"))
 NEED_AN_ARCHIVE = {"load_plan", "ingest_manifest", "resources_to_reload"}
 
 
 class TestOnTheSample:
-    @of_query(*SPECS)
+    @of_query(*ANALYSES)
     def test_matches_sql(self, result, query, data_dir):
         assert_matches_sql(result, SPECS[query], data_dir)
 
 
 class TestOnMessyTables:
-    @pytest.fixture
-    def data_dir(self, tmp_path):
-        return write_tables(tmp_path, **messy_tables(seed=1))
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(folder_of):
+        return folder_of(**messy_tables(seed=1))
 
     @of_query(*ANALYSES)
     def test_matches_sql(self, result, query, data_dir):
@@ -34,8 +34,13 @@ class TestOnMessyTables:
 class TestWithLargeDataPlansInAForeignSession:
     """Nothing is broadcast, groups and keys count as hot, and the session isn't ANSI or UTC."""
 
-    @pytest.fixture
-    def data_dir(self, tmp_path, configure):
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(folder_of):
+        return folder_of(**messy_tables(seed=2))
+
+    @pytest.fixture(autouse=True)
+    def settings(self, configure):
         configure(
             {
                 tuning.MAX_GROUP_ROWS.key: 4,
@@ -48,7 +53,6 @@ class TestWithLargeDataPlansInAForeignSession:
                 "spark.sql.session.timeZone": "America/St_Johns",
             }
         )
-        return write_tables(tmp_path, **messy_tables(seed=2))
 
     @of_query(*ANALYSES)
     def test_matches_sql(self, result, query, data_dir):
@@ -56,9 +60,10 @@ class TestWithLargeDataPlansInAForeignSession:
 
 
 class TestOnEmptyTables:
-    @pytest.fixture
-    def data_dir(self, tmp_path):
-        return write_tables(tmp_path)
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(folder_of):
+        return folder_of()
 
     @of_query(*(name for name in SPECS if name not in NEED_AN_ARCHIVE))
     def test_matches_sql(self, result, query, data_dir):

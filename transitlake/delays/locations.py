@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.text import folded, trimmed
-from transitlake.operators.fields import complete
+from transitlake.operators.fields import complete, read_fields
 from transitlake.operators.joins import look_up
 from transitlake.operators.similarity import near_texts
 from transitlake.storage.scratch import materialize
@@ -26,7 +26,7 @@ def with_site(rows: DataFrame, column: str) -> DataFrame:
     The stops on all sides of a crossing share a site, as do the logged locations that mean it.
     """
     site = F.nullif(F.array_join(word_set(column), " "), F.lit(""))
-    return rows.select("*", F.stack(F.lit(1), site).alias("site"))
+    return read_fields(rows, {"site": lambda: site}, required=[], optional=[*rows.columns, "site"])
 
 
 def stop_sites(raw_stops: DataFrame) -> DataFrame:

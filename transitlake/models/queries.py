@@ -56,7 +56,8 @@ def incident_code_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Translate the incident codes of the newest log into the labels used before.
 
     The publisher gives no key, so each code's `label` is inferred from how its records behave, with
-    a `confidence`. Join it to the records to follow a cause through all years.
+    a `confidence`. Both are in lower case, like the causes of `delay_causes`, so a join to that
+    follows a cause through all years.
     """
     return crosswalk.code_labels(read_table(spark, data_dir, "raw_delay"))
 

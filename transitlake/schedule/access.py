@@ -19,6 +19,7 @@ def route_accessibility(trips: DataFrame, stops: DataFrame, stop_times: DataFram
         .groupBy("route_id", "trip_id")
         .agg(_stated_access("wheelchair_accessible").alias("by_vehicle"))
     )
+    step_free_visits = sum_where(F.col("at_stop"), "accessible_visits")
     at_stops = (
         distinct_complete(stop_times, "trip_id", "stop_id")
         .transform(shuffled_join, runs, "trip_id")
@@ -29,9 +30,8 @@ def route_accessibility(trips: DataFrame, stops: DataFrame, stop_times: DataFram
         .agg(
             F.count("*").alias("stops"),
             F.count_if("at_stop").alias("accessible_stops"),
-            (sum_where(F.col("at_stop"), "accessible_visits") / F.sum("visits")).alias("share"),
+            (step_free_visits / F.sum("visits")).alias("step_free_share"),
         )
-        .withColumnRenamed("share", "step_free_share")
     )
     of_trips = runs.groupBy("route_id").agg(
         F.count("*").alias("trips"), F.count_if("by_vehicle").alias("accessible_trips")

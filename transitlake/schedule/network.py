@@ -120,9 +120,13 @@ def _search(
         )
         steps.append(marked)
         if not (marked.metrics["improved"] and marked.metrics["open"]):
-            return _least_costs(read_together(steps))
+            break
         calls, offers = ride(marked.rows)
         improved = _least_costs(offers)
+    reached = materialize(_least_costs(read_together(steps)))
+    for step in steps:
+        step.discard()
+    return reached
 
 
 def _least_costs(offers: DataFrame) -> DataFrame:

@@ -77,10 +77,11 @@ def _parts(lines: DataFrame) -> DataFrame:
             runs = pa.table(batch).group_by(split, use_threads=False).aggregate([("line", "list")])
             splits = list(zip(runs["path"].to_pylist(), runs["start"].to_pylist()))
             parts_so_far.update(splits)
+            texts = pc.binary_join(runs["line_list"].cast(pa.list_(pa.binary())), b"")
             yield from (
                 runs.select(split)
                 .append_column("part", pa.array(map(parts_so_far.get, splits), pa.int32()))
-                .append_column("lines", pc.binary_join(runs["line_list"], b""))
+                .append_column("lines", texts)
                 .to_batches()
             )
 
