@@ -7,6 +7,7 @@ from tests.support.files import listed
 from tests.support.tables import input_table
 from transitlake.errors import RejectedInput
 from transitlake.sources import catalog
+from transitlake.sources.landing import Landing
 
 LISTINGS = [
     listed("padded format", "gtfs", 0, "Maps", "ZIP "),
@@ -58,3 +59,6 @@ def test_a_plan_needs_an_archive(spark):
     without_archives = [each for each in LISTINGS if "archive" not in each["resource_id"]]
     with pytest.raises(RejectedInput, match="no schedule archive"):
         catalog.pinned(catalog.plan(resources(spark, without_archives), catalog.ALL_YEARS))
+    landing = Landing(lambda table: input_table(spark, table, without_archives))
+    with pytest.raises(RejectedInput, match="no schedule archive"):
+        landing.planned(catalog.ALL_YEARS)

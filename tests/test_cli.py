@@ -87,6 +87,11 @@ def test_every_query_is_listed_with_one_line_about_it(capsys):
     assert "250 metres" in capsys.readouterr().out
 
 
+def test_the_readme_names_every_query(pytestconfig):
+    readme = (pytestconfig.rootpath / "README.md").read_text("utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in readme] == []
+
+
 def test_a_missing_stage_is_reported_without_a_trace(spark, tmp_path, caplog):
     assert main(["report", str(tmp_path)]) == 1
     assert "there is no gold layer" in caplog.text

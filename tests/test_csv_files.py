@@ -11,7 +11,7 @@ from tests.support.compare import assert_rows
 from tests.support.files import BOM, csv_file, landed
 from tests.support.tables import frame, input_table
 from transitlake.errors import RejectedInput, rejecting_bad_input
-from transitlake.quality.landed_files import feed_verdicts, header_layouts
+from transitlake.quality import landed_files
 from transitlake.sources.catalog import Resource
 from transitlake.sources.delay_logs import read_delay_logs
 from transitlake.sources.delivery import Delivery
@@ -84,7 +84,7 @@ def test_verdicts(spark):
         b'h\n1,2\n"\xc3': ("bad_encoding", None, None),
     }
     expected = [(f"feed/{n}/routes.txt", *verdict) for n, verdict in enumerate(verdicts.values())]
-    assert_rows(feed_verdicts(route_files(spark, *verdicts)), expected)
+    assert_rows(landed_files.feed_verdicts(route_files(spark, *verdicts)), expected)
 
 
 def test_logs_of_any_layout_read_as_in_python(spark, configure):
@@ -117,4 +117,13 @@ def test_header_layouts(spark):
     files = logs(spark, header + b"\n1", BOM + header.upper(), b"")
     joined = "date|line|route|time|day|station|code|delay||run"
     expected = ("log", joined, 2, ["", "run"], ["direction", "min_gap", "vehicle"], ["route"])
-    assert_rows(header_layouts(files), [expected])
+    assert_rows(landed_files.header_layouts(files), [expected])
+
+
+def test_every_record_is_either_typed_or_quarantined_whole(spark, warehouse):
+    content = b"Date,Line,Delay\n1/2/2024,7 ELM, 5\n2024,7 ELM,10.0\n\n2024,7 ELM,10.0\n"
+    landed_files.quarantine_delays(warehouse, logs(spark, content).selectExpr("*", "2024 AS year"))
+    sound, held = warehouse.tables(landed_files.SOUND_DELAYS, landed_files.QUARANTINE)
+    assert_rows(sound.select("record_no", "route", "min_delay"), [(1, "7", 5), (3, None, None)])
+    expected = [(record_no, "7 ELM", ["report_date", "min_delay"]) for record_no in (2, 4)]
+    assert_rows(held.select("record_no", "route", "reasons.column_name"), expected)

@@ -23,13 +23,13 @@ def look_up(
     """Join `rows`, in which a key may be hot, to a `table` that was just grouped by that key.
 
     Adaptive execution splits an oversized join partition only if both sides come straight from a
-    shuffle, and a side that is already grouped by the key gets none. So `table` is spread anew, by
-    a hash: dealing rows in turn could misplace some when a lost executor's part is computed again.
+    shuffle, and a side that is already grouped by the key gets none. So the key is passed through
+    an expression that leaves it as it is, but hides from Spark how `table` is partitioned.
     `rows` is never broadcast; `table` only if the join isn't inner and Spark finds it small enough.
     """
     keys = [on] if isinstance(on, str) else on
-    spread = table.repartition(F.xxhash64(*keys))
-    return shuffled_join(rows, spread, on) if how == "inner" else rows.join(spread, on, how)
+    table = table.withColumns({key: F.greatest(key, key) for key in keys})
+    return shuffled_join(rows, table, on) if how == "inner" else rows.join(table, on, how)
 
 
 def known_to(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The bronze stage: landed files become all-text tables with lineage, uncast and uncleaned."""
 
-from datetime import UTC, datetime
+import time
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from transitlake.storage.warehouse import Change, Warehouse, Written
 
 def load_time() -> Column:
     """Now, as a constant, so that all tables and all retried tasks of one load agree on it."""
-    return F.lit(datetime.now(UTC))
+    return F.timestamp_micros(F.lit(time.time_ns() // 1000))
 
 
 def feed_group(archive: Delivery) -> list[Change]:

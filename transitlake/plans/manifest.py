@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.concurrency import side_by_side
 from transitlake.errors import MissingStage, RejectedInput
 from transitlake.sources.catalog import RESOURCE_COLUMNS, Resource
 from transitlake.sources.delivery import Delivery
@@ -18,7 +19,8 @@ _FILE = ["dataset", "resource_id", "path"]
 
 def write_manifest(warehouse: Warehouse, *deliveries: Delivery) -> None:
     """Replace the manifest by one JSON line per delivered file, with the file's SHA-256."""
-    entries = reduce(DataFrame.unionByName, map(_entries, deliveries))
+    parts = side_by_side(warehouse.spark, _entries, deliveries)
+    entries = reduce(DataFrame.unionByName, (part.result() for part in parts))
     warehouse.publish([Change(MANIFEST, entries, file_format="json")])
 
 
@@ -54,21 +56,23 @@ def listed_files(warehouse: Warehouse, landing: Landing, *datasets: str) -> list
     if any(finding.has_late_files for finding in findings):
         landed = [files.join(entries, _FILE, "left_semi") for files in landed]
     resources = [Resource(*finding.resource) for finding in findings]
+    members = {finding.resource_id: finding.members or [] for finding in findings}
     return [
-        Delivery.of(dataset, resources, files.drop("dataset"))
+        Delivery.of(dataset, resources, files.drop("dataset"), members)
         for dataset, files in zip(datasets, landed)
     ]
 
 
 def _compare_paths(entries: DataFrame, landed: list[DataFrame]) -> DataFrame:
-    """One row per `resource` of the manifest, with a `lost` path and if it `has_late_files`."""
-    listed = entries.select(*_FILE, F.struct(*RESOURCE_COLUMNS).alias("resource"))
+    """Each listed `resource` with its `members`, a `lost` path and whether it `has_late_files`."""
+    listed = entries.select(*_FILE, "gtfs_files", F.struct(*RESOURCE_COLUMNS).alias("resource"))
     present = (files.selectExpr(*_FILE, "true AS present") for files in landed)
     return (
         listed.join(reduce(DataFrame.union, present), _FILE, "full")
         .groupBy("dataset", "resource_id")
         .agg(
             F.expr("max(resource) AS resource"),
+            F.expr("max(gtfs_files) AS members"),
             F.expr("min(path) FILTER (WHERE present IS NULL) AS lost"),
             F.expr("bool_or(resource IS NULL) AS has_late_files"),
         )

@@ -16,6 +16,8 @@ ALL_YEARS = tuple(range(2014, 2026))
 
 NO_ARCHIVE = "the catalog lists no schedule archive"
 
+_IS_ARCHIVE = f"dataset = '{FEED}' AND format = 'ZIP'"
+
 
 class LogNames(NamedTuple):
     """How a publisher names its delay logs: one per past year, and a rolling one since."""
@@ -59,8 +61,7 @@ def resources(catalog: DataFrame, names: LogNames = LogNames()) -> DataFrame:
 
 def archives(listed: DataFrame) -> DataFrame:
     """The schedule archives among the `resources`, in listing order."""
-    is_archive = (F.col("dataset") == FEED) & (F.col("format") == "ZIP")
-    return listed.where(is_archive).orderBy("pos", "resource_id").drop("pos")
+    return listed.where(_IS_ARCHIVE).orderBy("pos", "resource_id").drop("pos")
 
 
 def yearly_logs(listed: DataFrame, years: Sequence[int], first_listed: bool = False) -> DataFrame:
@@ -69,32 +70,40 @@ def yearly_logs(listed: DataFrame, years: Sequence[int], first_listed: bool = Fa
     A republished year is listed again further down, so the last listing wins; `first_listed`
     goes back to the original ones.
     """
-    choose = F.min_by if first_listed else F.max_by
-    chosen = choose(F.struct(*RESOURCE_COLUMNS), F.struct("pos", "resource_id"))
     in_scope = listed.where(F.col("year").isin(list(years)))
-    return in_scope.groupBy("year").agg(chosen.alias("log")).select("log.*")
+    return _least_of_each_year(in_scope, "pos" if first_listed else "-pos")
+
+
+def chosen(listed: DataFrame, years: Sequence[int]) -> DataFrame:
+    """What a run loads: the first of the `archives`, which has no year, and the `yearly_logs`."""
+    candidates = listed.where(F.expr(_IS_ARCHIVE) | F.col("year").isin(list(years)))
+    return _least_of_each_year(candidates, "if(year IS NULL, pos, -pos)")
 
 
 def plan(listed: DataFrame, years: Sequence[int] = DEFAULT_YEARS) -> DataFrame:
-    """What a run loads, numbered by `plan_pos`: the first archive, then the logs by year.
+    """The `chosen` resources, numbered by `plan_pos`: the archive, then the logs by year.
 
     Without an archive, the job that reads the plan fails.
     """
-    chosen = archives(listed).limit(1).unionByName(yearly_logs(listed, years))
-    # The list holds one entry per year in scope; the archive has no year and so sorts first.
     entry = F.struct("year", F.struct(*RESOURCE_COLUMNS).alias("resource"))
     has_archive = f"get(entries, 0).resource.dataset = '{FEED}'"
     return (
-        chosen.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        chosen(listed, years)
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .selectExpr(f"posexplode(if({has_archive}, entries, raise_error('{NO_ARCHIVE}')))")
         .selectExpr("pos + 1 AS plan_pos", "col.resource.*")
     )
 
 
-def pinned(chosen: DataFrame) -> list[Resource]:
+def pinned(choice: DataFrame) -> list[Resource]:
     """Evaluate a choice of resources once, so that every step of a run sees the same one.
 
     A choice has one entry per year or per load to attempt, however many files these stand for.
     """
     with rejecting_bad_input():
-        return [Resource(*row) for row in chosen.select(*RESOURCE_COLUMNS).collect()]
+        return [Resource(*row) for row in choice.select(*RESOURCE_COLUMNS).collect()]
+
+
+def _least_of_each_year(candidates: DataFrame, order: str) -> DataFrame:
+    least = F.min_by(F.struct(*RESOURCE_COLUMNS), F.expr(f"struct({order}, resource_id)"))
+    return candidates.groupBy("year").agg(least.alias("resource")).select("resource.*")

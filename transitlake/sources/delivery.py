@@ -14,17 +14,25 @@ from transitlake import schemas
 from transitlake.errors import RejectedInput
 from transitlake.sources.catalog import RESOURCE_COLUMNS, Resource
 
+Members = dict[str, list[str]]
+
 
 @dataclass(frozen=True)
 class Delivery:
-    """Chosen resources of one dataset, and a table of landed files in which to find theirs."""
+    """Chosen resources of one dataset, and a table of landed files in which to find theirs.
+
+    A caller that already knows the `members` can spare the job that would look them up.
+    """
 
     resources: list[Resource]
     landed: DataFrame
+    known_members: Members | None = None
 
     @classmethod
-    def of(cls, dataset: str, resources: list[Resource], landed: DataFrame) -> Delivery:
-        return cls([resource for resource in resources if resource.dataset == dataset], landed)
+    def of(
+        cls, dataset: str, among: list[Resource], landed: DataFrame, members: Members | None = None
+    ) -> Delivery:
+        return cls([resource for resource in among if resource.dataset == dataset], landed, members)
 
     @property
     def years(self) -> list[int]:
@@ -46,8 +54,10 @@ class Delivery:
         )
 
     @cached_property
-    def members(self) -> dict[str, list[str]]:
+    def members(self) -> Members:
         """The distinct member names of each resource that has any file. Logs have no members."""
+        if self.known_members is not None:
+            return self.known_members
         name = "file_name" if "file_name" in self.landed.columns else "string(NULL)"
         names = self.files.groupBy("resource_id").agg(F.expr(f"sort_array(collect_set({name}))"))
         return dict(names.collect())

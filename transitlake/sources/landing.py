@@ -43,15 +43,12 @@ class Landing:
 
     def planned(self, years: Sequence[int]) -> list[Delivery]:
         """The schedule archive and then the delay logs that a run over `years` loads."""
-        plan = catalog.pinned(catalog.plan(self.resources(), years))
-        return [Delivery.of(dataset, plan, self.files(dataset)) for dataset in (FEED, DELAY)]
+        chosen = catalog.pinned(catalog.chosen(self.resources(), years))
+        return [self._archive_among(chosen), Delivery.of(DELAY, chosen, self.files(DELAY))]
 
     def archive(self) -> Delivery:
         """The schedule archive that a run loads. There must be one."""
-        first = catalog.pinned(catalog.archives(self.resources()).limit(1))
-        if not first:
-            raise RejectedInput(catalog.NO_ARCHIVE)
-        return Delivery(first, self.files(FEED))
+        return self._archive_among(catalog.pinned(catalog.archives(self.resources()).limit(1)))
 
     def all_archives(self) -> list[Delivery]:
         """Every listed schedule archive on its own, in listing order."""
@@ -69,3 +66,9 @@ class Landing:
     def all_log_files(self) -> DataFrame:
         """The delay files of all listed resources, planned or not, with the resources' columns."""
         return self.files(DELAY).join(self.resources(), "resource_id")
+
+    def _archive_among(self, chosen: list[Resource]) -> Delivery:
+        archive = Delivery.of(FEED, chosen, self.files(FEED))
+        if not archive.resources:
+            raise RejectedInput(catalog.NO_ARCHIVE)
+        return archive
