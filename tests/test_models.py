@@ -151,6 +151,15 @@ def test_codes_are_traced_back_to_their_labels(spark):
                 "min_delay": str(int(route * minutes * rng.lognormvariate(0, 0.4))),
             }
         )
-    found = crosswalk.code_labels(input_table(spark, "raw_delay", log)).where("confidence > 0.9")
+    rare = {"incident": "K6", "_year": 2025, "route": "1", "min_delay": "3"}
+    bare = {"incident": "K7", "_year": 2025}
+    found = crosswalk.code_labels(input_table(spark, "raw_delay", [*log, rare, bare]))
     expected = [(code.lower(), label.lower()) for label in causes for code in causes[label][2]]
-    assert_rows(found.select("code", "label"), expected)
+    sure = found.where("confidence > 0.9").select("code", "label")
+    assert_rows(sure, [*expected, ("k6", "door")])
+    assert_rows(found.where("confidence < 0.3").select("code", "records"), [("k7", 1)])
+
+
+def test_codes_stay_listed_when_there_is_no_label_to_learn_from(spark):
+    log = input_table(spark, "raw_delay", records("incident _year", ("K1", 2025), (" k1", 2025)))
+    assert_rows(crosswalk.code_labels(log), [("k1", 2, None, None)])

@@ -1,145 +1,152 @@
 """Which earlier incident label each code of the newer logs stands for.
 
 No record carries both, but a cause keeps its character when it is renamed: how long it delays a
-bus, compared with the route's usual delay, and in which months it strikes. A naive Bayes model
-learns these traits from the labelled years, and judges each code by all its records together.
+bus, allowing for the route, and in which season it strikes. Each code's means of these traits are
+compared with each label's, in view of how many records they rest on.
 
-A cause also keeps its share of the records. That settles close calls: the common codes are moved
-between labels until their volumes, taken together, fit as well.
+A cause also keeps its share of the records. That settles close calls, but ties the codes to one
+another, so many whole assignments are drawn by Gibbs sampling and each code takes their majority.
 """
 
+import json
 import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from transitlake.delays.records import delay_records
+from transitlake.delays.records import PLACEHOLDER_MINUTES, delay_records
 from transitlake.functions.numeric import sum_where
-from transitlake.operators.joins import look_up
-from transitlake.storage.scratch import save
+from transitlake.storage.scratch import materialize, save
 
 # A label or code is common if it has this share of the labelled or coded records, so there are at
-# most 1,000 of each. Rarer labels are stray text, with too few records to learn from.
-COMMON_SHARE = 0.001
+# most 500 of each. Only those are collected. Rarer labels are stray text, too rare to learn from.
+COMMON_SHARE = 0.002
 
-# The traits are the twelve months, then bands of the delay's logarithm around the route's mean.
-_MONTHS = 12
-_BANDS = 24
-_BAND_WIDTH = 0.25
-
-_log_gamma = np.vectorize(math.lgamma)
+_TRAITS = ("length", "winter", "spring")
+_LEAST_VARIANCE = 0.01
+# A route's effect is shrunk as if it had this many further records of no effect.
+_ROUTE_SHRINKAGE = 2
+# By about this part a cause's share may really change, beyond chance.
+_SHARE_DRIFT = 0.05
+_DRAWS = 200
+# Volumes gain their weight step by step, or codes would be stuck where they were first put.
+_VOLUME_WEIGHTS = np.geomspace(0.01, 1, 25)
 
 
 def code_labels(raw_delay: DataFrame, first_coded_year: int = 2025) -> DataFrame:
-    """Each `code` with its `records`, its likeliest `label` and that label's `confidence`.
+    """Each `code` with its `records`, its likeliest `label` and the `confidence` that it is right.
 
     Codes are the incidents, in lower case, that no log before `first_coded_year` uses. Several
     codes may stand for one label. Without any labelled year, label and confidence are null.
     """
+    pooled = "try_divide(sum({0}.n * {0}.variance), sum({0}.n))"
     profiles = save(
         _profiles(raw_delay, first_coded_year),
         labelled=sum_where(F.col("is_label"), "records"),
         coded=sum_where(~F.col("is_label"), "records"),
+        **{trait: F.expr(pooled.format(trait)) for trait in _TRAITS},
     )
-    records = F.col("records")
+    records, totals = F.col("records"), profiles.metrics
     codes = profiles.rows.where("NOT is_label").withColumnRenamed("cause", "code")
-    labels = profiles.rows.where("is_label").where(
-        records >= COMMON_SHARE * profiles.metrics["labelled"]
-    )
-    indexer = StringIndexer(inputCol="cause", outputCol="index").fit(labels)
-    if not indexer.labels:
+    known = profiles.rows.where("is_label").where(records >= COMMON_SHARE * totals["labelled"])
+    labels = known.toArrow().sort_by("cause")
+    if labels.num_rows == 0:
         return codes.selectExpr("code", "records", "string(NULL) label", "double(NULL) confidence")
 
-    # A label weighs as much as its records, which makes frequent labels likelier from the start.
-    per_record = array_to_vector(F.transform("traits", lambda count: count / records))
-    training = indexer.transform(labels).withColumn("features", per_record)
-    model = NaiveBayes(labelCol="index", weightCol="records").fit(training)
-    judged = model.transform(codes.withColumn("features", array_to_vector("traits")))
-
-    is_common = records >= COMMON_SHARE * profiles.metrics["coded"]
-    rare = judged.where(~is_common).select(
-        "code",
-        "records",
-        F.col("prediction").cast("int").alias("label"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    listed = F.from_json(F.lit(json.dumps(labels.to_pylist())), ArrayType(known.schema))
+    evidence = F.transform(
+        listed,
+        lambda label: sum(_likeness(F.col(name), label[name], totals[name]) for name in _TRAITS),
+    )
+    weighed = codes.select("code", "records", evidence.alias("evidence"))
+    shares = labels["records"].to_numpy() / totals["labelled"]
+    is_common = records >= COMMON_SHARE * totals["coded"]
+    numbered = _decided_singly(weighed.where(~is_common), shares).unionByName(
+        _decided_together(weighed.where(is_common), shares)
     )
-    numbered = rare.unionByName(_balanced(judged.where(is_common), model.pi.toArray()))
-    return numbered.withColumn("label", F.lit(indexer.labels)[F.col("label")])
+    return numbered.withColumn("label", listed[F.col("label")]["cause"])
 
 
 def _profiles(raw_delay: DataFrame, first_coded_year: int) -> DataFrame:
-    """Each `cause` with its `records`, whether it `is_label`, and how often it has each trait."""
-    records = delay_records(
-        raw_delay, "cause", "year", optional=["route", "report_date", "min_delay"]
+    """Each `cause` with its `records`, whether it `is_label`, and the moments of its traits."""
+    length = F.log(F.nullif("min_delay", F.lit(PLACEHOLDER_MINUTES)))
+    measured = delay_records(raw_delay, "cause", "route", "min_delay")
+    usual = materialize(measured.groupBy("cause").agg(F.avg(length).alias("usual")))
+    effect = F.sum(length - F.col("usual")) / (F.count(length) + _ROUTE_SHRINKAGE)
+    route_effects = materialize(
+        measured.join(usual, "cause", "left").groupBy("route").agg(effect.alias("effect"))
     )
-    usual = (
-        delay_records(raw_delay, "route", "min_delay")
-        .groupBy("route")
-        .agg(F.avg(F.log("min_delay")).alias("usual"))
-    )
-    steps = F.floor((F.log("min_delay") - F.col("usual")) / _BAND_WIDTH) + _BANDS // 2
-    band = F.when(steps < 0, 0).when(steps >= _BANDS, _BANDS - 1).otherwise(steps)
-    traits = [
-        *(F.expr(f"double(count_if(month = {month + 1}))") for month in range(_MONTHS)),
-        *(F.expr(f"double(count_if(band = {band_no}))") for band_no in range(_BANDS)),
-    ]
+
+    season = F.month("report_date") * (2 * math.pi / 12)
+    values = (length - F.zeroifnull("effect"), F.cos(season), F.sin(season))
     return (
-        look_up(records, usual, "route", "left")
-        .withColumns({"month": F.month("report_date"), "band": band})
+        delay_records(raw_delay, "cause", "year", optional=["route", "report_date", "min_delay"])
+        .join(route_effects, "route", "left")
         .groupBy("cause")
         .agg(
             F.count("*").alias("records"),
             (F.min("year") < first_coded_year).alias("is_label"),
-            F.array(*traits).alias("traits"),
+            *(_moments(value).alias(trait) for trait, value in zip(_TRAITS, values)),
         )
     )
 
 
-def _balanced(common_codes: DataFrame, log_shares: np.ndarray) -> DataFrame:
-    """Give the common codes the `label` numbers that fit both their traits and their volumes."""
-    evidence = vector_to_array("rawPrediction").alias("evidence")
-    judged = common_codes.select("code", "records", evidence).toArrow()
-    # The smallest codes are the most doubtful, so they are the first to give way.
-    judged = judged.sort_by([("records", "ascending"), ("code", "ascending")])
-    by_traits = np.reshape(judged["evidence"].to_pylist(), (-1, len(log_shares))) - log_shares
-    sizes = judged["records"].to_numpy()
-
-    chosen, confidence = (by_traits + log_shares).argmax(axis=1), np.zeros(len(sizes))
-    settled = False
-    while not settled:
-        settled = True
-        for code in range(len(sizes)):
-            fit = by_traits[code] + _volume_fit(code, chosen, sizes, log_shares)
-            if not np.isclose(fit.max(), fit[chosen[code]], rtol=1e-12):
-                chosen[code], settled = fit.argmax(), False
-            confidence[code] = 1 / np.exp(fit - fit.max()).sum()
-
-    decided = (
-        judged.select(["code", "records"])
-        .append_column("label", pa.array(chosen, pa.int32()))
-        .append_column("confidence", pa.array(confidence))
+def _moments(value: Column) -> Column:
+    return F.struct(
+        F.count(value).alias("n"), F.avg(value).alias("mean"), F.var_pop(value).alias("variance")
     )
-    return common_codes.sparkSession.createDataFrame(decided)
 
 
-def _volume_fit(
-    code: int, chosen: np.ndarray, sizes: np.ndarray, log_shares: np.ndarray
-) -> np.ndarray:
-    """For each label: the log-likelihood that it gains if this code joins its other codes.
+def _likeness(code: Column, label: Column, variance: float | None) -> Column:
+    """The log-likelihood of two means of a trait if they are of one cause; 0 if one is missing."""
+    per_record = max(variance or 0, _LEAST_VARIANCE)
+    chance = per_record / F.nullifzero(code["n"]) + per_record / F.nullifzero(label["n"])
+    return F.zeroifnull(-((code["mean"] - label["mean"]) ** 2 / chance + F.log(chance)) / 2)
 
-    A label is expected to keep its share of the records, split among its codes in any way.
-    """
 
-    def likelihood(codes: np.ndarray, records: np.ndarray) -> np.ndarray:
-        splits = _log_gamma(np.maximum(codes + records, 1)) - _log_gamma(np.maximum(codes, 1))
-        return records * log_shares - splits
+def _decided_singly(rare_codes: DataFrame, shares: np.ndarray) -> DataFrame:
+    """Give each code the `label` number that fits its traits; frequent labels are likelier."""
+    scores = F.zip_with("evidence", F.lit(np.log(shares).tolist()), lambda fit, prior: fit + prior)
+    return (
+        rare_codes.withColumn("scores", scores)
+        .withColumn("best", F.array_max("scores"))
+        .selectExpr(
+            "code",
+            "records",
+            "int(array_position(scores, best)) - 1 AS label",
+            "1 / aggregate(scores, 0D, (total, score) -> total + exp(score - best)) AS confidence",
+        )
+    )
+
+
+def _decided_together(common_codes: DataFrame, shares: np.ndarray) -> DataFrame:
+    """Give the codes the `label` numbers that fit both their traits and their volumes."""
+    codes = common_codes.toArrow().sort_by("code")
+    evidence = np.reshape(codes["evidence"].to_pylist(), (-1, len(shares)))
+    votes = _votes(evidence, codes["records"].to_numpy(), shares)
+    decided = (
+        codes.select(["code", "records"])
+        .append_column("label", pa.array(votes.argmax(axis=1), pa.int32()))
+        .append_column("confidence", pa.array(votes.max(axis=1)))
+    )
+    return common_codes.sparkSession.createDataFrame(decided)
+
 
-    others = np.delete(chosen, code)
-    codes = np.bincount(others, minlength=len(log_shares))
-    records = np.bincount(others, np.delete(sizes, code), minlength=len(log_shares))
-    return likelihood(codes + 1, records + sizes[code]) - likelihood(codes, records)
+def _votes(evidence: np.ndarray, sizes: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """For each code and label: in what part of the drawn assignments they go together."""
+    rng = np.random.default_rng(0)
+    expected = shares * sizes.sum()
+    variance = expected + (_SHARE_DRIFT * expected) ** 2
+    first = (evidence + np.log(shares)).argmax(axis=1)
+    draws, chosen = np.arange(_DRAWS), np.tile(first, (_DRAWS, 1))
+    surplus = np.tile(np.bincount(first, sizes, len(shares)) - expected, (_DRAWS, 1))
+    for weight in _VOLUME_WEIGHTS:
+        for code, size in enumerate(sizes):
+            surplus[draws, chosen[:, code]] -= size
+            fit = evidence[code] - weight * size * (surplus + size / 2) / variance
+            chosen[:, code] = (fit + rng.gumbel(size=fit.shape)).argmax(axis=1)
+            surplus[draws, chosen[:, code]] += size
+    return (chosen[:, :, None] == np.arange(len(shares))).mean(axis=0)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.delays.records import PLACEHOLDER_MINUTES
 from transitlake.functions.numeric import exact_ratio
 from transitlake.functions.parsing import read_int
 from transitlake.operators.fields import complete
@@ -10,9 +11,6 @@ from transitlake.operators.joins import look_up
 from transitlake.schedule.timetable import TIMES, trip_calls
 from transitlake.schemas import DELAY_COLUMNS
 
-# What the logs hold when the length of a delay wasn't known.
-PLACEHOLDER_MINUTES = 999
-
 # For each rule, how often a record with this `min_delay` and so many `copies` counts.
 _CLEANING_RULES = {
     "as published": "copies",
