@@ -19,7 +19,7 @@ from transitlake.storage.scratch import materialize, save
 
 # The queue of a source with more rows than this may be cut into slices for several tasks.
 _MIN_SLICE_ROWS = 1000
-_FILL_ROUNDS = 3
+_FILL_PASSES = 3
 
 
 def plan_mix(
@@ -158,8 +158,9 @@ def _words_per_weight(sources: DataFrame, words: float) -> float:
 def _choose(rows: DataFrame) -> DataFrame:
     """Add `places`: how many words the source has supplied at the middle of each copy of a row.
 
-    All rows come in every whole epoch. The last epoch takes the front of the queue while it fits,
-    and then closes the gap to the target with later rows that are small enough.
+    All rows come in every whole epoch. The last epoch takes any row so long that the target can't
+    do without it, then the front of the queue while it fits, and then later rows that are small
+    enough for the gap. The smallest of the rest follows if that brings the total nearer still.
     """
     in_slice = Window.partitionBy("origin", "slice").orderBy("lot")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -170,13 +171,17 @@ def _choose(rows: DataFrame) -> DataFrame:
         rows.withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
         .withColumn("quota", F.expr("floor(target) - epochs * source_size - ahead"))
         .withColumn("reach", F.sum(size).over(so_far))
-        .withColumn("is_extra", F.expr("reach <= quota"))
+        .withColumns({"is_extra": F.lit(False), "gap": F.col("quota")})
     )
-    for _ in range(_FILL_ROUNDS):
-        rows = rows.withColumn("gap", F.col("quota") - F.sum(extra_size).over(whole))
-        fits = ~is_extra & (size <= F.col("gap"))
+    is_needed = F.expr("size > slice_size - quota")
+    for is_eligible in (is_needed, *[~is_extra] * _FILL_PASSES):
+        fits = is_eligible & (size <= F.col("gap"))
         still_fits = F.sum(F.when(fits, size)).over(so_far) <= F.col("gap")
         rows = rows.withColumn("is_extra", is_extra | (fits & still_fits))
+        rows = rows.withColumn("gap", F.col("quota") - F.sum(extra_size).over(whole))
+    rank = F.when(~is_extra & (size > 0), F.struct("size", "reach"))
+    comes_nearer = (size < 2 * F.col("gap")) & rank.eqNullSafe(F.min(rank).over(whole))
+    rows = rows.withColumn("is_extra", is_extra | comes_nearer)
     rows = rows.withColumn("extra_reach", F.sum(extra_size).over(so_far))
 
     def place(_: Column, epoch: Column) -> Column:

@@ -26,8 +26,9 @@ from transitlake.storage.scratch import save
 # Besides itself and its ending, a word has its first so many letters, which its inflections share.
 _STEM_LENGTHS = (4, 5, 6, 7)
 _FEATURES_PER_MODEL = 192
-_MIN_POSITIVE_TEXTS = 2
-_RIDGE = 0.05
+# Chance alone reaches this deviance for about one feature in a thousand.
+_MIN_EVIDENCE = 5
+_RIDGE = 0.005
 _NEWTON_STEPS = 30
 
 
@@ -188,7 +189,7 @@ def _select_features(
         found = F.col(positive)
         expected = (F.col(negative) + 1) * (totals[positive] + 1) / (totals[negative] + 1)
         deviance = found * F.log(found / expected) - found + expected
-        return F.when((found >= _MIN_POSITIVE_TEXTS) & (found > expected), deviance)
+        return F.when(found > expected, deviance)
 
     best_first = Window.partitionBy("model").orderBy(F.desc("evidence"), "feature")
     best = (
@@ -198,7 +199,7 @@ def _select_features(
         .agg(*counts)
         .select("feature", F.posexplode(F.array(*map(evidence, range(len(models))))))
         .toDF("feature", "model", "evidence")
-        .where("evidence > 0")
+        .where(F.col("evidence") >= _MIN_EVIDENCE)
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= _FEATURES_PER_MODEL)
         .groupBy("model")

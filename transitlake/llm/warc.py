@@ -142,7 +142,8 @@ def _without_large_payloads(captures: DataFrame, shared: DataFrame) -> DataFrame
 def _record_id(page_id: str, url: str, copy: Column) -> Column:
     """A name-based UUID of version 8, which a revisit can work out for its response."""
     digits = F.sha2(F.to_json(F.struct(page_id, url, "key", copy.alias("copy"))), 256)
-    return F.regexp_replace(digits, "(.{8})(.{4})(.{3})(.{3})(.{12}).*", "urn:uuid:$1-$2-8$3-a$4-$5")
+    groups = "(.{8})(.{4})(.{3})(.{3})(.{12}).*"
+    return F.regexp_replace(digits, groups, "urn:uuid:$1-$2-8$3-a$4-$5")
 
 
 def _bundle_folder(uri: str) -> tuple[FileSystem, str]:
