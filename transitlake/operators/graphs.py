@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.operators.joins import look_up, shuffled_join
+from transitlake.operators.joins import join_smaller, look_up
 from transitlake.storage.scratch import Saved, materialize, save
 from transitlake.tuning import MAX_GROUP_ROWS
 
@@ -129,7 +129,7 @@ def page_rank(
 
 def _pass_scores_on(flows: DataFrame, scores: DataFrame, has_hub: bool) -> DataFrame:
     """One step takes one shuffle, or two if the join must be free to split the edges of a hub."""
-    join = look_up if has_hub else shuffled_join
+    join = look_up if has_hub else join_smaller
     return (
         join(flows, scores.selectExpr("node AS source", "score"), "source")
         .groupBy(F.col("target").alias("node"))

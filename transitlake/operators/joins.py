@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from transitlake.tuning import TILE_ROWS
 
 
-def shuffled_join(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
-    """Join `rows` to a smaller `table` that grows with them, such as stop times to their trips.
+def join_smaller(rows: DataFrame, table: DataFrame, on: str | list[str]) -> DataFrame:
+    """An inner join to a smaller `table` that grows with `rows`, as of stop times to their trips.
 
-    Nothing is broadcast or sorted. Left to itself, Spark would compare the true size of a computed
-    table with the compressed size of a scan, and might broadcast the side that is far larger.
+    Spark broadcasts `table` if it measures it as small, and otherwise sorts and merges, which can
+    spill. Of an inner join it might also broadcast `rows`, judging a scan by its compressed size.
+    So this is a left join, with a filter from which the optimizer can't tell that it is inner.
     """
-    return rows.join(table.hint("shuffle_hash"), on)
+    key = F.col(on if isinstance(on, str) else on[0])
+    joined = rows.where(key.isNotNull()).join(table.withColumn("_match", key), on, "left")
+    return joined.where(key.eqNullSafe(F.col("_match"))).drop("_match")
 
 
 def look_up(
@@ -25,11 +28,11 @@ def look_up(
     Adaptive execution splits an oversized join partition only if both sides come straight from a
     shuffle, and a side that is already grouped by the key gets none. So the key is passed through
     an expression that leaves it as it is, but hides from Spark how `table` is partitioned.
-    `rows` is never broadcast; `table` only if the join isn't inner and Spark finds it small enough.
+    `rows` is never broadcast; `table` only if Spark finds it small enough.
     """
     keys = [on] if isinstance(on, str) else on
     table = table.withColumns({key: F.greatest(key, key) for key in keys})
-    return shuffled_join(rows, table, on) if how == "inner" else rows.join(table, on, how)
+    return join_smaller(rows, table, on) if how == "inner" else rows.join(table, on, how)
 
 
 def known_to(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:

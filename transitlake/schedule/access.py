@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from transitlake.functions.numeric import sum_where
 from transitlake.functions.parsing import read_int
 from transitlake.operators.fields import complete, distinct_complete
-from transitlake.operators.joins import look_up, shuffled_join
+from transitlake.operators.joins import join_smaller, look_up
 
 
 def route_accessibility(trips: DataFrame, stops: DataFrame, stop_times: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def route_accessibility(trips: DataFrame, stops: DataFrame, stop_times: DataFram
     step_free_visits = sum_where(F.col("at_stop"), "accessible_visits")
     at_stops = (
         distinct_complete(stop_times, "trip_id", "stop_id")
-        .transform(shuffled_join, runs, "trip_id")
+        .transform(join_smaller, runs, "trip_id")
         .groupBy("route_id", "stop_id")
         .agg(F.count("*").alias("visits"), F.count_if("by_vehicle").alias("accessible_visits"))
         .transform(look_up, _stop_access(stops), "stop_id", "left")

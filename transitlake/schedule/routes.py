@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.operators.fields import distinct_complete
-from transitlake.operators.joins import known_to, look_up, shuffled_join, tiled_join
+from transitlake.operators.joins import join_smaller, known_to, look_up, tiled_join
 from transitlake.operators.sequences import sequenced
 from transitlake.plans.gold import route_calls
 from transitlake.schedule.timetable import trip_calls, trip_links
@@ -74,7 +74,7 @@ def overlaps(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """
     link = ["from_stop", "to_stop"]
     runs = distinct_complete(trips, "route_id", "trip_id")
-    moves = shuffled_join(trip_links(stop_times), runs, "trip_id")
+    moves = join_smaller(trip_links(stop_times), runs, "trip_id")
     links = materialize(moves.select("route_id", *link).distinct())
     sizes = links.groupBy("route_id").count()
     shared = (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from transitlake.functions.numeric import sum_or_zero
 from transitlake.functions.parsing import HOUR, read_int
 from transitlake.operators.fields import complete, distinct_complete
-from transitlake.operators.joins import look_up, shuffled_join
+from transitlake.operators.joins import join_smaller, look_up
 from transitlake.operators.skew import split_hot_keys
 from transitlake.schedule.timetable import stop_time_fields, trip_spans
 
@@ -43,7 +43,7 @@ def headways(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
 
     def departures_at(calls: DataFrame) -> DataFrame:
         timed = stop_time_fields(calls, "trip_id", "stop_id", "departure_s")
-        return shuffled_join(timed, runs, "trip_id")
+        return join_smaller(timed, runs, "trip_id")
 
     quiet_stops, busy_stops = split_hot_keys(stop_times, "stop_id")
     departures = departures_at(quiet_stops).withColumn("count", F.lit(1))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from transitlake.functions.parsing import HOUR, read_decimal
 from transitlake.functions.text import trimmed
 from transitlake.operators.fields import distinct_complete
-from transitlake.operators.joins import shuffled_join
+from transitlake.operators.joins import join_smaller
 from transitlake.operators.skew import split_hot_keys
 from transitlake.operators.spatial import pairs_within
 from transitlake.plans.gold import route_calls
@@ -78,7 +78,7 @@ def transfer_waits(
         both = f"stack(2, arrival_s + {min_change_s}, trip_id, departure_s, NULL)"
         return (
             stop_time_fields(calls, "trip_id", "stop_id", optional=[*TIMES, *carried])
-            .transform(shuffled_join, runs, "trip_id")
+            .transform(join_smaller, runs, "trip_id")
             .selectExpr(*_PLACE, "route_id", *carried, f"{both} AS (second, arriving_trip)")
             .where("second IS NOT NULL")
         )
