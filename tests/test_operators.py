@@ -1,6 +1,7 @@
 """The general operators against brute force, on the shapes of data that are hard for them."""
 
 import random
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -61,6 +62,19 @@ def test_near_texts_misses_no_pair(spark, configure, crowded):
     assert_rows(found.distinct(), [pair for pair in pairs if pair[2] <= 2])
 
 
+def test_a_lopsided_bucket_is_spread_over_tasks(spark, configure):
+    configure({CROWDED_BUCKET.key: 20, TILE_ROWS.key: 20})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    # All of these agree in their first third, and in no other.
+    texts = [(f"abcde{chr(0x4E00 + number)}gh{chr(0x5E00 + number)}",) for number in range(600)]
+    names = [(f"abcdefgh{number}",) for number in range(3)]
+    found = similarity.near_texts(frame(spark, "a string", texts), frame(spark, "b string", names))
+    placed = rows(found.select(F.spark_partition_id(), "*"))
+    expected = [(a, b, brute_force.edit_distance(a, b)) for (a,) in texts for (b,) in names]
+    assert sorted(row[1:] for row in placed) == expected
+    assert max(Counter(row[0] for row in placed).values()) < len(placed) / 3
+
+
 def test_a_tiled_join_spreads_one_key_over_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False, TILE_ROWS.key: 8})
     left = [("hot", n) for n in range(60)] + [("hot", 0), ("cold", 1), ("left", 1), (None, 1)]

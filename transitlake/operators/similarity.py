@@ -3,13 +3,15 @@
 Cut a text into thirds and two edits leave one of them whole (the pigeonhole filter of Li et al.,
 "Pass-Join", 2011), so texts are bucketed by each of their thirds. A bucket that is crowded on both
 sides, as when many names share a street, is bucketed again by thirds of what is left of its texts.
+Any other bucket with too many pairs for one task is compared in tiles.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.operators.joins import tiled_join
 from transitlake.storage.scratch import materialize, save
 from transitlake.tuning import CROWDED_BUCKET
 
@@ -36,13 +38,19 @@ def near_texts(texts: DataFrame, names: DataFrame) -> DataFrame:
     found = []
     while True:
         texts, names = _bucketed(texts, _PLAIN_CUTS), _bucketed(names, _EDITED_CUTS)
-        crowded = save(_crowded_buckets(texts, names))
-        if crowded.metrics["count"] == 0:
-            return reduce(DataFrame.union, found, _compared(texts, names))
-        found.append(_compared(texts.join(crowded.rows, "bucket", "left_anti"), names))
-        texts, names = (
-            materialize(side.join(crowded.rows, "bucket", "left_semi")) for side in (texts, names)
-        )
+        heavy = save(_heavy_buckets(texts, names), crowded=F.count_if("is_crowded"))
+        light = texts.join(heavy.rows, "bucket", "left_anti") if heavy.metrics["count"] else texts
+        found.append(_compared(light, names))
+        if heavy.metrics["count"] > heavy.metrics["crowded"]:
+            lopsided = _within(heavy.rows.where("NOT is_crowded"), texts, names)
+            found.append(_compared(*lopsided, in_tiles=True))
+        if heavy.metrics["crowded"] == 0:
+            return reduce(DataFrame.union, found)
+        texts, names = _within(heavy.rows.where("is_crowded"), texts, names)
+
+
+def _within(buckets: DataFrame, *sides: DataFrame) -> list[DataFrame]:
+    return [materialize(side.join(buckets, "bucket", "left_semi")) for side in sides]
 
 
 def _unbucketed(rows: DataFrame) -> DataFrame:
@@ -88,28 +96,36 @@ def _bucketed(rows: DataFrame, cuts: list[tuple[int, int, int]]) -> DataFrame:
     )
 
 
-def _crowded_buckets(texts: DataFrame, names: DataFrame) -> DataFrame:
-    """The buckets to cut again. That is of no use once two edits could rewrite all of the rest."""
+def _heavy_buckets(texts: DataFrame, names: DataFrame) -> DataFrame:
+    """The buckets with too many pairs. One `is_crowded` if cutting it again would be of use.
+
+    That takes many texts on both sides, and more of them left than two edits could rewrite.
+    """
+    limit = CROWDED_BUCKET.of(texts)
     sides = texts.selectExpr("bucket", "length(rest) AS text_rest").union(
         names.selectExpr("bucket", "NULL")
     )
-    smaller_side = F.least(F.count("text_rest"), F.count_if(F.isnull("text_rest")))
     return (
         sides.groupBy("bucket")
-        .agg(smaller_side.alias("smaller_side"), F.max("text_rest").alias("text_rest"))
-        .where(f"smaller_side > {CROWDED_BUCKET.of(texts)} AND text_rest > {MAX_EDITS}")
-        .select("bucket")
+        .agg(
+            F.count("text_rest").alias("texts"),
+            F.count_if(F.isnull("text_rest")).alias("names"),
+            F.max("text_rest").alias("rest"),
+        )
+        .where(f"texts * names > {limit**2}")
+        .selectExpr("bucket", f"least(texts, names) > {limit} AND rest > {MAX_EDITS} AS is_crowded")
     )
 
 
-def _compared(texts: DataFrame, names: DataFrame) -> DataFrame:
+def _compared(texts: DataFrame, names: DataFrame, in_tiles: bool = False) -> DataFrame:
     """An edit spoils at most two bigrams, which rules out most pairs before they are measured."""
     spoilt = "greatest(bit_count(text_bits & ~name_bits), bit_count(name_bits & ~text_bits))"
+    left = texts.selectExpr("bucket", "whole AS text", "bigrams AS text_bits")
+    right = names.selectExpr("bucket", "whole AS name", "bigrams AS name_bits")
+    # The work grows with the pairs, so buckets are shuffled even if a side is small in bytes.
+    join = partial(tiled_join, left) if in_tiles else left.hint("merge").join
     return (
-        texts.selectExpr("bucket", "whole AS text", "bigrams AS text_bits")
-        # The work grows with the pairs, so buckets are shuffled even if a side is small in bytes.
-        .hint("merge")
-        .join(names.selectExpr("bucket", "whole AS name", "bigrams AS name_bits"), "bucket")
+        join(right, ["bucket"])
         .where(f"{spoilt} <= {2 * MAX_EDITS}")
         .select("text", "name", F.levenshtein("text", "name", MAX_EDITS).alias("distance"))
         .where("distance >= 0")
