@@ -160,6 +160,38 @@ def test_codes_are_traced_back_to_their_labels(spark):
     assert_rows(found.where("confidence < 0.3").select("code", "records"), [("k7", 1)])
 
 
+def made_up_causes(year: int, causes: dict[str, tuple[float, int]], spread: float) -> list[dict]:
+    """For each cause, so many records of about so many minutes."""
+    rng = random.Random(year)
+    return [
+        {"_year": year, "incident": name, "min_delay": str(round(minutes * factor))}
+        for name, (minutes, count) in causes.items()
+        for factor in (rng.lognormvariate(0, spread) for _ in range(count))
+    ]
+
+
+def test_a_rare_label_a_stray_early_record_and_a_new_cause(spark):
+    labels = {"Door": (6, 20_000), "Detour": (40, 10_000), "Fire": (200, 30), "K1": (6, 1)}
+    codes = {"K1": (6, 3000), "K2": (40, 1500), "K3": (200, 5), "K4": (15, 900), "K5": (44, 900)}
+    log = made_up_causes(2024, labels, 0.4) + made_up_causes(2025, codes, 0.4)
+    result = crosswalk.code_labels(input_table(spark, "raw_delay", log))
+    found = {row.code: row for row in result.collect()}
+    sure = {code: row.label for code, row in found.items() if row.confidence > 0.9}
+    assert sure == {"k1": "door", "k2": "detour", "k3": "fire"}
+    assert found["k1"].records == 3001
+    assert (found["k4"].label, found["k4"].confidence) == (None, 0)
+    assert found["k5"].confidence < 0.1
+
+
+def test_each_of_six_hundred_labels_is_eligible(spark):
+    minutes = {number: 50 * 1.028**number for number in range(600)}
+    labels = {f"cause {number}": (length, 20) for number, length in minutes.items()}
+    codes = {f"k{number}": (length, 20) for number, length in minutes.items()}
+    log = made_up_causes(2024, labels, 0.005) + made_up_causes(2025, codes, 0.005)
+    found = crosswalk.code_labels(input_table(spark, "raw_delay", log))
+    assert_rows(found.select("code", "label"), zip(codes, labels))
+
+
 def test_codes_stay_listed_when_there_is_no_label_to_learn_from(spark):
     log = input_table(spark, "raw_delay", records("incident _year", ("K1", 2025), (" k1", 2025)))
     assert_rows(crosswalk.code_labels(log), [("k1", 2, None, None)])

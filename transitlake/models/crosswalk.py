@@ -2,28 +2,22 @@
 
 No record carries both, but a cause keeps its character when it is renamed: how long it delays a
 bus, allowing for the route, and in which season it strikes. Each code's means of these traits are
-compared with each label's, in view of how many records they rest on.
+compared with each label's, in view of how many records they rest on. A cause also keeps its share
+of the records, so a code should fill the room that the other codes leave in its label.
 
-A cause also keeps its share of the records. That settles close calls, but ties the codes to one
-another, so many whole assignments are drawn by Gibbs sampling and each code takes their majority.
+Every label is eligible for every code, however rare either is, and so is the answer that the code
+is a new cause. They only meet where their lengths of delay overlap, as other pairs have no chance.
 """
 
-import json
 import math
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from transitlake.delays.records import PLACEHOLDER_MINUTES, delay_records
-from transitlake.functions.numeric import sum_where
-from transitlake.storage.scratch import materialize, save
-
-# A label or code is common if it has this share of the labelled or coded records, so there are at
-# most 500 of each. Only those are collected. Rarer labels are stray text, too rare to learn from.
-COMMON_SHARE = 0.002
+from transitlake.functions.numeric import sum_or_zero, sum_where
+from transitlake.operators.joins import look_up, tiled_join
+from transitlake.storage.scratch import Saved, materialize, save
 
 _TRAITS = ("length", "winter", "spring")
 _LEAST_VARIANCE = 0.01
@@ -31,46 +25,37 @@ _LEAST_VARIANCE = 0.01
 _ROUTE_SHRINKAGE = 2
 # By about this part a cause's share may really change, beyond chance.
 _SHARE_DRIFT = 0.05
-_DRAWS = 200
-# Volumes gain their weight step by step, or codes would be stuck where they were first put.
-_VOLUME_WEIGHTS = np.geomspace(0.01, 1, 25)
+# The odds of a new cause against any one label, and of a cause that has shrunk or grown far more.
+_NEW_CAUSE, _SHRUNK, _GROWN = 0.01, 0.1, 0.01
+# How much the mean of a trait varies from cause to cause.
+_VARIANCE_OF_CAUSES = 1.0
+# A mean length may be off by this many standard errors. Lengths are met in cells of this width.
+_REACH, _CELL = 5, 0.25
+_ROUNDS = 3
 
 
 def code_labels(raw_delay: DataFrame, first_coded_year: int = 2025) -> DataFrame:
     """Each `code` with its `records`, its likeliest `label` and the `confidence` that it is right.
 
-    Codes are the incidents, in lower case, that no log before `first_coded_year` uses. Several
-    codes may stand for one label. Without any labelled year, label and confidence are null.
+    Codes are the incidents, in lower case, that logs before `first_coded_year` hardly use. Several
+    may stand for one label. A code that is unlike all labels has a low confidence, and no label if
+    none comes close. Without any labelled year, label and confidence are null.
     """
-    pooled = "try_divide(sum({0}.n * {0}.variance), sum({0}.n))"
-    profiles = save(
-        _profiles(raw_delay, first_coded_year),
-        labelled=sum_where(F.col("is_label"), "records"),
-        coded=sum_where(~F.col("is_label"), "records"),
-        **{trait: F.expr(pooled.format(trait)) for trait in _TRAITS},
-    )
-    records, totals = F.col("records"), profiles.metrics
-    codes = profiles.rows.where("NOT is_label").withColumnRenamed("cause", "code")
-    known = profiles.rows.where("is_label").where(records >= COMMON_SHARE * totals["labelled"])
-    labels = known.toArrow().sort_by("cause")
-    if labels.num_rows == 0:
-        return codes.selectExpr("code", "records", "string(NULL) label", "double(NULL) confidence")
-
-    listed = F.from_json(F.lit(json.dumps(labels.to_pylist())), ArrayType(known.schema))
-    evidence = F.transform(
-        listed,
-        lambda label: sum(_likeness(F.col(name), label[name], totals[name]) for name in _TRAITS),
-    )
-    weighed = codes.select("code", "records", evidence.alias("evidence"))
-    shares = labels["records"].to_numpy() / totals["labelled"]
-    is_common = records >= COMMON_SHARE * totals["coded"]
-    numbered = _decided_singly(weighed.where(~is_common), shares).unionByName(
-        _decided_together(weighed.where(is_common), shares)
+    profiles = _profiles(raw_delay, first_coded_year)
+    codes = profiles.rows.where("NOT is_label").selectExpr("cause AS code", "records")
+    if profiles.metrics["labelled"] == 0 or profiles.metrics["coded"] == 0:
+        return codes.selectExpr("*", "string(NULL) AS label", "double(NULL) AS confidence")
+
+    pairs = _candidates(profiles).withColumn("confidence", F.lit(0.0))
+    for _ in range(_ROUNDS):
+        pairs = _weighed(materialize(pairs))
+    best = pairs.groupBy("code").agg(F.max(F.struct("confidence", "label")).alias("best"))
+    return codes.join(best, "code", "left").selectExpr(
+        "code", "records", "best.label", "ifnull(best.confidence, 0D) AS confidence"
     )
-    return numbered.withColumn("label", listed[F.col("label")]["cause"])
 
 
-def _profiles(raw_delay: DataFrame, first_coded_year: int) -> DataFrame:
+def _profiles(raw_delay: DataFrame, first_coded_year: int) -> Saved:
     """Each `cause` with its `records`, whether it `is_label`, and the moments of its traits."""
     length = F.log(F.nullif("min_delay", F.lit(PLACEHOLDER_MINUTES)))
     measured = delay_records(raw_delay, "cause", "route", "min_delay")
@@ -82,15 +67,29 @@ def _profiles(raw_delay: DataFrame, first_coded_year: int) -> DataFrame:
 
     season = F.month("report_date") * (2 * math.pi / 12)
     values = (length - F.zeroifnull("effect"), F.cos(season), F.sin(season))
-    return (
+    causes = save(
         delay_records(raw_delay, "cause", "year", optional=["route", "report_date", "min_delay"])
         .join(route_effects, "route", "left")
         .groupBy("cause")
         .agg(
             F.count("*").alias("records"),
-            (F.min("year") < first_coded_year).alias("is_label"),
+            F.count_if(F.col("year") < first_coded_year).alias("early"),
             *(_moments(value).alias(trait) for trait, value in zip(_TRAITS, values)),
-        )
+        ),
+        early=sum_or_zero("early"),
+        records=sum_or_zero("records"),
+    )
+    # A label has at least half the part of its records in the early logs that all causes have.
+    early_part = causes.metrics["early"] / max(causes.metrics["records"], 1)
+    is_label = (F.col("early") > 0) & (F.col("early") >= F.col("records") * early_part / 2)
+    pooled = "greatest(try_divide(sum({0}.n * {0}.variance), sum({0}.n)), {1}D)"
+    return save(
+        causes.rows.withColumn("is_label", is_label),
+        labelled=sum_where(F.col("is_label"), "records"),
+        coded=sum_where(~F.col("is_label"), "records"),
+        shortest=F.zeroifnull(F.min("length.mean")),
+        longest=F.zeroifnull(F.max("length.mean")),
+        **{name: F.expr(pooled.format(name, _LEAST_VARIANCE)) for name in _TRAITS},
     )
 
 
@@ -100,53 +99,59 @@ def _moments(value: Column) -> Column:
     )
 
 
-def _likeness(code: Column, label: Column, variance: float | None) -> Column:
-    """The log-likelihood of two means of a trait if they are of one cause; 0 if one is missing."""
-    per_record = max(variance or 0, _LEAST_VARIANCE)
-    chance = per_record / F.nullifzero(code["n"]) + per_record / F.nullifzero(label["n"])
-    return F.zeroifnull(-((code["mean"] - label["mean"]) ** 2 / chance + F.log(chance)) / 2)
-
+def _candidates(profiles: Saved) -> DataFrame:
+    """Each `code` and `label` whose lengths overlap, with the `odds` that their traits give them.
 
-def _decided_singly(rare_codes: DataFrame, shares: np.ndarray) -> DataFrame:
-    """Give each code the `label` number that fits its traits; frequent labels are likelier."""
-    scores = F.zip_with("evidence", F.lit(np.log(shares).tolist()), lambda fit, prior: fit + prior)
+    The odds are against a new cause. `room` is how many coded records the label's share comes to.
+    """
+    totals, length = profiles.metrics, F.col("length")
+    error = _REACH * F.sqrt(totals["length"] / F.nullifzero(length["n"]))
+    # A cause without any length may have any.
+    first = F.floor(F.greatest(length["mean"] - error, F.lit(totals["shortest"])) / _CELL)
+    last = F.floor(F.least(length["mean"] + error, F.lit(totals["longest"])) / _CELL)
+    profile = F.struct("cause", "records", *_TRAITS, first.alias("first"))
+    cells = profiles.rows.select("is_label", profile, F.explode(F.sequence(first, last)))
+    codes = cells.where("NOT is_label").drop("is_label").toDF("code", "cell")
+    labels = cells.where("is_label").drop("is_label").toDF("label", "cell")
+
+    code, label = F.col("code"), F.col("label")
+    evidence = sum(_evidence(code[name], label[name], totals[name]) for name in _TRAITS)
+    room = label["records"] * (totals["coded"] / totals["labelled"])
     return (
-        rare_codes.withColumn("scores", scores)
-        .withColumn("best", F.array_max("scores"))
-        .selectExpr(
-            "code",
-            "records",
-            "int(array_position(scores, best)) - 1 AS label",
-            "1 / aggregate(scores, 0D, (total, score) -> total + exp(score - best)) AS confidence",
+        tiled_join(codes, labels, ["cell"])
+        .where("cell = greatest(code.first, label.first)")
+        .select(
+            code["cause"].alias("code"),
+            label["cause"].alias("label"),
+            code["records"].alias("records"),
+            F.exp(evidence).alias("odds"),
+            room.alias("room"),
+            (room + room**2 * (_SHARE_DRIFT**2 + 1 / label["records"])).alias("room_variance"),
         )
     )
 
 
-def _decided_together(common_codes: DataFrame, shares: np.ndarray) -> DataFrame:
-    """Give the codes the `label` numbers that fit both their traits and their volumes."""
-    codes = common_codes.toArrow().sort_by("code")
-    evidence = np.reshape(codes["evidence"].to_pylist(), (-1, len(shares)))
-    votes = _votes(evidence, codes["records"].to_numpy(), shares)
-    decided = (
-        codes.select(["code", "records"])
-        .append_column("label", pa.array(votes.argmax(axis=1), pa.int32()))
-        .append_column("confidence", pa.array(votes.max(axis=1)))
-    )
-    return common_codes.sparkSession.createDataFrame(decided)
-
-
-def _votes(evidence: np.ndarray, sizes: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """For each code and label: in what part of the drawn assignments they go together."""
-    rng = np.random.default_rng(0)
-    expected = shares * sizes.sum()
-    variance = expected + (_SHARE_DRIFT * expected) ** 2
-    first = (evidence + np.log(shares)).argmax(axis=1)
-    draws, chosen = np.arange(_DRAWS), np.tile(first, (_DRAWS, 1))
-    surplus = np.tile(np.bincount(first, sizes, len(shares)) - expected, (_DRAWS, 1))
-    for weight in _VOLUME_WEIGHTS:
-        for code, size in enumerate(sizes):
-            surplus[draws, chosen[:, code]] -= size
-            fit = evidence[code] - weight * size * (surplus + size / 2) / variance
-            chosen[:, code] = (fit + rng.gumbel(size=fit.shape)).argmax(axis=1)
-            surplus[draws, chosen[:, code]] += size
-    return (chosen[:, :, None] == np.arange(len(shares))).mean(axis=0)
+def _evidence(code: Column, label: Column, variance: float) -> Column:
+    """The log-odds that two means of a trait are of one cause and not two; 0 if one is missing."""
+    chance = variance / F.nullifzero(code["n"]) + variance / F.nullifzero(label["n"])
+    apart = (code["mean"] - label["mean"]) ** 2
+    return F.zeroifnull((F.log1p(_VARIANCE_OF_CAUSES / chance) - apart / chance) / 2)
+
+
+def _weighed(pairs: DataFrame) -> DataFrame:
+    """Renew each `confidence`, by the room that the other codes' claims leave in the label."""
+    records, confidence = F.col("records"), F.col("confidence")
+    claim, doubt = records * confidence, records**2 * confidence * (1 - confidence)
+    claims = pairs.groupBy("label").agg(F.sum(claim).alias("claims"), F.sum(doubt).alias("doubts"))
+    spare = F.col("room") - (F.col("claims") - claim)
+    spread = F.sqrt(F.col("room_variance") + F.abs(F.col("doubts") - doubt))
+
+    def likelihood(left_over: Column) -> Column:
+        change = F.when(left_over > 0, _SHRUNK).otherwise(_GROWN)
+        return F.greatest(F.exp(-((left_over / spread) ** 2) / 2), change)
+
+    fits = likelihood(spare - records) / likelihood(spare)
+    weighed = look_up(pairs, claims, "label").withColumn("weight", F.col("odds") * fits)
+    rivals = weighed.groupBy("code").agg((F.sum("weight") + _NEW_CAUSE).alias("weights"))
+    renewed = look_up(weighed, rivals, "code").withColumn("confidence", F.expr("weight / weights"))
+    return renewed.select(pairs.columns)
