@@ -5,6 +5,8 @@ from collections import Counter
 from tests.support.compare import assert_rows, of_query, rows, run_sql
 from tests.support.tables import input_table, records
 from transitlake.delays.places import canonical_places
+from transitlake.delays.queries import stop_delay_rates
+from transitlake.delays.sites import delay_rates
 from transitlake.specs import sql_specs
 
 STOPS = {
@@ -14,6 +16,10 @@ STOPS = {
     "4": "Juniper Central Station",
     "5": "Laurel Park North",
     "6": "Laurel Park South",
+    "a": "Ulmere Rd at Alaby Ave",
+    "b": "King St at Main Ave",
+    "c": "King Rd at Main Blvd",
+    "d": "Old Town Hall Market Square East Side Bus Terminal Platform",
 }
 # Each spelling with its records, the stop or other place that it means, and how that is found.
 SPELLINGS = {
@@ -29,6 +35,15 @@ SPELLINGS = {
     "Wilow Garage": (1, "Willow Garage", "misspelt"),
     "Harbour Gate 12": (10, "Harbour Gate 12", "same words"),
     "Harbour Gate 13": (1, "Harbour Gate 13", "same words"),
+    "Alaby and Ulmree": (1, "a", "misspelt"),
+    "Ulmree and Alaby": (1, "a", "misspelt"),
+    "Ulmere/Zlaby": (1, "a", "misspelt"),
+    "King Rd at Main Blvd": (1, "c", "same words"),
+    "MAIN BLVD and KING RD.": (1, "c", "same words"),
+    "King St at Main Ave": (1, "b", "same words"),
+    "King and Main": (1, "b", "same words"),
+    "Bus Terminal Platform, Old Town Hall Market Square East Side": (1, "d", "same words"),
+    "Old Town Hall Market Square East Side Bus Terminal": (1, "d", "shortened"),
     "???": (1, "???", "same words"),
     "at": (1, "at", "same words"),
 }
@@ -49,8 +64,15 @@ def test_spellings_find_their_places(spark):
 
 
 def test_no_locations(spark):
-    nothing = (input_table(spark, name, []) for name in ("raw_delay", "raw_stops"))
-    assert_rows(canonical_places(*nothing), [])
+    nothing = [input_table(spark, f"raw_{name}", []) for name in ("delay", "stops", "stop_times")]
+    assert_rows(canonical_places(*nothing[:2]), [])
+    assert_rows(delay_rates(*nothing), [])
+
+
+@of_query("location_canonical_names")
+def test_the_rates_count_every_record_that_is_placed_at_a_stop(spark, result, sample):
+    placed = sum(records for records, stop in rows(result.select(["records", "stop_id"])) if stop)
+    assert sum(row.delay_records for row in stop_delay_rates(spark, sample).collect()) == placed
 
 
 @of_query("location_canonical_names")

@@ -10,7 +10,9 @@ from transitlake.operators.similarity import near_texts
 from transitlake.storage.scratch import materialize
 
 # Joining words and kinds of street, which are written or left out at will.
-GENERIC_WORDS = ("at", "and", "ave", "rd", "st", "blvd", "dr", "way")
+JOINING_WORDS = ("at", "and")
+STREET_KINDS = ("ave", "rd", "st", "blvd", "dr", "way")
+GENERIC_WORDS = JOINING_WORDS + STREET_KINDS
 
 
 def word_set(column: str) -> Column:

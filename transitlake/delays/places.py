@@ -3,7 +3,8 @@
 Spellings with the same words share a *key*, which settles case, accents, punctuation, word order
 and kinds of street. A key that names no stop may then follow one better-known key: the one that it
 misspells or, failing that, the only one that it shortens. A stop's key follows nothing, so two
-stops with similar names are never merged, whatever spellings lie between them.
+stops with similar names are never merged, whatever spellings lie between them. Where stops share a
+key, as King St and King Rd do, a spelling that gives the kinds of street picks its own.
 """
 
 import unicodedata
@@ -11,20 +12,19 @@ import unicodedata
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.delays.locations import spellings, word_set
+from transitlake.delays.locations import JOINING_WORDS, STREET_KINDS, spellings, word_set
 from transitlake.functions.text import trimmed
 from transitlake.operators.graphs import roots
 from transitlake.operators.joins import look_up
 from transitlake.operators.similarity import near_texts
 from transitlake.storage.scratch import materialize
 
-# A text of more words than this is a note, not a name, and its word order matters.
-MAX_NAME_WORDS = 8
 # A place that isn't a stop absorbs a misspelling only if it is logged this many times as often.
 DOMINANCE = 5
 # Short names differ by little, so one edit is allowed for every so many characters.
 CHARACTERS_PER_EDIT = 5
 
+_IS_MIXED_CASE = "location NOT IN (upper(location), lower(location))"
 _UNACCENTED = {
     letter: unicodedata.normalize("NFD", letter)[0]
     for letter in map(chr, range(0xE0, 0x180))
@@ -39,14 +39,29 @@ def canonical_places(raw_delay: DataFrame, raw_stops: DataFrame) -> DataFrame:
     one. `stop_id` is null for depots and other places that aren't stops. `how` is `same words`,
     `misspelt` or `shortened`.
     """
-    stop_names = raw_stops.select(trimmed("stop_name").alias("location"), "stop_id").dropna()
-    logged = spellings(raw_delay).unionByName(stop_names.distinct(), allowMissingColumns=True)
-    texts = materialize(_keyed(logged.fillna(0, ["records"])))
-    is_mixed_case = F.expr("location NOT IN (upper(location), lower(location))")
-    preference = F.struct(F.isnotnull("stop_id"), is_mixed_case, "records", "location")
+    return spelling_places(raw_delay, stop_places(raw_stops))
+
+
+def stop_places(raw_stops: DataFrame) -> DataFrame:
+    """Each stop as `own_id`, once per name, with the `place` and least `stop_id` of its streets."""
+    names = raw_stops.select(trimmed("stop_name"), "stop_id").toDF("location", "own_id")
+    stops = materialize(_keyed(names.dropna().distinct()))
+    places = stops.groupBy("streets").agg(
+        F.max_by("location", F.struct(F.expr(_IS_MIXED_CASE), "location")).alias("place"),
+        F.min("own_id").alias("stop_id"),
+    )
+    return materialize(look_up(stops, places, "streets"))
+
+
+def spelling_places(raw_delay: DataFrame, stops: DataFrame) -> DataFrame:
+    """The `canonical_places`, given the `stop_places`."""
+    logged = _keyed(spellings(raw_delay)).unionByName(stops, allowMissingColumns=True)
+    texts = materialize(logged.fillna(0, ["records"]))
+    commonest = F.max_by("location", F.struct(F.expr(_IS_MIXED_CASE), "records", "location"))
+    first_stop = F.min(F.when(F.isnotnull("stop_id"), F.struct("stop_id", "place")))
     keys = materialize(
         texts.groupBy("key").agg(
-            F.max_by("location", preference).alias("place"),
+            F.coalesce(first_stop["place"], commonest).alias("place"),
             F.min("stop_id").alias("stop_id"),
             F.sum("records").alias("records"),
         )
@@ -60,36 +75,53 @@ def canonical_places(raw_delay: DataFrame, raw_stops: DataFrame) -> DataFrame:
         .select("key", "link.parent", "link.how")
     )
     resolved = links.join(roots(links.select("key", "parent")), "key").select("key", "root", "how")
+    named = stops.selectExpr("streets", "struct(place, stop_id) AS named").distinct()
     return (
         texts.where("records > 0")
-        .select("location", "records", "key")
+        .select("location", "records", "key", "streets")
         .transform(look_up, resolved, "key", "left")
         .withColumn("key", F.coalesce("root", "key"))
         .join(keys.drop("records"), "key")
-        .select("location", "records", "place", "stop_id", "how")
+        .transform(look_up, named, "streets", "left")
+        .withColumn("found", F.coalesce("named", F.struct("place", "stop_id")))
+        .select("location", "records", "found.*", "how")
         .fillna("same words", ["how"])
     )
 
 
 def _keyed(texts: DataFrame) -> DataFrame:
-    """Add `plain`, a text's unaccented lower-case words in their order, and its `key`."""
+    """Add `plain`, a text's unaccented lower-case words in their order, its `key` and `streets`.
+
+    `streets` is like the key, but keeps each kind of street joined to the word before it.
+    """
     accents, bare = "".join(_UNACCENTED), "".join(_UNACCENTED.values())
     unaccented = F.regexp_replace(F.translate(F.lower("location"), accents, bare), r"\p{M}", "")
     plain = F.trim(F.regexp_replace(unaccented, r"[^\p{L}\p{Nd}]+", " "))
     key = (
-        F.when(F.size("words").between(1, MAX_NAME_WORDS), F.array_join("words", " "))
+        F.when(F.size("words") > 0, F.array_join("words", " "))
         .when(F.col("plain") != "", F.col("plain"))
         .otherwise(F.col("location"))
     )
     worded = texts.withColumn("plain", plain).withColumn("words", word_set("plain"))
-    return worded.withColumn("key", key).drop("words")
+    joined = F.regexp_replace("plain", f" ({'|'.join(STREET_KINDS)})(?![^ ])", "_$1")
+    parts = F.sort_array(F.array_except(F.split(joined, " "), F.lit(list(JOINING_WORDS))))
+    return (
+        worded.withColumn("key", key)
+        .withColumn("streets", F.concat_ws(" ", "key", F.lit("|"), parts))
+        .drop("words")
+    )
 
 
 def _misspellings(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """Links from keys that are no stop to better-known keys with a spelling within two edits."""
+    """Links from keys that are no stop to better-known keys with a spelling within two edits.
+
+    A key's sorted words count as a spelling too, forwards and backwards, since a slip may change
+    their order. So a misspelling is found even in a layout in which nobody spelt the name right.
+    """
+    backwards = F.array_join(F.reverse(F.split("key", " ")), " ")
     standing = keys.select("key", "records", F.isnotnull("stop_id").alias("is_stop"))
     forms = materialize(
-        texts.select("plain", "key")
+        texts.select(F.explode(F.array("plain", "key", backwards)).alias("plain"), "key")
         .distinct()
         .join(standing, "key")
         .withColumn("digits", F.regexp_replace("plain", r"\P{Nd}+", ""))
@@ -113,26 +145,31 @@ def _misspellings(texts: DataFrame, keys: DataFrame) -> DataFrame:
 
 def _shortenings(keys: DataFrame) -> DataFrame:
     """Links from keys that are no stop to the one better-known key that has one more word."""
-    words = F.split("key", " ")
+    # A word's hash can be taken out of a key's again, so a name of n words costs n short rows.
+    hashed = keys.selectExpr(
+        "*",
+        "split(key, ' ') AS words",
+        "aggregate(split(key, ' '), 0L, (all, word) -> all ^ xxhash64(word)) AS hash",
+    )
     longer = (
-        keys.where(F.size(words).between(3, MAX_NAME_WORDS))
-        .where(f"stop_id IS NOT NULL OR records >= {DOMINANCE}")
-        .withColumn("dropped", F.explode(words))
-        .select(
-            F.array_join(F.array_remove(words, F.col("dropped")), " ").alias("key"),
-            F.col("key").alias("parent"),
-            F.col("records").alias("parent_records"),
-            F.isnotnull("stop_id").alias("is_stop"),
+        hashed.where(f"size(words) > 2 AND (stop_id IS NOT NULL OR records >= {DOMINANCE})")
+        .selectExpr("hash", "records", "stop_id", "explode(words) AS dropped")
+        .selectExpr(
+            "hash AS parent_hash",
+            "hash ^ xxhash64(dropped) AS hash",
+            "records AS parent_records",
+            "stop_id IS NOT NULL AS is_stop",
         )
     )
     # Stops outrank other places, so a misspelt full name doesn't make its stop ambiguous.
     rivals = F.coalesce(F.nullifzero(F.count_if("is_stop")), F.count("*"))
     return (
-        keys.where("stop_id IS NULL")
-        .join(longer, "key")
+        hashed.where("stop_id IS NULL")
+        .join(longer, "hash")
         .where("is_stop OR parent_records > records")
         .groupBy("key")
-        .agg(F.max_by("parent", "is_stop").alias("parent"), rivals.alias("rivals"))
+        .agg(F.max_by("parent_hash", "is_stop").alias("hash"), rivals.alias("rivals"))
         .where("rivals = 1")
+        .join(hashed.selectExpr("hash", "key AS parent"), "hash")
         .selectExpr("key", "parent", "'shortened' AS how", "0D AS cost")
     )

@@ -138,8 +138,8 @@ def location_canonical_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def stop_delay_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the troubled crossings from those that are merely busy.
 
-    One row per `site`, the stops whose names have the same words, with the delays logged there per
-    100 scheduled visits.
+    One row per place with stops, with the delays logged there per 100 scheduled visits. Misspelt
+    and shortened locations count too, as in `location_canonical_names`.
     """
     tables = read_tables(spark, data_dir, "raw_delay", "raw_stops", "raw_stop_times")
     return sites.delay_rates(*tables)

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from transitlake.delays.against_schedule import route_of_number
 from transitlake.delays.locations import stop_sites, with_site
+from transitlake.delays.places import spelling_places, stop_places
 from transitlake.delays.records import delay_records
 from transitlake.functions.numeric import sum_or_zero
+from transitlake.functions.parsing import read_int
+from transitlake.functions.text import trimmed
 from transitlake.operators.fields import distinct_complete
 from transitlake.operators.joins import look_up, tiled_join
 from transitlake.operators.sequences import accumulated
@@ -15,29 +18,27 @@ from transitlake.storage.scratch import materialize
 
 
 def delay_rates(raw_delay: DataFrame, raw_stops: DataFrame, stop_times: DataFrame) -> DataFrame:
-    """Every site's delay records and minutes, and its records per 100 scheduled visits.
+    """The delay records and minutes at each place with stops, and its records per 100 visits.
 
-    A visit is a distinct trip and stop. A site is named by the least id and name of its stops.
+    Records count wherever `places` puts their spelling. A visit is a distinct trip and stop.
     """
-    by_spelling = (
-        delay_records(raw_delay, "location", optional=["min_delay"])
-        .groupBy("location")
-        .agg(F.count("*").alias("records"), F.sum("min_delay").alias("minutes"))
+    stops = stop_places(raw_stops)
+    minutes = raw_delay.groupBy(trimmed("location").alias("location")).agg(
+        F.sum(read_int("min_delay")).alias("minutes")
     )
+    logged = spelling_places(raw_delay, stops).where("stop_id IS NOT NULL")
     visits = distinct_complete(stop_times, "stop_id", "trip_id").groupBy("stop_id").count()
-    stops = stop_sites(raw_stops).groupBy("site", "stop_id").agg(F.min("stop_name").alias("name"))
     return (
-        look_up(stops, visits, "stop_id", "left")
-        .unionByName(with_site(by_spelling, "location"), allowMissingColumns=True)
-        .groupBy("site")
+        stops.select("own_id", "stop_id", "place")
+        .distinct()
+        .transform(look_up, visits.toDF("own_id", "visits"), "own_id", "left")
+        .unionByName(logged.join(minutes, "location"), allowMissingColumns=True)
+        .groupBy("stop_id", F.col("place").alias("stop_name"))
         .agg(
-            F.min("stop_id").alias("stop_id"),
-            F.min("name").alias("stop_name"),
-            sum_or_zero("count").alias("visits"),
+            sum_or_zero("visits").alias("visits"),
             sum_or_zero("records").alias("delay_records"),
             sum_or_zero("minutes").alias("total_minutes"),
         )
-        .where("stop_id IS NOT NULL")
         .withColumn("records_per_100_visits", F.expr("try_divide(100 * delay_records, visits)"))
     )
 
@@ -103,7 +104,7 @@ def _mostly_served(logged: DataFrame, served: DataFrame, min_sites: int) -> Data
         .where("position <= in_all - needed + 1")
         .select("route", "site", "needed")
     )
-    candidates = (
+    candidates = materialize(
         tiled_join(telling, served, ["site"])
         .select("route", "route_id", "needed")
         .distinct()
@@ -111,7 +112,7 @@ def _mostly_served(logged: DataFrame, served: DataFrame, min_sites: int) -> Data
         .where("route_sites >= needed")
     )
     return (
-        candidates.join(logged, "route")
+        tiled_join(candidates, logged, ["route"])
         .join(served, ["route_id", "site"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))
