@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_rows
 from tests.support.tables import frame
+from transitlake.concurrency import side_by_side
 from transitlake.errors import MissingStage, RejectedInput, UsageError
 from transitlake.plans.layers import LAYERS, create_layers, reset_layers
 from transitlake.storage.folders import Folder
@@ -116,6 +117,39 @@ def test_a_writer_that_is_overtaken_builds_on_the_other_ones_release(spark, tmp_
     assert theirs.newest().layers == ["theirs", "ours"]
 
 
+def test_no_commit_is_lost_among_writers_that_share_only_the_folder(spark, tmp_path):
+    def commit_many(writer: int) -> None:
+        releases = Releases(Folder.at(spark, str(tmp_path)))
+        for number in range(40):
+            releases.update(lambda release: release.create([f"{writer}-{number}"], {}))
+
+    assert not any(writer.exception() for writer in side_by_side(spark, commit_many, range(4)))
+    assert len(Releases(Folder.at(spark, str(tmp_path))).newest().layers) == 160
+
+
+@pytest.mark.parametrize(("append", "expected"), [(True, [1, 2]), (False, [2])])
+def test_compaction_undoes_no_write_that_overtakes_it(spark, warehouse, append, expected):
+    class Overtaken(Warehouse):
+        def _write(self, change):
+            warehouse.publish([Change("gold.t", numbers(spark, 2), append=append)])
+            return super()._write(change)
+
+    warehouse.publish([Change("gold.t", numbers(spark, 1))])
+    Overtaken(spark, warehouse.root.uri).compact("gold.t")
+    assert_rows(warehouse.table("gold.t"), zip(expected))
+
+
+def test_tiered_compaction_keeps_few_folders_and_leaves_old_ones_alone(spark, warehouse):
+    history = []
+    for number in range(11):
+        warehouse.publish([Change("gold.t", numbers(spark, number), append=True)])
+        warehouse.compact_in_tiers("gold.t", 3)
+        history.append(warehouse.describe("gold.t").writes())
+    assert list(map(len, history)) == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3]
+    assert len({writes[0] for writes in history[2:8]}) == 1
+    assert_rows(warehouse.table("gold.t"), zip(range(11)))
+
+
 def test_views_follow_the_published_tables(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "a team's warehouse"))
     create_layers(warehouse)

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaClass, JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_location(uri: str) -> tuple[FileSystem, str]:
+    """How Python in a task reaches one of Spark's URIs. Arrow has one name for all S3 schemes."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe=":/@"))
+
+
 @dataclass(frozen=True)
 class Folder:
     """A location in shared storage. Spark jobs move the data; this only handles small metadata."""
@@ -57,19 +66,28 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
-        """Make a small file appear whole, by renaming a draft. False if the name is taken."""
+        """Make a small file appear whole, from a draft. Of rivals for a name, only one succeeds."""
         draft = self._path(self.uri, f"_draft-{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self.has(name) and self._files.rename(draft, self._path(self.uri, name)):
-            return True
+        is_ours = self._claim(draft, self._path(self.uri, name))
         self._files.delete(draft, False)
-        if not self.has(name):
+        if not is_ours and not self.has(name):
             raise OSError(f"can't create {name} in {self.uri}")
-        return False
+        return is_ours
+
+    def _claim(self, draft: JavaObject, target: JavaObject) -> bool:
+        """On HDFS a rename never overwrites. On a mounted disk it does, but a link doesn't."""
+        if not self.uri.startswith("file:"):
+            return not self._files.exists(target) and self._files.rename(draft, target)
+        try:
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+        except FileExistsError:
+            return False
+        return True
 
 
 class FreshFolder(Folder):

@@ -7,6 +7,7 @@ whole or not at all, any number of tables can be switched to new folders at once
 from __future__ import annotations
 
 import json
+import re
 import threading
 from collections.abc import Callable, Collection, Mapping, Sequence
 from copy import deepcopy
@@ -15,12 +16,17 @@ from dataclasses import asdict, dataclass, field
 from transitlake.errors import MissingStage
 from transitlake.storage.folders import Folder
 
+YEAR_FOLDER = "of_year"
+TABLE_FOLDER = "of_table"
+
 
 @dataclass
 class StoredTable:
     """A table's `folders`, each with the year it holds, if any, and what its writers noted.
 
     Folders within the warehouse are named from its root, so it can be copied or mounted elsewhere.
+    `sources` are the fingerprints of the files that a year, or the whole table, was loaded from.
+    `merged` says how many appends each compacted write stands for.
     """
 
     schema: str
@@ -28,6 +34,12 @@ class StoredTable:
     year_column: str | None = None
     folders: dict[str, int | None] = field(default_factory=dict)
     marks: dict[str, int | str] = field(default_factory=dict)
+    sources: dict[str, int | None] = field(default_factory=dict)
+    merged: dict[str, int] = field(default_factory=dict)
+
+    def writes(self) -> list[str]:
+        """The writes that the folders are from, oldest first."""
+        return list(dict.fromkeys(map(write_of, self.folders)))
 
 
 @dataclass
@@ -74,6 +86,11 @@ def layer_of(name: str) -> str:
     return name.partition(".")[0]
 
 
+def write_of(path: str) -> str:
+    """The folder of a write, which has a sub-folder for each year or table if it was split."""
+    return re.sub(rf"/({YEAR_FOLDER}|{TABLE_FOLDER})=[^/]*$", "", path)
+
+
 class Releases:
     """The release files in one folder."""
 

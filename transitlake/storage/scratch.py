@@ -73,6 +73,7 @@ def write_measured(
     metrics: dict[str, Column],
     file_format: str = "parquet",
     partition_by: str | None = None,
+    **options: str | bool,
 ) -> dict[str, Any]:
     """Fill a fresh folder and return the row `count` and `metrics`; leave nothing on failure."""
     observation = Observation()
@@ -83,7 +84,7 @@ def write_measured(
     )
     try:
         with rejecting_bad_input():
-            writer.save(folder.uri, file_format, partitionBy=partition_by)
+            writer.save(folder.uri, file_format, partitionBy=partition_by, **options)
     except Exception:
         folder.discard()
         raise

@@ -5,27 +5,41 @@ Spark writes every new version into a fresh folder, and only when a whole group
 new release point to the folders. Published files are never changed or removed, so a DataFrame
 keeps reading the version that it was opened on.
 
-One job at a time should write to a table; any number may read it.
+Any number of jobs may read and write at once. Each release builds on the one before it, so the
+outcome is as if the writers had taken turns, as long as none computes its rows from a table that
+another is changing.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.concurrency import side_by_side
 from transitlake.errors import UsageError
 from transitlake.storage.folders import Folder, FreshFolder
-from transitlake.storage.releases import Release, Releases, StoredTable, layer_of
+from transitlake.storage.releases import (
+    TABLE_FOLDER,
+    YEAR_FOLDER,
+    Release,
+    Releases,
+    StoredTable,
+    layer_of,
+    write_of,
+)
 from transitlake.storage.scratch import scratch_folder, write_measured
 
-_YEAR_FOLDER = "of_year"
 _CHECKPOINT = "stream checkpoint"
+# CSV as in a schedule feed: quotes are doubled, nothing is trimmed, and only `""` is empty text.
+_CSV = {"header": True, "escape": '"', "lineSep": "\n"}
+_UNTRIMMED = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_WRITE_OPTIONS = {"csv": _CSV | _UNTRIMMED}
+_READ_OPTIONS = {"csv": _CSV | {"multiLine": True, "nullValue": "\uffff"}}
 
 logger = logging.getLogger(__name__)
 
@@ -36,6 +50,7 @@ class Change:
 
     With `year_column` the rows are stored in one folder per year, and `years` narrows the
     replacement to those years, emptying any that has no new rows. `append` replaces nothing.
+    `sources` are noted until the rows that they describe change again.
     """
 
     table: str
@@ -44,11 +59,21 @@ class Change:
     years: Sequence[int] | None = None
     append: bool = False
     file_format: str = "parquet"
+    sources: Mapping[str, int | None] = field(default_factory=dict)
 
     def keeps(self, year: int | None) -> bool:
         return self.append or (self.years is not None and year not in self.years)
 
 
+@dataclass(frozen=True)
+class Split:
+    """All rows of several tables from one job: `table` names each row's, `columns` each table's."""
+
+    rows: DataFrame
+    table: Column
+    columns: Mapping[str, Sequence[str]]
+
+
 @dataclass(frozen=True)
 class Written:
     """A change whose rows are in storage, and how many there are."""
@@ -57,6 +82,7 @@ class Written:
     folder: FreshFolder
     rows: int
     rows_by_year: dict[int, int]
+    is_shared: bool = False
 
     def __str__(self) -> str:
         years = ", ".join(f"{year}: {rows}" for year, rows in self.rows_by_year.items())
@@ -65,8 +91,10 @@ class Written:
     def filled_folders(self, root: Folder) -> dict[str, int | None]:
         """The folders that hold the rows, each with its year if they were split by year."""
         path = root.path_to(self.folder)
-        if self.rows == 0:
+        if self.rows == 0 and self.change.file_format != "csv":
             return {}
+        if self.is_shared:
+            return {f"{path}/{TABLE_FOLDER}={self.change.table}": None}
         if self.change.year_column is None:
             return {path: None}
         years = {name: name.partition("=")[2] for name in self.folder.names() if "=" in name}
@@ -82,12 +110,16 @@ class Written:
         kept = {path: year for path, year in earlier.folders.items() if change.keeps(year)}
         if kept and earlier.year_column != change.year_column:
             raise UsageError(f"new rows of {change.table} must be split by year as the others are")
+        sources = {} if change.append else earlier.sources
+        untouched = {source: year for source, year in sources.items() if change.keeps(year)}
         release.tables[change.table] = StoredTable(
             schema,
             change.file_format,
             change.year_column,
             folders=kept | self.filled_folders(root),
             marks={**earlier.marks, **marks},
+            sources={**untouched, **change.sources},
+            merged=earlier.merged if kept else {},
         )
 
 
@@ -129,7 +161,7 @@ class Warehouse:
         return [self._open(release.table(name)) for name in names]
 
     def publish(
-        self, *groups: Sequence[Change], marks: Mapping[str, int | str] | None = None
+        self, *groups: Sequence[Change | Split], marks: Mapping[str, int | str] | None = None
     ) -> dict[str, Written]:
         """Write all changes side by side, then release them group by group.
 
@@ -140,14 +172,14 @@ class Warehouse:
         published: dict[str, Written] = {}
         try:
             for group in groups:
-                complete = [write.result() for write in pending[: len(group)]]
+                complete = [each for write in pending[: len(group)] for each in write.result()]
                 del pending[: len(group)]
                 self._release(complete, marks or {})
                 published |= {written.change.table: written for written in complete}
         finally:
             for write in pending:
                 if write.exception() is None:
-                    write.result().folder.discard()
+                    write.result()[0].folder.discard()
         return published
 
     def create(self, layers: Sequence[str], schemas: Mapping[str, str]) -> None:
@@ -187,18 +219,45 @@ class Warehouse:
         )
         return self.root.resolve(self.describe(name).marks[_CHECKPOINT])
 
-    def compact(self, name: str) -> Written:
-        """Rewrite a table that many appends have left in small pieces. Its rows stay the same."""
+    def compact(self, name: str, writes: Collection[str] | None = None) -> None:
+        """Merge the given `StoredTable.writes`, or all, into one. The table's rows stay the same.
+
+        What is appended meanwhile stays too, and if the folders are replaced, nothing changes.
+        """
         stored = self.describe(name)
+        writes = stored.writes() if writes is None else writes
+        old = {path: year for path, year in stored.folders.items() if write_of(path) in writes}
         by_year = [stored.year_column] if stored.year_column else []
-        rows = self._open(stored).hint("rebalance", *by_year)
-        change = Change(name, rows, stored.year_column, file_format=stored.file_format)
-        return self.publish([change])[name]
+        rows = self._open(replace(stored, folders=old)).hint("rebalance", *by_year)
+        (new,) = self._write(Change(name, rows, stored.year_column, file_format=stored.file_format))
+
+        def swap(release: Release) -> None:
+            table = release.table(name)
+            if old.keys() <= table.folders.keys():
+                others = {path: year for path, year in table.folders.items() if path not in old}
+                table.folders = others | new.filled_folders(self.root)
+                appends = sum(table.merged.pop(write, 1) for write in writes)
+                table.merged[self.root.path_to(new.folder)] = appends
+
+        self._releases.update(swap)
+
+    def compact_in_tiers(self, name: str, fan_in: int) -> None:
+        """Merge the newest writes whenever `fan_in` of them are alike in size, as digits carry.
+
+        After n appends a table has about log n folders, and each row was rewritten as often.
+        """
+        while True:
+            stored = self.describe(name)
+            newest = stored.writes()[-fan_in:]
+            sizes = [stored.merged.get(write, 1) for write in newest]
+            if len(newest) < max(fan_in, 2) or sizes[0] > sizes[-1]:
+                return
+            self.compact(name, newest)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no table uses any more, for a retention job to clear between runs."""
         tables = self._releases.newest().tables.values()
-        used = {path.partition(f"/{_YEAR_FOLDER}=")[0] for each in tables for path in each.folders}
+        used = {write for each in tables for write in each.writes()}
         used |= {each.marks.get(_CHECKPOINT) for each in tables}
         kinds = ("tables", "streams")
         stored = (f"{kind}/{name}" for kind in kinds for name in self.root.child(kind).names())
@@ -207,19 +266,35 @@ class Warehouse:
     def _open(self, table: StoredTable, years: Collection[int] | None = None) -> DataFrame:
         paths = (path for path, year in table.folders.items() if years is None or year in years)
         folders = list(map(self.root.resolve, paths))
-        return self.spark.read.load(folders, table.file_format, table.schema)
+        options = _READ_OPTIONS.get(table.file_format, {})
+        return self.spark.read.load(folders, table.file_format, table.schema, **options)
 
-    def _write(self, change: Change) -> Written:
+    def _write(self, change: Change | Split) -> list[Written]:
+        if isinstance(change, Split):
+            return self._write_split(change)
         self._releases.newest().require_layer_of(change.table)
         rows, partition_by, counters = change.rows, None, {}
         if change.year_column:
             year = F.col(change.year_column)
-            rows, partition_by = rows.withColumn(_YEAR_FOLDER, year), _YEAR_FOLDER
+            rows, partition_by = rows.withColumn(YEAR_FOLDER, year), YEAR_FOLDER
             counters = {str(each): F.count_if(year == each) for each in change.years or ()}
         folder = self.root.fresh(f"tables/{change.table}")
-        counts = write_measured(rows, folder, counters, change.file_format, partition_by)
+        options = _WRITE_OPTIONS.get(change.file_format, {})
+        counts = write_measured(rows, folder, counters, change.file_format, partition_by, **options)
         by_year = {int(year): counts[year] for year in counters}
-        return Written(change, folder, counts["count"], by_year)
+        return [Written(change, folder, counts["count"], by_year)]
+
+    def _write_split(self, split: Split) -> list[Written]:
+        for table in split.columns:
+            self._releases.newest().require_layer_of(table)
+        rows = split.rows.withColumn(TABLE_FOLDER, split.table)
+        counters = {table: F.count_if(F.col(TABLE_FOLDER) == table) for table in split.columns}
+        folder = self.root.fresh(f"tables/{min(split.columns)}")
+        counts = write_measured(rows, folder, counters, partition_by=TABLE_FOLDER)
+        return [
+            Written(Change(table, rows.select(*columns)), folder, counts[table], {}, is_shared=True)
+            for table, columns in split.columns.items()
+        ]
 
     def _release(self, group: Sequence[Written], marks: Mapping[str, int | str]) -> None:
         def add_group(release: Release) -> None:
