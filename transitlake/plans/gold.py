@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.numeric import exact_mean
 from transitlake.operators.fields import distinct_complete
-from transitlake.operators.joins import known_to, shuffled_join
-from transitlake.storage.warehouse import Change, Warehouse, Written
+from transitlake.operators.joins import join_smaller, known_to
+from transitlake.storage.warehouse import Change, Split, Warehouse, Written
 
 
 def route_calls(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
@@ -19,7 +19,7 @@ def route_calls(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     the largest table. Callers drop unknown routes after aggregating, when none is hot any more.
     """
     runs = distinct_complete(trips, "route_id", "trip_id")
-    return shuffled_join(stop_times, runs, "trip_id").select("route_id", "stop_id")
+    return join_smaller(stop_times, runs, "trip_id").select("route_id", "stop_id")
 
 
 def avg_stops_per_route(routes: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
@@ -55,23 +55,30 @@ def delay_measures() -> list[Column]:
     ]
 
 
-def avg_delay(delays: DataFrame) -> DataFrame:
-    """One row: the mean delay over all records; null and 0 if there are none."""
-    return delays.agg(*delay_measures())
-
-
 def avg_delay_by_route(delays: DataFrame) -> DataFrame:
     """The mean delay of every route number that has a measured delay."""
     measured = delays.where(F.col("min_delay").isNotNull() & F.col("route").isNotNull())
     return measured.groupBy("route").agg(*delay_measures())
 
 
-def delay_group(delays: DataFrame) -> list[Change]:
-    """The overall and the per-route means change together, so they always agree."""
-    return [
-        Change("gold.avg_delay", avg_delay(delays)),
-        Change("gold.avg_delay_by_route", avg_delay_by_route(delays)),
-    ]
+def delay_group(delays: DataFrame) -> list[Split]:
+    """The overall and the per-route means, from one scan and one aggregate, so they always agree.
+
+    The overall mean also counts records without a route, and is null if there is no record at all.
+    """
+    # A rollup of no rows has no total. This row makes sure of one, and counts for nothing.
+    blank = delays.sparkSession.sql("SELECT NULL, NULL")
+    means = (
+        delays.select("route", "min_delay")
+        .union(blank)
+        .rollup("route")
+        .agg(*delay_measures(), (F.grouping("route") == 1).alias("is_total"))
+        .where("is_total OR route IS NOT NULL AND delay_records > 0")
+    )
+    overall, by_route = "gold.avg_delay", "gold.avg_delay_by_route"
+    measures = ["avg_delay_minutes", "delay_records"]
+    table = F.when(F.col("is_total"), overall).otherwise(by_route)
+    return [Split(means, table, {overall: measures, by_route: ["route", *measures]})]
 
 
 def build(warehouse: Warehouse) -> dict[str, Written]:
