@@ -23,8 +23,8 @@ _NEVER_NULL = {"_ingested_at": LOADED_AT, "_year": 2024, "_source_file": "earlie
 
 
 def _arrow_schema(ddl: str) -> pa.Schema:
-    fields = (field.split() for field in ddl.split(","))
-    return pa.schema([(name, _TYPES[kind]) for name, kind in fields])
+    fields = (field.split() for field in ddl.split(", "))
+    return pa.schema([(name, _TYPES[kind]) for name, kind in fields if name != "piece"])
 
 
 def _arrow_table(name: str, records: list[dict]) -> pa.Table:

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import by_hand
 from tests.support.compare import assert_rows
-from tests.support.files import BOM, csv_file, landed
+from tests.support.files import AWKWARD_CELLS, BOM, csv_file, landed
 from tests.support.tables import frame, input_table
 from transitlake.errors import RejectedInput, rejecting_bad_input
 from transitlake.quality import landed_files
@@ -20,7 +20,6 @@ from transitlake.tuning import FILES_TO_EVEN_OUT, LARGE_FILE_BYTES, RECORDS_PER_
 
 ARCHIVE = Resource("gtfs", None, "feed", "Schedule", "ZIP", None, None)
 NINE_CELLS = b"1,2,3,4,5,6,7,8,9"
-AWKWARD_CELLS = [None, "", " ", "a", "a,b", '"', '""', 'a"b', "a\nb", "\r\n", "é😀", "\\", "\\N"]
 
 
 def routes_of(files):

@@ -1,5 +1,6 @@
 """The warehouse jobs on two data sets, against SQL and against files read by hand in Python."""
 
+import re
 from collections import Counter, defaultdict
 from operator import itemgetter
 
@@ -8,6 +9,8 @@ import pytest
 from tests.support import by_hand
 from tests.support.compare import assert_matches_sql, assert_rows, of_query, rows, run_sql
 from tests.support.editions import messy_editions
+from tests.support.files import landed, listed
+from tests.support.publisher import Publisher
 from tests.support.tables import write_tables
 from transitlake.schemas import DELAY_COLUMNS, DELAY_HEADERS, DELAY_LINEAGE, FEED_COLUMNS
 from transitlake.specs import sql_specs
@@ -158,6 +161,78 @@ def test_silver_survives_the_superseded_logs(result, data_dir):
     assert_rows(result, expected)
 
 
+class TestWhenARehearsalSucceeds:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def data_dir(folder_of):
+        """A sound edition that is listed after an incomplete draft, and one older record."""
+        publisher = Publisher()
+        return folder_of(
+            catalog_resources=[listed("draft", "gtfs", -1, "Draft", "ZIP"), *publisher.catalog],
+            feed_files=[landed("draft", "routes.txt", b"header"), *publisher.landed_files("gtfs")],
+            delay_files=publisher.landed_files("delay"),
+            raw_delay=[{"_year": 2020}],
+        )
+
+    @of_query("feed_reload_rollback")
+    def test_a_sound_archive_is_committed_after_a_broken_one(self, result):
+        sizes = {"routes": 2, "trips": 3, "stops": 1, "stop_times": 4}
+        refused = [("draft", name, False, 0) for name in sizes]
+        assert_rows(result, refused + [("feed", name, True, size) for name, size in sizes.items()])
+
+    @of_query("silver_rebuild_rollback")
+    def test_silver_is_rebuilt_from_readable_logs(self, result):
+        assert_rows(result, [(2020, 1, 1, True), (2023, 1, 1, True), (2024, 2, 2, True)])
+
+
+@of_query("concurrent_backfill")
+def test_three_writers_end_as_if_they_had_taken_turns(result, data_dir, feed, logs):
+    def volume(records: list[dict], columns: tuple[str, ...]) -> tuple[int, int]:
+        return len(records), sum(len(row[name] or "") for row in records for name in columns)
+
+    before = rows_by_year(by_hand.table(data_dir, "raw_delay"))
+    delays = by_hand.reloaded_delays(data_dir, logs)
+    expected = [
+        (name, "all", len(by_hand.table(data_dir, f"raw_{name}")), *volume(feed[name], columns))
+        for name, columns in FEED_COLUMNS.items()
+    ]
+    for year in {*before, *logs}:
+        after = volume([row for row in delays if row["_year"] == year], DELAY_COLUMNS)
+        expected.append(("delay", str(year), before[year], *after))
+    assert_rows(result, expected)
+
+
+@of_query("delay_mart_refresh")
+def test_the_mart_keeps_its_keys_through_a_reload(result, data_dir, logs):
+    def facts(delays: list[dict]) -> dict[tuple, list[int]]:
+        found = defaultdict(list)
+        for row in delays:
+            route, location, cause = (
+                (row[name] or "").strip(" ").lower() for name in ("route", "location", "incident")
+            )
+            members = {"route": re.match("[0-9]*", route)[0], "location": location, "cause": cause}
+            for member in members.items():
+                found[member].append(int(row["min_delay"] or 0))
+        return found
+
+    old = facts(by_hand.table(data_dir, "raw_delay"))
+    new = facts(by_hand.reloaded_delays(data_dir, logs))
+    keys = rows(result.select(["dimension", "member", "key_before", "key_after"]))
+    assert len({(dimension, key) for dimension, _, _, key in keys if key is not None}) == len(keys)
+    assert all(before == (key if tuple(name) in old else None) for *name, before, key in keys)
+    expected = [(*name, len(old[name]), len(new[name]), sum(new[name])) for name in {*old, *new}]
+    assert_rows(result.drop_columns(["key_before", "key_after"]), expected)
+
+
+@of_query("stream_delay_file_ingest")
+def test_streamed_files_count_as_loaded_ones(result, data_dir, logs):
+    by_log = defaultdict(list)
+    for row in by_hand.bronze_delays(data_dir, logs):
+        filled = [1, row["min_delay"] is not None, row["min_gap"] is not None]
+        by_log[row["_year"], row["_source_file"]].append(filled)
+    assert_rows(result, [(*log, *map(sum, zip(*filled))) for log, filled in by_log.items()])
+
+
 @of_query("incremental_delay_load")
 def test_incremental_load(result, data_dir, logs):
     planned = stated("resources_to_reload", data_dir)

@@ -1,43 +1,97 @@
-"""Packing made-up downloads, with limits so low that small files count as very large."""
+"""Loading made-up downloads, with limits so low that small files count as very large."""
+
+import hashlib
+import io
+import random
+from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
+from tests.support import by_hand
 from tests.support.compare import assert_rows
+from tests.support.files import AWKWARD_CELLS, BOM, csv_file
 from tests.support.publisher import Publisher
 from transitlake.errors import RejectedInput
-from transitlake.plans.bronze import delay_rows
-from transitlake.sources.feed import read_feed
+from transitlake.plans import runner
+from transitlake.plans.manifest import read_manifest
+from transitlake.sources import pieces
+from transitlake.sources.delay_logs import read_delay_logs
 from transitlake.sources.landing import Landing
 from transitlake.sources.packing import pack
+from transitlake.tuning import PIECE_BYTES
+
+RNG = random.Random(0)
+CALLS = [RNG.choices(AWKWARD_CELLS, k=9) for _ in range(120)]
+LOCATIONS = [f'{number} "Élan",\r\nnorth' for number in range(1, 150)]
+
+
+@pytest.fixture
+def publisher() -> Publisher:
+    made = Publisher()
+    made.files["feed/stop_times.txt"] = csv_file(RNG, [["two\nlines"], *CALLS])
+    made.files["2024/log 1+2.csv"] = csv_file(RNG, [["Station"], *zip(LOCATIONS)])
+    made.files["2023/without an extension"] = made.files.pop("2023/log.xlsx")
+    return made
+
+
+@settings(deadline=None, database=None)
+@given(st.booleans(), st.text('a,"\r\n', min_size=1, max_size=60), st.integers(1, 12))
+def test_a_file_is_only_cut_between_records(has_mark, text, max_bytes):
+    content = BOM * has_mark + text.encode()
+    cuts, checksum = pieces._cut(io.BytesIO(content), max_bytes)
+    records = []
+    for cut in cuts:
+        assert cut.skipped == max(len(records) - 1, 0)
+        records += by_hand.log_rows(content[cut.start : cut.end])
+    assert records == by_hand.log_rows(content)
+    assert checksum == hashlib.sha256(content).hexdigest()
+
+
+@pytest.mark.parametrize(("max_bytes", "is_packed"), [(600, True), (600, False), (10**9, True)])
+def test_size_changes_neither_rows_nor_manifest(
+    spark, configure, warehouse, publisher, tmp_path, max_bytes, is_packed
+):
+    configure({PIECE_BYTES.key: max_bytes})
+    downloads = publisher.download_to(tmp_path / "new downloads")
+    landing = Landing.from_files(spark, downloads)
+    if is_packed:
+        pack(spark, downloads, str(tmp_path / "packed"))
+        landing = Landing.from_tables(spark, str(tmp_path / "packed"))
+    for stage in ("ingest", "bronze"):
+        runner.run(warehouse, landing, stage=stage, years=[2023, 2024])
+
+    checksums = [
+        (str(file.relative_to(downloads)), hashlib.sha256(file.read_bytes()).hexdigest())
+        for file in Path(downloads).glob("*/*/*")
+    ]
+    assert_rows(read_manifest(warehouse).select("path", "checksum"), checksums)
+    assert_rows(warehouse.table("bronze.stop_times").drop("_ingested_at"), CALLS)
+    delays = warehouse.table("bronze.delay").select("min_delay", "location")
+    assert_rows(delays, [("30", None), *((None, location) for location in LOCATIONS)])
+    log = landing.logs([2023, 2024]).files.where("year = 2024")
+    assert (log.count() > 5) == (max_bytes == 600)
+    assert_rows(read_delay_logs(log).select("record_no", "location"), enumerate(LOCATIONS, 1))
+
+
+def test_a_fault_deep_in_a_large_file_is_named(spark, configure, warehouse, publisher, tmp_path):
+    configure({PIECE_BYTES.key: 2000})
+    publisher.files["feed/stop_times.txt"] = csv_file(RNG, [["header"], *CALLS, ["short"], *CALLS])
+    with pytest.raises(RejectedInput, match="record 121 of gtfs/.*/stop_times.txt has 1 cells"):
+        runner.run(warehouse, Landing.from_files(spark, publisher.download_to(tmp_path / "new")))
+    assert warehouse.table("bronze.routes").isEmpty()
 
 
-def test_large_files_are_cut_without_losing_or_doubling_a_row(spark, configure, tmp_path):
-    calls = [(f"t{number}", 'Élan, "north"') for number in range(400)]
-    delays = [str(number) if number % 7 else None for number in range(1, 900)]
-    lines = "".join(f'{trip},,,,,"Élan, ""north""",,,\r\n' for trip, _ in calls)
-    publisher = Publisher()
-    publisher.files["feed/stop_times.txt"] = f"header\r\n{lines}".encode()
-    log = "\n".join(["Delay", *(minutes or "" for minutes in delays)])
-    publisher.files["2024/log 1+2.csv"] = log.encode("utf-8-sig")
-    configure(
-        {
-            "spark.sql.files.maxPartitionBytes": 2000,
-            "spark.sql.execution.arrow.maxRecordsPerBatch": 40,
-        }
-    )
-    pack(spark, publisher.download_to(tmp_path), str(tmp_path / "packed"), max_bytes=500)
-
-    landing = Landing.from_tables(spark, str(tmp_path / "packed"))
-    assert landing.files("gtfs").where("file_name = 'stop_times.txt'").count() >= 10
-    stop_times = read_feed(landing.archive())["stop_times"]
-    assert_rows(stop_times.select("trip_id", "stop_headsign"), calls)
-    loaded = delay_rows(landing.logs([2023, 2024]).files).select("_year", "min_delay")
-    assert_rows(loaded, [(2023, "30"), *((2024, minutes) for minutes in delays)])
-
-
-def test_a_large_file_with_a_line_break_in_a_cell_is_refused(spark, tmp_path):
-    publisher = Publisher()
-    publisher.files["2024/notes.csv"] = b"Location\n" + b'"two\nlines"\n' * 50
-    with pytest.raises(RejectedInput, match="notes.csv has a line break in a cell"):
-        pack(spark, publisher.download_to(tmp_path), str(tmp_path / "packed"), max_bytes=500)
-    assert not (tmp_path / "packed" / "catalog_resources.parquet").exists()
+@pytest.mark.parametrize("is_new_process", [False, True])
+def test_a_large_file_that_changed_after_ingest_is_refused(
+    spark, configure, warehouse, publisher, tmp_path, is_new_process
+):
+    configure({PIECE_BYTES.key: 2000})
+    landing = Landing.from_files(spark, publisher.download_to(tmp_path / "new"))
+    runner.run(warehouse, landing, stage="ingest")
+    log = "2024/log 1+2.csv"
+    publisher.files[log] = publisher.files[log].replace(b"149", b"941")
+    reopened = Landing.from_files(spark, publisher.download_to(tmp_path / "new"))
+    with pytest.raises(RejectedInput, match="csv has changed since it was ingested"):
+        runner.run(warehouse, reopened if is_new_process else landing, stage="bronze")

@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 
 from transitlake.operators.joins import known_to, look_up
 from transitlake.operators.skew import split_hot_keys
-from transitlake.plans import gold
+from transitlake.plans import bronze, gold, silver
+from transitlake.plans.manifest import listed_files, write_manifest
 from transitlake.registry import QUERIES
+from transitlake.sources.catalog import ALL_YEARS, DELAY
 from transitlake.sources.feed import read_feed
 from transitlake.sources.landing import Landing
+from transitlake.sources.tables import read_table
 from transitlake.tuning import MAX_GROUP_ROWS
 
 
@@ -62,7 +65,33 @@ def test_a_feed_table_takes_one_scan_that_skips_other_files(spark, sample, expla
 def test_stop_times_are_not_broadcast_even_if_they_look_smaller(spark, explain):
     trips = spark.range(10**9).selectExpr("id AS route_id", "id AS trip_id")
     stop_times = spark.range(10).selectExpr("id AS trip_id", "id AS stop_id")
-    assert "Broadcast" not in explain(gold.route_calls(trips, stop_times))
+    plan = explain(gold.route_calls(trips, stop_times))
+    assert "Broadcast" not in plan and "SortMergeJoin" in plan
+
+
+def test_stop_times_are_not_shuffled_to_meet_a_few_trips(spark, explain):
+    trips = spark.range(10).selectExpr("id AS route_id", "id % 7 AS trip_id")
+    stop_times = spark.range(10**9).selectExpr("id AS trip_id", "id AS stop_id")
+    plan = explain(gold.route_calls(trips, stop_times))
+    assert "BuildRight" in plan and "hashpartitioning(trip_id" not in plan
+
+
+def test_text_logs_and_workbooks_are_scanned_apart(spark, sample, warehouse, explain):
+    landing = Landing.from_tables(spark, sample)
+    write_manifest(warehouse, landing.logs(ALL_YEARS))
+    (logs,) = listed_files(warehouse, landing, DELAY)
+    scans = re.findall(r"PushedFilters: \[(.*)\].*content", explain(bronze.delay_rows(logs)))
+    id_lists = [re.findall(r"\(resource_id,(.*?)\)", pushed) for pushed in scans]
+    assert len(scans) == 2
+    for log in logs.resources:
+        reads = sum(all(log.resource_id in ids for ids in lists) for lists in id_lists)
+        assert reads == (1 if log.format else 2)
+
+
+def test_both_mean_delays_come_from_one_scan(spark, sample, explain):
+    (means,) = gold.delay_group(silver.delay(read_table(spark, sample, "raw_delay")))
+    plan = explain(means.rows)
+    assert plan.count("FileScan") == plan.count("Exchange") == 1
 
 
 @pytest.mark.parametrize("join", [look_up, known_to])

@@ -1,5 +1,6 @@
 """The stages of a run: what each needs, what it keeps, and what happens when input is bad."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -7,8 +8,10 @@ import pytest
 from tests.support.compare import assert_rows, rows
 from tests.support.publisher import Publisher
 from tests.support.tables import input_table, records
+from transitlake.concurrency import side_by_side
 from transitlake.errors import MissingStage, RejectedInput, UsageError, rejecting_bad_input
 from transitlake.plans import runner, silver, stop_register
+from transitlake.plans.layers import LAYERS
 from transitlake.plans.manifest import MANIFEST
 from transitlake.sources.landing import Landing
 from transitlake.storage.warehouse import Warehouse
@@ -115,6 +118,59 @@ def test_only_what_changed_is_loaded_again(run, publisher, warehouse):
     }
 
 
+def test_skipping_sees_a_load_without_a_log_and_a_withdrawn_file(run, publisher, warehouse):
+    publisher.files["2024/extra.csv"] = b"Delay\n99\n"
+    first_edition = dict(publisher.files)
+    run("ingest", "bronze", skip_unchanged=True)
+    publisher.files |= {"2024/extra.csv": b"Delay\n77\n", "feed/stops.txt": b"header\n"}
+    run("ingest", "bronze")
+    publisher.files = first_edition
+    run("ingest", "bronze", skip_unchanged=True)
+    assert stored_delays(warehouse) == [(2024, "10"), (2024, "5"), (2024, "99")]
+    assert warehouse.table("bronze.stops").count() == 1
+
+    del publisher.files["2024/extra.csv"]
+    run("ingest", "bronze", skip_unchanged=True)
+    assert stored_delays(warehouse) == [(2024, "10"), (2024, "5")]
+
+
+@pytest.mark.parametrize("path", ["feed/stops.txt", "2024/log 1+2.csv"])
+def test_a_file_that_changed_after_ingest_is_refused(run, publisher, warehouse, path):
+    run("ingest")
+    publisher.files[path] = b""
+    with pytest.raises(RejectedInput, match=re.escape(f"{path} has changed since it was ingested")):
+        run("bronze")
+    assert stored_delays(warehouse) == []
+
+
+def test_a_restart_ends_like_an_unbroken_run_wherever_the_stop_falls(spark, publisher, tmp_path):
+    landing = Landing.from_tables(spark, publisher.pack_into(tmp_path))
+
+    class Stopping(Warehouse):
+        releases_left: int
+
+        def _release(self, *arguments) -> None:
+            if self.releases_left == 0:
+                raise OSError("lost the cluster")
+            self.releases_left -= 1
+            super()._release(*arguments)
+
+    def tables_after(releases: int | None) -> dict[str, list]:
+        stopped = Stopping.in_scratch(spark)
+        if releases is not None:
+            stopped.releases_left = releases
+            with pytest.raises(OSError, match="lost the cluster"):
+                runner.run(stopped, landing)
+        runner.run(restarted := Warehouse(spark, stopped.root.uri), landing)
+        names = [f"{layer}.{name}" for layer in LAYERS for name in restarted.table_names(layer)]
+        return {name: rows(restarted.table(name).drop("_ingested_at")) for name in names}
+
+    # A run makes nine releases: the manifest, and two, three and three groups of tables.
+    unbroken, *restarted = side_by_side(spark, tables_after, [None, *range(9)])
+    assert len(unbroken.result()) == 15
+    assert all(each.result() == unbroken.result() for each in restarted)
+
+
 @pytest.mark.parametrize(
     ("table", "column", "value"),
     [

@@ -3,17 +3,23 @@
 from datetime import date
 from decimal import Decimal
 from functools import partial
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.support import by_hand
 from tests.support.compare import assert_rows
 from tests.support.tables import arrive, input_table, records
 from transitlake.plans.layers import reset_layers
+from transitlake.schemas import DELAY_COLUMNS, DELAY_LINEAGE
+from transitlake.sources.catalog import ALL_YEARS
+from transitlake.sources.landing import Landing
 from transitlake.sources.tables import read_arrivals
 from transitlake.storage.warehouse import Warehouse
 from transitlake.streaming import delays
 from transitlake.streaming.sinks import catch_up
+from transitlake.tuning import MERGED_AT_ONCE
 
 
 @pytest.fixture
@@ -68,6 +74,53 @@ def test_an_alert_comes_with_the_third_record_and_never_again(spark, feed, wareh
     assert_rows(warehouse.table(delays.ALERTS), [alert])
 
 
+def test_a_batch_of_alerts_reads_no_earlier_one_and_folders_stay_few(
+    spark, feed, warehouse, configure, monkeypatch
+):
+    configure({MERGED_AT_ONCE.key: 2})
+    job = partial(delays.severe_alerts, raw_routes=input_table(spark, "raw_routes", []))
+    with monkeypatch.context() as patch:
+        patch.delattr(Warehouse, "table")
+        for route in "12":
+            feed(job, *[(route, "2024-01-02", "30")] * 4)
+    assert_rows(warehouse.table(delays.ALERTS).select("route"), zip("12"))
+    assert len(warehouse.describe(delays.ALERTS).folders) == 1
+
+
+def test_state_is_on_disk_in_a_session_that_does_not_ask_for_it(spark, feed, configure, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    configure({provider: spark.conf.get(provider)})
+    spark.conf.unset(provider)
+    feed(delays.distinct_records, ("1", "2024-01-02", "5"))
+    (first_batch,) = tmp_path.glob("warehouse/streams/*/offsets/0")
+    assert "RocksDBStateStoreProvider" in first_batch.read_text()
+    assert spark.conf.get(provider, None) is None
+
+
+def test_streamed_files_equal_loaded_ones_after_a_crash(
+    spark, sample, warehouse, tmp_path, monkeypatch
+):
+    publish = Warehouse.publish
+
+    def crashing(*arguments, **options):
+        publish(*arguments, **options)
+        raise OSError("lost the cluster")
+
+    def run(arriving: list[dict]) -> None:
+        inbox = arrive(tmp_path / "inbox", "delay_files", arriving)
+        logs = Landing.from_tables(spark, sample).chosen_logs(ALL_YEARS)
+        catch_up(delays.load_files(read_arrivals(spark, inbox, "delay_files"), warehouse, logs))
+
+    files = by_hand.table(sample, "delay_files")
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Warehouse, "publish", crashing)
+        run(files[::2])
+    run(files[1::2])
+    columns = [*DELAY_COLUMNS, *DELAY_LINEAGE]
+    expected = by_hand.bronze_delays(sample, by_hand.logs_by_year(sample))
+    assert_rows(warehouse.table("bronze.delay")[columns], map(itemgetter(*columns), expected))
+
+
 def test_a_stream_starts_over_after_a_reset(feed, warehouse):
     feed(delays.route_means, ("1", None, "5"))
     reset_layers(warehouse)

@@ -29,6 +29,9 @@ def test_values_are_written_as_text(spark):
         Number("0.9999999", "custom time"): "00:00:00",
         Number("3", "with unit"): "3",
         Xml('t="b"><v>1</v>'): "True",
+        Xml('t="d"><v>2019-09-17T08:30:00.000Z</v>'): "2019-09-17 08:30:00",
+        Xml('t="d"><v>2019-09-17</v>'): "2019-09-17 00:00:00",
+        Xml('t="d"><v>08:30</v>'): "08:30:00",
         Xml('t="e"><v>#N/A</v>'): "#N/A",
         Xml('t="str"><f>A1</f><v>cached</v>'): "cached",
         Xml('t="inlineStr"><is><r><t>two </t></r><r><t>runs</t></r></is>'): "two runs",
@@ -62,6 +65,13 @@ def test_a_long_sheet_keeps_its_header_and_row_numbers(spark):
     assert_rows(read_delay_logs(files).select("record_no", "min_delay", "route"), expected)
 
 
+def test_the_bytes_decide_only_where_the_format_is_missing(spark):
+    book, text = workbook({1: ["Line"], 2: ["7"]}), workbooks.ZIP_SIGNATURE + b",Line\n,8"
+    listed = [("a", "", book), ("b", "CSV", text), ("c", "", b"Line\n9")]
+    files = frame(spark, "path string, format string, content binary", listed)
+    assert_rows(read_delay_logs(files).select("path", "route"), zip("abc", "789"))
+
+
 def test_a_damaged_workbook_is_rejected_by_name(spark):
     # Cut short on purpose.
     torn = workbook({1: ["a"]})[:200]

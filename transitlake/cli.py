@@ -6,7 +6,6 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from transitlake.errors import TransitLakeError, UsageError, rejecting_bad_input
 from transitlake.plans import reports, runner
@@ -45,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _pack(options: Namespace) -> None:
-    """Pack downloaded files into Parquet tables, cutting very large ones into parts."""
+    """Pack downloaded files into Parquet tables, with very large ones in pieces."""
     pack(_spark(), options.downloads, options.landing)
 
 
@@ -95,11 +94,11 @@ def _queries(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Bring a table up to date with what has arrived in an inbox."""
-    writer = _stream_writer(options)
+    job = _stream_job(options)
     if options.every:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
+        job.start(processingTime=options.every).awaitTermination()
     else:
-        sinks.catch_up(writer)
+        sinks.catch_up(job)
 
 
 def _compact(options: Namespace) -> None:
@@ -130,7 +129,7 @@ def _landing(options: Namespace) -> Landing | None:
     return None
 
 
-def _stream_writer(options: Namespace) -> DataStreamWriter:
+def _stream_job(options: Namespace) -> sinks.Job:
     warehouse = _warehouse(options)
     if options.job == "load-files":
         landing = _landing(options)
@@ -192,7 +191,7 @@ def _add_run_options(run: ArgumentParser) -> None:
     )
     run.add_argument("--local", action="store_true", help="keep the stored manifest")
     run.add_argument(
-        "--skip-unchanged", action="store_true", help="load only what the load log hasn't seen"
+        "--skip-unchanged", action="store_true", help="load only what bronze doesn't hold yet"
     )
     _add_source_options(run)
 

@@ -24,15 +24,14 @@ def feed_group(archive: Delivery) -> list[Change]:
     """Replace the four feed tables by the members of one archive."""
     now = load_time()
     return [
-        Change(f"bronze.{table}", rows.withColumn("_ingested_at", now))
+        Change(f"bronze.{table}", rows.withColumn("_ingested_at", now), sources=archive.sources)
         for table, rows in read_feed(archive).items()
     ]
 
 
-def delay_rows(files: DataFrame) -> DataFrame:
+def delay_rows(logs: Delivery) -> DataFrame:
     """Bronze rows of delivered logs. `_year` is the resource's year, whatever the dates say."""
-    described = files.select("path", "format", "content", "year", "name", "last_modified")
-    return read_delay_logs(described).select(
+    return read_delay_logs(logs.files.drop("dataset", "url"), logs.resources).select(
         *DELAY_COLUMNS,
         F.col("year").alias("_year"),
         F.col("name").alias("_source_file"),
@@ -44,7 +43,7 @@ def delay_rows(files: DataFrame) -> DataFrame:
 
 def delay_group(logs: Delivery) -> list[Change]:
     """Replace the delivered years whole, even by no rows at all, and leave all other years."""
-    return [Change("bronze.delay", delay_rows(logs.files), year_column="_year", years=logs.years)]
+    return [Change("bronze.delay", delay_rows(logs), "_year", logs.years, sources=logs.sources)]
 
 
 def load(warehouse: Warehouse, landing: Landing) -> dict[str, Written]:

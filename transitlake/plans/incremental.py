@@ -1,14 +1,16 @@
-"""Skipping resources that haven't changed since the load log last saw them."""
+"""Skipping resources that haven't changed since they were last loaded."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.parsing import read_instant
 from transitlake.plans import bronze
-from transitlake.plans.manifest import listed_files
+from transitlake.plans.manifest import listed_files, read_manifest
+from transitlake.schemas import FEED_COLUMNS
 from transitlake.sources.catalog import DELAY, FEED
 from transitlake.sources.delivery import Delivery
 from transitlake.sources.landing import Landing
+from transitlake.sources.pieces import file_checksum, first_pieces
 from transitlake.storage.scratch import save
 from transitlake.storage.warehouse import Change, Warehouse
 
@@ -28,11 +30,12 @@ def file_changes(files: DataFrame, log: DataFrame) -> DataFrame:
         .groupBy("resource_id", F.col("resource_name").alias("path"))
         .agg(F.max_by(state, F.struct("loaded_at", "id")).alias("last_load"))
     )
-    current = files.withColumns(
-        {"checksum": F.sha2("content", 256), "last_modified": read_instant("last_modified")}
-    ).drop("content")
+    current = {"checksum": file_checksum(files), "last_modified": read_instant("last_modified")}
     return (
-        current.join(last_loads, ["resource_id", "path"], "left")
+        first_pieces(files)
+        .withColumns(current)
+        .drop("content", "piece")
+        .join(last_loads, ["resource_id", "path"], "left")
         .withColumn("changed", ~state.eqNullSafe(F.col("last_load")))
         .drop("last_load")
     )
@@ -57,29 +60,31 @@ def resource_actions(chosen: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def load(warehouse: Warehouse, landing: Landing) -> None:
-    """The bronze stage for only those resources of the manifest that have changed."""
-    archive, logs = listed_files(warehouse, landing, FEED, DELAY)
-    load_changed_feed(warehouse, archive)
-    load_changed_years(warehouse, logs)
-
-
-def load_changed_feed(warehouse: Warehouse, archive: Delivery) -> bool:
-    """Replace the feed tables if any file of the archive changed, log every file, and say if so.
+    """The bronze stage for only the feed or years that don't hold exactly the manifest's files.
 
-    Feed rows don't name their file, so the log has no row counts for them.
+    Every load notes the fingerprints of its files in the release of its rows, and any other write
+    clears them. So this also sees a withdrawn file or a load that left no log, and opens no file of
+    a resource that it skips. Feed rows don't name their file, so the log has no counts for them.
     """
-    files = archive.require_files().files
-    changes = save(file_changes(files, warehouse.table(LOG)), changed=F.bool_or("changed"))
-    changed = changes.metrics["changed"]
-    if changed:
+    archive, logs = listed_files(warehouse, landing, FEED, DELAY)
+    feed_sources = (warehouse.describe(f"bronze.{table}").sources for table in FEED_COLUMNS)
+    feed_is_stale = any(sources != archive.sources for sources in feed_sources)
+    held = warehouse.describe(DELAYS).sources
+    years = [year for source, year in logs.sources.items() if source not in held]
+    if feed_is_stale:
         warehouse.publish(bronze.feed_group(archive))
+    if years:
+        warehouse.publish(bronze.delay_group(logs.only_years(years)))
+
+    is_log = F.col("dataset") == DELAY
+    is_loaded = F.when(is_log, F.col("year").isin(years)).otherwise(feed_is_stale)
     outcome = {
-        "status": F.lit("loaded" if changed else "skipped"),
-        "rows_loaded": F.lit(None).cast("long"),
+        "last_modified": read_instant("last_modified"),
+        "status": F.when(is_loaded, "loaded").otherwise("skipped"),
+        "rows_loaded": F.when(is_log, F.col("rows_loaded")),
     }
-    _append_to_log(warehouse, changes.rows.withColumns(outcome))
-    changes.discard()
-    return changed
+    counted = _with_rows_loaded(warehouse, read_manifest(warehouse), years)
+    _append_to_log(warehouse, counted.withColumns(outcome))
 
 
 def load_changed_years(warehouse: Warehouse, logs: Delivery) -> DataFrame:
@@ -104,12 +109,7 @@ def load_changed_years(warehouse: Warehouse, logs: Delivery) -> DataFrame:
 
     year = F.col("year")
     status = F.when(year.isin(changed), "loaded").when(year.isin(landed), "skipped")
-    rows_by_file = (
-        warehouse.table(DELAYS, years=changed)
-        .groupBy(F.col("_source_path").alias("path"))
-        .agg(F.count("*").alias("rows_loaded"))
-    )
-    outcomes = changes.rows.join(rows_by_file, "path", "left").fillna(0, ["rows_loaded"])
+    outcomes = _with_rows_loaded(warehouse, changes.rows, changed)
     logged = _append_to_log(warehouse, outcomes.withColumn("status", status))
     changes.discard()
 
@@ -117,6 +117,16 @@ def load_changed_years(warehouse: Warehouse, logs: Delivery) -> DataFrame:
     return tallies.select("year", status.otherwise("kept").alias("status"), *tallies.columns[1:])
 
 
+def _with_rows_loaded(warehouse: Warehouse, files: DataFrame, years: list[int]) -> DataFrame:
+    """Add how many rows of the delay `years` are from each file."""
+    rows_by_file = (
+        warehouse.table(DELAYS, years=years)
+        .groupBy(F.col("_source_path").alias("path"))
+        .agg(F.count("*").alias("rows_loaded"))
+    )
+    return files.join(rows_by_file, "path", "left").fillna(0, ["rows_loaded"])
+
+
 def _append_to_log(warehouse: Warehouse, outcomes: DataFrame) -> DataFrame:
     """Log one row per file, above every earlier id and dated no earlier; return the stored rows."""
     newest = warehouse.table(LOG).agg(

@@ -1,8 +1,9 @@
 """The ingest stage: the manifest, which fixes the files that the loaders will read."""
 
+from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.concurrency import side_by_side
@@ -10,11 +11,14 @@ from transitlake.errors import MissingStage, RejectedInput
 from transitlake.sources.catalog import RESOURCE_COLUMNS, Resource
 from transitlake.sources.delivery import Delivery
 from transitlake.sources.landing import Landing
+from transitlake.sources.pieces import file_checksum, first_pieces
 from transitlake.storage.warehouse import Change, Warehouse
+from transitlake.tuning import BROADCAST_FILES
 
 MANIFEST = "landing.manifest"
 
-_FILE = ["dataset", "resource_id", "path"]
+_FILE = ["resource_id", "path"]
+_IF_LISTED = "FILTER (WHERE resource IS NOT NULL)"
 
 
 def write_manifest(warehouse: Warehouse, *deliveries: Delivery) -> None:
@@ -26,9 +30,9 @@ def write_manifest(warehouse: Warehouse, *deliveries: Delivery) -> None:
 
 def _entries(delivery: Delivery) -> DataFrame:
     members = [name for names in delivery.require_files().members.values() for name in names]
-    return delivery.files.select(
+    return first_pieces(delivery.files).select(
         *RESOURCE_COLUMNS,
-        F.sha2("content", 256).alias("checksum"),
+        file_checksum(delivery.files).alias("checksum"),
         "path",
         F.lit(members or None).cast("array<string>").alias("gtfs_files"),
     )
@@ -41,40 +45,69 @@ def read_manifest(warehouse: Warehouse) -> DataFrame:
 
 
 def listed_files(warehouse: Warehouse, landing: Landing, *datasets: str) -> list[Delivery]:
-    """What the manifest lists of each of the datasets.
+    """What the manifest lists of each of the datasets, exactly as it was ingested.
 
     Files that landed after the manifest was written wait for the next one. A listed file that has
-    gone fails the load, which would otherwise lose its rows unnoticed. Both are found from paths
-    alone, so the files' content only passes through a join if some must be held back.
+    gone fails at once, and one whose bytes have changed fails the job that reads them.
     """
-    entries = read_manifest(warehouse).where(F.col("dataset").isin(*datasets))
-    landed = [landing.files(dataset).withColumn("dataset", F.lit(dataset)) for dataset in datasets]
-    findings = _compare_paths(entries, landed).collect()
-    for finding in findings:
-        if finding.lost is not None:
-            raise RejectedInput(f"the manifest lists files that are gone, such as {finding.lost}")
-    if any(finding.has_late_files for finding in findings):
-        landed = [files.join(entries, _FILE, "left_semi") for files in landed]
-    resources = [Resource(*finding.resource) for finding in findings]
-    members = {finding.resource_id: finding.members or [] for finding in findings}
-    return [
-        Delivery.of(dataset, resources, files.drop("dataset"), members)
-        for dataset, files in zip(datasets, landed)
-    ]
-
-
-def _compare_paths(entries: DataFrame, landed: list[DataFrame]) -> DataFrame:
-    """Each listed `resource` with its `members`, a `lost` path and whether it `has_late_files`."""
-    listed = entries.select(*_FILE, "gtfs_files", F.struct(*RESOURCE_COLUMNS).alias("resource"))
-    present = (files.selectExpr(*_FILE, "true AS present") for files in landed)
+    entries = read_manifest(warehouse)
+    findings = _summarise(entries, landing, datasets).collect()
+
+    def delivery_of(dataset: str) -> Delivery:
+        found = {each.resource_id: each for each in findings if each.dataset == dataset}
+        listed = entries.where(F.col("dataset") == dataset)
+        delivery = landing.delivery(dataset, [Resource(*each.resource) for each in found.values()])
+        landed = delivery.landed
+        if any(each.paths_differ for each in found.values()):
+            if lost := listed.join(landing.paths(dataset), _FILE, "left_anti").first():
+                raise RejectedInput(f"the manifest lists files that are gone, such as {lost.path}")
+            landed = landed.join(listed, _FILE, "left_semi")
+        return replace(
+            delivery,
+            landed=_verified(landed, listed, sum(each.files for each in found.values())),
+            known_members={name: each.members or [] for name, each in found.items()},
+            fingerprints={name: each.fingerprint for name, each in found.items()},
+        )
+
+    return list(map(delivery_of, datasets))
+
+
+def _summarise(entries: DataFrame, landing: Landing, datasets: tuple[str, ...]) -> DataFrame:
+    """One row per listed resource. A path that is both listed and landed cancels out of a hash."""
+    listed = entries.where(F.col("dataset").isin(*datasets)).select(
+        "dataset", *_FILE, "checksum", "gtfs_files", F.struct(*RESOURCE_COLUMNS).alias("resource")
+    )
+    landed = (
+        landing.paths(dataset).selectExpr(f"'{dataset}'", *_FILE, "NULL", "NULL", "NULL")
+        for dataset in datasets
+    )
+    halves = (f"hex(bit_xor(xxhash64({n}, resource, path, checksum)) {_IF_LISTED})" for n in (0, 1))
     return (
-        listed.join(reduce(DataFrame.union, present), _FILE, "full")
+        reduce(DataFrame.union, landed, listed)
         .groupBy("dataset", "resource_id")
         .agg(
             F.expr("max(resource) AS resource"),
             F.expr("max(gtfs_files) AS members"),
-            F.expr("min(path) FILTER (WHERE present IS NULL) AS lost"),
-            F.expr("bool_or(resource IS NULL) AS has_late_files"),
+            F.expr("count(resource) AS files"),
+            F.expr("bit_xor(xxhash64(path)) <> 0 AS paths_differ"),
+            F.concat_ws("-", *map(F.expr, halves)).alias("fingerprint"),
         )
-        .where("resource IS NOT NULL")
+        .where("files > 0")
+    )
+
+
+def _verified(landed: DataFrame, listed: DataFrame, files: int) -> DataFrame:
+    """Let reading a file's `content` fail unless it is listed with that checksum."""
+
+    def seal(checksum: Column | str) -> Column:
+        return F.xxhash64("path", checksum)
+
+    seals = listed.select(seal("checksum").alias("seal"))
+    if files <= BROADCAST_FILES.of(landed):
+        seals = F.broadcast(seals)
+    refusal = "raise_error(path || ' has changed since it was ingested')"
+    return (
+        landed.join(seals, seal(file_checksum(landed)) == F.col("seal"), "left")
+        .withColumn("content", F.expr(f"if(seal IS NULL, {refusal}, content)"))
+        .drop("seal")
     )

@@ -9,12 +9,23 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.plans import bronze, gold, incremental, reports, runner, silver, stop_register
+from transitlake.plans import (
+    backfill,
+    bronze,
+    delay_mart,
+    gold,
+    incremental,
+    reports,
+    runner,
+    silver,
+    stop_register,
+)
 from transitlake.plans.layers import BRONZE_DATA_TABLES, empty_warehouse, seeded_warehouse
 from transitlake.plans.manifest import listed_files, read_manifest, write_manifest
 from transitlake.schemas import DELAY_COLUMNS, DELAY_LINEAGE, FEED_COLUMNS
 from transitlake.sources import catalog, workbooks
 from transitlake.sources.catalog import ALL_YEARS
+from transitlake.sources.delivery import Delivery
 from transitlake.sources.feed import read_feed
 from transitlake.sources.landing import Landing
 from transitlake.sources.tables import read_table
@@ -117,13 +128,57 @@ def delay_year_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.table("bronze.delay").select(*DELAY_COLUMNS, *DELAY_LINEAGE)
 
 
+def concurrent_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload the past delay years, the rolling year and the feed at once, by three writers.
+
+    None waits for another to finish, and no commit is lost. One row per feed table and per planned
+    or stored year gives its rows before and after, and the characters that it ends up with.
+    """
+    warehouse = seeded_warehouse(spark, data_dir, *BRONZE_DATA_TABLES)
+    archive, logs = Landing.from_tables(spark, data_dir).planned(ALL_YEARS)
+    before = backfill.bronze_volumes(warehouse).drop("chars")
+    past, rolling = logs.only_years(ALL_YEARS[:-1]), logs.only_years(ALL_YEARS[-1:])
+    backfill.reload_side_by_side(warehouse, archive, past, rolling)
+    after, key = backfill.bronze_volumes(warehouse), ["table_name", "scope"]
+    return (
+        before.toDF(*key, "rows_before")
+        .join(logs.resource_table().selectExpr("'delay'", "string(year)").toDF(*key), key, "full")
+        .join(after.toDF(*key, "rows_after", "chars_after"), key, "left")
+        .fillna(0)
+    )
+
+
+def delay_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a star schema of the delays, reload their years, and refresh it under the same keys.
+
+    One row per member of the `route`, `location` and `cause` dimensions, with its key and facts
+    before and after. A new member had no key before, and one that lost all its facts stays.
+    """
+    warehouse, key = seeded_warehouse(spark, data_dir, "delay"), ["dimension", "member"]
+    delay_mart.refresh(warehouse)
+    before = delay_mart.member_totals(warehouse).alias("before")
+    logs = Landing.from_tables(spark, data_dir).logs(ALL_YEARS)
+    warehouse.publish(bronze.delay_group(logs.require_files()))
+    delay_mart.refresh(warehouse)
+    after = delay_mart.member_totals(warehouse).alias("after")
+    return after.join(before, key, "left").selectExpr(
+        *key,
+        "before.key AS key_before",
+        "after.key AS key_after",
+        "ifnull(before.facts, 0) AS facts_before",
+        "after.facts AS facts_after",
+        "after.minutes AS minutes_after",
+    )
+
+
 def workbook_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open every landed workbook and list what its active sheet holds.
 
     One row of `cells` per file and `row_no`, header and blank rows included. Dates and times are
     written out as the delay loader sees them, which helps to explain a surprising load.
     """
-    files = Landing.from_tables(spark, data_dir).all_log_files().where("format = 'XLSX'")
+    logs = Landing.from_tables(spark, data_dir).all_logs()
+    files = Delivery([each for each in logs.resources if each.format == "XLSX"], logs.landed).files
     sheets = workbooks.rows(workbooks.blocks(files.select("path", "content")))
     return sheets.select("path", "row_no", "cells")
 

@@ -3,10 +3,16 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.operators.ranking import nulls_last, top_ranked
+from transitlake.plans.manifest import listed_files
+from transitlake.schemas import DELAY_COLUMNS, FEED_COLUMNS
+from transitlake.sources.catalog import DELAY, FEED
+from transitlake.sources.feed import member_name
+from transitlake.sources.landing import Landing
+from transitlake.sources.pieces import file_checksum, file_size, first_pieces
 from transitlake.storage.warehouse import Warehouse
 
 
@@ -56,6 +62,38 @@ def answers(warehouse: Warehouse) -> DataFrame:
     return stacked.agg(*(F.max(column).alias(column) for column in stacked.columns))
 
 
+def loaded_files(warehouse: Warehouse, landing: Landing) -> DataFrame:
+    """Each file of the manifest with its size and checksum, and what bronze holds of it.
+
+    That is its `records`, their `null_cells`, and the `multiline_records` with a line feed in a
+    cell. Feed rows don't name their file, so the parts of a member each show all of its rows.
+    """
+
+    def files(landed: DataFrame, source: str) -> DataFrame:
+        measures = file_size(landed).alias("size_bytes"), file_checksum(landed).alias("checksum")
+        return first_pieces(landed).select(F.col(source).alias("source"), "path", *measures)
+
+    def cells(table: str, source: Column, columns: Iterable[str]) -> DataFrame:
+        return warehouse.table(table).select(source, F.array(*columns)).toDF("source", "cells")
+
+    feed = (
+        cells(f"bronze.{table}", F.lit(member_name(table)), columns)
+        for table, columns in FEED_COLUMNS.items()
+    )
+    loaded = (
+        reduce(DataFrame.union, feed, cells("bronze.delay", F.col("_source_path"), DELAY_COLUMNS))
+        .groupBy("source")
+        .agg(
+            F.expr("count(*) AS records"),
+            F.expr("sum(size(cells) - size(array_compact(cells))) AS null_cells"),
+            F.expr(r"count_if(contains(array_join(cells, ''), '\n')) AS multiline_records"),
+        )
+    )
+    archive, logs = listed_files(warehouse, landing, FEED, DELAY)
+    listed = files(archive.files, "file_name").union(files(logs.files, "path"))
+    return listed.join(loaded, "source", "left").drop("source").fillna(0)
+
+
 def row_counts(warehouse: Warehouse, layer: str, tables: Iterable[str]) -> DataFrame:
     """`layer`, `table_name` and `row_count` of the tables as they are published right now."""
     counts = (

@@ -1,5 +1,7 @@
 """Checks that can be made on landed files before anything is loaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from transitlake.functions.parsing import read_date, read_int
 from transitlake.plans import silver
 from transitlake.schemas import DELAY_COLUMNS, FEED_COLUMNS
 from transitlake.sources import csv_text
+from transitlake.sources.catalog import Resource
 from transitlake.sources.delay_logs import COLUMN_OF_HEADER, read_delay_logs, read_headers
 from transitlake.sources.feed import MEMBER_WIDTH, member_name
 from transitlake.storage.scratch import save
@@ -15,6 +18,8 @@ from transitlake.storage.warehouse import Change, Warehouse
 SOUND_DELAYS = "silver.delay_sound"
 QUARANTINE = "silver.delay_quarantine"
 
+# What the catalog says of a file, and no reader needs.
+_DESCRIPTION = ("dataset", "year", "name", "url", "last_modified")
 _TYPED_COLUMNS = {
     "report_date": read_date,
     "min_delay": read_int,
@@ -37,8 +42,9 @@ def feed_verdicts(feed_files: DataFrame) -> DataFrame:
     )
     tallies = (
         csv_text.records(csv_text.blocks(texts))
-        .groupBy("path", "is_utf8")
+        .groupBy("path")
         .agg(
+            F.expr("bool_and(is_utf8) AS is_utf8"),
             F.expr("count_if(record_no > 0) AS records"),
             F.expr("count_if(record_no > 0 AND size(cells) <> width) AS ragged"),
             F.expr(f"count_if({csv_text.has_open_quote('cells')}) AS open_quotes"),
@@ -63,7 +69,7 @@ def header_layouts(delay_files: DataFrame) -> DataFrame:
     """Each resource's header layouts, with the columns that a load drops, misses or overrules."""
     # Cells that hold the separator can make two layouts read alike; the least stands for both.
     layouts = (
-        read_headers(delay_files.select("resource_id", "path", "format", "content"))
+        read_headers(delay_files.drop(*_DESCRIPTION))
         .withColumnRenamed("header", "cells")
         .groupBy("resource_id", F.array_join("cells", "|").alias("header"))
         .agg(F.count("*").alias("files"), F.min("cells").alias("cells"))
@@ -85,7 +91,9 @@ def header_layouts(delay_files: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_delays(warehouse: Warehouse, delay_files: DataFrame) -> None:
+def quarantine_delays(
+    warehouse: Warehouse, delay_files: DataFrame, resources: Sequence[Resource] | None = None
+) -> None:
     """Type delay files without aborting: publish sound records and the others side by side.
 
     A record that would fail the strict silver build is kept whole, as raw text, with `reasons`
@@ -98,10 +106,9 @@ def quarantine_delays(warehouse: Warehouse, delay_files: DataFrame) -> None:
         )
         for name, read in _TYPED_COLUMNS.items()
     )
-    files = delay_files.select("path", "format", "content", F.col("year").alias("_year"))
-    checked = save(
-        read_delay_logs(files).withColumn("reasons", F.array_compact(F.array(*unreadable_cells)))
-    )
+    files = delay_files.withColumnRenamed("year", "_year").drop(*_DESCRIPTION)
+    records = read_delay_logs(files, resources).drop("resource_id")
+    checked = save(records.withColumn("reasons", F.array_compact(F.array(*unreadable_cells))))
     is_sound = F.size("reasons") == 0
     sound = silver.delay(checked.rows.where(is_sound), "path", "record_no")
     try:

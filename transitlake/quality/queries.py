@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.plans import bronze
-from transitlake.plans.layers import empty_warehouse
-from transitlake.quality import answers, delays, editions, feed, landed_files
+from transitlake.plans.layers import FEED_TABLES, empty_warehouse, seeded_warehouse
+from transitlake.quality import answers, delays, editions, feed, landed_files, repair
 from transitlake.sources.catalog import ALL_YEARS
 from transitlake.sources.feed import read_feed
 from transitlake.sources.landing import Landing
@@ -27,7 +27,7 @@ def delay_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per resource and header, with the headers that a load ignores, the columns that it
     leaves null and those that are given twice. Unplanned resources are included.
     """
-    return landed_files.header_layouts(Landing.from_tables(spark, data_dir).all_log_files())
+    return landed_files.header_layouts(Landing.from_tables(spark, data_dir).all_logs().files)
 
 
 def delay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,8 @@ def delay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     Both tables are published together. The result has one row per unreadable cell, with its file,
     record number, column and text, so that it can be sent back to the publisher.
     """
-    warehouse = empty_warehouse(spark)
-    landed_files.quarantine_delays(warehouse, Landing.from_tables(spark, data_dir).all_log_files())
+    warehouse, logs = empty_warehouse(spark), Landing.from_tables(spark, data_dir).all_logs()
+    landed_files.quarantine_delays(warehouse, logs.files, logs.resources)
     quarantined = warehouse.table(landed_files.QUARANTINE)
     return quarantined.select("path", "record_no", F.inline("reasons"))
 
@@ -52,6 +52,20 @@ def feed_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.integrity_problems(*read_tables(spark, data_dir, *names))
 
 
+def clean_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the schedule as CSV with unique ids and sound references, and quarantine the rest.
+
+    One row of `cells` per input row. Its `outcome` is `kept`, and then it is read back from the
+    export, or else the reason for removing it: `no_key`, `orphan` or `repeat`.
+    """
+    warehouse = seeded_warehouse(spark, data_dir, *FEED_TABLES)
+    repair.export_clean_feed(warehouse)
+    rows = warehouse.table(repair.QUARANTINE)
+    for name in FEED_TABLES:
+        rows = rows.union(repair.as_cells(repair.read_export(warehouse, name), name, F.lit("kept")))
+    return rows.withColumnRenamed("reason", "outcome")
+
+
 def trip_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the trips that no vehicle could run as they are written.
 
@@ -121,8 +135,9 @@ def delay_restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview what a reload would do to the records of each planned year.
 
     Records have no id, so they are compared by all ten raw values, with their repeats. A correction
-    therefore counts as one `removed` and one `added`; the others are `kept`.
+    therefore counts as one `removed` and one `added`; the others are `kept`. A planned year of
+    which nothing has landed is an error, as it would be in the reload.
     """
-    logs = Landing.from_tables(spark, data_dir).logs(ALL_YEARS)
+    logs = Landing.from_tables(spark, data_dir).logs(ALL_YEARS).require_files()
     loaded = read_table(spark, data_dir, "raw_delay").where(F.col("_year").isin(logs.years))
-    return editions.restatements(logs.resource_table(), loaded, bronze.delay_rows(logs.files))
+    return editions.restatements(logs.resource_table(), loaded, bronze.delay_rows(logs))

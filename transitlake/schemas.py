@@ -77,8 +77,10 @@ CATALOG = (
     "resource_id string, dataset string, pos int, name string, format string, url string, "
     "last_modified string"
 )
-FEED_FILES = "path string, resource_id string, file_name string, content binary"
-DELAY_FILES = "path string, resource_id string, content binary"
+# A large file is several rows, each with its place and the whole file's checksum and size.
+PIECE = "struct<start:bigint,skipped:bigint,checksum:string,size:bigint>"
+FEED_FILES = f"path string, resource_id string, file_name string, content binary, piece {PIECE}"
+DELAY_FILES = f"path string, resource_id string, content binary, piece {PIECE}"
 RESOURCE = (
     "dataset string, year int, resource_id string, name string, format string, url string, "
     "last_modified string"

@@ -14,7 +14,7 @@ from transitlake.tuning import FILES_TO_EVEN_OUT, LARGE_FILE_BYTES, RECORDS_PER_
 # end of the file. Groups repeat possessively, so matching is linear and needs no stack.
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _CELL = rf'(?:"{_QUOTED_TEXT}"?)?+[^,]*'
-_RECORD = rf'(?!\z)((?:[^"\r\n]+|(?<![^,\r\n])"{_QUOTED_TEXT}"?|")*+)(?:\r\n?|\n|\z)'
+RECORD = rf'(?!\z)((?:[^"\r\n]+|(?<![^,\r\n])"{_QUOTED_TEXT}"?|")*+)(?:\r\n?|\n|\z)'
 _BYTE_ORDER_MARK = "x'EFBBBF'"
 
 # SQL over a file's `content`. `TEXT` drops a byte order mark, and `STRICT_TEXT` also fails the job,
@@ -29,7 +29,7 @@ def blocks(files: DataFrame) -> DataFrame:
 
     The blocks are shuffled unless the scan gives every core so many tasks that they even out.
     """
-    pattern = f"(?:{_RECORD}){{1,{RECORDS_PER_BLOCK.of(files)}}}+"
+    pattern = f"(?:{RECORD}){{1,{RECORDS_PER_BLOCK.of(files)}}}+"
     pieces = f"""
         CASE WHEN octet_length(text) > {LARGE_FILE_BYTES.of(files)}
                 THEN regexp_extract_all(text, r'{pattern}', 0)
@@ -48,7 +48,7 @@ def records(file_blocks: DataFrame) -> DataFrame:
 
     A file without any record keeps one row in which both are null.
     """
-    cut = f"posexplode_outer(regexp_extract_all(block, r'{_RECORD}')) AS (place, record)"
+    cut = f"posexplode_outer(regexp_extract_all(block, r'{RECORD}')) AS (place, record)"
     return file_blocks.selectExpr("* EXCEPT (block)", cut).selectExpr(
         "* EXCEPT (block_no, place, record)",
         f"block_no * {RECORDS_PER_BLOCK.of(file_blocks)} + place AS record_no",
@@ -58,7 +58,7 @@ def records(file_blocks: DataFrame) -> DataFrame:
 
 def first_record(text: str) -> str:
     """SQL for the first record of a file."""
-    return f"regexp_extract({text}, r'{_RECORD}')"
+    return f"regexp_extract({text}, r'{RECORD}')"
 
 
 def raw_cells(record: str) -> str:

@@ -4,10 +4,15 @@ Headers drift by year and by file. Each block of rows travels with its file's he
 mapped once per block, so files of any number of layouts are read in one job without a join.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from transitlake.schemas import DELAY_COLUMNS, DELAY_HEADERS
 from transitlake.sources import csv_text, workbooks
+from transitlake.sources.catalog import Resource
+from transitlake.sources.pieces import first_pieces, skipped_records
 
 # SQL for a map from each known header, cleaned, to the column that it stands for.
 COLUMN_OF_HEADER = "map({})".format(
@@ -18,33 +23,47 @@ _WHITE_SPACE = r"[\s\x1c-\x1f]+"
 _STRIPPED_CELL = rf"regexp_replace(ifnull(cell, ''), r'(?U)^{_WHITE_SPACE}|{_WHITE_SPACE}\z', '')"
 _CLEANED_HEADER = f"transform(header, cell -> lower({_STRIPPED_CELL}))"
 # The catalog's format decides, but a listing that lacks it doesn't turn a ZIP file into text.
-_IS_WORKBOOK = "(format = 'XLSX' OR left(content, 4) = x'504B0304')"
+_IS_ZIP = f"left(content, 4) = x'{workbooks.ZIP_SIGNATURE.hex()}'"
+_IS_WORKBOOK = f"(format = 'XLSX' OR format = '' AND {_IS_ZIP})"
+_OF_THE_FILE = ("format", "content", "piece")
 
 
-def read_delay_logs(files: DataFrame) -> DataFrame:
+def read_delay_logs(files: DataFrame, resources: Sequence[Resource] | None = None) -> DataFrame:
     """Replace each file's `format` and `content` by rows of `record_no` and the ten columns.
 
     Every row after the header is a record, numbered from 1, even a blank one. Missing columns,
     missing cells and empty cells are null; unknown columns and surplus cells are dropped.
+
+    Text and workbooks take a scan each. Given the files' `resources`, each scan passes over those
+    of the other kind, so only a resource without a format is read twice.
     """
-    kept = [*files.drop("format", "content").columns, "record_no"]
+    described = files.drop(*_OF_THE_FILE).columns
+    texts = books = files.select(*described, "format", "content", skipped_records(files))
+    if resources is not None:
+        formats = {resource.resource_id: resource.format for resource in resources}
+        among = F.col("resource_id").isin
+        texts = texts.where(among([name for name in formats if formats[name] != "XLSX"]))
+        books = books.where(among([name for name in formats if formats[name] in ("XLSX", "")]))
+    kept = [*described, "skipped", "record_no"]
     picked = [f"get(cells, places[{index}]) AS {name}" for index, name in enumerate(DELAY_COLUMNS)]
     unquoted = [f"{csv_text.cell_value(name)} AS {name}" for name in DELAY_COLUMNS]
 
-    csv_records = csv_text.records(_with_places(csv_text.blocks(_csv_files(files))))
+    csv_records = csv_text.records(_with_places(csv_text.blocks(_csv_files(texts))))
     from_csv = csv_records.selectExpr(*kept, *picked).selectExpr(*kept, *unquoted)
 
-    sheet_rows = workbooks.rows(_with_places(workbooks.blocks(_workbook_files(files))))
+    sheet_rows = workbooks.rows(_with_places(workbooks.blocks(_workbook_files(books))))
     sheet_records = sheet_rows.selectExpr("*", "row_no - 1 AS record_no")
     from_workbooks = sheet_records.selectExpr(*kept, *picked)
 
     records = from_csv.union(from_workbooks).where("record_no > 0")
-    return records.selectExpr(*kept, *(f"nullif({name}, '') AS {name}" for name in DELAY_COLUMNS))
+    values = (f"nullif({name}, '') AS {name}" for name in DELAY_COLUMNS)
+    return records.selectExpr(*described, "int(skipped + record_no) AS record_no", *values)
 
 
 def read_headers(files: DataFrame) -> DataFrame:
     """Replace each file's `format` and `content` by its cleaned `header`; skip empty files."""
-    kept = [*files.drop("format", "content").columns, f"{_CLEANED_HEADER} AS header"]
+    files = first_pieces(files).drop("piece")
+    kept = [*files.drop(*_OF_THE_FILE).columns, f"{_CLEANED_HEADER} AS header"]
     sheets = workbooks.blocks(_workbook_files(files), header_only=True)
     return _csv_files(files).selectExpr(*kept).union(sheets.selectExpr(*kept))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -21,18 +21,20 @@ Members = dict[str, list[str]]
 class Delivery:
     """Chosen resources of one dataset, and a table of landed files in which to find theirs.
 
-    A caller that already knows the `members` can spare the job that would look them up.
+    A caller that already knows the `members` can spare the job that would look them up. The
+    `fingerprints` of a manifest say, for each resource, exactly which files these are.
     """
 
     resources: list[Resource]
     landed: DataFrame
     known_members: Members | None = None
+    fingerprints: dict[str, str] = field(default_factory=dict)
 
-    @classmethod
-    def of(
-        cls, dataset: str, among: list[Resource], landed: DataFrame, members: Members | None = None
-    ) -> Delivery:
-        return cls([resource for resource in among if resource.dataset == dataset], landed, members)
+    @property
+    def sources(self) -> dict[str, int | None]:
+        """The fingerprint of each resource that has one, with its year."""
+        known = (each for each in self.resources if each.resource_id in self.fingerprints)
+        return {self.fingerprints[each.resource_id]: each.year for each in known}
 
     @property
     def years(self) -> list[int]:
@@ -66,7 +68,7 @@ class Delivery:
         return self.landed.sparkSession.tvf.inline(F.map_values(self._by_id()))
 
     def only_years(self, years: Collection[int]) -> Delivery:
-        return Delivery([each for each in self.resources if each.year in years], self.landed)
+        return replace(self, resources=[each for each in self.resources if each.year in years])
 
     def require_files(self) -> Delivery:
         """Fail if a resource has no landed file: loading it would silently empty its year."""

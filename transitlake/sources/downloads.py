@@ -6,41 +6,63 @@
     delay/resource_id=<id>/<any name>        the CSV files or workbooks of a delay log
 
 The resource is a partition of the folder, so files of resources that aren't chosen are never
-opened. Spark holds a file in one value; `packing` cuts up those that are too large for that.
+opened. A downloader with a layout of its own can instead leave `downloads.jsonl`, with the
+`dataset`, `resource_id` and relative `path` of each file.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.operators.joins import join_smaller
 from transitlake.sources.catalog import DELAY, FEED
 from transitlake.sources.tables import FILE_TABLES
+from transitlake.storage.folders import Folder
+
+INDEX = "downloads.jsonl"
 
 _LISTING = """
     result struct<resources array<
         struct<id string, name string, format string, url string, last_modified string>
     >>
 """
-_FILES = "path string, modificationTime timestamp, length long, content binary, resource_id string"
+_INDEX = "dataset string, resource_id string, path string"
+_FILES = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_downloads(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """Open `feed_files`, `delay_files` or `catalog_resources`."""
+    """Open `catalog_resources`, or `feed_files` or `delay_files` for `pieces.of_any_size`."""
     for dataset, name in FILE_TABLES.items():
         if table == name:
-            return whole_files(spark, folder, dataset).select(*file_columns(dataset), "content")
+            return _files(spark, Folder.at(spark, folder), dataset)
     return _listing(spark, folder, FEED).union(_listing(spark, folder, DELAY))
 
 
-def whole_files(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    return spark.read.load(f"{folder}/{dataset}", "binaryFile", _FILES)
+def binary_files(spark: SparkSession, root: Folder, *folders: str) -> DataFrame:
+    """The `path` from `root`, `name`, `uri`, `length` and `content` of the folders' files."""
+    return _located(spark.read.load([*folders], "binaryFile", _FILES), root)
 
 
-def file_columns(dataset: str) -> list[Column]:
-    """The `path` and `resource_id` of a row's file and, in a feed, its member's `file_name`."""
+def _located(files: DataFrame, root: Folder) -> DataFrame:
+    from_root = F.substr("path", F.lit(len(f"{root.uri}/") + 1))
+    # A filter on the name in the metadata keeps Spark from opening the other files.
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    path = F.format_string(f"{dataset}/resource_id=%s/%s", "resource_id", name)
-    member = F.regexp_replace(name, r"\.\d+\.txt\z", ".txt").alias("file_name")
-    return [path.alias("path"), F.col("resource_id"), *([member] if dataset == FEED else [])]
+    located = files.withColumns({"uri": F.col("path"), "path": from_root, "name": name})
+    return located.drop("modificationTime")
+
+
+def _files(spark: SparkSession, root: Folder, dataset: str) -> DataFrame:
+    if root.has(INDEX):
+        index = spark.read.json(root.child(INDEX).uri, _INDEX, mode="FAILFAST")
+        listed = index.where(F.col("dataset") == dataset).distinct()
+        parents = listed.select(F.regexp_replace("path", r"/?[^/]*\z", "")).distinct().collect()
+        folders = (root.child(parent).uri for (parent,) in parents)
+        files = join_smaller(binary_files(spark, root, *folders), listed, "path")
+    else:
+        by_resource = f"{_FILES}, resource_id string"
+        files = _located(spark.read.load(root.child(dataset).uri, "binaryFile", by_resource), root)
+    member = F.regexp_replace("name", r"\.\d+\.txt\z", ".txt").alias("file_name")
+    members = [member] if dataset == FEED else []
+    return files.select("path", "resource_id", *members, "content", "uri", "length")
 
 
 def _listing(spark: SparkSession, folder: str, dataset: str) -> DataFrame:

@@ -3,11 +3,13 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from transitlake.errors import RejectedInput
 from transitlake.schemas import FEED_COLUMNS
 from transitlake.sources import csv_text
 from transitlake.sources.delivery import Delivery
+from transitlake.sources.pieces import skipped_records
 
 
 def member_name(table: str) -> str:
@@ -27,15 +29,22 @@ def read_feed(archive: Delivery, tables: Collection[str] = FEED_COLUMNS) -> dict
     if missing:
         raise RejectedInput(f"the schedule archive has no {', '.join(missing)}")
     records = _checked_records(archive.files)
-    return {
-        table: records.where(f"file_name = '{member_name(table)}'").selectExpr(
-            *(
-                f"{csv_text.cell_value(f'cells[{place}]')} AS {column}"
-                for place, column in enumerate(FEED_COLUMNS[table])
-            )
+    return {table: _as_table(records, table) for table in tables}
+
+
+def read_member(files: DataFrame, table: str) -> DataFrame:
+    """One table, from files that are all of its member."""
+    named = files.withColumn("file_name", F.lit(member_name(table)))
+    return _as_table(_checked_records(named), table)
+
+
+def _as_table(records: DataFrame, table: str) -> DataFrame:
+    return records.where(f"file_name = '{member_name(table)}'").selectExpr(
+        *(
+            f"{csv_text.cell_value(f'cells[{place}]')} AS {column}"
+            for place, column in enumerate(FEED_COLUMNS[table])
         )
-        for table in tables
-    }
+    )
 
 
 def _checked_records(files: DataFrame) -> DataFrame:
@@ -43,12 +52,14 @@ def _checked_records(files: DataFrame) -> DataFrame:
 
     Invalid UTF-8, an unclosed quote or a wrong number of cells fails the job that reads the rows.
     """
-    texts = files.selectExpr("path", "file_name", f"{csv_text.STRICT_TEXT} AS text")
+    text = F.expr(f"{csv_text.STRICT_TEXT} AS text")
+    texts = files.select("path", "file_name", skipped_records(files), text)
     is_unclosed = csv_text.has_open_quote("cells")
     checked = f"""
         CASE WHEN {is_unclosed} THEN raise_error(path || ' ends inside a quoted cell')
              WHEN size(cells) <> width THEN raise_error(format_string(
-                 'record %d of %s has %d cells instead of %d', record_no, path, size(cells), width
+                 'record %d of %s has %d cells instead of %d',
+                 skipped + record_no, path, size(cells), width
              ))
              ELSE cells
         END

@@ -6,12 +6,14 @@ from collections.abc import Callable, Sequence
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.errors import RejectedInput
 from transitlake.sources import catalog
 from transitlake.sources.catalog import DELAY, FEED, LogNames, Resource
 from transitlake.sources.delivery import Delivery
 from transitlake.sources.downloads import read_downloads
+from transitlake.sources.pieces import first_pieces, of_any_size
 from transitlake.sources.tables import FILE_TABLES, read_table
 
 
@@ -31,20 +33,37 @@ class Landing:
         return cls(partial(read_table, spark, folder), names)
 
     @classmethod
-    def from_files(cls, spark: SparkSession, folder: str, names: LogNames = LogNames()) -> Landing:
-        """Plain downloaded files, laid out as `downloads` describes."""
-        return cls(partial(read_downloads, spark, folder), names)
+    def from_files(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        names: LogNames = LogNames(),
+        listed: DataFrame | None = None,
+    ) -> Landing:
+        """Plain files of any size, as `downloads` describes. The catalog may be `listed` apart."""
+
+        def open_table(name: str) -> DataFrame:
+            is_given = listed is not None and name not in FILE_TABLES.values()
+            return listed if is_given else read_downloads(spark, folder, name)
+
+        return _Downloads(open_table, names)
 
     def resources(self) -> DataFrame:
         return catalog.resources(self._table("catalog_resources"), self._names)
 
-    def files(self, dataset: str) -> DataFrame:
-        return self._table(FILE_TABLES[dataset])
+    def paths(self, dataset: str) -> DataFrame:
+        """The `resource_id` and `path` of each landed file, for which none is opened."""
+        return first_pieces(self._table(FILE_TABLES[dataset])).select("resource_id", "path")
+
+    def delivery(self, dataset: str, among: list[Resource]) -> Delivery:
+        """Those of the resources that are of the dataset, with its files."""
+        resources = [resource for resource in among if resource.dataset == dataset]
+        return Delivery(resources, self._table(FILE_TABLES[dataset]))
 
     def planned(self, years: Sequence[int]) -> list[Delivery]:
         """The schedule archive and then the delay logs that a run over `years` loads."""
         chosen = catalog.pinned(catalog.chosen(self.resources(), years))
-        return [self._archive_among(chosen), Delivery.of(DELAY, chosen, self.files(DELAY))]
+        return [self._archive_among(chosen), self.delivery(DELAY, chosen)]
 
     def archive(self) -> Delivery:
         """The schedule archive that a run loads. There must be one."""
@@ -53,7 +72,7 @@ class Landing:
     def all_archives(self) -> list[Delivery]:
         """Every listed schedule archive on its own, in listing order."""
         listed = catalog.pinned(catalog.archives(self.resources()))
-        return [Delivery([archive], self.files(FEED)) for archive in listed]
+        return [self.delivery(FEED, [archive]) for archive in listed]
 
     def chosen_logs(self, years: Sequence[int], first_listed: bool = False) -> list[Resource]:
         """The delay logs that a run over `years` loads, or else the ones that they superseded."""
@@ -61,14 +80,29 @@ class Landing:
 
     def logs(self, years: Sequence[int], first_listed: bool = False) -> Delivery:
         """The `chosen_logs` with their files."""
-        return Delivery(self.chosen_logs(years, first_listed), self.files(DELAY))
+        return self.delivery(DELAY, self.chosen_logs(years, first_listed))
 
-    def all_log_files(self) -> DataFrame:
-        """The delay files of all listed resources, planned or not, with the resources' columns."""
-        return self.files(DELAY).join(self.resources(), "resource_id")
+    def all_logs(self) -> Delivery:
+        """All listed delay resources, planned or not."""
+        return self.delivery(DELAY, catalog.pinned(self.resources()))
 
     def _archive_among(self, chosen: list[Resource]) -> Delivery:
-        archive = Delivery.of(FEED, chosen, self.files(FEED))
+        archive = self.delivery(FEED, chosen)
         if not archive.resources:
             raise RejectedInput(catalog.NO_ARCHIVE)
         return archive
+
+
+class _Downloads(Landing):
+    """Large files are surveyed only if their resource is chosen, and once for a whole run."""
+
+    def __init__(self, open_table: Callable[[str], DataFrame], names: LogNames):
+        super().__init__(open_table, names)
+        self._surveyed: dict[tuple[str, ...], DataFrame] = {}
+
+    def delivery(self, dataset: str, among: list[Resource]) -> Delivery:
+        whole = super().delivery(dataset, among)
+        ids = sorted(resource.resource_id for resource in whole.resources)
+        if (choice := (dataset, *ids)) not in self._surveyed:
+            self._surveyed[choice] = of_any_size(whole.landed.where(F.col("resource_id").isin(ids)))
+        return Delivery(whole.resources, self._surveyed[choice])

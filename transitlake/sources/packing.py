@@ -1,24 +1,16 @@
-"""Packing a folder of downloads into Parquet tables, with files of a size that suits one task.
+"""Packing a folder of downloads into Parquet tables.
 
-Millions of small files become few large ones, and a CSV file of any size is cut between its lines
-by as many tasks as it has splits. The tables are partitioned, so a load reads only what it needs.
+Millions of small files become few large ones, and a large CSV file is stored in `pieces`. The
+tables are partitioned, so a load reads only what it needs. It gives the same rows, paths and
+checksums as a load of the folder itself.
 """
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from transitlake.errors import rejecting_bad_input
-from transitlake.sources import csv_text
-from transitlake.sources.downloads import file_columns, read_downloads, whole_files
+from transitlake.sources.downloads import read_downloads
+from transitlake.sources.pieces import of_any_size
 from transitlake.sources.tables import FILE_TABLES, table_path
-from transitlake.storage.scratch import materialize
-
-MAX_FILE_BYTES = 64 * 1024 * 1024
 
 # A reader may unpack a whole row group at once, so groups of such large rows must stay small.
 _FOR_LARGE_ROWS = {
@@ -28,74 +20,16 @@ _FOR_LARGE_ROWS = {
 }
 
 
-def pack(spark: SparkSession, downloads: str, target: str, max_bytes: int = MAX_FILE_BYTES) -> None:
+def pack(spark: SparkSession, downloads: str, target: str, max_bytes: int | None = None) -> None:
     """Write the three tables that `Landing.from_tables` reads. They must not exist yet.
 
-    A CSV file above `max_bytes` is rejected if one of its cells holds a line break, since a cut
-    might then fall inside a record. The catalog is written last, so an unfinished pack can't load.
+    The catalog is written last, so an unfinished pack can't load.
     """
-    is_workbook = F.col("_metadata.file_name").ilike("%.xlsx")
-    is_large = (F.col("_metadata.file_size") > max_bytes) & ~is_workbook
-    for dataset, table in FILE_TABLES.items():
-        small = whole_files(spark, downloads, dataset).where(~is_large)
-        files = small.select(*file_columns(dataset), "content").unionByName(
-            _parts(_lines(spark, downloads, dataset, is_large))
-        )
-        folders = files.drop("path", "content").columns
+    for table in FILE_TABLES.values():
+        files = of_any_size(read_downloads(spark, downloads, table), max_bytes)
+        folders = files.drop("path", "content", "piece").columns
         writer = files.write.options(**_FOR_LARGE_ROWS).partitionBy(folders)
         with rejecting_bad_input():
             writer.parquet(table_path(target, table))
     catalog = read_downloads(spark, downloads, "catalog_resources")
     catalog.write.parquet(table_path(target, "catalog_resources"))
-
-
-def _lines(spark: SparkSession, downloads: str, dataset: str, is_wanted: Column) -> DataFrame:
-    """Each `line` of the wanted files, in order, with the `start` of its split in bytes."""
-    cuts_a_cell = csv_text.has_open_quote(csv_text.raw_cells("value"))
-    refusal = "raise_error(_metadata.file_name || ' has a line break in a cell; land it in parts')"
-    reader = spark.read.schema("value string, resource_id string")
-    return (
-        reader.text(f"{downloads}/{dataset}", lineSep="\n")
-        .where(is_wanted)
-        .select(
-            *file_columns(dataset),
-            F.col("_metadata.file_block_start").alias("start"),
-            F.when(F.col("value").contains('"') & F.expr(cuts_a_cell), F.expr(refusal))
-            .otherwise(F.concat("value", F.lit("\n")).cast("binary"))
-            .alias("line"),
-        )
-    )
-
-
-def _parts(lines: DataFrame) -> DataFrame:
-    """Make a file of the lines in each Arrow batch, led by the header of the file they are from."""
-    split = lines.drop("line").columns
-
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts_so_far = Counter()
-        for batch in batches:
-            runs = pa.table(batch).group_by(split, use_threads=False).aggregate([("line", "list")])
-            splits = list(zip(runs["path"].to_pylist(), runs["start"].to_pylist()))
-            parts_so_far.update(splits)
-            texts = pc.binary_join(runs["line_list"].cast(pa.list_(pa.binary())), b"")
-            yield from (
-                runs.select(split)
-                .append_column("part", pa.array(map(parts_so_far.get, splits), pa.int32()))
-                .append_column("lines", texts)
-                .to_batches()
-            )
-
-    headers = materialize(
-        lines.where("start = 0")
-        .withColumn("place", F.monotonically_increasing_id())
-        .groupBy("path")
-        .agg(F.min_by("line", "place").alias("header"))
-    )
-    schema = f"{lines.select(split).schema.toNullable().toDDL()}, part int, lines binary"
-    return (
-        lines.mapInArrow(joined, schema)
-        .join(headers, "path", "left")
-        .withColumn("content", F.expr("if(start = 0 AND part = 1, lines, header || lines)"))
-        .withColumn("path", F.format_string("%s#%d.%d", "path", "start", "part"))
-        .drop("start", "part", "lines", "header")
-    )

@@ -12,7 +12,7 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 from functools import partial
 from itertools import batched, chain
 from xml.etree import ElementTree
@@ -28,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 cloudpickle.register_pickle_by_value(errors)
 
 ROWS_PER_BLOCK = 1000
+ZIP_SIGNATURE = b"PK\x03\x04"
 
 _BLOCKS_PER_BATCH = 32
 _MAX_WAVES = 64
@@ -187,6 +188,8 @@ class _Workbook:
             return self._number_styles.get(cell.get("s", "0"), _number_text)(stored)
         if kind == "s":
             return self._strings[int(stored)]
+        if kind == "d":
+            return _iso_text(stored)
         return str(stored == "1") if kind == "b" else stored
 
     def _date_text(self, stored: str) -> str:
@@ -220,6 +223,12 @@ def _number_text(stored: str) -> str:
     return str(int(stored) if stored.lstrip("+-").isdigit() else float(stored))
 
 
+def _iso_text(stored: str) -> str:
+    """A date or a time that is stored as ISO 8601 text, in the form of those stored as numbers."""
+    kind = time if ":" in stored[:4] else datetime
+    return str(kind.fromisoformat(stored).replace(microsecond=0, tzinfo=None))
+
+
 def _time_text(stored: str) -> str:
     minutes, second = divmod(round(float(stored) * 86400) % 86400, 60)
     return f"{minutes // 60:02d}:{minutes % 60:02d}:{second:02d}"

@@ -1,14 +1,12 @@
 """Streams of delay files and delay records into the warehouse.
 
-Each job takes a streaming DataFrame and returns a writer to start. Its progress is kept with its
+Each function takes a streaming DataFrame and returns a job to start. Its progress is kept with its
 table, so starting it again resumes it. Records may be filed years late and must still count, so no
-job has a watermark. State therefore grows with the number of keys, and belongs in the RocksDB
-state store, which `session_builder` selects.
+job has a watermark. State therefore grows with the number of keys, and so is kept in RocksDB.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from transitlake.delays.against_schedule import route_of_number
 from transitlake.delays.records import SEVERE_MINUTES, delay_records
@@ -43,17 +41,19 @@ _INCIDENT = {
 }
 
 
-def load_files(files: DataFrame, warehouse: Warehouse, logs: list[Resource]) -> DataStreamWriter:
+def load_files(files: DataFrame, warehouse: Warehouse, logs: list[Resource]) -> sinks.Job:
     """Append the rows of each arriving file of the chosen `logs` to the bronze delay table."""
     create_layers(warehouse)
 
     def rows_of(batch: DataFrame) -> Change:
-        return Change("bronze.delay", bronze.delay_rows(batch), year_column="_year", append=True)
+        rows = bronze.delay_rows(Delivery(logs, batch))
+        return Change("bronze.delay", rows, year_column="_year", append=True)
 
-    return sinks.into_table(Delivery(logs, files).files, warehouse, "bronze.delay", rows_of)
+    chosen = files.where(F.col("resource_id").isin([log.resource_id for log in logs]))
+    return sinks.into_table(chosen, warehouse, "bronze.delay", rows_of)
 
 
-def route_means(raw_delay: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def route_means(raw_delay: DataFrame, warehouse: Warehouse) -> sinks.Job:
     """Keep each route number's record count, total and mean delay current."""
     totals = (
         delay_records(raw_delay, "route", "min_delay")
@@ -67,7 +67,7 @@ def route_means(raw_delay: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return sinks.upserting(totals, warehouse, ROUTE_MEANS, "route")
 
 
-def daily_totals(raw_delay: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def daily_totals(raw_delay: DataFrame, warehouse: Warehouse) -> sinks.Job:
     """Keep the totals of each report date current; a late record corrects its own day."""
     totals = (
         delay_records(raw_delay, "report_date", optional=["min_delay"])
@@ -82,7 +82,7 @@ def daily_totals(raw_delay: DataFrame, warehouse: Warehouse) -> DataStreamWriter
     return sinks.upserting(totals, warehouse, DAILY_TOTALS, "report_date")
 
 
-def distinct_records(raw_delay: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def distinct_records(raw_delay: DataFrame, warehouse: Warehouse) -> sinks.Job:
     """Store each incident once. Records are cleaned first, so a retyped one is a copy too.
 
     `dropDuplicates` would send all copies of a record to one task, whereas an aggregate merges them
@@ -103,25 +103,28 @@ def distinct_records(raw_delay: DataFrame, warehouse: Warehouse) -> DataStreamWr
 
 def severe_alerts(
     raw_delay: DataFrame, warehouse: Warehouse, raw_routes: DataFrame, threshold: int = 3
-) -> DataStreamWriter:
-    """Raise one alert, with its name, when a route has `threshold` severe delays in a day."""
+) -> sinks.Job:
+    """Raise one alert, with its name, when a route has `threshold` severe delays in a day.
+
+    A batch holds its own records beside the totals that they changed. From those it can tell that
+    it brought the deciding record, so it never reads earlier alerts.
+    """
     names = raw_routes.groupBy(F.col("route_id").alias("gtfs_route_id")).agg(
         F.min(trimmed("route_long_name")).alias("route_name")
     )
     named_routes = materialize(look_up(route_of_number(raw_routes), names, "gtfs_route_id"))
     key = ["route", "report_date"]
-    bad_days = (
-        delay_records(raw_delay, *key, "min_delay")
-        .where(F.col("min_delay") >= SEVERE_MINUTES)
-        .groupBy(*key)
-        .count()
-        .where(F.col("count") >= threshold)
-        .select(*key)
-    )
+    severe = delay_records(raw_delay, *key, "min_delay").where(F.col("min_delay") >= SEVERE_MINUTES)
+    totals = severe.groupBy(*key).agg(F.count("*").alias("total"))
 
     def new_alerts(batch: DataFrame) -> Change:
-        unannounced = batch.join(warehouse.table(ALERTS), key, "left_anti")
-        return Change(ALERTS, unannounced.join(named_routes, "route", "left"), append=True)
+        bad_days = (
+            batch.groupBy(*key)
+            .agg(F.max("total").alias("total"), F.count("min_delay").alias("arrived"))
+            .where(f"total >= {threshold} AND total - arrived < {threshold}")
+        )
+        return Change(ALERTS, bad_days.select(key).join(named_routes, "route", "left"), append=True)
 
-    sinks.create_like(warehouse, ALERTS, bad_days.join(named_routes, "route", "left"))
-    return sinks.into_table(bad_days, warehouse, ALERTS, new_alerts)
+    sinks.create_like(warehouse, ALERTS, totals.select(key).join(named_routes, "route", "left"))
+    both = totals.unionByName(severe, allowMissingColumns=True)
+    return sinks.into_table(both, warehouse, ALERTS, new_alerts)

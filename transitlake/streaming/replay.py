@@ -4,17 +4,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from transitlake.storage.scratch import scratch_folder
 from transitlake.storage.warehouse import Warehouse
-from transitlake.streaming.sinks import catch_up
+from transitlake.streaming.sinks import Job, catch_up
 
-Job = Callable[[DataFrame, Warehouse], DataStreamWriter]
 
-
-def replay(table: DataFrame, job: Job, batches: int = 3) -> Warehouse:
-    """Stream every row of `table` once through `job`, into a new warehouse in scratch space.
+def replay(
+    table: DataFrame, job_for: Callable[[DataFrame, Warehouse], Job], batches: int = 3
+) -> Warehouse:
+    """Stream every row of `table` once through a job, into a new warehouse in scratch space.
 
     Rows are dealt to the batches in turn, so that many come late. The job stops after each batch
     and resumes from its saved progress, as it would when run on a schedule.
@@ -25,11 +24,11 @@ def replay(table: DataFrame, job: Job, batches: int = 3) -> Warehouse:
         dealt = table.withColumn("waiting", F.monotonically_increasing_id() % batches)
         dealt.write.parquet(inbox.uri, partitionBy="waiting")
         arrivals = spark.readStream.schema(table.schema).parquet(f"{inbox.uri}/arrived-*")
-        writer = job(arrivals, warehouse)
+        job = job_for(arrivals, warehouse)
         for batch_no in range(batches):
             if inbox.has(f"waiting={batch_no}"):
                 inbox.move(f"waiting={batch_no}", f"arrived-{batch_no}")
-                catch_up(writer)
+                catch_up(job)
     finally:
         inbox.discard()
     return warehouse

@@ -1,21 +1,36 @@
 """Writing a stream to a warehouse table, each batch exactly once."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from transitlake.storage.releases import layer_of
 from transitlake.storage.warehouse import Change, Warehouse
+from transitlake.streaming.state import start_with_state_on_disk
+from transitlake.tuning import MERGED_AT_ONCE
 
 _LAST_BATCH = "last batch"
 
 
+@dataclass(frozen=True)
+class Job:
+    """A stream that is ready to start, any number of times. Its state is kept on disk."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        """Start with a trigger as Spark takes it, such as `processingTime="1 minute"`."""
+        return start_with_state_on_disk(self.spark, self.writer.trigger(**trigger))
+
+
 def into_table(
     stream: DataFrame, warehouse: Warehouse, table: str, change_for: Callable[[DataFrame], Change]
-) -> DataStreamWriter:
-    """A writer that publishes `change_for(batch)`; the caller picks a trigger and starts it.
+) -> Job:
+    """A job that publishes `change_for(batch)`, and merges the folders that appends pile up.
 
     The batch number is released together with the rows. If the job stops before Spark has noted
     the batch as done, the batch comes again and is recognised, so it adds nothing.
@@ -27,22 +42,20 @@ def into_table(
             batch.write.format("noop").mode("append").save()
         else:
             warehouse.publish([change_for(batch)], marks={_LAST_BATCH: batch_no})
+        warehouse.compact_in_tiers(table, MERGED_AT_ONCE.of(stream))
 
-    return (
-        stream.writeStream.option("checkpointLocation", warehouse.checkpoint_of(table))
-        .outputMode("update")
-        .foreachBatch(publish)
-    )
+    writer = stream.writeStream.option("checkpointLocation", warehouse.checkpoint_of(table))
+    return Job(stream.sparkSession, writer.outputMode("update").foreachBatch(publish))
 
 
-def appending(stream: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
-    """A writer that adds every row of the stream to the table."""
+def appending(stream: DataFrame, warehouse: Warehouse, table: str) -> Job:
+    """A job that adds every row of the stream to the table."""
     create_like(warehouse, table, stream)
     return into_table(stream, warehouse, table, lambda batch: Change(table, batch, append=True))
 
 
-def upserting(totals: DataFrame, warehouse: Warehouse, table: str, key: str) -> DataStreamWriter:
-    """A writer for a streaming aggregate: each changed row replaces the stored row of its `key`."""
+def upserting(totals: DataFrame, warehouse: Warehouse, table: str, key: str) -> Job:
+    """A job for a streaming aggregate: each changed row replaces the stored row of its `key`."""
     create_like(warehouse, table, totals)
 
     def merged(batch: DataFrame) -> Change:
@@ -56,9 +69,9 @@ def upserting(totals: DataFrame, warehouse: Warehouse, table: str, key: str) ->
     return into_table(totals, warehouse, table, merged)
 
 
-def catch_up(writer: DataStreamWriter) -> None:
+def catch_up(job: Job) -> None:
     """Process all that has arrived since the checkpoint, then stop: a stream run on a schedule."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+    job.start(availableNow=True).awaitTermination()
 
 
 def create_like(warehouse: Warehouse, table: str, rows: DataFrame) -> None:

@@ -23,8 +23,14 @@ MAX_GROUP_ROWS = Limit("spark.transitlake.maxGroupRows", 250_000)
 TILE_ROWS = Limit("spark.transitlake.tileRows", 1000)
 # A bucket with more texts than this on both sides is split again before they are compared.
 CROWDED_BUCKET = Limit("spark.transitlake.crowdedBucket", 1000)
+# A downloaded CSV file of more bytes than this is read in pieces of about this size.
+PIECE_BYTES = Limit("spark.transitlake.pieceBytes", 32 * 1024 * 1024)
+# Up to this many files are checked against a broadcast of the manifest, at eight bytes each.
+BROADCAST_FILES = Limit("spark.transitlake.broadcastFiles", 5_000_000)
 # A CSV file of more bytes than this is cut into blocks of so many records.
 LARGE_FILE_BYTES = Limit("spark.transitlake.largeFileBytes", 512 * 1024)
 RECORDS_PER_BLOCK = Limit("spark.transitlake.recordsPerBlock", 2000)
+# A stream that appends merges the folders of this many batches, then as many of those, and so on.
+MERGED_AT_ONCE = Limit("spark.transitlake.mergedAtOnce", 16)
 # With this many packed files for each core, tasks even out and CSV blocks aren't shuffled.
 FILES_TO_EVEN_OUT = Limit("spark.transitlake.filesToEvenOut", 8)
