@@ -63,15 +63,17 @@ def embedding_near_duplicates(vectors: DataFrame, threshold: float = 0.9) -> Dat
         )
     )
     axes = _principal_axes(distinct.rows, dtype)
+    binned = save(_with_bins(distinct.rows, axes, dtype))
+    distinct.discard()
     tile_links = (
-        _tiles(distinct.rows, axes, dtype, threshold)
+        _tiles(binned.rows, threshold)
         .groupBy("dimensions", "low", "high")
         .applyInArrow(lambda tile: _compare(tile, axes, dtype, threshold), TILE_LINKS)
     )
     linked = classes(usable.selectExpr("vec_id AS id", "key"), tile_links)
     members = materialize(keyed.rows.select("vec_id", "key"))
     keyed.discard()
-    distinct.discard()
+    binned.discard()
     component = F.coalesce("component_id", "vec_id")
     return look_up(members, linked, "key", "left").select(
         "vec_id",
@@ -143,17 +145,19 @@ def _principal_axes(distinct: DataFrame, dtype: DTypeLike) -> dict[int, np.ndarr
     }
 
 
-def _tiles(
-    distinct: DataFrame, axes: dict[int, np.ndarray], dtype: DTypeLike, threshold: float
-) -> DataFrame:
-    """Each vector once for every tile, from block `low` to block `high`, in which it may link."""
+def _with_bins(distinct: DataFrame, axes: dict[int, np.ndarray], dtype: DTypeLike) -> DataFrame:
+    """Add the `bin` of each vector along the first axis."""
 
-    def with_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, units in _by_length(batches, dtype):
             first = units @ axes[units.shape[1]][:, 0]
             yield rows.append_column("bin", pa.array(np.floor(first * _BINS).astype(np.int64)))
 
-    binned = distinct.mapInArrow(with_bins, f"{distinct.schema.toDDL()}, bin long")
+    return distinct.mapInArrow(place, f"{distinct.schema.toDDL()}, bin long")
+
+
+def _tiles(binned: DataFrame, threshold: float) -> DataFrame:
+    """Each vector once for every tile, from block `low` to block `high`, in which it may link."""
     reach = math.ceil(math.sqrt(2 - 2 * threshold) * _BINS) + 1
     nearby = Window.partitionBy("dimensions").orderBy("bin").rangeBetween(-reach, reach)
     layout = lay_out(binned, "bin", F.lit(1), "dimensions").select(
@@ -161,12 +165,12 @@ def _tiles(
         F.min("key_offset").over(nearby).alias("nearest"),
         F.max(F.expr("key_offset + key_weight - 1")).over(nearby).alias("farthest"),
     )
-    size = BLOCK_VECTORS.of(distinct)
+    size = BLOCK_VECTORS.of(binned)
     return (
         deal(binned, layout, size, "key")
         .selectExpr("*", f"explode(sequence(nearest div {size}, farthest div {size})) AS other")
         .selectExpr(
-            *distinct.columns,
+            *binned.drop("bin").columns,
             "least(part, other) AS low",
             "greatest(part, other) AS high",
             "part > other AS is_high",

@@ -69,7 +69,8 @@ def map_shards(
         )
 
     def finish(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        replies = replies.sort_by("counter")
+        # A task that is run again must give the same rows, in whatever order its input comes.
+        texts, replies = texts.sort_by("key"), replies.sort_by("counter")
         marks, bounds = from_binary(replies["marks"], np.uint32)
         counter = np.repeat(replies["counter"].to_numpy().astype(np.uint64), np.diff(bounds))
         repeated = np.append(counter << 32 | marks, np.uint64(2**64 - 1))
