@@ -3,10 +3,12 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import CLASHING, edited, frame, odd_rows, table, words_of
 from tests.llm.test_jaccard import brute_force as near_classes
+from transitlake.llm.packing import SHARD_TOKENS
 from transitlake.storage.scratch import materialize
 
 COPY, NEAR_COPY, NO_LANGUAGE = 5000, 5001, 5002
@@ -72,6 +74,13 @@ def test_every_copy_in_the_mix_is_packed_whole(after):
     assert sum(piece.length for piece in pieces) == sum(piece.doc_tokens for piece in firsts)
 
 
+def test_sequences_keep_the_order_of_the_curriculum(spark, configure, documents):
+    configure({SHARD_TOKENS.key: 10_000})
+    ordered = frame(spark, documents[:300]).repartitionByRange(20, F.desc("doc_id"))
+    pieces = corpus_pipeline.pack_sequences(spark, materialize(ordered), "")
+    assert pieces.corr("sequence_id", "doc_id") < -0.98
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     pq.write_table(table([]), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.errors import UsageError
+from transitlake.llm.routing import shuffle_partitions
 from transitlake.llm.text import count_words
 from transitlake.storage.scratch import materialize, save
 
@@ -60,7 +61,8 @@ def plan_mix(
 def in_training_order(plan: DataFrame) -> DataFrame:
     """The planned documents with their own columns, once per position and range-sorted by it."""
     copies = plan.select("row", F.explode("positions").alias("position"))
-    return copies.orderBy("position", "row.doc_id").select("row.*")
+    ranges = copies.repartitionByRange(shuffle_partitions(plan), "position")
+    return ranges.sortWithinPartitions("position", "row.doc_id").select("row.*")
 
 
 def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
@@ -83,9 +85,8 @@ def _origin() -> Column:
 
 def _queue(docs: DataFrame, seed: int) -> DataFrame:
     """Each row with its `size`, the `lot` that orders its source, and the `slice` of that order."""
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = save(docs.groupBy(_origin()).count(), total=F.sum("count"))
-    slice_rows = max((counts.metrics["total"] or 0) / partitions, _MIN_SLICE_ROWS)
+    slice_rows = max((counts.metrics["total"] or 0) / shuffle_partitions(docs), _MIN_SLICE_ROWS)
     # Fewer sources than partitions can have more than a partition's share of the rows.
     large = counts.rows.select("origin", F.ceil(F.col("count") / slice_rows).alias("slices"))
     rows = docs.select(

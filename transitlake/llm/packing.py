@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from numpy.typing import DTypeLike
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.errors import UsageError
@@ -52,13 +52,17 @@ def pack_by_retrieval(
     end_id: int,
     sequence_length: int = 4096,
     query_terms: int = 32,
+    phase: Column | None = None,
 ) -> DataFrame:
     """The pieces of all documents, each with its place in a sequence.
 
     A document is the ids of its `text` and then `end_id`, `doc_tokens` in all. A piece holds
     `length` of them from `start` on, as little-endian 32-bit `ids`, at `offset` of `sequence_id`.
     Every id lies in exactly one piece. A seed asks with its `query_terms` most telling terms, and
-    equally good neighbours come in the order of their ids.
+    equally good neighbours come in the order of the input.
+
+    To keep a training order, give each document's `phase` of it, a number with no more values than
+    there are partitions. Shards, and so sequence ids, then follow the phases instead of the tokens.
 
     A null or empty text is just `end_id`, and a long one fills whole sequences first. Repeated rows
     and rows with null ids are each packed, and `row_id` tells them apart; rows with one id share a
@@ -76,12 +80,14 @@ def pack_by_retrieval(
                 ids = np.insert(ids.astype(dtype), bounds[1:], end_id)
                 yield _chunks(batch[rows], ids, np.diff(bounds) + 1, sequence_length)
 
-    numbered = docs.selectExpr("bigint(doc_id)", "monotonically_increasing_id() AS row_id", "text")
-    chunks = save(numbered.mapInArrow(tokenize, _CHUNKS), mean_length=F.avg("length"))
+    columns = [F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row_id")]
+    if phase is not None:
+        columns.append(F.zeroifnull(phase).cast("long").alias("phase"))
+    chunks = save(docs.select("text", *columns).mapInArrow(tokenize, _CHUNKS), length=F.avg("length"))
     holders = _document_frequencies(chunks.rows, terms, dtype)
     idf = np.log1p((chunks.metrics["count"] - holders + 0.5) / (holders + 0.5))
-    corpus = _Corpus(idf.astype(np.float32), chunks.metrics["mean_length"], dtype)
-    # The layout has a row per token id at most.
+    corpus = _Corpus(idf.astype(np.float32), chunks.metrics["length"], dtype)
+    # The layout has a row per token id or phase at most.
     layout = lay_out(chunks.rows, "topic", F.col("length"))
     return (
         deal(chunks.rows, layout, SHARD_TOKENS.of(docs), "row_id, start")
@@ -112,6 +118,7 @@ def _chunks(docs: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, limit: int
     start = arrays.ranges(np.zeros_like(counts), counts) * limit
     length = np.minimum(sizes[owner] - start, limit)
     bounds = arrays.bounds_of(length)
+    rarest = np.maximum.reduceat(ids, bounds[:-1]).astype(np.int64)
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"].take(owner),
@@ -119,7 +126,7 @@ def _chunks(docs: pa.RecordBatch, ids: np.ndarray, sizes: np.ndarray, limit: int
             "start": start,
             "doc_tokens": sizes[owner],
             "length": length,
-            "topic": np.maximum.reduceat(ids, bounds[:-1]).astype(np.int64),
+            "topic": docs["phase"].take(owner) if "phase" in docs.schema.names else rarest,
             "ids": arrays.to_binary(ids, bounds),
         }
     )
@@ -179,7 +186,7 @@ class _Index:
 
 
 def _pack(shard: pa.Table, corpus: _Corpus, sequence_length: int, query_terms: int) -> pa.Table:
-    shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "row_id", "start")])
+    shard = shard.sort_by([(name, "ascending") for name in ("topic", "row_id", "start")])
     ids, bounds = arrays.from_binary(shard["ids"], corpus.dtype)
     documents = shard["doc_id"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
     index = _Index(ids, bounds, corpus)
@@ -204,13 +211,11 @@ def _fill(
     index: _Index, lengths: np.ndarray, documents: np.ndarray, capacity: int, query_terms: int
 ) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces as their row, its ids before them, their length, their sequence and their offset."""
-    full = np.flatnonzero(lengths == capacity)
-    yield from ((row, 0, capacity, sequence, 0) for sequence, row in enumerate(full))
-    unplaced, sequence = lengths % capacity, len(full)
-    seed = unplaced.argmax()
+    unplaced, is_full, seed, sequence = lengths.copy(), lengths == capacity, 0, 0
     while unplaced[seed]:
-        # Unused rows score 0 or more, other copies of a document in the sequence -1, used rows -2.
-        scores = np.where(unplaced > 0, index.scores(seed, query_terms), -2)
+        # A row that fills a sequence by itself scores -1, as does a copy of one in this sequence.
+        # Used rows score -2.
+        scores = np.where(unplaced > 0, np.where(is_full, -1, index.scores(seed, query_terms)), -2)
         row, offset = seed, 0
         while unplaced[row]:
             length = min(unplaced[row], capacity - offset)
@@ -222,4 +227,4 @@ def _fill(
             np.minimum(scores, -1, out=scores, where=documents == documents[row])
             scores[row] = -2
             row = scores.argmax()
-        seed, sequence = row if unplaced[row] else unplaced.argmax(), sequence + 1
+        seed, sequence = row if unplaced[row] else (unplaced > 0).argmax(), sequence + 1

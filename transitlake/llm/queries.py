@@ -51,7 +51,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieval_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
-    return packed_pieces(_read(spark, data_dir, "documents"))
+    return packed_pieces(_read(spark, data_dir, "documents")).drop("row_id", "ids")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,13 +143,15 @@ def curriculum_plan(docs: DataFrame) -> DataFrame:
     return plan_mix(docs, rotating_schedules(docs, CURRICULUM), budget=1.5, max_epochs=2)
 
 
-def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The production packing of any documents, with a checksum in place of each piece's ids."""
+def packed_pieces(
+    docs: DataFrame, phase: Column | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """The production packing of any documents, with a checksum of each piece's ids."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if folder is None:
         raise UsageError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    pieces = pack_by_retrieval(docs, os.path.join(folder, TOKENIZER_FILE), END_OF_DOCUMENT)
-    return pieces.selectExpr(
+    tokenizer = os.path.join(folder, TOKENIZER_FILE)
+    return pack_by_retrieval(docs, tokenizer, END_OF_DOCUMENT, phase=phase).selectExpr(
         "doc_id",
         "start",
         "length",
@@ -158,6 +160,7 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
         "sequence_id",
         "offset",
         "row_id",
+        "ids",
     )
 
 

@@ -9,6 +9,10 @@ from transitlake.operators.joins import look_up
 _SIEVE_WORDS = 2**19
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Part `rows`, without a shuffle, into those whose key may be in `table` and all others.
 

@@ -14,16 +14,15 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from transitlake.errors import RejectedInput, UsageError
-from transitlake.llm.routing import thin_out
+from transitlake.llm.routing import shuffle_partitions, thin_out
 from transitlake.llm.seekable import SeekableReader, SeekableWriter
 from transitlake.operators.joins import look_up
-from transitlake.storage.folders import Folder
+from transitlake.storage.folders import Folder, arrow_location
 from transitlake.storage.scratch import save
 
 # The standard's name for a record that stands for a payload stored elsewhere.
@@ -31,6 +30,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _NO_URL = "about:invalid"
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _ROWS_AT_ONCE = 256
+_LOT = 10_000
 _INDEX = pa.schema(
     {
         "record_id": pa.string(),
@@ -117,9 +117,8 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
     if wanted is not None:
         index = index.join(wanted, wanted.columns, "left_semi")
     # An entry is tiny beside its record, so Spark mustn't merge partitions by their size.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (
-        index.repartition(tasks, "bundle", "frame")
+        index.repartition(shuffle_partitions(index), "bundle", "frame")
         .sortWithinPartitions("bundle", "frame", "offset")
         .mapInArrow(lambda batches: _read_frames(batches, uri), from_arrow_schema(_RECORDS))
     )
@@ -127,8 +126,13 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
 
 def _without_large_payloads(captures: DataFrame, shared: DataFrame) -> DataFrame:
     """The revisits and the small responses, for which the pages needn't be read again."""
-    copies = look_up(captures, shared, "key", "left").selectExpr(
-        "*", "explode(sequence(0, count - 1)) AS copy"
+    # A row may repeat without bound, so its copies are dealt out in lots before they are numbered.
+    copies = (
+        look_up(captures, shared, "key", "left")
+        .where("first IS NOT NULL OR payload IS NOT NULL")
+        .selectExpr("*", f"explode(sequence(0, count - 1, {_LOT})) AS lot")
+        .hint("rebalance", "page_id", "url", "lot")
+        .selectExpr("*", f"explode(sequence(lot, least(lot + {_LOT}, count) - 1)) AS copy")
     )
     is_revisit = F.expr(
         "first IS NOT NULL AND NOT (page_id <=> first.page_id AND url <=> first.url AND copy = 0)"
@@ -146,11 +150,6 @@ def _record_id(page_id: str, url: str, copy: Column) -> Column:
     return F.regexp_replace(digits, groups, "urn:uuid:$1-$2-8$3-a$4-$5")
 
 
-def _bundle_folder(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's view of the archive's bundles. It knows Hadoop's S3 connectors by one name."""
-    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", f"{uri}/bundles"), safe=":/@"))
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
@@ -160,7 +159,7 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _write_bundles(
     batches: Iterator[pa.RecordBatch], uri: str, date: str, frame_bytes: int, bundle_bytes: int
 ) -> Iterator[pa.RecordBatch]:
-    files, folder = _bundle_folder(uri)
+    files, folder = arrow_location(f"{uri}/bundles")
     files.create_dir(folder)
     rows = _rows(batches)
     for first in rows:
@@ -181,7 +180,7 @@ def _write_bundles(
 
 
 def _read_frames(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
-    files, folder = _bundle_folder(uri)
+    files, folder = arrow_location(f"{uri}/bundles")
     for bundle, in_bundle in groupby(_rows(batches), itemgetter("bundle")):
         with files.open_input_file(f"{folder}/{bundle}") as source:
             reader = SeekableReader(source)
