@@ -9,6 +9,7 @@ given, extra ones too, whatever their names. An empty table stays empty, and no
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.llm.exact import drop_exact_duplicates
 from transitlake.llm.jaccard import drop_near_duplicates
@@ -41,8 +42,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row in sequences; `row_id` tells the repeats of a document apart."""
-    return packed_pieces(docs)
+    """Pack every row into sequences that follow the curriculum. `row_id` tells repeats apart."""
+    # Spark numbers the files of a sorted table in its order.
+    file_number = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("long")
+    return packed_pieces(docs, phase=file_number)
 
 
 STAGES = [
