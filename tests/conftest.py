@@ -20,12 +20,13 @@ RESULTS = pytest.StashKey[dict[str, dict[str, Future]]]()
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(tmp_path_factory, pytestconfig):
     session = (
         session_builder()
         .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.crossJoin.enabled", "false")
+        .config("spark.executorEnv.PYTHONPATH", str(pytestconfig.rootpath))
         .config("spark.driver.memory", "6g")
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.showConsoleProgress", "false")
