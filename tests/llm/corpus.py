@@ -2,12 +2,16 @@
 
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.support import compare
+from transitlake.llm.specs import sql_spec
+
 DOCUMENTS = pa.schema(
     {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 )
@@ -72,5 +76,17 @@ def classes_of(ids: Sequence[int | None], pairs: Iterable[tuple[int, int]]) -> l
     return [(min(names, default=None), count) for names, count in zip(named, links)]
 
 
+def as_stated(spark: SparkSession, query: Callable, data_dir: str) -> pa.Table:
+    """The result of a query, checked to have the columns and rows that its SQL statement gives."""
+    result = query(spark, data_dir).toArrow()
+    with duckdb.connect() as database:
+        for name in ("documents", "embeddings", "pages"):
+            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        stated = database.sql(sql_spec(query.__name__)).to_arrow_table()
+    assert compare.columns(result) == compare.columns(stated)
+    compare.assert_rows(result, compare.rows(stated))
+    return result
+
+
 def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()

@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.llm.corpus import classes_of, frame
+from tests.llm.corpus import as_stated, classes_of, frame
 from tests.support.compare import assert_rows
 from transitlake.llm import queries
 from transitlake.llm.embeddings import BLOCK_VECTORS, embedding_near_duplicates
@@ -31,7 +31,7 @@ def brute_force(rows: list[tuple], threshold: float = 0.9) -> list[tuple]:
 def test_the_sample_matches_brute_force(spark, sample):
     stored = pq.read_table(f"{sample}/embeddings.parquet").to_pydict()
     expected = brute_force(list(zip(stored["vec_id"], stored["embedding"])))
-    assert_rows(queries.near_duplicate_vectors(spark, sample), expected)
+    assert_rows(as_stated(spark, queries.near_duplicate_vectors, sample), expected)
 
 
 def test_small_blocks_lose_no_link_and_count_none_twice(spark, configure):

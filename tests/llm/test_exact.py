@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import frame, odd_rows, table
+from tests.llm.corpus import as_stated, frame, odd_rows, table
 from tests.support.compare import assert_rows
 from transitlake.llm import queries
 from transitlake.llm.exact import DedupStream, drop_exact_duplicates
@@ -37,7 +37,7 @@ def inbox(tmp_path):
 
 
 def test_the_sample_matches_brute_force(spark, sample, documents):
-    assert_rows(queries.exact_duplicates(spark, sample), brute_force(documents))
+    assert_rows(as_stated(spark, queries.exact_duplicates, sample), brute_force(documents))
 
 
 def test_the_state_outlives_a_run_and_holds_no_text(spark, tmp_path, inbox):

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import edited, frame, odd_rows, prose, words_of
+from tests.llm.corpus import as_stated, edited, frame, odd_rows, prose, words_of
 from tests.support.compare import assert_rows, in_order
 from transitlake.llm import queries
 from transitlake.llm.arrays import covered
@@ -60,7 +60,7 @@ def test_the_sample_matches_brute_force(spark, sample, documents):
         (*counts, hashlib.sha256(kept.encode()).hexdigest())
         for *counts, kept in brute_force(documents, 35)
     ]
-    assert_rows(queries.repeated_passages(spark, sample), expected)
+    assert_rows(as_stated(spark, queries.repeated_passages, sample), expected)
 
 
 @pytest.mark.parametrize(("window", "crowded"), [(35, 10_000), (35, 5), (6, 20)])

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 import zstandard
 
-from tests.llm.corpus import frame, prose, table
+from tests.llm.corpus import as_stated, frame, prose, table
 from tests.support.compare import assert_rows
 from transitlake.errors import RejectedInput, UsageError, rejecting_bad_input
 from transitlake.llm import queries
@@ -50,7 +50,8 @@ def archive(spark, tmp_path_factory):
 
 def test_the_sample_survives_a_round_trip(spark, sample):
     stored = pq.read_table(f"{sample}/pages.parquet", columns=PAGES.names).to_pydict()
-    assert_rows(queries.archived_pages(spark, sample), brute_force(list(zip(*stored.values()))))
+    expected = brute_force(list(zip(*stored.values())))
+    assert_rows(as_stated(spark, queries.archived_pages, sample), expected)
 
 
 @pytest.mark.parametrize("pages", [made_up_pages(), []], ids=["odd", "empty"])

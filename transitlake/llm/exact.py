@@ -115,7 +115,7 @@ class DedupStream:
     def _strays(self, hits: DataFrame) -> DataFrame:
         """The hits whose bytes differ from those at their origin, with their `stray_text`."""
         places = hits.union(hits.select("origin", "origin").distinct())
-        # Only the names of files reach the driver, which has listed them all anyway.
+        # Only the names of files are collected, and Spark has listed them all anyway.
         wanted = save(places, files=F.collect_set("locator.file"))
         stored = (
             self.spark.read.schema(_DOCUMENTS)
