@@ -4,13 +4,12 @@ from itertools import combinations
 
 import pytest
 
-from tests.llm.corpus import classes_of, edited, frame, odd_rows, prose, words_of
+from tests.llm.corpus import as_stated, classes_of, edited, frame, odd_rows, prose, words_of
 from tests.support.compare import assert_rows
 from transitlake.errors import UsageError
 from transitlake.llm import queries
-from transitlake.llm.jaccard import drop_near_duplicates, jaccard_join
+from transitlake.llm.jaccard import BLOCK_TEXTS, drop_near_duplicates, jaccard_join
 from transitlake.llm.shards import SHARD_BYTES
-from transitlake.tuning import TILE_ROWS
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -46,12 +45,12 @@ def tangled_corpus() -> list[tuple]:
 
 
 def test_the_sample_matches_brute_force(spark, sample, documents):
-    assert_rows(queries.near_duplicate_texts(spark, sample), brute_force(documents))
+    assert_rows(as_stated(spark, queries.near_duplicate_texts, sample), brute_force(documents))
 
 
 @pytest.mark.parametrize(("percent", "length"), [(80, 5), (50, 3)])
 def test_many_shards_and_tiles_lose_no_link_and_count_none_twice(spark, configure, percent, length):
-    configure({SHARD_BYTES.key: 20_000, TILE_ROWS.key: 40})
+    configure({SHARD_BYTES.key: 20_000, BLOCK_TEXTS.key: 40})
     docs = tangled_corpus()
     found = jaccard_join(frame(spark, docs), percent / 100, length)
     assert_rows(found, brute_force(docs, percent, length))

@@ -30,8 +30,11 @@ from transitlake.llm.shards import Shard, count_shards, map_shards
 from transitlake.llm.text import Words, text_key
 from transitlake.operators.joins import look_up
 from transitlake.storage.scratch import materialize, save
-from transitlake.tuning import TILE_ROWS
+from transitlake.tuning import Limit
 
+BLOCK_TEXTS = Limit("spark.transitlake.llm.blockTexts", 500)
+# Most tiles have two rows, so tiles are handled in batches as heavy as this many full blocks.
+_BLOCKS_PER_BATCH = 4
 # A row counts as this many entries at least, so a block is bounded in both rows and entries.
 _ENTRIES_PER_ROW = 512
 # A column that touches more than this share of a tile's cells is cheaper to multiply densely.
@@ -94,8 +97,8 @@ def _link(docs: DataFrame, threshold: float, shingle_words: int) -> tuple[DataFr
     )
     tile_links = (
         _tiles(matrix.rows.where("anchor IS NOT NULL"))
-        .groupBy("low", "high")
-        .applyInArrow(lambda tile: _multiply(tile, least), TILE_LINKS)
+        .groupBy("batch")
+        .applyInArrow(lambda tiles: _multiply(tiles, least), TILE_LINKS)
     )
     linked = classes(members.where("size > 0").selectExpr("doc_id AS id", "key"), tile_links)
     keyed.discard()
@@ -147,23 +150,24 @@ def _matrix_rows(shard: Shard, shingle_words: int, least: Fraction) -> pa.Table:
 
 def _tiles(matrix: DataFrame) -> DataFrame:
     """Each row once for every tile, from block `low` to block `high`, in which it may link."""
-    capacity = TILE_ROWS.of(matrix) * _ENTRIES_PER_ROW
-    slices = matrix.groupBy("anchor").agg(
-        F.ceil(F.sum(F.greatest("size", F.lit(_ENTRIES_PER_ROW))) / capacity).alias("slices")
-    )
+    capacity = BLOCK_TEXTS.of(matrix) * _ENTRIES_PER_ROW
+    weight = F.greatest("size", F.lit(_ENTRIES_PER_ROW))
+    slices = matrix.groupBy("anchor").agg(F.ceil(F.sum(weight) / capacity).alias("slices"))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), F.col("slices"))).alias("block")
     prefixes = look_up(matrix, slices, "anchor", "left").select(
-        "key", block, F.explode("prefix").alias("shingle")
+        "key", "size", block, F.explode("prefix").alias("shingle")
     )
     holders = prefixes.groupBy("shingle").agg(F.collect_set("block").alias("blocks"))
     bridges = holders.where("size(blocks) > 1").withColumn("blocks", F.sort_array("blocks"))
-    partners = (
+    partners = save(
         look_up(prefixes, bridges, "shingle", "left")
-        .groupBy("key", "block")
-        .agg(F.array_union(F.array("block"), F.flatten(F.collect_set("blocks"))).alias("others"))
+        .groupBy("key", "size", "block")
+        .agg(F.array_union(F.array("block"), F.flatten(F.collect_set("blocks"))).alias("others")),
+        weight=F.sum(weight * F.size("others")),
     )
+    batches = (partners.metrics["weight"] or 0) // (_BLOCKS_PER_BATCH * capacity) + 1
     return (
-        matrix.join(partners, "key")
+        matrix.join(partners.rows.drop("size"), "key")
         .withColumn("other", F.explode("others"))
         .select(
             F.least("block", "other").alias("low"),
@@ -174,33 +178,42 @@ def _tiles(matrix: DataFrame) -> DataFrame:
             "size",
             "entries",
         )
+        .withColumn("batch", F.pmod(F.xxhash64("low", "high"), batches))
     )
 
 
-def _multiply(tile: pa.Table, least: Fraction) -> pa.Table:
-    """The links within one block, or between two."""
-    tile = tile.sort_by("is_high")
-    is_diagonal = tile["low"][0] == tile["high"][0]
-    low_rows = len(tile) - np.count_nonzero(tile["is_high"].to_numpy())
-    first_high = 0 if is_diagonal else low_rows
+def _multiply(tiles: pa.Table, least: Fraction) -> pa.Table:
+    """The links of each tile: within its one block, or between its two."""
+    tiles = tiles.sort_by([(name, "ascending") for name in ("low", "high", "is_high")])
+    low, high, sizes = (tiles[name].to_numpy() for name in ("low", "high", "size"))
+    is_high = tiles["is_high"].to_numpy()
+    entries, bounds = arrays.from_binary(tiles["entries"], np.int64)
+    links = TileLinks(tiles["key"], tiles["copies"].to_numpy())
+    for start, end in pairwise(arrays.runs(low, high).tolist()):
+        low_rows = np.count_nonzero(~is_high[start:end])
+        first_high = 0 if low[start] == high[start] else low_rows
+        own = bounds[start : end + 1]
+        overlaps = _overlaps(entries[own[0] : own[-1]], own, low_rows, first_high)
+        left, right = np.nonzero(overlaps)
+        common, left, right = overlaps[left, right], left + start, right + start + first_high
+        union = sizes[left] + sizes[right] - common
+        is_link = (common * least.denominator >= union * least.numerator) & (left < right)
+        links.add(left[is_link], right[is_link])
+    return links.table()
+
 
-    entries, bounds = arrays.from_binary(tile["entries"], np.int64)
-    order = np.argsort(entries)
+def _overlaps(
+    entries: np.ndarray, bounds: np.ndarray, low_rows: int, first_high: int
+) -> np.ndarray:
+    """The product of the first `low_rows` rows with those from `first_high` on."""
+    order, height = np.argsort(entries), len(bounds) - 1
     rows, columns = arrays.owners(bounds)[order], arrays.owners(arrays.runs(entries[order]))
     in_low, in_high, width = rows < low_rows, rows >= first_high, columns[-1] + 1
-    overlaps = _product(
+    return _product(
         _Block(rows[in_low], columns[in_low], low_rows, width),
-        _Block(rows[in_high] - first_high, columns[in_high], len(tile) - first_high, width),
+        _Block(rows[in_high] - first_high, columns[in_high], height - first_high, width),
     )
 
-    sizes = tile["size"].to_numpy()
-    left, right = np.nonzero(np.triu(overlaps, 1) if is_diagonal else overlaps)
-    common, right = overlaps[left, right], right + first_high
-    similar = common * least.denominator >= (sizes[left] + sizes[right] - common) * least.numerator
-    links = TileLinks(tile["key"], tile["copies"].to_numpy())
-    links.add(left[similar], right[similar])
-    return links.table()
-
 
 class _Block:
     """A block of the incidence matrix in compressed columns, from entries in column order."""
