@@ -6,10 +6,18 @@ The SQL expressions here answer that inside the JVM. A large file is first cut i
 records, which are dealt out evenly, so that it doesn't become one very long task.
 """
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
+from transitlake.storage.folders import Folder
 from transitlake.tuning import FILES_TO_EVEN_OUT, LARGE_FILE_BYTES, RECORDS_PER_BLOCK
 
+# Under this key, the metadata of `path` may say over how many tasks the rows are spread already.
+TASKS = "tasks"
+# Spark's usual share of a file for one task.
+_SPLIT_BYTES = 128 * 1024 * 1024
+
 # A quote opens a quoted cell only at the start of a cell; one that is never closed runs to the
 # end of the file. Groups repeat possessively, so matching is linear and needs no stack.
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
@@ -37,10 +45,16 @@ def blocks(files: DataFrame) -> DataFrame:
         END
     """
     cut = files.selectExpr("* EXCEPT (text)", f"posexplode_outer({pieces}) AS (block_no, block)")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) >= cores * FILES_TO_EVEN_OUT.of(files):
-        return cut
-    return cut.hint("rebalance", "path", "block_no")
+    return cut if _is_even(files) else cut.hint("rebalance", "path", "block_no")
+
+
+def _is_even(files: DataFrame) -> bool:
+    """Whether the scan has enough tasks, be it from pieces, many files or a few large ones."""
+    spark, names = files.sparkSession, files.inputFiles()
+    enough = spark.sparkContext.defaultParallelism * FILES_TO_EVEN_OUT.of(files)
+    if len(names) + files.schema["path"].metadata.get(TASKS, 0) >= enough:
+        return True
+    return sum(Folder.at(spark, unquote(name)).size() for name in names) >= enough * _SPLIT_BYTES
 
 
 def records(file_blocks: DataFrame) -> DataFrame:

@@ -94,15 +94,16 @@ class Landing:
 
 
 class _Downloads(Landing):
-    """Large files are surveyed only if their resource is chosen, and once for a whole run."""
+    """Large files are cut only if their resource is chosen, and once for a whole run."""
 
     def __init__(self, open_table: Callable[[str], DataFrame], names: LogNames):
         super().__init__(open_table, names)
-        self._surveyed: dict[tuple[str, ...], DataFrame] = {}
+        self._in_pieces: dict[tuple[str, ...], DataFrame] = {}
 
     def delivery(self, dataset: str, among: list[Resource]) -> Delivery:
         whole = super().delivery(dataset, among)
         ids = sorted(resource.resource_id for resource in whole.resources)
-        if (choice := (dataset, *ids)) not in self._surveyed:
-            self._surveyed[choice] = of_any_size(whole.landed.where(F.col("resource_id").isin(ids)))
-        return Delivery(whole.resources, self._surveyed[choice])
+        if (choice := (dataset, *ids)) not in self._in_pieces:
+            chosen = whole.landed.where(F.col("resource_id").isin(ids))
+            self._in_pieces[choice] = of_any_size(chosen)
+        return Delivery(whole.resources, self._in_pieces[choice])

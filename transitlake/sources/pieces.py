@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 
 from transitlake.errors import RejectedInput
 from transitlake.schemas import PIECE
-from transitlake.sources.csv_text import RECORD
+from transitlake.sources import csv_text
 from transitlake.sources.workbooks import ZIP_SIGNATURE
 from transitlake.storage.folders import arrow_location
 from transitlake.storage.scratch import save
 from transitlake.tuning import PIECE_BYTES
 
-_RECORD = re.compile(RECORD.replace(r"\z", r"\Z").encode())
+_RECORD = re.compile(csv_text.RECORD.replace(r"\z", r"\Z").encode())
 # Spark can't hold a single record or workbook that is much larger.
 _MAX_UNCUT_BYTES = 1024**3
 
@@ -56,14 +56,15 @@ def of_any_size(files: DataFrame, max_bytes: int | None = None) -> DataFrame:
 
     measures = ", ".join(f"{name} long" for name in _Cut._fields)
     schema = f"{large.rows.schema.toDDL()}, {measures}, checksum string, size long"
-    survey = partial(_survey, max_bytes=max_bytes)
-    cuts = save(large.rows.repartition(large.metrics["count"]).mapInArrow(survey, schema))
+    find_cuts = partial(_find_cuts, max_bytes=max_bytes)
+    cuts = save(large.rows.repartition(large.metrics["count"]).mapInArrow(find_cuts, schema))
     large.discard()
     read = F.arrow_udf(_read_pieces, "binary")
     content = read("uri", "size", "header_bytes", "start", "end", "crc")
     piece = F.expr("struct(start, skipped, checksum, size)")
     spread = cuts.rows.repartition(cuts.metrics["count"])
-    return small.union(spread.withColumns({"content": content, "piece": piece})[small.columns])
+    pieces = spread.withColumns({"content": content, "piece": piece}).select(small.columns)
+    return small.union(pieces).withMetadata("path", {csv_text.TASKS: cuts.metrics["count"]})
 
 
 def piece_of(files: DataFrame) -> Column:
@@ -94,7 +95,7 @@ def _no_piece() -> Column:
     return F.lit(None).cast(PIECE)
 
 
-def _survey(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+def _find_cuts(batches: Iterator[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, uri in enumerate(batch["uri"].to_pylist()):
             with _open(uri) as source:

@@ -51,6 +51,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path(self.uri, name))
 
+    def size(self) -> int:
+        """The bytes at this location, which may also be a single file."""
+        return self._files.getContentSummary(self._path(self.uri)).getLength()
+
     def names(self) -> list[str]:
         """The names of the entries in this folder; none if it doesn't exist yet."""
         here = self._path(self.uri)

@@ -32,5 +32,5 @@ LARGE_FILE_BYTES = Limit("spark.transitlake.largeFileBytes", 512 * 1024)
 RECORDS_PER_BLOCK = Limit("spark.transitlake.recordsPerBlock", 2000)
 # A stream that appends merges the folders of this many batches, then as many of those, and so on.
 MERGED_AT_ONCE = Limit("spark.transitlake.mergedAtOnce", 16)
-# With this many packed files for each core, tasks even out and CSV blocks aren't shuffled.
+# With this many files or splits for each core, tasks even out and CSV blocks aren't shuffled.
 FILES_TO_EVEN_OUT = Limit("spark.transitlake.filesToEvenOut", 8)
