@@ -150,7 +150,7 @@ def _shortenings(keys: DataFrame) -> DataFrame:
         "*",
         "split(key, ' ') AS words",
         "aggregate(split(key, ' '), 0L, (all, word) -> all ^ xxhash64(word)) AS hash",
-    )
+    ).where("words = sort_array(array_distinct(words))")
     longer = (
         hashed.where(f"size(words) > 2 AND (stop_id IS NOT NULL OR records >= {DOMINANCE})")
         .selectExpr("hash", "records", "stop_id", "explode(words) AS dropped")

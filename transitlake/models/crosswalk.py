@@ -31,7 +31,7 @@ _NEW_CAUSE, _SHRUNK, _GROWN = 0.01, 0.1, 0.01
 _VARIANCE_OF_CAUSES = 1.0
 # A mean length may be off by this many standard errors. Lengths are met in cells of this width.
 _REACH, _CELL = 5, 0.25
-_ROUNDS = 3
+_PASSES = 3
 
 
 def code_labels(raw_delay: DataFrame, first_coded_year: int = 2025) -> DataFrame:
@@ -47,7 +47,7 @@ def code_labels(raw_delay: DataFrame, first_coded_year: int = 2025) -> DataFrame
         return codes.selectExpr("*", "string(NULL) AS label", "double(NULL) AS confidence")
 
     pairs = _candidates(profiles).withColumn("confidence", F.lit(0.0))
-    for _ in range(_ROUNDS):
+    for _ in range(_PASSES):
         pairs = _weighed(materialize(pairs))
     best = pairs.groupBy("code").agg(F.max(F.struct("confidence", "label")).alias("best"))
     return codes.join(best, "code", "left").selectExpr(
