@@ -7,9 +7,11 @@ from itertools import accumulate, pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import frame, odd_rows
+from transitlake.errors import UsageError
 from transitlake.llm import queries
 from transitlake.llm.packing import SHARD_TOKENS, assemble_sequences, pack_by_retrieval
 from transitlake.llm.tokens import Encoder
@@ -87,5 +89,10 @@ def test_sequences_hold_related_documents_but_not_two_copies_of_one(spark, token
     assert all(len(set(ids)) == len(ids) for ids in sequences[:-1])
 
 
+def test_phases_without_a_bound_are_refused(spark, tokenizer_path):
+    with pytest.raises(UsageError):
+        pack_by_retrieval(frame(spark, [(1, "a")]), tokenizer_path, 2, phase=F.xxhash64("doc_id"))
+
+
 def test_an_empty_table_has_no_pieces(spark, tokenizer_path):
     assert pack_by_retrieval(frame(spark, []), tokenizer_path, 2).count() == 0

@@ -29,6 +29,7 @@ SHARD_TOKENS = Limit("spark.transitlake.llm.shardTokens", 2**20)
 # BM25's customary saturation of term frequency and correction for length.
 _K1, _B = 1.2, 0.75
 _TOKENS_AT_ONCE = 2**20
+_LAST_PHASE = 1_000_000
 _CHUNKS = (
     "doc_id long, row_id long, start long, doc_tokens long, length long, topic long, ids binary"
 )
@@ -61,8 +62,8 @@ def pack_by_retrieval(
     Every id lies in exactly one piece. A seed asks with its `query_terms` most telling terms, and
     equally good neighbours come in the order of the input.
 
-    To keep a training order, give each document's `phase` of it, a number with no more values than
-    there are partitions. Shards, and so sequence ids, then follow the phases instead of the tokens.
+    To keep a training order, give each document's `phase` of it, a number from 0 to a million.
+    Shards, and so sequence ids, then follow the phases instead of the tokens.
 
     A null or empty text is just `end_id`, and a long one fills whole sequences first. Repeated rows
     and rows with null ids are each packed, and `row_id` tells them apart; rows with one id share a
@@ -83,11 +84,17 @@ def pack_by_retrieval(
     columns = [F.col("doc_id").cast("long"), F.monotonically_increasing_id().alias("row_id")]
     if phase is not None:
         columns.append(F.zeroifnull(phase).cast("long").alias("phase"))
-    chunks = save(docs.select("text", *columns).mapInArrow(tokenize, _CHUNKS), length=F.avg("length"))
+    chunks = save(
+        docs.select("text", *columns).mapInArrow(tokenize, _CHUNKS),
+        length=F.avg("length"),
+        strays=F.count_if(~F.col("topic").between(0, max(terms, _LAST_PHASE))),
+    )
+    if chunks.metrics["strays"]:
+        raise UsageError(f"phases must lie between 0 and {_LAST_PHASE}")
     holders = _document_frequencies(chunks.rows, terms, dtype)
     idf = np.log1p((chunks.metrics["count"] - holders + 0.5) / (holders + 0.5))
     corpus = _Corpus(idf.astype(np.float32), chunks.metrics["length"], dtype)
-    # The layout has a row per token id or phase at most.
+    # The layout has a row per token id or phase at most, so it can be broadcast.
     layout = lay_out(chunks.rows, "topic", F.col("length"))
     return (
         deal(chunks.rows, layout, SHARD_TOKENS.of(docs), "row_id, start")
