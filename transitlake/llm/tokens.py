@@ -1,6 +1,7 @@
 """Token ids of texts, from a `tokenizers` file that every executor can open."""
 
 import os
+import re
 from array import array
 from functools import lru_cache
 
@@ -12,19 +13,21 @@ from tokenizers import Tokenizer
 from transitlake.llm import arrays
 from transitlake.llm.text import Words
 
-# A task remembers the ids of so many words, the first that it meets and so mostly the common ones.
-_REMEMBERED_WORDS = 400_000
-_WORDS_PER_CALL = 5000
+# A process remembers the ids of so many short words: the first it meets, so mostly common ones.
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 400_000, 32
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 # Latin letters and then punctuation, without the marks of contractions and special tokens.
-_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[!-&(-/:;?]*)$"
-_PROBE = "  The THE the,\tÉtés?!\n\nIt's 1,204.5 (naïve)... 東京 x--y end. "
+_PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[!-&(-/:;?]*)$"
+_BRACKETED = re.compile(r"[<\[]\S*")
+_PROBE = f"  The THE the,\tÉtés?!\n\nIt's 1,204.5 (naïve)... 東京 x--y {_LETTERS} end. "
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for a whole text, without adding special tokens.
 
     Many tokenizers ignore case and white space and never merge a word with the punctuation after
-    it. For those, each distinct word is tokenized once, which is several times faster.
+    it. For those, each distinct word is tokenized once, and one of plain letters goes straight to
+    the tokenizer's model. That is several times faster.
     """
 
     def __init__(self, path: str) -> None:
@@ -35,15 +38,25 @@ class Encoder:
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
-        probe = pa.array([_PROBE])
-        self._goes_by_words = np.array_equal(self._by_words(probe)[0], self._whole(probe)[0])
+        self._symbols = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
+        probe, added = pa.array([_PROBE]), self._tokenizer.get_added_tokens_decoder().values()
+        agrees = np.array_equal(self._by_words(probe)[0], self._whole(probe)[0])
+        self._goes_by_words = agrees and all(_BRACKETED.fullmatch(each.content) for each in added)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         return self._by_words(texts) if self._goes_by_words else self._whole(texts)
 
+    def _as_the_model_sees(self, text: str) -> str:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is not None:
+            text = normalizer.normalize_str(text)
+        if splitter is not None:
+            text = "".join(piece for piece, _ in splitter.pre_tokenize_str(text))
+        return text
+
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return _unpack(self._tokenize(texts.to_pylist()))
+        return _unpack(list(map(self._tokenize, texts.to_pylist())))
 
     def _by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
@@ -56,21 +69,21 @@ class Encoder:
         return ids, bounds[words.bounds]
 
     def _look_up(self, parts: np.ndarray) -> list[bytes]:
-        found = list(map(self._known.get, parts))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            spellings = parts[places].tolist()
-            tokenized = self._tokenize(spellings)
-            for place, ids in zip(places, tokenized):
-                found[place] = ids
-            if len(self._known) < _REMEMBERED_WORDS:
-                self._known.update(zip(spellings, tokenized))
+        found, merge = list(map(self._known.get, parts)), self._tokenizer.model.tokenize
+        for place in [place for place, ids in enumerate(found) if ids is None]:
+            part = parts[place]
+            if part.isalpha() and (part.isascii() or max(part) <= _LETTERS[-1]):
+                tokens = merge(part.translate(self._symbols))
+                found[place] = array("I", [token.id for token in tokens]).tobytes()
+            else:
+                found[place] = self._tokenize(part)
+            if len(self._known) < _REMEMBERED_WORDS and len(part) <= _REMEMBERED_LENGTH:
+                self._known[part] = found[place]
         return found
 
-    def _tokenize(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _tokenize(self, text: str) -> bytes:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return array("I", encoding.ids).tobytes()
 
 
 @lru_cache(maxsize=1)
