@@ -54,10 +54,11 @@ def test_odd_rows_and_a_hot_source_are_mixed_alike_however_they_are_partitioned(
         return sorted(queries.curriculum_plan(frame(spark, rows)).collect(), key=repr)
 
     plan, targets, taken = planned(docs), production_targets(docs), Counter()
+    source_of = {doc_id: source for doc_id, *_, source in docs}
     for each in plan:
-        assert each.target == pytest.approx(targets[each.row.source])
+        assert each.target == pytest.approx(targets[source_of[each.doc_id]])
         assert len(each.positions) <= 2 * (each.size > 0)
-        taken[each.row.source] += each.size * len(each.positions)
+        taken[source_of[each.doc_id]] += each.size * len(each.positions)
     assert len(plan) == len(docs)
     assert all(abs(taken[name] - targets[name]) < 5 for name in set(sources))
     configure({"spark.sql.shuffle.partitions": 2})
@@ -70,7 +71,7 @@ def test_sources_follow_their_schedules_through_training(spark):
     docs = frame(spark, [(i, prose(rng, 10), None, names[i % 3]) for i in range(1500)])
     schedules = [("fading", [4.0, 2.0, 0.0]), ("rising", [0.0, 2.0, 4.0])]
     plan = plan_mix(docs, spark.createDataFrame(schedules, SCHEDULES), budget=1)
-    ordered = in_training_order(plan)
+    ordered = in_training_order(docs, plan)
     assert ordered.columns == docs.columns
     assert "rangepartitioning" in physical_plan(ordered)
 
@@ -81,14 +82,16 @@ def test_sources_follow_their_schedules_through_training(spark):
     for place, row in enumerate(rows):
         words_before[row.doc_id].append(10 * place)
     for each in plan.collect():
-        assert each.positions == pytest.approx(words_before[each.row.doc_id], abs=20)
+        assert each.positions == pytest.approx(words_before[each.doc_id], abs=20)
 
 
 def test_a_budget_beyond_all_limits_takes_every_source_to_its_limit(spark):
-    docs = frame(spark, [(1, "a b", None, "x"), (2, "c", None, "y")])
+    rows = [(None, "a", None, "x")] * 2 + [(2, "c", "en", "y"), (2, "c", "fr", "y")]
+    docs = frame(spark, rows)
     schedules = spark.createDataFrame([("x", [1.0, 1.0]), ("y", [9.0, 9.0])], SCHEDULES)
     plan = plan_mix(docs, schedules, budget=10, max_epochs=3)
-    assert sorted((row.target, len(row.positions)) for row in plan.collect()) == [(3, 3), (6, 3)]
+    assert [(row.target, len(row.positions)) for row in plan.collect()] == [(6, 3)] * 4
+    assert Counter(in_training_order(docs, plan).collect()) == Counter(docs.collect() * 3)
 
 
 @pytest.mark.parametrize(
@@ -107,4 +110,5 @@ def test_faulty_schedules_are_refused(spark, schedules):
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):
-    assert in_training_order(queries.curriculum_plan(frame(spark, []))).count() == 0
+    docs = frame(spark, [])
+    assert in_training_order(docs, queries.curriculum_plan(docs)).count() == 0

@@ -18,8 +18,8 @@ from transitlake.llm.routing import shuffle_partitions
 from transitlake.llm.text import count_words
 from transitlake.storage.scratch import materialize, save
 
-# The queue of a source with more rows than this may be cut into slices for several tasks.
-_MIN_SLICE_ROWS = 1000
+# A long queue is cut into slices for several tasks: of so many rows, or so many in all if fewer.
+_MIN_SLICE_ROWS, _MAX_SLICES = 1000, 65_536
 _FILL_PASSES = 3
 
 
@@ -30,7 +30,7 @@ def plan_mix(
     max_epochs: float = 2,
     seed: int = 0,
 ) -> DataFrame:
-    """Each row of `docs` as the struct `row`, with `size`, `source_size`, `target` and `positions`.
+    """Each row's `doc_id` and `key`, with its `size`, `source_size`, `target` and `positions`.
 
     `schedules` has one row per `source`, with equally long arrays `schedule`. The sources share
     `budget` times all words by their mean weights. No `target` exceeds `max_epochs` times its
@@ -40,7 +40,7 @@ def plan_mix(
 
     A null source is a source like any other, and one without a schedule has no weight. A null or
     blank text has size 0 and is never taken. Repeated rows and rows with null ids are documents of
-    their own. Other columns pass through in `row`, and an empty table gives an empty result.
+    their own. Other columns only enter the key, and an empty table gives an empty result.
     """
     if budget < 0 or max_epochs < 0:
         raise UsageError("neither the budget nor the epochs can be negative")
@@ -55,14 +55,15 @@ def plan_mix(
     quotas = slices.rows.withColumn("ahead", ahead).join(sources, "origin")
     chosen = _choose(queued.join(quotas, ["origin", "slice"], "left"))
     positions = _positions(_total_demand(sources)).alias("positions")
-    return chosen.select("row", "size", "source_size", "target", positions)
+    return chosen.select("key.doc_id", "key", "size", "source_size", "target", positions)
 
 
-def in_training_order(plan: DataFrame) -> DataFrame:
-    """The planned documents with their own columns, once per position and range-sorted by it."""
-    copies = plan.select("row", F.explode("positions").alias("position"))
+def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
+    """The planned documents with all their columns, once per position and range-sorted by it."""
+    rows = docs.select(_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
+    copies = plan.select("key", F.explode("positions").alias("position")).join(rows, "key", "left")
     ranges = copies.repartitionByRange(shuffle_partitions(plan), "position")
-    return ranges.sortWithinPartitions("position", "row.doc_id").select("row.*")
+    return ranges.sortWithinPartitions("position", "key").select("row.*")
 
 
 def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) -> DataFrame:
@@ -83,20 +84,21 @@ def _origin() -> Column:
     return F.coalesce(F.concat(F.lit("+"), "source"), F.lit("")).alias("origin")
 
 
+def _key() -> Column:
+    """What a row is known by while it is planned without its text. Only its repeats share it."""
+    others = F.expr("to_json(struct(* EXCEPT (text)))")
+    return F.struct("doc_id", F.xxhash64("text", others).alias("hash")).alias("key")
+
+
 def _queue(docs: DataFrame, seed: int) -> DataFrame:
     """Each row with its `size`, the `lot` that orders its source, and the `slice` of that order."""
-    counts = save(docs.groupBy(_origin()).count(), total=F.sum("count"))
-    slice_rows = max((counts.metrics["total"] or 0) / shuffle_partitions(docs), _MIN_SLICE_ROWS)
-    # Fewer sources than partitions can have more than a partition's share of the rows.
-    large = counts.rows.select("origin", F.ceil(F.col("count") / slice_rows).alias("slices"))
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        _origin(),
-        count_words(F.col("text")).alias("size"),
-        F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1).alias("lot"),
-    )
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1).alias("lot")
+    sized = save(docs.select(_key(), _origin(), count_words(F.col("text")).alias("size"), lot))
+    slice_rows = max(sized.metrics["count"] / _MAX_SLICES, _MIN_SLICE_ROWS)
+    # Fewer than `_MAX_SLICES` sources can have more rows than a slice, which bounds the broadcast.
+    large = sized.rows.groupBy("origin").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
     part = F.floor(F.col("lot") / 2.0**63 * F.coalesce("slices", F.lit(1)))
-    sliced = rows.join(F.broadcast(large.where("slices > 1")), "origin", "left")
+    sliced = sized.rows.join(F.broadcast(large.where("slices > 1")), "origin", "left")
     return sliced.withColumn("slice", part)
 
 
@@ -163,7 +165,7 @@ def _choose(rows: DataFrame) -> DataFrame:
     do without it, then the front of the queue while it fits, and then later rows that are small
     enough for the gap. The smallest of the rest follows if that brings the total nearer still.
     """
-    in_slice = Window.partitionBy("origin", "slice").orderBy("lot")
+    in_slice = Window.partitionBy("origin", "slice").orderBy("lot", "key")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size, is_extra = F.col("size"), F.col("is_extra")

@@ -39,7 +39,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the curriculum takes of each document and where, in the order of training."""
     plan = curriculum_plan(_read(spark, data_dir, "documents"))
     return plan.selectExpr(
-        "row.doc_id",
+        "doc_id",
         "size",
         "source_size",
         "target",
