@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import as_stated, classes_of, edited, frame, odd_rows, prose, words_of
 from tests.support.compare import assert_rows
 from transitlake.errors import UsageError
-from transitlake.llm import queries
+from transitlake.llm import jaccard, queries
 from transitlake.llm.jaccard import BLOCK_TEXTS, drop_near_duplicates, jaccard_join
 from transitlake.llm.shards import SHARD_BYTES
 
@@ -56,11 +56,27 @@ def test_many_shards_and_tiles_lose_no_link_and_count_none_twice(spark, configur
     assert_rows(found, brute_force(docs, percent, length))
 
 
+def test_pages_of_one_template_take_no_work_for_each_pair(spark, configure, monkeypatch):
+    configure({BLOCK_TEXTS.key: 10})
+    rng, tiles, rows_in_tiles = random.Random(3), jaccard._tiles, []
+
+    def counting(matrix):
+        rows_in_tiles.append((found := tiles(matrix)).count())
+        return found
+
+    monkeypatch.setattr(jaccard, "_tiles", counting)
+    template = prose(rng, 100)
+    docs = [(i, f"{template} day{i} {prose(rng, 20 * (i % 2))}") for i in range(600)]
+    assert_rows(jaccard_join(frame(spark, docs)), brute_force(docs))
+    assert rows_in_tiles[0] < len(docs)
+
+
 def test_one_row_of_each_component_stays_with_all_its_columns(spark):
     rng = random.Random(2)
     text, other = prose(rng, 200), prose(rng, 200)
     staying = [(1, edited(rng, text, 1)), (4, other), (5, ""), (6, ""), (7, None), (None, "alone")]
-    docs = frame(spark, [(3, text), (2, text), (None, text), (4, other), *staying])
+    dated = [(2, f"{text} day{day}") for day in range(2)]
+    docs = frame(spark, [(3, text), (None, text), (4, other), *dated, *staying])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept, frame(spark, staying).collect())

@@ -70,12 +70,12 @@ def embedding_near_duplicates(vectors: DataFrame, threshold: float = 0.9) -> Dat
         .groupBy("dimensions", "low", "high")
         .applyInArrow(lambda tile: _compare(tile, axes, dtype, threshold), TILE_LINKS)
     )
-    linked = classes(usable.selectExpr("vec_id AS id", "key"), tile_links)
-    members = materialize(keyed.rows.select("vec_id", "key"))
+    linked = classes(usable.selectExpr("vec_id AS id", "key", "key AS node"), tile_links)
+    members = materialize(keyed.rows.selectExpr("vec_id", "key AS node"))
     keyed.discard()
     binned.discard()
     component = F.coalesce("component_id", "vec_id")
-    return look_up(members, linked, "key", "left").select(
+    return look_up(members, linked, "node", "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

@@ -5,14 +5,17 @@ the sizes of the sets say which parts of it can reach the threshold, and only th
 
 1. Equal texts share a row, and shingles that only one text has are left out.
 2. A row goes if fewer shingles are left in it than a link needs.
-3. Two linked rows share one of the rarest few shingles of each, their prefixes (Bayardo et al.,
+3. A row is *tight* if so many are left that it would link with one just like it. Equal tight rows,
+   such as one page under many dates, become one. Two rows that aren't tight can never link.
+4. Two linked rows share one of the rarest few shingles of each, their prefixes (Bayardo et al.,
    "Scaling Up All Pairs Similarity Search", 2007). A common passage is in few prefixes.
-4. Rows form blocks of bounded size, similar ones mostly the same. A row enters the tile of its own
+5. Rows form blocks of bounded size, similar ones mostly the same. A row enters the tile of its own
    and another block only if that block has one of its prefix shingles.
 
 Each pair lies in exactly one tile, which reports link counts and a spanning forest, not pairs.
 """
 
+import hashlib
 from fractions import Fraction
 from itertools import pairwise
 
@@ -41,7 +44,10 @@ _ENTRIES_PER_ROW = 512
 _DENSE_SHARE = 1 / 200
 _PANEL_COLUMNS = 512
 _PAIRS_AT_ONCE = 1_000_000
-_MATRIX = "key binary, copies long, size long, anchor long, prefix array<long>, entries binary"
+_MATRIX = (
+    "key binary, node binary, copies long, size long, anchor long, is_tight boolean,"
+    " prefix array<long>, entries binary"
+)
 
 
 def jaccard_join(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -57,7 +63,7 @@ def jaccard_join(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
     Other columns are ignored, and an empty table gives an empty result.
     """
     members, linked = _link(docs, threshold, shingle_words)
-    return look_up(members, linked, "key", "left").select(
+    return look_up(members, linked, "node", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
@@ -69,13 +75,14 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5
 ) -> DataFrame:
     """One row of each component of `jaccard_join`, that with the least id, with all its columns."""
-    _, linked = _link(docs, threshold, shingle_words)
+    members, linked = _link(docs, threshold, shingle_words)
+    contested = materialize(look_up(members.select("key", "node"), linked, "node").distinct())
     leads = F.expr("key = component_key AND row.doc_id <=> component_id")
-    return thin_out(docs, text_key(), linked, leads)
+    return thin_out(docs, text_key(), contested, leads)
 
 
 def _link(docs: DataFrame, threshold: float, shingle_words: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's `doc_id`, `key` and `size`, and the `classes` of the keys."""
+    """Every row's `doc_id`, `key`, `node` and `size`, and the `classes` of the nodes."""
     if not 0 < threshold <= 1 or shingle_words < 1:
         raise UsageError("the threshold must be in (0, 1] and a shingle must have a word")
     least = Fraction(threshold).limit_denominator(1_000_000)
@@ -93,14 +100,14 @@ def _link(docs: DataFrame, threshold: float, shingle_words: int) -> tuple[DataFr
         )
     )
     members = materialize(
-        look_up(keyed.rows.drop("bytes"), matrix.rows.select("key", "size"), "key", "left")
+        look_up(keyed.rows.drop("bytes"), matrix.rows.select("key", "node", "size"), "key", "left")
     )
     tile_links = (
         _tiles(matrix.rows.where("anchor IS NOT NULL"))
         .groupBy("batch")
         .applyInArrow(lambda tiles: _multiply(tiles, least), TILE_LINKS)
     )
-    linked = classes(members.where("size > 0").selectExpr("doc_id AS id", "key"), tile_links)
+    linked = classes(members.where("size > 0").withColumnRenamed("doc_id", "id"), tile_links)
     keyed.discard()
     matrix.discard()
     return members, linked
@@ -136,12 +143,19 @@ def _matrix_rows(shard: Shard, shingle_words: int, least: Fraction) -> pa.Table:
         entries[end - count : end].max() if is_viable else None
         for end, count, is_viable in zip(bounds[1:], needed, viable)
     ]
+    is_tight = viable & (shared * least.denominator >= (2 * sizes - shared) * least.numerator)
+    nodes = shard.keys.to_pylist()
+    for row in np.flatnonzero(is_tight):
+        content = np.append(entries[bounds[row] : bounds[row + 1]], sizes[row])
+        nodes[row] = hashlib.blake2b(content, digest_size=16).digest()
     return pa.table(
         {
             "key": shard.keys,
+            "node": pa.array(nodes, pa.binary()),
             "copies": shard.copies,
             "size": sizes,
             "anchor": pa.array(anchors, pa.int64()),
+            "is_tight": is_tight,
             "prefix": arrays.to_lists(prefixes, arrays.bounds_of(prefix_lengths)),
             "entries": arrays.to_binary(entries, bounds),
         }
@@ -149,31 +163,32 @@ def _matrix_rows(shard: Shard, shingle_words: int, least: Fraction) -> pa.Table:
 
 
 def _tiles(matrix: DataFrame) -> DataFrame:
-    """Each row once for every tile, from block `low` to block `high`, in which it may link."""
+    """Each distinct row once for every tile, from block `low` to `high`, in which it may link."""
     capacity = BLOCK_TEXTS.of(matrix) * _ENTRIES_PER_ROW
     weight = F.greatest("size", F.lit(_ENTRIES_PER_ROW))
-    slices = matrix.groupBy("anchor").agg(F.ceil(F.sum(weight) / capacity).alias("slices"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("key"), F.col("slices"))).alias("block")
-    prefixes = look_up(matrix, slices, "anchor", "left").select(
-        "key", "size", block, F.explode("prefix").alias("shingle")
+    nodes = materialize(
+        matrix.groupBy("node", "size", "anchor", "is_tight").agg(
+            F.min("key").alias("key"), F.sum("copies").alias("copies")
+        )
     )
-    holders = prefixes.groupBy("shingle").agg(F.collect_set("block").alias("blocks"))
-    bridges = holders.where("size(blocks) > 1").withColumn("blocks", F.sort_array("blocks"))
-    partners = save(
-        look_up(prefixes, bridges, "shingle", "left")
-        .groupBy("key", "size", "block")
-        .agg(F.array_union(F.array("block"), F.flatten(F.collect_set("blocks"))).alias("others")),
+    kin = ["anchor", "is_tight"]
+    slices = nodes.groupBy(kin).agg(F.ceil(F.sum(weight) / capacity).alias("slices"))
+    # The blocks of tight rows have odd numbers.
+    block = "shiftleft(xxhash64(anchor, pmod(xxhash64(key), slices)), 1) | int(is_tight) AS block"
+    placed = look_up(nodes, slices, kin, "left").selectExpr("key", block)
+    routed = save(
+        nodes.join(_partners(placed.join(matrix.select("key", "prefix"), "key")), "key"),
         weight=F.sum(weight * F.size("others")),
     )
-    batches = (partners.metrics["weight"] or 0) // (_BLOCKS_PER_BATCH * capacity) + 1
+    batches = (routed.metrics["weight"] or 0) // (_BLOCKS_PER_BATCH * capacity) + 1
     return (
-        matrix.join(partners.rows.drop("size"), "key")
+        routed.rows.join(matrix.select("key", "entries"), "key")
         .withColumn("other", F.explode("others"))
         .select(
             F.least("block", "other").alias("low"),
             F.greatest("block", "other").alias("high"),
             (F.col("block") > F.col("other")).alias("is_high"),
-            "key",
+            "node",
             "copies",
             "size",
             "entries",
@@ -182,13 +197,30 @@ def _tiles(matrix: DataFrame) -> DataFrame:
     )
 
 
+def _partners(rows: DataFrame) -> DataFrame:
+    """Each row's `block`, and as `others` all that may hold a link of it, its own included."""
+    prefixes = rows.select("key", "block", F.explode("prefix").alias("shingle"))
+    bridges = (
+        prefixes.groupBy("shingle")
+        .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+        .where("size(blocks) > 1")
+        .selectExpr("*", "filter(blocks, block -> block & 1 = 1) AS tight_blocks")
+    )
+    reached = "if(block & 1 = 1, ifnull(blocks, array(block)), tight_blocks)"
+    return (
+        look_up(prefixes, bridges, "shingle", "left")
+        .groupBy("key", "block")
+        .agg(F.expr(f"array_distinct(flatten(collect_set({reached}))) AS others"))
+    )
+
+
 def _multiply(tiles: pa.Table, least: Fraction) -> pa.Table:
     """The links of each tile: within its one block, or between its two."""
     tiles = tiles.sort_by([(name, "ascending") for name in ("low", "high", "is_high")])
     low, high, sizes = (tiles[name].to_numpy() for name in ("low", "high", "size"))
     is_high = tiles["is_high"].to_numpy()
     entries, bounds = arrays.from_binary(tiles["entries"], np.int64)
-    links = TileLinks(tiles["key"], tiles["copies"].to_numpy())
+    links = TileLinks(tiles["node"], tiles["copies"].to_numpy())
     for start, end in pairwise(arrays.runs(low, high).tolist()):
         low_rows = np.count_nonzero(~is_high[start:end])
         first_high = 0 if low[start] == high[start] else low_rows

@@ -9,16 +9,16 @@ from transitlake.operators.graphs import connected_components
 from transitlake.operators.joins import look_up
 from transitlake.storage.scratch import materialize, save
 
-TILE_LINKS = "key binary, root binary, links long"
+TILE_LINKS = "node binary, root binary, links long"
 
 
 class TileLinks:
-    """The links of one tile, kept as a count and a spanning forest: at most one row per item."""
+    """The links of one tile, kept as a count and a spanning forest: at most one row per node."""
 
-    def __init__(self, keys: pa.Array | pa.ChunkedArray, copies: np.ndarray) -> None:
-        self._keys, self._copies = keys.cast(pa.binary()), copies
-        self._links = np.zeros(len(keys), np.int64)
-        self._roots = np.arange(len(keys))
+    def __init__(self, nodes: pa.Array | pa.ChunkedArray, copies: np.ndarray) -> None:
+        self._nodes, self._copies = nodes.cast(pa.binary()), copies
+        self._links = np.zeros(len(nodes), np.int64)
+        self._roots = np.arange(len(nodes))
 
     def add(self, left: np.ndarray, right: np.ndarray) -> None:
         """Link the items at these positions. Each pair must come once in all tiles."""
@@ -33,37 +33,38 @@ class TileLinks:
 
     def table(self) -> pa.Table:
         linked = np.flatnonzero(self._links)
-        keys, roots = self._keys.take(linked), self._keys.take(self._roots[linked])
-        return pa.table({"key": keys, "root": roots, "links": self._links[linked]})
+        nodes, roots = self._nodes.take(linked), self._nodes.take(self._roots[linked])
+        return pa.table({"node": nodes, "root": roots, "links": self._links[linked]})
 
 
 def classes(members: DataFrame, tile_links: DataFrame) -> DataFrame:
-    """One row per `key` whose rows have any link, be it only among themselves.
+    """One row per `node` whose rows have any link, be it only among themselves.
 
-    `members` has the `id` and `key` of every row that can be linked. The result has `n_links` of
-    each such row, the least id that it reaches as `component_id`, and that row's `component_key`.
+    `members` has the `id` and `key` of every row that can be linked, and the `node` that stood for
+    it in the tiles. The result has `n_links` of each such row, the least id that it reaches as
+    `component_id`, and that row's `component_key`.
     """
     found = save(tile_links)
-    components = connected_components(found.rows.select("key", "root")).toDF("key", "component")
+    components = connected_components(found.rows.select("node", "root"))
     least = F.struct(F.col("id").isNull().alias("is_null"), "id", "key").alias("least")
     facts = (
-        members.select("key", least, F.lit(1).cast("long").alias("links"))
-        .unionByName(found.rows.select("key", "links"), allowMissingColumns=True)
+        members.select("node", least, F.lit(1).cast("long").alias("links"))
+        .unionByName(found.rows.select("node", "links"), allowMissingColumns=True)
         .unionByName(components, allowMissingColumns=True)
     )
     linked = save(
-        facts.groupBy("key")
+        facts.groupBy("node")
         .agg(
             (F.sum("links") - 1).alias("n_links"),
             F.min("least").alias("least"),
-            F.coalesce(F.min("component"), "key").alias("component"),
+            F.coalesce(F.min("component"), "node").alias("component"),
         )
         .where("n_links > 0")
     )
     leaders = linked.rows.groupBy("component").agg(F.min("least").alias("leader"))
     result = materialize(
         look_up(linked.rows, leaders, "component", "left").selectExpr(
-            "key", "n_links", "leader.id AS component_id", "leader.key AS component_key"
+            "node", "n_links", "leader.id AS component_id", "leader.key AS component_key"
         )
     )
     found.discard()
