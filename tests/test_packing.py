@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import json
 import random
 from pathlib import Path
 
@@ -15,9 +16,10 @@ from tests.support.files import AWKWARD_CELLS, BOM, csv_file
 from tests.support.publisher import Publisher
 from transitlake.errors import RejectedInput
 from transitlake.plans import runner
-from transitlake.plans.manifest import read_manifest
+from transitlake.plans.manifest import read_manifest, write_manifest
 from transitlake.sources import pieces
 from transitlake.sources.delay_logs import read_delay_logs
+from transitlake.sources.downloads import INDEX
 from transitlake.sources.landing import Landing
 from transitlake.sources.packing import pack
 from transitlake.tuning import PIECE_BYTES
@@ -95,3 +97,21 @@ def test_a_large_file_that_changed_after_ingest_is_refused(
     reopened = Landing.from_files(spark, publisher.download_to(tmp_path / "new"))
     with pytest.raises(RejectedInput, match="csv has changed since it was ingested"):
         runner.run(warehouse, reopened if is_new_process else landing, stage="bronze")
+
+
+def test_an_index_finds_files_of_any_layout_and_misses_none(spark, warehouse, tmp_path):
+    folder = Path(Publisher({}).download_to(tmp_path))
+    logs = {"top.csv": b"Line\n1", "any/where/_hidden": b"Line\n2", "any/empty.csv": b""}
+    for path, content in (logs | {"any/unlisted.csv": b"Line\n3"}).items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    entries = ({"dataset": "delay", "resource_id": "2024", "path": path} for path in logs)
+    (folder / INDEX).write_text("\n".join(map(json.dumps, entries)))
+
+    delivery = Landing.from_files(spark, str(folder)).logs([2024])
+    write_manifest(warehouse, delivery)
+    assert_rows(read_manifest(warehouse).select("path"), zip(logs))
+    assert_rows(read_delay_logs(delivery.files).select("route"), zip("12"))
+    (folder / "top.csv").unlink()
+    with pytest.raises(RejectedInput, match="top.csv is gone"):
+        Landing.from_files(spark, str(folder)).logs([2024])

@@ -10,6 +10,8 @@ opened. A downloader with a layout of its own can instead leave `downloads.jsonl
 `dataset`, `resource_id` and relative `path` of each file.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,11 +54,7 @@ def _located(files: DataFrame, root: Folder) -> DataFrame:
 
 def _files(spark: SparkSession, root: Folder, dataset: str) -> DataFrame:
     if root.has(INDEX):
-        index = spark.read.json(root.child(INDEX).uri, _INDEX, mode="FAILFAST")
-        listed = index.where(F.col("dataset") == dataset).distinct()
-        parents = listed.select(F.regexp_replace("path", r"/?[^/]*\z", "")).distinct().collect()
-        folders = (root.child(parent).uri for (parent,) in parents)
-        files = join_smaller(binary_files(spark, root, *folders), listed, "path")
+        files = _indexed_files(spark, root, dataset)
     else:
         by_resource = f"{_FILES}, resource_id string"
         files = _located(spark.read.load(root.child(dataset).uri, "binaryFile", by_resource), root)
@@ -65,6 +63,23 @@ def _files(spark: SparkSession, root: Folder, dataset: str) -> DataFrame:
     return files.select("path", "resource_id", *members, "content", "uri", "length")
 
 
+def _indexed_files(spark: SparkSession, root: Folder, dataset: str) -> DataFrame:
+    index = spark.read.json(root.child(INDEX).uri, _INDEX, mode="FAILFAST")
+    listed = index.where(F.col("dataset") == dataset).distinct()
+    parents = listed.select(F.regexp_replace("path", r"/?[^/]*\z", "")).distinct().collect()
+    folders = (root.child(parent).uri for (parent,) in parents if root.has(parent or "."))
+    found = binary_files(spark, root, *folders)
+    # Spark passes over empty and hidden files. As if they were huge, a task opens them or fails.
+    unseen = listed.join(found, "path", "left_anti").withColumns(
+        {
+            "name": F.substring_index("path", "/", -1),
+            "uri": F.concat(F.lit(f"{root.uri}/"), "path"),
+            "length": F.lit(sys.maxsize),
+        }
+    )
+    return join_smaller(found, listed, "path").unionByName(unseen, allowMissingColumns=True)
+
+
 def _listing(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
     answer = spark.read.json(f"{folder}/{dataset}.json", _LISTING, multiLine=True, mode="FAILFAST")
     return answer.select(F.posexplode("result.resources").alias("pos", "entry")).select(
