@@ -20,9 +20,17 @@ from transitlake.session import session_builder
 from transitlake.sources.tables import table_path
 from transitlake.storage.scratch import save
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def _in_small_batches(spark: SparkSession) -> None:
+    """Hand Python a few megabytes at a time. Executors keep the buffers of their largest batch."""
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, None) or "4m")
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts of no clear language, null and letterless ones too. A null label is no reason."""
+    _in_small_batches(spark)
     return drop_unidentified(docs)
 
 
@@ -33,16 +41,19 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of similar texts, that with the least id, and all blank ones."""
+    _in_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """List documents in training order, each as often as the mix takes it, blank ones never."""
+    _in_small_batches(spark)
     return in_training_order(docs, curriculum_plan(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pack every row into sequences that follow the curriculum. `row_id` tells repeats apart."""
+    _in_small_batches(spark)
     # Spark numbers the files of a sorted table in its order.
     file_number = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).try_cast("long")
     return packed_pieces(docs, phase=file_number)
