@@ -1,5 +1,7 @@
 """Ragged arrays in tasks: flat values, and `bounds` such that row i is bounds[i]:bounds[i + 1]."""
 
+import ctypes
+import platform
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -9,6 +11,13 @@ import pyarrow.compute as pc
 from numpy.typing import ArrayLike, DTypeLike
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def bounds_of(lengths: ArrayLike) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

@@ -5,6 +5,7 @@ shard sends its tallies in packed form to the tasks that own those hashes, and g
 of the few that occur more than once. However common a hash is, a shard sends it once.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -13,14 +14,16 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from transitlake.llm.arrays import bounds_of, from_binary, runs, tally, to_binary
+from transitlake.llm.arrays import bounds_of, from_binary, release_memory, runs, tally, to_binary
 from transitlake.llm.text import Words, text_key, text_or_empty
 from transitlake.tuning import Limit
 
 # Bytes of text to a shard. A task needs about 40 times as much; larger shards pack tallies better.
 SHARD_BYTES = Limit("spark.transitlake.llm.shardBytes", 2 * 1024 * 1024)
 _SHARDS_PER_COUNTER = 4
+_SENT = pa.schema({"key": pa.binary(), "copies": pa.int64(), "body": pa.binary()})
 _TALLIES = "shard long, counter long, marks binary, counts binary"
 
 
@@ -86,27 +89,39 @@ def map_shards(
 
     distinct = (
         docs.select(text_key(), text_or_empty().cast("binary").alias("text"))
-        .mapInArrow(_compress_distinct, "key binary, copies long, body binary")
+        .mapInArrow(_compress_distinct, from_arrow_schema(_SENT))
         .withColumn("shard", F.pmod(F.xxhash64("key"), shards))
         .repartition("shard")
         .groupBy("shard", "key")
-        .agg(F.sum("copies").alias("copies"), F.first("body").alias("body"))
+        .agg(F.sum("copies").alias("copies"), F.first("body", True).alias("body"))
         .groupBy("shard")
     )
-    tallies = distinct.applyInArrow(send, _TALLIES)
-    totals = tallies.groupBy("counter").applyInArrow(_add_up, _TALLIES)
-    return distinct.cogroup(totals.groupBy("shard")).applyInArrow(finish, schema)
+    tallies = distinct.applyInArrow(lambda texts: _lean(send(texts)), _TALLIES)
+    totals = tallies.groupBy("counter").applyInArrow(lambda own: _lean(_add_up(own)), _TALLIES)
+    together = distinct.cogroup(totals.groupBy("shard"))
+    return together.applyInArrow(lambda texts, replies: _lean(finish(texts, replies)), schema)
+
+
+def _lean(result: pa.Table) -> pa.Table:
+    release_memory()
+    return result
 
 
 def _compress_distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the copies within each batch. Entropy coding saves a third over the shuffle's codec."""
-    compress = zstandard.ZstdCompressor(level=1).compress
+    """Send each text of a task once, and then how many further copies the task has seen.
+
+    Entropy coding saves a third over the shuffle's own codec.
+    """
+    compress, seen = zstandard.ZstdCompressor(level=1).compress, Counter()
     for batch in batches:
-        codes = batch["key"].dictionary_encode().indices.to_numpy()
-        _, firsts, copies = np.unique(codes, return_index=True, return_counts=True)
-        texts = batch["text"]
-        bodies = pa.array((compress(texts[row].as_buffer()) for row in firsts), pa.binary())
-        yield pa.record_batch({"key": batch["key"].take(firsts), "copies": copies, "body": bodies})
+        bodies = {}
+        for key, text in zip(batch["key"].to_pylist(), batch["text"]):
+            seen[key] += 1
+            if seen[key] == 1:
+                bodies[key] = compress(text.as_buffer())
+        yield pa.record_batch([list(bodies), [1] * len(bodies), list(bodies.values())], _SENT)
+    more = {key: copies - 1 for key, copies in seen.items() if copies > 1}
+    yield pa.record_batch([list(more), list(more.values()), [None] * len(more)], _SENT)
 
 
 def _words(texts: pa.Table) -> Words:

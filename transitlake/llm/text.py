@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from transitlake.llm.arrays import bounds_of, portions
+from transitlake.llm.arrays import bounds_of, portions, release_memory
 
 # Tasks work through this many bytes of text at a time, which bounds their working memory.
 PORTION_BYTES = 2 * 1024 * 1024
@@ -37,6 +37,7 @@ def in_portions(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     texts = texts.cast(pa.string()).fill_null("")
     for rows in portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES):
         yield rows, texts[rows]
+    release_memory()
 
 
 def is_word_byte(content: bytes) -> np.ndarray:

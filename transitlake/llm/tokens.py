@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 from transitlake.llm import arrays
 from transitlake.llm.text import Words
 
-# A process remembers the ids of so many short words: the first it meets, so mostly common ones.
-_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 400_000, 32
+# A process remembers the ids of so many bytes of words: the first it meets, so mostly common ones.
+_REMEMBERED_BYTES = 4 * 1024 * 1024
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 # Latin letters and then punctuation, without the marks of contractions and special tokens.
 _PLAIN_WORD = f"^(?P<letters>[{_LETTERS}]+)(?P<marks>[!-&(-/:;?]*)$"
@@ -36,7 +36,8 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._model = self._tokenizer.model
+        self._known, (self._ids, self._bounds) = pa.array([], pa.string()), _unpack([])
         self.vocabulary_size = max(self._tokenizer.get_vocab().values()) + 1
         self._symbols = {ord(letter): self._as_the_model_sees(letter) for letter in _LETTERS}
         probe, added = pa.array([_PROBE]), self._tokenizer.get_added_tokens_decoder().values()
@@ -63,23 +64,28 @@ class Encoder:
         letters, marks = pc.extract_regex(words.vocabulary, _PLAIN_WORD).flatten()
         halves = [pc.coalesce(pc.ascii_lower(letters), words.vocabulary), marks.fill_null("")]
         parts = pa.concat_arrays(halves).dictionary_encode()
-        of_parts = _unpack(self._look_up(parts.dictionary.to_numpy(zero_copy_only=False)))
+        of_parts = self._look_up(parts.dictionary)
         ids, bounds = _gather(*of_parts, parts.indices.to_numpy().reshape(2, -1).T.ravel())
         ids, bounds = _gather(ids, bounds[::2], words.codes)
         return ids, bounds[words.bounds]
 
-    def _look_up(self, parts: np.ndarray) -> list[bytes]:
-        found, merge = list(map(self._known.get, parts)), self._tokenizer.model.tokenize
-        for place in [place for place, ids in enumerate(found) if ids is None]:
-            part = parts[place]
-            if part.isalpha() and (part.isascii() or max(part) <= _LETTERS[-1]):
-                tokens = merge(part.translate(self._symbols))
-                found[place] = array("I", [token.id for token in tokens]).tobytes()
-            else:
-                found[place] = self._tokenize(part)
-            if len(self._known) < _REMEMBERED_WORDS and len(part) <= _REMEMBERED_LENGTH:
-                self._known[part] = found[place]
-        return found
+    def _look_up(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct words, and their bounds."""
+        places = pc.index_in(parts, self._known).fill_null(-1).to_numpy().copy()
+        new = parts.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        ids, bounds = _unpack(list(map(self._tokenize_word, new.to_numpy(zero_copy_only=False))))
+        bounds = np.append(self._bounds, len(self._ids) + bounds[1:])
+        ids = np.append(self._ids, ids)
+        if self._known.nbytes < _REMEMBERED_BYTES:
+            self._known, self._ids, self._bounds = pa.concat_arrays([self._known, new]), ids, bounds
+        return _gather(ids, bounds, places)
+
+    def _tokenize_word(self, word: str) -> bytes:
+        if word.isalpha() and (word.isascii() or max(word) <= _LETTERS[-1]):
+            tokens = self._model.tokenize(word.translate(self._symbols))
+            return array("I", [token.id for token in tokens]).tobytes()
+        return self._tokenize(word)
 
     def _tokenize(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
