@@ -66,6 +66,11 @@ def test_dictionaries_are_bounded_and_ignore_the_order_of_rows(spark, labelled):
     assert all(1000 < len(content) < 2100 for content in small.dictionaries.values())
 
 
+def test_a_flood_of_copies_does_not_starve_the_dictionary_of_its_language(spark, labelled):
+    flooded = frame(spark, labelled + labelled[:1] * 5000)
+    assert LanguageModel.fit(flooded, 2048) == LanguageModel.fit(frame(spark, labelled), 2048)
+
+
 def test_a_model_of_one_language_is_sure_and_one_of_none_knows_nothing(spark, labelled):
     assert predictions(spark, LanguageModel.fit(frame(spark, labelled[:1])), ["a"]) == [
         ("ka", 1, False)

@@ -22,7 +22,7 @@ UNDETERMINED = "und"
 # More labels than there are written languages point to a wrong column.
 _MAX_LANGUAGES = 10_000
 _PASSAGE_BYTES = 256
-# So many times the passages that a dictionary holds are drawn, since some are copies.
+# So many times the passages that a dictionary holds are drawn, since texts share some.
 _OVERDRAW = 4
 _PIECE_BYTES = 1024
 # A few words would be stored raw, in every language alike. This run makes them worth coding.
@@ -46,8 +46,9 @@ class LanguageModel:
         labelled = docs.where("lang <> '' AND text <> ''").selectExpr(
             "lang", "binary(text) AS text", "xxhash64(text) AS seed"
         )
-        passages = F.ceil(F.length("text") / _PASSAGE_BYTES)
-        sizes = labelled.groupBy("lang").agg(F.sum(passages)).take(_MAX_LANGUAGES + 1)
+        passages = F.ceil(F.length("text") / _PASSAGE_BYTES).alias("passages")
+        distinct = labelled.select("lang", "seed", passages).distinct()
+        sizes = distinct.groupBy("lang").agg(F.sum("passages")).take(_MAX_LANGUAGES + 1)
         if len(sizes) > _MAX_LANGUAGES:
             raise UsageError(f"lang has more than {_MAX_LANGUAGES} values")
         if not sizes:
