@@ -89,6 +89,13 @@ def test_sequences_hold_related_documents_but_not_two_copies_of_one(spark, token
     assert all(len(set(ids)) == len(ids) for ids in sequences[:-1])
 
 
+def test_a_shard_full_of_empty_texts_is_packed_without_gaps(spark, tokenizer_path):
+    docs = spark.range(100 * 4096).selectExpr("id AS doc_id", "if(id % 2 = 0, '', NULL) AS text")
+    pieces = pack_by_retrieval(docs, tokenizer_path, 2).toArrow()
+    assert sorted(pieces["doc_id"].to_pylist()) == list(range(100 * 4096))
+    assert list(Counter(pieces["sequence_id"].to_pylist()).values()) == [4096] * 100
+
+
 def test_phases_without_a_bound_are_refused(spark, tokenizer_path):
     with pytest.raises(UsageError):
         pack_by_retrieval(frame(spark, [(1, "a")]), tokenizer_path, 2, phase=F.xxhash64("doc_id"))

@@ -218,20 +218,23 @@ def _fill(
     index: _Index, lengths: np.ndarray, documents: np.ndarray, capacity: int, query_terms: int
 ) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces as their row, its ids before them, their length, their sequence and their offset."""
-    unplaced, is_full, seed, sequence = lengths.copy(), lengths == capacity, 0, 0
+    unplaced, is_short, seed, sequence = lengths.copy(), lengths < capacity, 0, 0
+
+    def neighbours(seed: int) -> Iterator[int]:
+        """The seed and the unused rows, best first. Full rows and further ones of an id go last."""
+        unused = np.flatnonzero(is_short & (unplaced > 0))
+        best_first = np.argsort(-index.scores(seed, query_terms)[unused], kind="stable")
+        ranked = np.append(seed, unused[best_first])
+        yield from ranked[np.sort(np.unique(documents[ranked], return_index=True)[1])]
+        yield from np.flatnonzero(unplaced)
+
     while unplaced[seed]:
-        # A row that fills a sequence by itself scores -1, as does a copy of one in this sequence.
-        # Used rows score -2.
-        scores = np.where(unplaced > 0, np.where(is_full, -1, index.scores(seed, query_terms)), -2)
-        row, offset = seed, 0
-        while unplaced[row]:
+        offset = 0
+        for row in [seed] if unplaced[seed] == capacity else neighbours(seed):
             length = min(unplaced[row], capacity - offset)
             yield row, lengths[row] - unplaced[row], length, sequence, offset
             unplaced[row] -= length
             offset += length
             if offset == capacity:
                 break
-            np.minimum(scores, -1, out=scores, where=documents == documents[row])
-            scores[row] = -2
-            row = scores.argmax()
         seed, sequence = row if unplaced[row] else (unplaced > 0).argmax(), sequence + 1
