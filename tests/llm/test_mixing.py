@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import frame, odd_rows, physical_plan, prose, words_of
 from transitlake.errors import UsageError
-from transitlake.llm import queries
+from transitlake.llm import mixing, queries
 from transitlake.llm.mixing import in_training_order, plan_mix
 
 SCHEDULES = "source string, schedule array<double>"
@@ -65,6 +65,16 @@ def test_odd_rows_and_a_hot_source_are_mixed_alike_however_they_are_partitioned(
     assert planned(docs[::-1]) == plan
 
 
+def test_a_much_repeated_row_is_spread_over_slices_and_over_training(spark):
+    hot = (None, "the same row", None, "web")
+    docs = frame(spark, [(i, f"row number {i}", None, "web") for i in range(6000)] + [hot] * 3000)
+    assert max(rows for _, rows in mixing._queue(docs, 0).groupBy("slice").count().collect()) < 1200
+
+    ordered = in_training_order(docs, queries.curriculum_plan(docs)).collect()
+    shares = np.reshape([row.doc_id is None for row in ordered], (10, 1350)).mean(axis=1)
+    assert shares == pytest.approx(1 / 3, abs=0.05)
+
+
 def test_sources_follow_their_schedules_through_training(spark):
     rng = random.Random(5)
     names = ["fading", "rising", "unwanted"]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.errors import UsageError
-from transitlake.llm.routing import shuffle_partitions
+from transitlake.llm.routing import number_copies, shuffle_partitions, thin_out
 from transitlake.llm.text import count_words
 from transitlake.storage.scratch import materialize, save
 
@@ -40,7 +40,8 @@ def plan_mix(
 
     A null source is a source like any other, and one without a schedule has no weight. A null or
     blank text has size 0 and is never taken. Repeated rows and rows with null ids are documents of
-    their own. Other columns only enter the key, and an empty table gives an empty result.
+    their own, and `copy` numbers those of one key from 0. Other columns only enter the key, and an
+    empty table gives an empty result.
     """
     if budget < 0 or max_epochs < 0:
         raise UsageError("neither the budget nor the epochs can be negative")
@@ -55,12 +56,15 @@ def plan_mix(
     quotas = slices.rows.withColumn("ahead", ahead).join(sources, "origin")
     chosen = _choose(queued.join(quotas, ["origin", "slice"], "left"))
     positions = _positions(_total_demand(sources)).alias("positions")
-    return chosen.select("key.doc_id", "key", "size", "source_size", "target", positions)
+    return chosen.select("key.doc_id", "key", "copy", "size", "source_size", "target", positions)
 
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The planned documents with all their columns, once per position and range-sorted by it."""
-    rows = docs.select(_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
+    plan = materialize(plan.select("key", "copy", "positions"))
+    distinct = thin_out(docs, _key(), plan.where("copy = 1").select("key"), F.lit(True))
+    # Neither side is grouped by the key, so adaptive execution can split a much repeated row.
+    rows = distinct.select(_key(), F.struct("*").alias("row"))
     copies = plan.select("key", F.explode("positions").alias("position")).join(rows, "key", "left")
     ranges = copies.repartitionByRange(shuffle_partitions(plan), "position")
     return ranges.sortWithinPartitions("position", "key").select("row.*")
@@ -92,8 +96,12 @@ def _key() -> Column:
 
 def _queue(docs: DataFrame, seed: int) -> DataFrame:
     """Each row with its `size`, the `lot` that orders its source, and the `slice` of that order."""
-    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 1).alias("lot")
-    sized = save(docs.select(_key(), _origin(), count_words(F.col("text")).alias("size"), lot))
+    size, draw = count_words(F.col("text")), F.xxhash64(F.lit(seed), "doc_id", "text")
+    measured = docs.select(_key(), _origin(), size.alias("size"), draw.alias("draw"))
+    # Each repeat of a row draws anew, or all would fill one slice and one stretch of training.
+    lot = "shiftrightunsigned(if(copy = 0, draw, xxhash64(draw, copy)), 1) AS lot"
+    copies = number_copies(measured.groupBy(measured.columns).count(), "key")
+    sized = save(copies.selectExpr("key", "copy", "origin", "size", lot))
     slice_rows = max(sized.metrics["count"] / _MAX_SLICES, _MIN_SLICE_ROWS)
     # Fewer than `_MAX_SLICES` sources can have more rows than a slice, which bounds the broadcast.
     large = sized.rows.groupBy("origin").agg(F.ceil(F.count("*") / slice_rows).alias("slices"))
@@ -165,7 +173,7 @@ def _choose(rows: DataFrame) -> DataFrame:
     do without it, then the front of the queue while it fits, and then later rows that are small
     enough for the gap. The smallest of the rest follows if that brings the total nearer still.
     """
-    in_slice = Window.partitionBy("origin", "slice").orderBy("lot", "key")
+    in_slice = Window.partitionBy("origin", "slice").orderBy("lot", "key", "copy")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_slice.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     size, is_extra = F.col("size"), F.col("is_extra")

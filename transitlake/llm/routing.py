@@ -7,6 +7,7 @@ from transitlake.operators.joins import look_up
 
 # A sieve has at most this many rows of two longs, whatever it is made from, so it is broadcast.
 _SIEVE_WORDS = 2**19
+_COPIES_AT_ONCE = 10_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -52,6 +53,14 @@ def thin_out(rows: DataFrame, key: Column, contested: DataFrame, wins: Column) -
     return uncontested.unionByName(winners).select("row.*")
 
 
+def number_copies(counted: DataFrame, *key: str) -> DataFrame:
+    """Each row `count` times, numbered from 0 as `copy`. Many copies are made by many tasks."""
+    firsts = f"explode(sequence(0, count - 1, {_COPIES_AT_ONCE})) AS _first"
+    copies = f"explode(sequence(_first, least(_first + {_COPIES_AT_ONCE}, count) - 1)) AS copy"
+    lots = counted.selectExpr("*", firsts).hint("rebalance", *key, "_first")
+    return lots.selectExpr("* EXCEPT (count, _first)", copies)
+
+
 def lay_out(rows: DataFrame, key: str, weight: Column, *within: str) -> DataFrame:
     """Each key with its `key_weight` and the `key_offset` of all lesser ones, for `deal`.
 
@@ -62,7 +71,7 @@ def lay_out(rows: DataFrame, key: str, weight: Column, *within: str) -> DataFram
     return totals.withColumn("key_offset", F.sum("key_weight").over(in_order) - F.col("key_weight"))
 
 
-def deal(rows: DataFrame, layout: DataFrame, capacity: int, salt: str) -> DataFrame:
+def deal(rows: DataFrame, layout: DataFrame, capacity: int | str, salt: str) -> DataFrame:
     """Give each row a `part` of about `capacity` in weight, in the order of the layout's keys.
 
     Light keys share a part. A heavy key fills several, among which the distinct `salt` decides.

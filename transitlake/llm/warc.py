@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from transitlake.errors import RejectedInput, UsageError
-from transitlake.llm.routing import shuffle_partitions, thin_out
+from transitlake.llm.routing import number_copies, shuffle_partitions, thin_out
 from transitlake.llm.seekable import SeekableReader, SeekableWriter
 from transitlake.operators.joins import look_up
 from transitlake.storage.folders import Folder, arrow_location
@@ -30,7 +30,6 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _NO_URL = "about:invalid"
 _UNSAFE_IN_URL = re.compile(r"[\x00-\x20\x7f]")
 _ROWS_AT_ONCE = 256
-_LOT = 10_000
 _INDEX = pa.schema(
     {
         "record_id": pa.string(),
@@ -126,14 +125,9 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
 
 def _without_large_payloads(captures: DataFrame, shared: DataFrame) -> DataFrame:
     """The revisits and the small responses, for which the pages needn't be read again."""
-    # A row may repeat without bound, so its copies are dealt out in lots before they are numbered.
-    copies = (
-        look_up(captures, shared, "key", "left")
-        .where("first IS NOT NULL OR payload IS NOT NULL")
-        .selectExpr("*", f"explode(sequence(0, count - 1, {_LOT})) AS lot")
-        .hint("rebalance", "page_id", "url", "lot")
-        .selectExpr("*", f"explode(sequence(lot, least(lot + {_LOT}, count) - 1)) AS copy")
-    )
+    described = look_up(captures, shared, "key", "left")
+    counted = described.where("first IS NOT NULL OR payload IS NOT NULL")
+    copies = number_copies(counted, "page_id", "url", "key")
     is_revisit = F.expr(
         "first IS NOT NULL AND NOT (page_id <=> first.page_id AND url <=> first.url AND copy = 0)"
     )
