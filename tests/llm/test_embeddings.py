@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from tests.llm.corpus import as_stated, classes_of, frame
 from tests.support.compare import assert_rows
 from transitlake.llm import queries
-from transitlake.llm.embeddings import BLOCK_VECTORS, embedding_near_duplicates
+from transitlake.llm.embeddings import AXIS_ENTRIES, BLOCK_VECTORS, embedding_near_duplicates
 
 VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
 
@@ -49,6 +49,16 @@ def test_small_blocks_lose_no_link_and_count_none_twice(spark, configure):
     assert_rows(embedding_near_duplicates(frame(spark, rows, VECTORS)), brute_force(rows))
 
 
+def test_lengths_without_room_for_their_axes_lose_no_link(spark, configure):
+    configure({AXIS_ENTRIES.key: 2000, BLOCK_VECTORS.key: 1000})
+    rng, vectors = np.random.default_rng(4), []
+    for length in (20, 30, 40, 100_000):
+        centres = rng.normal(size=(3, length)).repeat(4, axis=0)
+        vectors += (centres + rng.normal(size=centres.shape) / 3).tolist()
+    rows = list(enumerate(vectors))
+    assert_rows(embedding_near_duplicates(frame(spark, rows, VECTORS)), brute_force(rows))
+
+
 def test_a_cosine_at_the_threshold_links_and_one_just_below_does_not(spark):
     rows = [(1, [1.0, 0, 0, 0]), (2, [9.0, 3, 3, 1]), (3, [9.0, -3, -3, -1.0000000001])]
     found = embedding_near_duplicates(frame(spark, rows, VECTORS))

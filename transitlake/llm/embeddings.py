@@ -28,6 +28,10 @@ from transitlake.storage.scratch import materialize, save
 from transitlake.tuning import Limit
 
 BLOCK_VECTORS = Limit("spark.transitlake.llm.blockVectors", 8192)
+# A vector counts once for every so many dimensions, so a block is bounded in bytes too.
+_DIMENSIONS_PER_ROW = 512
+# The axes that are collected and sent to the tasks have this many entries at most, in all.
+AXIS_ENTRIES = Limit("spark.transitlake.llm.axisEntries", 4096**2)
 # The first axis is cut into this many bins per unit, which bounds the layout of the blocks.
 _BINS = 256
 _STEP_DIMENSIONS = 16
@@ -119,8 +123,25 @@ def _by_length(
             yield rows, _units(_matrix(rows["vector"], dtype))
 
 
+def _lengths_to_rotate(distinct: DataFrame) -> list[int]:
+    """The commonest lengths, as far as there is room for their axes."""
+    room, chosen = AXIS_ENTRIES.of(distinct), []
+    counts = distinct.where(F.col("dimensions") <= math.isqrt(room)).groupBy("dimensions").count()
+    for length, _ in sorted(counts.collect(), key=lambda row: (-row["count"], row.dimensions)):
+        if length**2 <= room:
+            chosen.append(length)
+            room -= length**2
+    return chosen
+
+
+def _rotate(units: np.ndarray, axes: dict[int, np.ndarray], first: int | None = None) -> np.ndarray:
+    """The `first` coordinates on the axes. Without axes, pairs end later but none is lost."""
+    own = axes.get(units.shape[1])
+    return units[:, :first] if own is None else units @ own[:, :first]
+
+
 def _principal_axes(distinct: DataFrame, dtype: DTypeLike) -> dict[int, np.ndarray]:
-    """For each length, the eigenvectors of the second moments of all vectors, strongest first."""
+    """By length, the eigenvectors of the second moments of all vectors, strongest first."""
 
     def moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(float)
@@ -131,7 +152,8 @@ def _principal_axes(distinct: DataFrame, dtype: DTypeLike) -> dict[int, np.ndarr
             yield pa.record_batch(columns, names=["length", "cell", "moment"])
 
     cells = (
-        distinct.select("dimensions", "vector")
+        distinct.where(F.col("dimensions").isin(_lengths_to_rotate(distinct)))
+        .select("dimensions", "vector")
         .mapInArrow(moments, "length long, cell long, moment double")
         .groupBy("length", "cell")
         .agg(F.sum("moment").alias("moment"))
@@ -150,7 +172,7 @@ def _with_bins(distinct: DataFrame, axes: dict[int, np.ndarray], dtype: DTypeLik
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, units in _by_length(batches, dtype):
-            first = units @ axes[units.shape[1]][:, 0]
+            first = _rotate(units, axes, first=1).ravel()
             yield rows.append_column("bin", pa.array(np.floor(first * _BINS).astype(np.int64)))
 
     return distinct.mapInArrow(place, f"{distinct.schema.toDDL()}, bin long")
@@ -165,7 +187,7 @@ def _tiles(binned: DataFrame, threshold: float) -> DataFrame:
         F.min("key_offset").over(nearby).alias("nearest"),
         F.max(F.expr("key_offset + key_weight - 1")).over(nearby).alias("farthest"),
     )
-    size = BLOCK_VECTORS.of(binned)
+    size = f"greatest({BLOCK_VECTORS.of(binned)} div ceil(dimensions / {_DIMENSIONS_PER_ROW}), 1)"
     return (
         deal(binned, layout, size, "key")
         .selectExpr("*", f"explode(sequence(nearest div {size}, farthest div {size})) AS other")
@@ -186,7 +208,7 @@ def _compare(
     is_diagonal = tile["low"][0] == tile["high"][0]
     low_rows = len(tile) - np.count_nonzero(tile["is_high"].to_numpy())
     given = _matrix(tile["vector"], dtype)
-    rotated = _Rotated(_units(given) @ axes[given.shape[1]])
+    rotated = _Rotated(_rotate(_units(given), axes))
     links = TileLinks(tile["key"], tile["copies"].to_numpy())
     for top in range(0, low_rows, _PANEL_ROWS):
         rows = slice(top, min(top + _PANEL_ROWS, low_rows))
@@ -209,11 +231,12 @@ class _Rotated:
     """Unit vectors on their principal axes, in steps of dimensions with the norm of the rest."""
 
     def __init__(self, units: np.ndarray) -> None:
-        ends = range(_STEP_DIMENSIONS, units.shape[1] + _STEP_DIMENSIONS, _STEP_DIMENSIONS)
-        self._steps = [
-            (units[:, end - _STEP_DIMENSIONS : end].copy(), np.linalg.norm(units[:, end:], axis=1))
-            for end in ends
-        ]
+        self._steps, squares = [], np.zeros(len(units))
+        for start in reversed(range(0, units.shape[1], _STEP_DIMENSIONS)):
+            values = units[:, start : start + _STEP_DIMENSIONS].copy()
+            self._steps.append((values, np.sqrt(squares)))
+            squares += np.einsum("ij,ij->i", values, values)
+        self._steps.reverse()
 
     def reaching(
         self, threshold: float, rows: slice, columns: slice
