@@ -99,6 +99,9 @@ def test_private_keys_are_found_in_every_encoding(spark):
         pem("EC PRIVATE KEY", CURVE, "\r\n    "),
         pem("ENCRYPTED PRIVATE KEY", ENCRYPTED),
         pem("OPENSSH PRIVATE KEY", OPENSSH),
+        pem("RSA PRIVATE KEY", RSA, " "),
+        b64(f"{pem('EC PRIVATE KEY', CURVE)}\n".encode()),
+        pem("PRIVATE KEY", EDWARDS).encode().hex(),
         b64(EDWARDS),
         base64.urlsafe_b64encode(RSA).decode(),
         CURVE.hex(),
@@ -123,6 +126,8 @@ def test_look_alikes_are_left_alone(spark):
         pem("RSA PRIVATE KEY", RSA[:-40]),
         pem("RSA PRIVATE KEY", der(0x30, VERSION, integers(8)[:-1])),
         pem("OPENSSH PRIVATE KEY", OPENSSH[:-20]),
+        pem("RSA PRIVATE KEY", RSA[:-40], " "),
+        b64(pem("RSA PUBLIC KEY", der(0x30, integers(2))).encode()),
         *(b64(b"\x30" + RNG.randbytes(200)) for _ in range(200)),
         token({"alg": "none"}, 0),
         token({"alg": "HS256"}, 20),

@@ -10,6 +10,7 @@ _TAGS = {0x02: "i", 0x03: "b", 0x04: "o", 0x06: "d", 0x30: "s", 0xA0: "x", 0xA1:
 # How the identifiers of PKCS #5 and PKCS #12 password-based encryption begin.
 _ENCRYPTION_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+_PEM = re.compile(rb"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s]+)-----END \1-----(?:\r?\n)?")
 # The lengths in bytes that a signature may have, by algorithm (RFC 7518 and 8037).
 _SIGNATURE_BYTES = {
     "HS256": [32],
@@ -36,9 +37,12 @@ def decode_base64(text: str) -> bytes:
 def private_key_length(content: bytes) -> int | None:
     """How many bytes at the start of `content` are a private key, if any.
 
-    Known are PKCS #1, DSA, SEC 1, plain and encrypted PKCS #8, and OpenSSH keys. Public keys,
-    certificates and truncated keys are none.
+    Known are PKCS #1, DSA, SEC 1, plain and encrypted PKCS #8, and OpenSSH keys, bare or as a PEM
+    file. Public keys, certificates and truncated keys are none.
     """
+    if armoured := _PEM.match(content):
+        digits = re.sub(rb"[=\s]", b"", armoured[2]).decode()
+        return armoured.end() if private_key_length(decode_base64(digits)) else None
     try:
         if content.startswith(_OPENSSH_MAGIC):
             return _openssh_length(content)

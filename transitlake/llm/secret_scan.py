@@ -17,6 +17,8 @@ KINDS = (*PATTERN_KINDS, "private_key", "signed_token")
 _BASE64 = "[A-Za-z0-9+/_-]"
 # Encoded keys are wrapped at real line ends or, inside JSON and source code, at escaped ones.
 _WRAP = r"(?:\r?\n|(?:\\r)?\\n)[\x20\t]*"
+# Text extraction often turns those line ends into spaces.
+_BLOCK = rf"{_BASE64}{{60,}}(?:\x20{_BASE64}{{60,}})*(?:\x20{_BASE64}+)?(?:{_WRAP}{_BASE64}+)*"
 _LINE = re.compile(rf"(?:{_WRAP})?({_BASE64}+)")
 _HEX_DIGITS = re.compile("(?:[0-9a-fA-F]{2})+")
 _PADDING = re.compile("={0,2}")
@@ -38,6 +40,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     - `access`: `AKIA` and at least 12 more capitals or digits.
     - `hex`: at least 32 lower-case hexadecimal digits.
     - `private_key`: base64 or hex whose bytes parse as a private key, with its PEM lines if any.
+      A whole PEM file that was encoded again, as in cluster manifests, is one too.
     - `signed_token`: a JSON Web Token whose header names an algorithm that fits its signature.
 
     Texts of any length are searched whole, and a null or empty one has no spans. Repeated rows are
@@ -81,11 +84,11 @@ def _private_keys(match: re.Match) -> Iterator[Span]:
 
 def _encoded_key_length(digits: str, offset: int) -> int:
     """How many hex or base64 digits from `offset` on are a private key; 0 if none starts there."""
-    # A DER sequence and the OpenSSH format can only begin so. Two length bytes span any real key.
-    if digits.startswith(("30", "6f70", "6F70"), offset):
+    # DER, the OpenSSH format and a PEM file can only begin so. Two length bytes span any real key.
+    if digits.startswith(("30", "6f70", "6F70", "2d2d", "2D2D"), offset):
         content = bytes.fromhex(_HEX_DIGITS.match(digits, offset, offset + 2**17)[0])
         return 2 * (private_key_length(content) or 0)
-    if digits.startswith(("M", "b3Bl"), offset):
+    if digits.startswith(("M", "b3Bl", "LS0t"), offset):
         content = decode_base64(digits[offset : offset + 2**17])
         return -(-4 * (private_key_length(content) or 0) // 3)
     return 0
@@ -113,7 +116,7 @@ _DETECTORS = (
     ),
     _Detector("access", "AKIA[A-Z0-9]{12,}", _as_matched),
     _Detector("hex", "[0-9a-f]{32,}", _as_matched),
-    _Detector("private_key", rf"(?:\\n)?{_BASE64}{{60,}}(?:{_WRAP}{_BASE64}+)*", _private_keys),
+    _Detector("private_key", rf"(?:\\n)?{_BLOCK}", _private_keys),
     _Detector("signed_token", r"(?:^|[^\w-])(e[wy][\w-]{14,}(?:\.[\w-]*){2,})", _signed_tokens),
 )
 
