@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import as_stated, edited, frame, odd_rows, prose, words_of
 from tests.support.compare import assert_rows, in_order
-from transitlake.llm import queries
+from transitlake.llm import queries, substrings
 from transitlake.llm.arrays import covered
 from transitlake.llm.shards import SHARD_BYTES
 from transitlake.llm.substrings import CROWDED_ANCHOR, long_factors, remove_repeats
@@ -55,6 +55,14 @@ def test_factors_cover_the_repeated_windows_even_if_hashes_collide(kind, texts,
     assert np.flatnonzero(covered(len(words.codes), start, start + length)).tolist() == expected
 
 
+def assert_like_brute_force(spark, docs: list[tuple], window: int) -> None:
+    found = [
+        (row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text)))
+        for row in remove_repeats(frame(spark, docs), window).collect()
+    ]
+    assert in_order(found) == in_order(brute_force(docs, window))
+
+
 def test_the_sample_matches_brute_force(spark, sample, documents):
     expected = [
         (*counts, hashlib.sha256(kept.encode()).hexdigest())
@@ -80,12 +88,25 @@ def test_repeats_are_found_across_shards_whichever_way_they_meet(spark, configur
     # The middle text is covered by two factors that overlap, each from another source.
     whole = prose(rng, 60).split()
     texts += [" ".join(whole[:40]), " ".join(whole), " ".join(whole[20:])]
-    docs = [*enumerate(texts), *odd_rows()]
-    found = [
-        (row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text)))
-        for row in remove_repeats(frame(spark, docs), window).collect()
-    ]
-    assert in_order(found) == in_order(brute_force(docs, window))
+    assert_like_brute_force(spark, [*enumerate(texts), *odd_rows()], window)
+
+
+def test_a_passage_in_every_shard_reaches_its_block_once_per_relay(spark, configure, monkeypatch):
+    rng, factor_blocks, most_copies = random.Random(2), substrings._factor_blocks, []
+
+    def counting(stretches, window):
+        copies = stretches.where("words IS NOT NULL").groupBy("block", "words").count()
+        most_copies.append(copies.agg({"count": "max"}).first()[0])
+        return factor_blocks(stretches, window)
+
+    monkeypatch.setattr(substrings, "_factor_blocks", counting)
+    passage = prose(rng, 35)
+    # The word after the passage is in two texts only, which mostly reach different relays.
+    docs = [(i, f"{prose(rng, 9)} {passage} pair{i // 2} {prose(rng, 9)}") for i in range(200)]
+    configure({SHARD_BYTES.key: sum(len(text) for _, text in docs) // 39, CROWDED_ANCHOR.key: 8})
+    assert_like_brute_force(spark, docs, 35)
+    in_relays, at_home = most_copies
+    assert in_relays < 20 and at_home <= 5
 
 
 def test_what_is_left_keeps_its_layout_and_the_spans_say_what_went(spark):

@@ -9,6 +9,8 @@ length are repeats. Every block that could give such a factor is consulted, and
    equal windows share (Schleimer et al., "Winnowing", 2003). Neighbouring windows with one anchor
    travel as one stretch of text to the block of that anchor, and are factored against it there.
    An anchor that the corpus has once sends nothing. A crowded one files each window by itself.
+3. Every shard may send the same window. If the shards are too many for one block, a crowded window
+   is first factored in one of several relay blocks, each of which passes on a single copy.
 
 Hashes only propose a source. Every factor is compared with its source word for word.
 """
@@ -33,8 +35,8 @@ from transitlake.tuning import Limit
 CROWDED_ANCHOR = Limit("spark.transitlake.llm.crowdedAnchor", 4096)
 _BLOCKS_PER_SHARD = 2
 # Words `start` to `end` of a text: with those `words` if they await factoring, else a repeat.
-_STRETCHES = "block long, key binary, start long, end long, words string"
-_REPEATS = "key binary, start long, end long"
+# A stretch in a relay block names the block that it goes `onward` to.
+_STRETCHES = "block long, onward long, key binary, start long, end long, words string"
 _CUT = "text string, n_words long, n_removed long, spans array<struct<start: long, end: long>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -62,16 +64,18 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         raise UsageError("a window must have a word")
     shards = count_shards(docs, docs.agg(F.sum(F.octet_length("text"))).first()[0])
     blocks, crowded = shards * _BLOCKS_PER_SHARD, CROWDED_ANCHOR.of(docs)
+    relays = -(-shards // max(crowded, 1))
     stretches = map_shards(
         docs,
         shards,
         lambda words: _stretch_anchors(words, window),
-        lambda shard: _factor_shard(shard, window, blocks, crowded),
+        lambda shard: _factor_shard(shard, window, blocks, crowded, relays),
         _STRETCHES,
     )
+    if relays > 1:
+        stretches = _factor_blocks(stretches, window)
     repeats = materialize(
-        stretches.groupBy("block")
-        .applyInArrow(lambda block: _factor_block(block, window), _REPEATS)
+        _factor_blocks(stretches, window)
         .groupBy("key")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     )
@@ -151,23 +155,20 @@ def _stretch_anchors(words: Words, window: int) -> np.ndarray:
     return anchors[_stretches(words, starts, anchors)[:-1]]
 
 
-def _factor_shard(shard: Shard, window: int, blocks: int, crowded: int) -> pa.Table:
+def _factor_shard(shard: Shard, window: int, blocks: int, crowded: int, relays: int) -> pa.Table:
     """The repeats that a shard shows by itself, and the stretches that other blocks must see."""
-    words = shard.words
+    words, lot = shard.words, int.from_bytes(shard.keys[0].as_py()[:7])
 
-    def rows(label: np.ndarray, start: np.ndarray, length: np.ndarray, text: pa.Array) -> pa.Table:
+    def rows(block: np.ndarray, start: np.ndarray, length: np.ndarray, **more) -> pa.Table:
         owner = words.bounds.searchsorted(start, "right") - 1
-        block, offset = (label % blocks).astype(np.int64), start - words.bounds[owner]
-        columns = [block, shard.keys.take(owner), offset, offset + length, text]
-        return pa.table(columns, names=["block", "key", "start", "end", "words"])
+        return _rows(block, shard.keys.take(owner), start - words.bounds[owner], length, **more)
 
     factors, sizes = long_factors(words, window), np.diff(words.bounds)
     copied = np.flatnonzero((shard.copies > 1) & (sizes >= window))
     start = np.append(factors.start, words.bounds[copied])
     length = np.append(factors.length, sizes[copied])
     # Known repeats only pass through a block, so any will do.
-    anywhere = np.full(len(start), int.from_bytes(shard.keys[0].as_py()[:7]))
-    repeats = rows(anywhere, start, length, pa.nulls(len(start), pa.string()))
+    repeats = rows(np.full(len(start), lot % blocks), start, length)
 
     # A window that repeats an earlier one of the shard leaves it to that one to be a reference.
     start, _, length = (values[factors.source < factors.start] for values in factors)
@@ -176,31 +177,66 @@ def _factor_shard(shard: Shard, window: int, blocks: int, crowded: int) -> pa.Ta
     frequency = shard.frequency(anchors)
     labels = np.where(frequency > crowded, words.hashes(window)[starts], anchors)
     is_sent = (frequency > 1) & ~is_echo[starts]
-    starts, labels = starts[is_sent], labels[is_sent]
+    starts, labels, frequency = starts[is_sent], labels[is_sent], frequency[is_sent]
     bounds = _stretches(words, starts, labels)
-    label, start, length = labels[bounds[:-1]], starts[bounds[:-1]], np.diff(bounds) + window - 1
-    sent = [
-        rows(label[some], start[some], length[some], _spell(words, start[some], length[some]))
-        for some in arrays.portions(length, max(len(words.codes), 1))
-    ]
+    start, length = starts[bounds[:-1]], np.diff(bounds) + window - 1
+    home = (labels[bounds[:-1]] % blocks).astype(np.int64)
+    is_relayed = (frequency[bounds[:-1]] > crowded) & (relays > 1)
+    block, onward = (home + is_relayed * (lot % relays)) % blocks, pa.array(home, mask=~is_relayed)
+
+    def send(some: slice) -> pa.Table:
+        spelled = _spell(words, start[some], length[some])
+        return rows(block[some], start[some], length[some], words=spelled, onward=onward[some])
+
+    sent = map(send, arrays.portions(length, max(len(words.codes), 1)))
     return pa.concat_tables([repeats, *sent])
 
 
+def _rows(
+    block: np.ndarray, key: pa.Array, start: np.ndarray, length: np.ndarray, **more: pa.Array
+) -> pa.Table:
+    """Known repeats or, given their `words` and where they go `onward`, stretches to factor."""
+    columns = {
+        "block": block,
+        "onward": pa.nulls(len(start), pa.int64()),
+        "key": key,
+        "start": start,
+        "end": start + length,
+        "words": pa.nulls(len(start), pa.string()),
+    }
+    return pa.table(columns | more)
+
+
 def _spell(words: Words, start: np.ndarray, length: np.ndarray) -> pa.Array:
     spellings = words.vocabulary.take(words.codes[arrays.ranges(start, length)])
     return pc.binary_join(arrays.to_lists(spellings, arrays.bounds_of(length)), " ")
 
 
+def _factor_blocks(stretches: DataFrame, window: int) -> DataFrame:
+    blocks = stretches.groupBy("block")
+    return blocks.applyInArrow(lambda block: _factor_block(block, window), _STRETCHES)
+
+
 def _factor_block(block: pa.Table, window: int) -> pa.Table:
-    """The repeats among the stretches of one reference block, with those already known."""
+    """The repeats among a reference block's stretches, those already known, and what it relays."""
     is_known = block["words"].is_null()
     stretches = block.filter(pc.invert(is_known))
     words = Words.of(stretches["words"].combine_chunks())
     factors = long_factors(words, window)
     owner = words.bounds.searchsorted(factors.start, "right") - 1
     start = stretches["start"].to_numpy()[owner] + factors.start - words.bounds[owner]
-    found = {"key": stretches["key"].take(owner), "start": start, "end": start + factors.length}
-    return pa.concat_tables([pa.table(found), block.select(list(found)).filter(is_known)])
+    here = np.full(len(start), block["block"][0].as_py())
+    found = _rows(here, stretches["key"].take(owner), start, factors.length)
+    return pa.concat_tables([found, block.filter(is_known), _passed_on(stretches)])
+
+
+def _passed_on(stretches: pa.Table) -> pa.Table:
+    """One copy of each relayed stretch. Any others have just been found to repeat it."""
+    relayed = stretches.filter(stretches["onward"].is_valid())
+    relayed = relayed.sort_by([("key", "ascending"), ("start", "ascending")])
+    firsts = relayed.take(pc.index_in(relayed["words"].unique(), relayed["words"].combine_chunks()))
+    start, end = firsts["start"].to_numpy(), firsts["end"].to_numpy()
+    return _rows(firsts["onward"], firsts["key"], start, end - start, words=firsts["words"])
 
 
 def _cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
