@@ -9,7 +9,7 @@ from tests.support.compare import assert_rows
 from transitlake.errors import UsageError
 from transitlake.llm import jaccard, queries
 from transitlake.llm.jaccard import BLOCK_TEXTS, drop_near_duplicates, jaccard_join
-from transitlake.llm.shards import SHARD_BYTES
+from transitlake.llm.shards import BAND_SHARDS, SHARD_BYTES
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -56,6 +56,12 @@ def test_many_shards_and_tiles_lose_no_link_and_count_none_twice(spark, configur
     assert_rows(found, brute_force(docs, percent, length))
 
 
+def test_shards_in_several_bands_lose_no_link(spark, configure):
+    configure({SHARD_BYTES.key: 20_000, BAND_SHARDS.key: 8})
+    docs = tangled_corpus()
+    assert_rows(jaccard_join(frame(spark, docs)), brute_force(docs))
+
+
 def test_pages_of_one_template_take_no_work_for_each_pair(spark, configure, monkeypatch):
     configure({BLOCK_TEXTS.key: 10})
     rng, tiles, rows_in_tiles = random.Random(3), jaccard._tiles, []

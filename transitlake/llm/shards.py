@@ -3,6 +3,9 @@
 A corpus has about as many hashes of word runs as words, too many to shuffle one to a row. So each
 shard sends its tallies in packed form to the tasks that own those hashes, and gets back the totals
 of the few that occur more than once. However common a hash is, a shard sends it once.
+
+With very many shards, packets would hold a single hash, and a common hash would crowd its owner.
+So shards form bands, whose tallies are merged by relays on the way there and split on the way back.
 """
 
 from collections import Counter
@@ -22,7 +25,10 @@ from transitlake.tuning import Limit
 
 # Bytes of text to a shard. A task needs about 40 times as much; larger shards pack tallies better.
 SHARD_BYTES = Limit("spark.transitlake.llm.shardBytes", 2 * 1024 * 1024)
+# A task takes packets from at most this many shards.
+BAND_SHARDS = Limit("spark.transitlake.llm.bandShards", 16_384)
 _SHARDS_PER_COUNTER = 4
+_MAX_COUNT = 2**32 - 1
 _SENT = pa.schema({"key": pa.binary(), "copies": pa.int64(), "body": pa.binary()})
 _TALLIES = "shard long, counter long, marks binary, counts binary"
 
@@ -53,36 +59,21 @@ def map_shards(
     schema: str,
 ) -> DataFrame:
     """Count `hashes_of` all distinct texts, then do `work` on each shard. Texts move only once."""
-    counters = shards // _SHARDS_PER_COUNTER + 1
+    counters, bands = shards // _SHARDS_PER_COUNTER + 1, -(-shards // BAND_SHARDS.of(docs))
 
     def slots(hashes: np.ndarray) -> np.ndarray:
         """The counter that owns each hash in the high half, and its mark there in the low half."""
         return ((hashes >> 32) % counters << 32) | (hashes & 0xFFFFFFFF)
 
     def send(texts: pa.Table) -> pa.Table:
-        found, counts = tally(slots(hashes_of(_words(texts))))
-        bounds = runs(found >> 32)
-        return pa.table(
-            {
-                "shard": pa.repeat(texts["shard"][0], len(bounds) - 1),
-                "counter": (found[bounds[:-1]] >> 32).astype(np.int64),
-                "marks": to_binary(found.astype(np.uint32), bounds),
-                "counts": to_binary(counts.astype(np.uint32), bounds),
-            }
-        )
+        return _pack(texts["shard"][0], *tally(slots(hashes_of(_words(texts)))), bands)
 
     def finish(texts: pa.Table, replies: pa.Table) -> pa.Table:
         # A task that is run again must give the same rows, in whatever order its input comes.
-        texts, replies = texts.sort_by("key"), replies.sort_by("counter")
-        marks, bounds = from_binary(replies["marks"], np.uint32)
-        counter = np.repeat(replies["counter"].to_numpy().astype(np.uint64), np.diff(bounds))
-        repeated = np.append(counter << 32 | marks, np.uint64(2**64 - 1))
-        totals = np.append(from_binary(replies["counts"], np.uint32)[0], 1)
+        texts = texts.sort_by("key")
 
         def frequency(hashes: np.ndarray) -> np.ndarray:
-            wanted = slots(hashes)
-            nearest = repeated.searchsorted(wanted)
-            return np.where(repeated[nearest] == wanted, totals[nearest], 1)
+            return _totals(slots(hashes), replies, bands)
 
         keys = texts["key"].combine_chunks().cast(pa.binary())
         return work(Shard(keys, texts["copies"].to_numpy(), _words(texts), frequency))
@@ -97,11 +88,66 @@ def map_shards(
         .groupBy("shard")
     )
     tallies = distinct.applyInArrow(lambda texts: _lean(send(texts)), _TALLIES)
-    totals = tallies.groupBy("counter").applyInArrow(lambda own: _lean(_add_up(own)), _TALLIES)
+    totals = _count(tallies) if bands == 1 else _count_through_relays(tallies, bands)
     together = distinct.cogroup(totals.groupBy("shard"))
     return together.applyInArrow(lambda texts, replies: _lean(finish(texts, replies)), schema)
 
 
+def _count(tallies: DataFrame) -> DataFrame:
+    return tallies.groupBy("counter").applyInArrow(lambda own: _lean(_add_up(own)), _TALLIES)
+
+
+def _count_through_relays(tallies: DataFrame, bands: int) -> DataFrame:
+    """A relay serves one band and `bands` counters, to which it looks like a single shard."""
+
+    def merge(packets: pa.Table) -> pa.Table:
+        found, places = np.unique(_unpack(packets, bands)[0], return_inverse=True)
+        counts = np.bincount(places, from_binary(packets["counts"], np.uint32)[0])
+        return _pack(packets["relay"][0], found, np.minimum(counts, _MAX_COUNT), 1)
+
+    def answer(packets: pa.Table, replies: pa.Table) -> pa.Table:
+        slots, bounds = _unpack(packets, bands)
+        return _reply(packets, slots, bounds, _totals(slots, replies, 1))
+
+    relay = F.col("counter") * bands + F.col("shard") % bands
+    relays = tallies.withColumn("relay", relay).repartition("relay").groupBy("relay")
+    totals = _count(relays.applyInArrow(lambda packets: _lean(merge(packets)), _TALLIES))
+    together = relays.cogroup(totals.groupBy("shard"))
+    return together.applyInArrow(lambda packets, replies: _lean(answer(packets, replies)), _TALLIES)
+
+
+def _pack(sender: pa.Scalar, slots: np.ndarray, counts: np.ndarray, reach: int) -> pa.Table:
+    """Sorted slots in one packet for every `reach` counters. One counter needs only the marks."""
+    receivers = (slots >> 32) // reach
+    bounds = runs(receivers)
+    return pa.table(
+        {
+            "shard": pa.repeat(sender, len(bounds) - 1),
+            "counter": receivers[bounds[:-1]].astype(np.int64),
+            "marks": to_binary(slots.astype(np.uint32) if reach == 1 else slots, bounds),
+            "counts": to_binary(counts.astype(np.uint32), bounds),
+        }
+    )
+
+
+def _unpack(packets: pa.Table, reach: int) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of the packets, and their bounds."""
+    if reach > 1:
+        return from_binary(packets["marks"], np.uint64)
+    marks, bounds = from_binary(packets["marks"], np.uint32)
+    counter = np.repeat(packets["counter"].to_numpy().astype(np.uint64), np.diff(bounds))
+    return counter << 32 | marks, bounds
+
+
+def _totals(slots: np.ndarray, replies: pa.Table, reach: int) -> np.ndarray:
+    """The total of each slot, which is 1 unless the replies have it."""
+    replies = replies.sort_by("counter")
+    repeated = np.append(_unpack(replies, reach)[0], np.uint64(2**64 - 1))
+    totals = np.append(from_binary(replies["counts"], np.uint32)[0], 1)
+    nearest = repeated.searchsorted(slots)
+    return np.where(repeated[nearest] == slots, totals[nearest], 1)
+
+
 def _lean(result: pa.Table) -> pa.Table:
     release_memory()
     return result
@@ -130,7 +176,6 @@ def _words(texts: pa.Table) -> Words:
 
 
 def _add_up(tallies: pa.Table) -> pa.Table:
-    """Return to each shard those of its marks that occur more than once, with their totals."""
     marks, bounds = from_binary(tallies["marks"], np.uint32)
     counts, _ = from_binary(tallies["counts"], np.uint32)
     # Sorting marks with their positions attached is several times faster than an indirect sort.
@@ -138,14 +183,19 @@ def _add_up(tallies: pa.Table) -> pa.Table:
     order, equal = ordered.astype(np.uint32), runs(ordered >> 32)
     sums = np.diff(bounds_of(counts[order])[equal])
     totals = np.empty(len(marks), np.uint32)
-    totals[order] = np.repeat(np.minimum(sums, 2**32 - 1), np.diff(equal))
+    totals[order] = np.repeat(np.minimum(sums, _MAX_COUNT), np.diff(equal))
+    return _reply(tallies, marks, bounds, totals)
+
+
+def _reply(sent: pa.Table, marks: np.ndarray, bounds: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """Return to each sender those of its marks that occur more than once, with their totals."""
     repeated = np.flatnonzero(totals > 1)
     bounds = repeated.searchsorted(bounds)
     return pa.table(
         {
-            "shard": tallies["shard"],
-            "counter": tallies["counter"],
+            "shard": sent["shard"],
+            "counter": sent["counter"],
             "marks": to_binary(marks[repeated], bounds),
-            "counts": to_binary(totals[repeated], bounds),
+            "counts": to_binary(totals[repeated].astype(np.uint32), bounds),
         }
     )
