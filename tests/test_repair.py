@@ -9,9 +9,13 @@ from tests.support import by_hand
 from tests.support.compare import assert_rows, of_query, rows
 from tests.support.files import AWKWARD_CELLS
 from tests.support.messy import messy_tables
+from tests.support.tables import records
+from transitlake.operators import joins
 from transitlake.plans.layers import FEED_TABLES, seeded_warehouse
 from transitlake.quality import repair
+from transitlake.quality.queries import clean_feed_export
 from transitlake.schemas import FEED_COLUMNS
+from transitlake.storage.scratch import save
 from transitlake.storage.warehouse import Change
 
 KEYS = {
@@ -73,3 +77,27 @@ def test_awkward_cells_survive_and_a_second_repair_changes_nothing(spark, folder
     assert_rows(warehouse.table("export.routes"), routes)
     assert rows(warehouse.table(repair.QUARANTINE)) == []
     assert len(warehouse.table("export.trips").inputFiles()) == 1
+
+
+def test_few_sound_rows_are_stored_to_be_judged(spark, folder_of, monkeypatch):
+    sound = [(f"t{n // 100}", f"s{n % 10}", str(n % 100)) for n in range(5000)]
+    faulty = [("t1", "s0", " +01"), ("t2", "gone", "2"), ("gone", "s1", "1"), ("t3", None, "200")]
+    faulty += [("t4", "s1", "n/a"), ("t5", "", "200")]
+    folder = folder_of(
+        raw_routes=records("route_id", ("r",)),
+        raw_stops=records("stop_id", *((f"s{n}",) for n in range(10))),
+        raw_trips=records("route_id trip_id", *(("r", f"t{n}") for n in range(50))),
+        raw_stop_times=records("trip_id stop_id stop_sequence", *sound, *faulty),
+    )
+    stored = []
+
+    def counting(table):
+        saved = save(table)
+        stored.append(saved.metrics["count"])
+        return saved
+
+    monkeypatch.setattr(repair, "save", counting)
+    # So small a sieve also catches some sound rows, which must be kept all the same.
+    monkeypatch.setattr(joins, "_SIEVE_WORDS", 2)
+    assert_rows(clean_feed_export(spark, folder), repaired(folder))
+    assert sum(stored) < len(sound) / 2

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.errors import RejectedInput
-from transitlake.llm.routing import sift, thin_out
+from transitlake.llm.routing import thin_out
 from transitlake.llm.text import text_or_empty
-from transitlake.operators.joins import look_up
+from transitlake.operators.joins import look_up, sift
 from transitlake.storage.folders import Folder
 from transitlake.storage.scratch import materialize, save, scratch_folder
 from transitlake.streaming.state import start_with_state_on_disk

@@ -3,10 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlake.operators.joins import look_up
+from transitlake.operators.joins import look_up, sift
 
-# A sieve has at most this many rows of two longs, whatever it is made from, so it is broadcast.
-_SIEVE_WORDS = 2**19
 _COPIES_AT_ONCE = 10_000
 
 
@@ -14,21 +12,6 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def sift(rows: DataFrame, table: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Part `rows`, without a shuffle, into those whose key may be in `table` and all others.
-
-    The test is a bit map of fixed size. The more keys it holds, the more rows are let through in
-    vain, but none is ever missed.
-    """
-    bit = F.pmod(F.xxhash64(key), 64 * _SIEVE_WORDS).cast("int")
-    word, mask = F.shiftright(bit, 6), F.call_function("shiftleft", F.lit(1).cast("long"), bit % 64)
-    sieve = table.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
-    may_match = F.coalesce(F.col("_bits").bitwiseAND(mask), F.lit(0)) != 0
-    candidates, others = marked.where(may_match), marked.where(~may_match)
-    return candidates.select(rows.columns), others.select(rows.columns)
-
-
 def attach(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """A left join to a stored `table` in which most rows without a match stay where they are."""
     candidates, others = sift(rows, table, key)

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.parsing import read_int
-from transitlake.operators.joins import look_up
+from transitlake.operators.joins import look_up, sift
 from transitlake.schemas import FEED_COLUMNS
 from transitlake.sources.downloads import binary_files
 from transitlake.sources.feed import read_member
@@ -33,15 +33,22 @@ def export_clean_feed(warehouse: Warehouse) -> None:
     A row's `reason` is the first that applies: it has `no_key`; it is an `orphan` of a row that is
     missing or was itself removed; or it is a `repeat` of a key whose least row stays. A stop whose
     station is gone stays, without it. Nothing else is changed, so a second repair changes nothing.
+
+    Faults are first looked for among the ids alone. Only the rows that may have one are shuffled
+    and stored to be judged; all others go straight from the bronze table into the export.
     """
     stored = warehouse.tables(*(f"bronze.{name}" for name in _KEYS))
-    kept, removed, scratch = {}, [], []
+    kept, kept_ids, removed, scratch = {}, {}, [], []
     try:
         for name, rows in zip(_KEYS, stored):
-            judged = _judged(rows, name, kept)
-            winners = _least_of_each_key(judged.rows, name)
-            scratch += [judged, winners]
-            kept[name] = winners.rows.drop("row")
+            scratch.append(suspects := _suspects(rows, name, kept_ids))
+            doubtful, sound = _sifted(rows.select(*FEED_COLUMNS[name]), name, suspects.rows)
+            scratch.append(judged := _judged(doubtful, name, kept_ids))
+            scratch.append(winners := _least_of_each_key(judged.rows, name))
+            kept[name] = sound.union(winners.rows.drop("row"))
+            if any(name in parents for parents in _REFERENCES.values()):
+                scratch.append(ids := save(kept[name].select(*_KEYS[name])))
+                kept_ids[name] = ids.rows
             # Rows are told apart by their numbers, so that no repeated key is a hot one.
             losers = judged.rows.join(winners.rows, "row", "left_anti")
             removed.append(as_cells(losers, name, F.coalesce("fault", F.lit("repeat"))))
@@ -74,9 +81,42 @@ def _key(name: str) -> list[Column]:
     ]
 
 
+def _lacks_key(name: str) -> Column:
+    return reduce(or_, map(F.isnull, _key(name)))
+
+
+def _key_hash(name: str) -> Column:
+    """A hash of a member's key, also in a row that refers to it; null if a part is lacking."""
+    return F.when(~_lacks_key(name), F.xxhash64(*_key(name)))
+
+
+def _suspects(rows: DataFrame, name: str, kept: dict[str, DataFrame]) -> Saved:
+    """The `hash` of each key that is lacking or repeated, and of each broken reference.
+
+    `member` says whose key it is. Keys that share a hash look repeated until they are judged.
+    """
+    counts = rows.groupBy(_key_hash(name).alias("hash")).count()
+    found = counts.where("hash IS NULL OR count > 1").select(F.lit(name).alias("member"), "hash")
+    for parent in _REFERENCES.get(name, ()):
+        (column,) = _KEYS[parent]
+        lost = rows.select(column).distinct().join(kept[parent], column, "left_anti")
+        found = found.union(lost.select(F.lit(parent), _key_hash(parent)))
+    return save(found)
+
+
+def _sifted(rows: DataFrame, name: str, suspects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may be removed, with all others of their keys, and those that surely stay."""
+    doubtful = []
+    for member in (*_REFERENCES.get(name, ()), name):
+        hashes = suspects.where(F.col("member") == member)
+        caught, rows = sift(rows.withColumn("hash", _key_hash(member)), hashes, "hash")
+        doubtful.append(caught)
+    return reduce(DataFrame.union, doubtful).drop("hash"), rows.drop("hash")
+
+
 def _judged(rows: DataFrame, name: str, kept: dict[str, DataFrame]) -> Saved:
     """Each row with a number of its own and its `fault`, if it has one by itself."""
-    fault = F.when(reduce(or_, map(F.isnull, _key(name))), "no_key")
+    fault = F.when(_lacks_key(name), "no_key")
     for parent in _REFERENCES.get(name, ()):
         (column,) = _KEYS[parent]
         rows = look_up(rows, kept[parent].select(column, F.lit(True).alias(parent)), column, "left")
