@@ -11,11 +11,13 @@ from transitlake.operators.skew import split_hot_keys
 from transitlake.plans import bronze, gold, silver
 from transitlake.plans.manifest import listed_files, write_manifest
 from transitlake.registry import QUERIES
+from transitlake.schedule.access import route_accessibility
+from transitlake.schedule.timetable import trip_visits
 from transitlake.sources.catalog import ALL_YEARS, DELAY
 from transitlake.sources.feed import read_feed
 from transitlake.sources.landing import Landing
 from transitlake.sources.tables import read_table
-from transitlake.tuning import MAX_GROUP_ROWS
+from transitlake.tuning import MAX_GROUP_ROWS, ROWS_PER_TASK
 
 
 @pytest.fixture
@@ -115,3 +117,40 @@ def test_a_hot_key_is_found_and_no_row_is_lost(spark):
     ordinary, hot = split_hot_keys(with_a_hot_key(spark, size), "key")
     assert hot.groupBy("key").count().collect() == [(0, size // 3)]
     assert ordinary.count() == size - size // 3
+
+
+def small_feed(spark) -> tuple[DataFrame, DataFrame]:
+    """400 trips of two routes, and their 8,000 stop times: each goes twice round ten stops."""
+    trips = spark.range(400).selectExpr(
+        "string(id % 2) AS route_id", "string(id) AS trip_id", "'1' AS wheelchair_accessible"
+    )
+    return trips, spark.range(8000).selectExpr(
+        "string(id div 20) AS trip_id",
+        "string(id % 10) AS stop_id",
+        "string(id % 20) AS stop_sequence",
+        "'8:00:00' AS arrival_time",
+        "'8:00:00' AS departure_time",
+    )
+
+
+def rows_by_task(rows: DataFrame) -> list[int]:
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_visits_meet_their_trips_in_tasks_of_bounded_size(spark, configure, explain):
+    configure({ROWS_PER_TASK.key: 500})
+    trips, stop_times = small_feed(spark)
+    stops = spark.range(5).selectExpr(
+        "string(id) AS stop_id", "'1' AS wheelchair_boarding", "string(NULL) AS parent_station"
+    )
+    access = route_accessibility(trips, stops, stop_times)
+    assert sorted(access.collect()) == [(route, 200, 200, 10, 5, 0.5) for route in "01"]
+    assert "BroadcastHashJoin [trip_id" not in explain(access)
+    assert max(rows_by_task(trip_visits(stop_times))) <= 500
+
+
+def test_the_visits_of_a_hot_trip_are_shared_among_tasks(spark, configure):
+    configure({ROWS_PER_TASK.key: 500, MAX_GROUP_ROWS.key: 100})
+    calls = with_a_hot_key(spark, 6000).toDF("trip_id", "stop_id")
+    counts = rows_by_task(trip_visits(calls.union(calls)))
+    assert sum(counts) == 6000 and max(counts) <= 500

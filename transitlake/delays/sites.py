@@ -10,10 +10,10 @@ from transitlake.delays.records import delay_records
 from transitlake.functions.numeric import sum_or_zero
 from transitlake.functions.parsing import read_int
 from transitlake.functions.text import trimmed
-from transitlake.operators.fields import distinct_complete
 from transitlake.operators.joins import look_up, tiled_join
 from transitlake.operators.sequences import accumulated
 from transitlake.schedule.routes import served_stops
+from transitlake.schedule.timetable import trip_visits
 from transitlake.storage.scratch import materialize
 
 
@@ -27,7 +27,7 @@ def delay_rates(raw_delay: DataFrame, raw_stops: DataFrame, stop_times: DataFram
         F.sum(read_int("min_delay")).alias("minutes")
     )
     logged = spelling_places(raw_delay, stops).where("stop_id IS NOT NULL")
-    visits = distinct_complete(stop_times, "stop_id", "trip_id").groupBy("stop_id").count()
+    visits = trip_visits(stop_times).groupBy("stop_id").count()
     return (
         stops.select("own_id", "stop_id", "place")
         .distinct()

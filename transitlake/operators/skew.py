@@ -1,11 +1,13 @@
 """Telling hot keys from ordinary ones, so that each kind gets the plan that suits it."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.operators.fields import complete
 from transitlake.storage.scratch import materialize
-from transitlake.tuning import MAX_GROUP_ROWS
+from transitlake.tuning import MAX_GROUP_ROWS, ROWS_PER_TASK
 
 # Sizes are judged by this many rows of a key at the limit, which is right to about a tenth.
 _ROWS_TO_JUDGE_BY = 100
@@ -26,3 +28,15 @@ def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | No
         return rows, None
     hot = materialize(hot)
     return rows.join(hot, key, "left_anti"), rows.join(hot, key)
+
+
+def spread(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Partition up to `count` rows by keys that aren't hot, at most about `ROWS_PER_TASK` each.
+
+    Adaptive execution sizes tasks by compressed bytes, and so gives each millions of short rows,
+    which take ten times as much memory. It leaves a stated number of partitions as it is.
+    """
+    tasks = ceil(count / ROWS_PER_TASK.of(rows))
+    if tasks <= 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)

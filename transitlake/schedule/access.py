@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.numeric import sum_where
 from transitlake.functions.parsing import read_int
-from transitlake.operators.fields import complete, distinct_complete
-from transitlake.operators.joins import join_smaller, look_up
+from transitlake.operators.fields import complete
+from transitlake.operators.joins import look_up
+from transitlake.schedule.timetable import trip_visits
 
 
 def route_accessibility(trips: DataFrame, stops: DataFrame, stop_times: DataFrame) -> DataFrame:
@@ -20,9 +21,10 @@ def route_accessibility(trips: DataFrame, stops: DataFrame, stop_times: DataFram
         .agg(_stated_access("wheelchair_accessible").alias("by_vehicle"))
     )
     step_free_visits = sum_where(F.col("at_stop"), "accessible_visits")
+    # Visits already lie by trip. Going by compressed sizes, Spark might broadcast either side.
     at_stops = (
-        distinct_complete(stop_times, "trip_id", "stop_id")
-        .transform(join_smaller, runs, "trip_id")
+        trip_visits(stop_times)
+        .join(runs.hint("merge"), "trip_id")
         .groupBy("route_id", "stop_id")
         .agg(F.count("*").alias("visits"), F.count_if("by_vehicle").alias("accessible_visits"))
         .transform(look_up, _stop_access(stops), "stop_id", "left")

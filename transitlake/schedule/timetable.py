@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.numeric import floor_div
 from transitlake.functions.parsing import read_decimal, read_feed_time, read_int
-from transitlake.operators.fields import read_fields
+from transitlake.operators.fields import complete, read_fields
 from transitlake.operators.sequences import sequenced
+from transitlake.operators.skew import split_hot_keys, spread
 
 # The services that run every week, with their days from Monday = 0. All others are special.
 WEEKDAY_SERVICE = "1"
@@ -40,6 +41,18 @@ def trip_calls(stop_times: DataFrame, optional: Sequence[str] = ()) -> DataFrame
     return stop_time_fields(stop_times, "trip_id", "stop_sequence", "stop_id", optional=optional)
 
 
+def trip_visits(stop_times: DataFrame) -> DataFrame:
+    """The distinct pairs of `trip_id` and `stop_id`, partitioned by trip unless a trip is hot."""
+    count = stop_times.count()
+    calls = complete(stop_times.select("trip_id", "stop_id"), "stop_id")
+    ordinary, hot = split_hot_keys(calls, "trip_id")
+    # Few pairs repeat, so merging them before the shuffle would fill memory and save little.
+    visits = spread(ordinary, count, "trip_id").distinct()
+    if hot is None:
+        return visits
+    return visits.union(spread(hot.select(*calls.columns), count, *calls.columns).distinct())
+
+
 def trip_links(stop_times: DataFrame) -> DataFrame:
     """A row of `trip_id`, `from_stop` and `to_stop` for every move between two different stops."""
     calls = sequenced(stop_times, "trip_id", trip_calls, ["stop_sequence", "stop_id"], "stop_id")
