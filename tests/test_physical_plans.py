@@ -12,7 +12,8 @@ from transitlake.plans import bronze, gold, silver
 from transitlake.plans.manifest import listed_files, write_manifest
 from transitlake.registry import QUERIES
 from transitlake.schedule.access import route_accessibility
-from transitlake.schedule.timetable import trip_visits
+from transitlake.schedule.routes import overlaps
+from transitlake.schedule.timetable import filled_times, trip_links, trip_visits
 from transitlake.sources.catalog import ALL_YEARS, DELAY
 from transitlake.sources.feed import read_feed
 from transitlake.sources.landing import Landing
@@ -154,3 +155,18 @@ def test_the_visits_of_a_hot_trip_are_shared_among_tasks(spark, configure):
     calls = with_a_hot_key(spark, 6000).toDF("trip_id", "stop_id")
     counts = rows_by_task(trip_visits(calls.union(calls)))
     assert sum(counts) == 6000 and max(counts) <= 500
+
+
+@pytest.mark.parametrize(("in_order", "size"), [(trip_links, 7600), (filled_times, 8000)])
+def test_calls_are_put_in_order_in_tasks_of_bounded_size(spark, configure, in_order, size):
+    configure({ROWS_PER_TASK.key: 500})
+    counts = rows_by_task(in_order(small_feed(spark)[1]))
+    assert sum(counts) == size and max(counts) < 1000
+
+
+def test_links_meet_their_trips_where_they_lie(spark, configure, explain, monkeypatch):
+    configure({ROWS_PER_TASK.key: 500})
+    monkeypatch.setattr("transitlake.schedule.routes.materialize", lambda rows: rows)
+    shared = overlaps(*small_feed(spark))
+    assert "BroadcastHashJoin [trip_id" not in explain(shared)
+    assert shared.collect() == [("0", "1", 10, 1.0)]

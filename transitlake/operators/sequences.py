@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from transitlake.operators.skew import split_hot_keys
+from transitlake.operators.skew import split_hot_keys, spread
 from transitlake.storage.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -78,8 +78,8 @@ def sequenced(
 
     ordinary, hot = split_hot_keys(source, key)
     # Ordinary groups are small enough to shuffle unmerged; one sort then both merges and orders.
-    rows = merged(prepare(ordinary).repartition(key)) if merge else prepare(ordinary)
-    whole = _neighbours_within(rows, [key], order, value)
+    rows = spread(prepare(ordinary), source.count(), key)
+    whole = _neighbours_within(merged(rows) if merge else rows, [key], order, value)
     if hot is None:
         return whole
     hot_rows = merged(prepare(hot.select(*source.columns)))

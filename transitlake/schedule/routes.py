@@ -74,7 +74,8 @@ def overlaps(trips: DataFrame, stop_times: DataFrame) -> DataFrame:
     """
     link = ["from_stop", "to_stop"]
     runs = distinct_complete(trips, "route_id", "trip_id")
-    moves = join_smaller(trip_links(stop_times), runs, "trip_id")
+    # Links already lie by trip, so a broadcast would give every task all runs for nothing.
+    moves = join_smaller(trip_links(stop_times), runs.hint("merge"), "trip_id")
     links = materialize(moves.select("route_id", *link).distinct())
     sizes = links.groupBy("route_id").count()
     shared = (
