@@ -17,6 +17,7 @@ from transitlake.quality.queries import clean_feed_export
 from transitlake.schemas import FEED_COLUMNS
 from transitlake.storage.scratch import save
 from transitlake.storage.warehouse import Change
+from transitlake.tuning import MAX_GROUP_ROWS, ROWS_PER_TASK
 
 KEYS = {
     "routes": ["route_id"],
@@ -101,3 +102,10 @@ def test_few_sound_rows_are_stored_to_be_judged(spark, folder_of, monkeypatch):
     monkeypatch.setattr(joins, "_SIEVE_WORDS", 2)
     assert_rows(clean_feed_export(spark, folder), repaired(folder))
     assert sum(stored) < len(sound) / 2
+
+
+def test_hot_keys_are_repaired_like_any_other(spark, folder_of, configure):
+    configure({MAX_GROUP_ROWS.key: 2, ROWS_PER_TASK.key: 50})
+    ids = ["hot", None, ""] * 30 + ["twice"] * 2 + [str(number) for number in range(100)]
+    folder = folder_of(raw_routes=records("route_id route_desc", *zip(ids, map(str, range(200)))))
+    assert_rows(clean_feed_export(spark, folder), repaired(folder))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.parsing import read_int
 from transitlake.operators.joins import look_up, sift
+from transitlake.operators.skew import split_hot_keys, spread
 from transitlake.schemas import FEED_COLUMNS
 from transitlake.sources.downloads import binary_files
 from transitlake.sources.feed import read_member
@@ -86,8 +87,8 @@ def _lacks_key(name: str) -> Column:
 
 
 def _key_hash(name: str) -> Column:
-    """A hash of a member's key, also in a row that refers to it; null if a part is lacking."""
-    return F.when(~_lacks_key(name), F.xxhash64(*_key(name)))
+    """A hash of a member's key, also in a row that refers to it; 0 if a part is lacking."""
+    return F.when(_lacks_key(name), 0).otherwise(F.xxhash64(*_key(name)))
 
 
 def _suspects(rows: DataFrame, name: str, kept: dict[str, DataFrame]) -> Saved:
@@ -95,11 +96,14 @@ def _suspects(rows: DataFrame, name: str, kept: dict[str, DataFrame]) -> Saved:
 
     `member` says whose key it is. Keys that share a hash look repeated until they are judged.
     """
-    counts = rows.groupBy(_key_hash(name).alias("hash")).count()
-    found = counts.where("hash IS NULL OR count > 1").select(F.lit(name).alias("member"), "hash")
+    ordinary, hot = split_hot_keys(rows.select(_key_hash(name).alias("hash")), "hash")
+    counts = spread(ordinary, rows.count(), "hash").groupBy("hash").count()
+    if hot is not None:
+        counts = counts.union(hot.groupBy("hash").count())
+    found = counts.where("hash = 0 OR count > 1").select(F.lit(name).alias("member"), "hash")
     for parent in _REFERENCES.get(name, ()):
         (column,) = _KEYS[parent]
-        lost = rows.select(column).distinct().join(kept[parent], column, "left_anti")
+        lost = rows.select(column).distinct().join(kept[parent].hint("merge"), column, "left_anti")
         found = found.union(lost.select(F.lit(parent), _key_hash(parent)))
     return save(found)
 
