@@ -4,6 +4,7 @@ import hashlib
 import io
 import json
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -17,11 +18,13 @@ from tests.support.publisher import Publisher
 from transitlake.errors import RejectedInput
 from transitlake.plans import runner
 from transitlake.plans.manifest import read_manifest, write_manifest
-from transitlake.sources import pieces
+from transitlake.sources import checksums, pieces
 from transitlake.sources.delay_logs import read_delay_logs
-from transitlake.sources.downloads import INDEX
+from transitlake.sources.downloads import INDEX, binary_files
 from transitlake.sources.landing import Landing
 from transitlake.sources.packing import pack
+from transitlake.sources.workbooks import ZIP_SIGNATURE
+from transitlake.storage.folders import Folder
 from transitlake.tuning import PIECE_BYTES
 
 RNG = random.Random(0)
@@ -51,6 +54,89 @@ def test_a_file_is_only_cut_between_records(has_mark, text, max_bytes):
     assert checksum == hashlib.sha256(content).hexdigest()
 
 
+def cut_in_turns(content: bytes, max_bytes: int, turn_bytes: int) -> tuple[list, str]:
+    cuts, checksum = [pieces._Cut()], None
+    while checksum is None:
+        found, checksum = pieces._cut(io.BytesIO(content), max_bytes, turn_bytes, cuts.pop())
+        cuts += found
+    return cuts, checksum
+
+
+@settings(deadline=None, database=None)
+@given(
+    st.sampled_from([b"", BOM, ZIP_SIGNATURE]),
+    st.text('a,"\r\n', max_size=200),
+    st.integers(1, 12),
+    st.integers(1, 40),
+)
+def test_turns_change_neither_cuts_nor_checksum(first_bytes, text, max_bytes, turn_bytes):
+    content = first_bytes + text.encode()
+    cuts, _ = pieces._cut(io.BytesIO(content), max_bytes)
+    checksum = hashlib.sha256(content).hexdigest()
+    assert cut_in_turns(content, max_bytes, turn_bytes) == (cuts, checksum)
+
+
+def test_a_record_too_long_to_hold_is_still_checksummed(monkeypatch):
+    monkeypatch.setattr(pieces, "_MAX_UNCUT_BYTES", 30)
+    content = b'Line\n1\n"' + b"2\n" * 100
+    cuts, checksum = cut_in_turns(content, 10, 20)
+    assert [(cut.start, cut.end) for cut in cuts] == [(0, 7), (7, len(content))]
+    assert checksum == hashlib.sha256(content).hexdigest()
+
+
+def test_a_file_that_changed_between_turns_is_refused():
+    cuts, _ = pieces._cut(io.BytesIO(b"Line\n12345\n6\n"), 8, 8)
+    with pytest.raises(RejectedInput, match="log.csv has changed while it was checksummed"):
+        pieces._cut(io.BytesIO(b"Line\n92345\n6\n"), 8, 8, cuts[-1], "log.csv")
+
+
+def test_a_checksum_that_cannot_pause_is_taken_in_one_turn(monkeypatch):
+    monkeypatch.setattr(checksums, "_openssl", lambda: None)
+    content = b"Line\n" + b"1\n" * 100
+    cuts, checksum = pieces._cut(io.BytesIO(content), 10, 20)
+    assert (cuts[-1].end, checksum) == (len(content), hashlib.sha256(content).hexdigest())
+
+
+def test_no_task_reads_a_large_file_whole(spark, monkeypatch, tmp_path):
+    logs = {f"{count}.csv": b"Station\n" + b'"two\nlines"\n' * count for count in (100, 300)}
+    root, notes = Folder.at(spark, tmp_path), tmp_path / "bytes by task"
+    (tmp_path / "logs").mkdir()
+    for name, content in logs.items():
+        (tmp_path / "logs" / name).write_bytes(content)
+
+    def noting_bytes_read(batches, **limits):
+        sizes = []
+
+        class Noted(io.FileIO):
+            def read(self, size):
+                sizes.append(len(chunk := super().read(size)))
+                return chunk
+
+        with pytest.MonkeyPatch.context() as in_task:
+            in_task.setattr(pieces, "_open", lambda uri: Noted(uri.removeprefix("file:")))
+            yield from pieces._find_cuts(batches, **limits)
+        with notes.open("a") as sink:
+            sink.write(f"{sum(sizes)}\n")
+
+    monkeypatch.setattr(pieces, "_find_cuts", noting_bytes_read)
+    files = pieces.of_any_size(binary_files(spark, root, root.child("logs").uri), 100)
+    assert_rows(
+        files.select("name", "piece.size", "piece.checksum").distinct(),
+        [(name, len(log), hashlib.sha256(log).hexdigest()) for name, log in logs.items()],
+    )
+    assert max(map(int, notes.read_text().split())) < 900
+
+
+def test_a_store_that_can_joins_files_itself(spark, tmp_path):
+    drafts, target = Folder.at(spark, tmp_path).fresh("drafts"), tmp_path / "gtfs" / "stops.txt"
+    for name in "ab":
+        drafts.create_text(name, f"{name}\n")
+    assert not drafts.concatenate(["b", "a"], str(target)) and not target.exists()
+    # Without its checksum files, the local file system joins files as HDFS does.
+    assert replace(drafts, _files=drafts._files.getRaw()).concatenate(["b", "a"], str(target))
+    assert target.read_text() == "b\na\n"
+
+
 @pytest.mark.parametrize(("max_bytes", "is_packed"), [(600, True), (600, False), (10**9, True)])
 def test_size_changes_neither_rows_nor_manifest(
     spark, configure, warehouse, publisher, tmp_path, max_bytes, is_packed
